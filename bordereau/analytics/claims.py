@@ -20,16 +20,17 @@ def size_distribution(fact: DataFrame, bands: BandLookup = STANDARD_LOOKUPS.loss
     """
     spark = fact.sparkSession
     sized = summarize(
-        fact.where(IS_CLAIM),
+        filter_derived(fact.where(IS_CLAIM), "sol IS NOT NULL"),
         ["sub", "sol"],
         claim_rows="count(*)",
         incurred="sum(tl_inc_indem)",
         incurred_alae="sum(i_alae)",
     )
-    lowest = constant_frame(spark, {"sol": "string", "band_top": "bigint"}, [(EXPENSE_ONLY_SIZE, 0)])
+    lowest = constant_frame(spark, {"band": "string", "band_top": "bigint"}, [(EXPENSE_ONLY_SIZE, 0)])
     tops = lowest.union(bands.closed(spark).selectExpr("band", "band_max"))
     running = derive(
-        sized.join(tops, "sol"),
+        # With plain equality Spark would compute the size once more, to drop nulls in the scan.
+        sized.join(tops, sized["sol"].eqNullSafe(tops["band"])),
         all_rows=f"sum(claim_rows) {over(['sub'])}",
         rows_within=f"sum(claim_rows) {over(['sub'], 'band_top')}",
         incurred_within=f"sum(incurred) {over(['sub'], 'band_top')}",

@@ -50,6 +50,16 @@ def names_that_hold(conditions: Mapping[str, str]) -> str:
     return f"nullif(concat_ws(';', {', '.join(names)}), '')"
 
 
+def fingerprint(columns: Iterable[str]) -> dict[str, str]:
+    """Two named 64-bit hashes that together stand for a row's values in a shuffle.
+
+    Spark's hash skips nulls, so where they are is hashed too. Even among a trillion different
+    rows the chance that any two share all 128 bits is about one in 10^15.
+    """
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
+    return {f"fingerprint_{seed}": f"xxhash64({seed}, {values})" for seed in (1, 2)}
+
+
 def total(amount: str) -> str:
     """A sum that is 0, not null, when there is nothing to add."""
     return f"coalesce(sum({amount}), 0)"

@@ -4,18 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bordereau.functions.sql import total
+from bordereau.functions.sql import fingerprint, named, total
 from bordereau.history.deliveries import delivery_facts, superseded_deliveries
 from bordereau.operators.joins import broadcast_if_small
-from bordereau.operators.rows import derive, fan_out, summarize, union_all
-from bordereau.plans.submission import STAMP_COLUMNS
+from bordereau.operators.rows import fan_out, summarize
 from bordereau.sources.schemas import FACT
 
+_AMOUNTS = ("wprem", "tl_inc_indem")
+
 
 def compare_facts(old: DataFrame, new: DataFrame, columns: Sequence[str] = tuple(FACT)) -> DataFrame:
     """One row that says how many rows the tables share on ``columns`` and how the totals moved."""
-    sides = union_all([derive(old, is_new="false"), derive(new, is_new="true")])
-    return _compare_sides(sides, columns, by=())
+    identity = fingerprint(columns)
+    before = old.selectExpr(*named(identity), *_AMOUNTS, "false AS is_new")
+    after = new.selectExpr(*named(identity), *_AMOUNTS, "true AS is_new")
+    return _compare_sides(before.union(after), list(identity), by=())
 
 
 def compare_redeliveries(rows: DataFrame, register: DataFrame) -> DataFrame:
@@ -24,20 +27,20 @@ def compare_redeliveries(rows: DataFrame, register: DataFrame) -> DataFrame:
         "delivery_id AS old_id", "current_delivery_id"
     )
     members = fan_out(pairs, {False: "old_id", True: "current_delivery_id"}, "is_new", "delivery_id")
-    # Both deliveries of a pair carry the same stamp, so it need not be shuffled to be compared.
-    columns = [name for name in FACT if name not in STAMP_COLUMNS]
     involved = register.join(members, "delivery_id", "semi")
-    facts = delivery_facts(rows, involved, ["delivery_id", *columns])
+
+    identity = fingerprint(FACT)
+    facts = delivery_facts(rows, involved, ["delivery_id", *named(identity), *_AMOUNTS])
     sides = facts.join(broadcast_if_small(members), "delivery_id")
-    compared = _compare_sides(sides, columns, by=["old_id"])
-    return pairs.join(compared, "old_id", "left").fillna(0).withColumnRenamed("old_id", "delivery_id")
+    compared = pairs.join(_compare_sides(sides, list(identity), by=["old_id"]), "old_id", "left")
+    return compared.fillna(0).withColumnRenamed("old_id", "delivery_id")
 
 
-def _compare_sides(sides: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _compare_sides(sides: DataFrame, identity: Sequence[str], by: Sequence[str]) -> DataFrame:
     """A row held a times on one side and b times on the other matches min(a, b) times."""
     bags = summarize(
         sides,
-        [*by, *columns],
+        [*by, *identity],
         before="count_if(NOT is_new)",
         after="count_if(is_new)",
         wprem_change="sum(if(is_new, wprem, -wprem))",

@@ -8,7 +8,7 @@ from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.submission import SUBMISSION_ID
 from bordereau.sources.fact_table import read_fact, replace_submissions
 from bordereau.sources.schemas import DELIVERIES, HISTORY
-from bordereau.sources.tables import read_stored
+from bordereau.sources.tables import conform, read_stored
 
 # Spark passes over folders with a leading underscore when it reads the table around them.
 _LEDGER = "_applied/deliveries"
@@ -35,7 +35,7 @@ def apply_deliveries(
     The ledger is written last. After a stop, the same call redoes the same replacements.
     """
     spark, ledger = rows.sparkSession, f"{path}/{_LEDGER}"
-    offered = deliveries.selectExpr(*DELIVERIES)
+    offered = conform(deliveries, DELIVERIES)
     applied = read_stored(spark, ledger, DELIVERIES)
     current = current_deliveries(offered.unionByName(applied))
     unapplied = current.join(applied, "delivery_id", "anti")

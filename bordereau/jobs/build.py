@@ -5,12 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bordereau.functions.sql import array_of, literal
 from bordereau.plans.calendar import Calendar
 from bordereau.plans.fact import Layers, fact_from_gl
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import Feed, standardize_gl
-from bordereau.plans.submission import Submission, stamp
+from bordereau.plans.submission import Submission, stamp_each
 from bordereau.sources.fact_table import read_fact, replace_fact, replace_submissions
 from bordereau.sources.tables import replace_table
 
@@ -21,7 +20,7 @@ def publish_fact(layers: Layers, target: str) -> DataFrame:
     return replace_fact(layers.fact, target)
 
 
-def backfill(
+def publish_valuations(
     feed: Feed, eval_dates: Iterable[date], path: str, lookups: Lookups = STANDARD_LOOKUPS
 ) -> DataFrame:
     """Value the feed at each date and store those submissions beside any others in the table.
@@ -29,14 +28,10 @@ def backfill(
     The feed is read and cleaned once for all dates. Returns the whole stored table.
     """
     spark, carrier = feed.rows.sparkSession, feed.submission.carrier_code
-    submissions = {Submission(carrier, eval_date) for eval_date in eval_dates}
-    if not submissions:
-        raise ValueError("a backfill needs at least one evaluation date")
-    each_date = f"explode({array_of(sorted(each.eval_date for each in submissions))})"
-
-    gl = stamp(standardize_gl(feed.rows, feed.layout), literal(carrier), each_date)
+    submissions = [Submission(carrier, eval_date) for eval_date in eval_dates]
+    gl = stamp_each(standardize_gl(feed.rows, feed.layout), submissions)
     fact = fact_from_gl(gl, lookups, Layers([feed]).ulae_carriers)
-    replace_submissions(fact, path, stamp(spark.range(1), literal(carrier), each_date))
+    replace_submissions(fact, path, stamp_each(spark.range(1), submissions))
     return read_fact(spark, path)
 
 

@@ -8,7 +8,7 @@ from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import Feed
 from bordereau.plans.submission import Submission
 from bordereau.quality.lookup_audit import audit_lookups
-from bordereau.sources.csv_feed import accepted_records, parse_lines, read_lines, rejected_lines
+from bordereau.sources.csv_feed import accepted_records, read_lines, rejected_lines
 from bordereau.sources.schemas import BAND_SETS, CODE_MAPS
 from bordereau.sources.tables import read_table, replace_table
 
@@ -45,6 +45,6 @@ def load_user_lookups(spark: SparkSession, code_maps: str, band_sets: str, path:
 
 def _sound_records(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Replace the quarantine with the rejected lines, as delivered, and return the rest."""
-    parsed = parse_lines(read_lines(spark, source))
-    replace_table(rejected_lines(parsed), quarantine)
-    return accepted_records(parsed)
+    lines = read_lines(spark, source)
+    replace_table(rejected_lines(lines), quarantine)
+    return accepted_records(lines)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.book import Book
-from bordereau.jobs.build import backfill, publish_calendar, publish_fact
+from bordereau.jobs.build import publish_calendar, publish_fact, publish_valuations
 from bordereau.jobs.gated import build_with_gates
 from bordereau.jobs.loading import build_from_csv, load_csv_feed, load_user_lookups
 from bordereau.jobs.quarantine import build_with_quarantine, store_violations
@@ -14,7 +14,7 @@ from bordereau.operators.rows import constant_frame
 from bordereau.plans.fact import Layers
 from bordereau.plans.submission import Submission
 from bordereau.quality.screening import ScreenedFeed
-from bordereau.sources.csv_feed import parse_lines, rejected_lines
+from bordereau.sources.csv_feed import rejected_lines
 from bordereau.sources.workspace import scratch_path
 
 REVALUATION_DATE = date(2026, 3, 31)
@@ -38,7 +38,8 @@ def multi_carrier_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """The main feed valued at four quarter ends, stored side by side."""
-    return backfill(Book(spark, folder).carrier_b(), QUARTER_ENDS, scratch_path(spark, "fact"))
+    feed = Book(spark, folder).carrier_b()
+    return publish_valuations(feed, QUARTER_ENDS, scratch_path(spark, "fact"))
 
 
 def gated_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,7 @@ def csv_to_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the third carrier's records cannot be loaded and why, without their contents."""
-    rejected = rejected_lines(parse_lines(Book(spark, folder).table("carrier_c_lines")))
+    rejected = rejected_lines(Book(spark, folder).table("carrier_c_lines"))
     return rejected.where("line_no != 1").drop("line_text")
 
 

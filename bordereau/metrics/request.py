@@ -25,6 +25,10 @@ class OneOf:
     dimension: str
     values: Sequence[object]
 
+    def __post_init__(self) -> None:
+        if not self.values:
+            raise ValueError(f"the filter on {self.dimension} lists no values")
+
     @property
     def condition(self) -> str:
         """The filter as SQL."""

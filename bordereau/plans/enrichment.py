@@ -8,7 +8,7 @@ from bordereau.functions.codes import territory
 from bordereau.functions.money import earned_premium, whole_units
 from bordereau.functions.sql import literal, one_of
 from bordereau.operators.rows import derive, end_method
-from bordereau.plans.layouts import OPTIONAL_COLUMNS
+from bordereau.plans.layouts import EXPOSURE_COLUMNS
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import IS_CLAIM
 from bordereau.plans.vocabulary import EXPENSE_ONLY_SIZE
@@ -29,7 +29,7 @@ def with_policy_columns(gl: DataFrame, lookups: Lookups = STANDARD_LOOKUPS) -> D
     """Add subline, coverage, size band, territory, periods, exposure and earned premium."""
     unreported = {
         name: f"CAST(NULL AS {kind})"
-        for name, kind in OPTIONAL_COLUMNS.items()
+        for name, kind in EXPOSURE_COLUMNS.items()
         if name not in gl.columns
     }
     policies = derive(
@@ -58,15 +58,20 @@ def with_claim_columns(
     Feeds have no status date, so the report date stands in for it. Missing unallocated expense
     is 0 for the ``ulae_carriers``, who report it, and unknown for all others.
     """
-    reports_ulae = one_of("carrier_code", ulae_carriers) if ulae_carriers else "false"
+
+    def unallocated(amount: str) -> str:
+        if not ulae_carriers or amount not in policies.columns:
+            return "CAST(NULL AS BIGINT)"
+        return f"if({one_of('carrier_code', ulae_carriers)}, {_claim_amount(amount)}, NULL)"
+
     claims = derive(
         policies,
         tl_paid_indem=_claim_amount("pd_indem"),
         tl_inc_indem=INCURRED_INDEMNITY,
         p_alae=_claim_amount("p_alae_raw"),
         i_alae=_claim_amount("i_alae_raw"),
-        tl_paid_ulae=f"if({reports_ulae}, {_claim_amount('p_ulae_raw')}, NULL)",
-        tl_inc_ulae=f"if({reports_ulae}, {_claim_amount('i_ulae_raw')}, NULL)",
+        tl_paid_ulae=unallocated("p_ulae_raw"),
+        tl_inc_ulae=unallocated("i_ulae_raw"),
         status_date=f"if({IS_CLAIM}, rpt_date, NULL)",
         i_occs=f"if({IS_CLAIM}, 1, NULL)",
         p_occs=f"if({IS_CLAIM} AND pd_indem > 0, 1, NULL)",

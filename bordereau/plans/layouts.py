@@ -1,5 +1,6 @@
 """How each kind of raw feed maps onto the staged columns that all later layers share."""
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -43,12 +44,9 @@ STAGED_COLUMNS: Schema = {
 
 # Only the feeds that report unallocated expense or exposure have these.
 ULAE_COLUMNS: Schema = {"p_ulae_raw": "decimal(38,2)", "i_ulae_raw": "decimal(38,2)"}
-OPTIONAL_COLUMNS: Schema = {
-    **ULAE_COLUMNS,
-    "exp_base": "string",
-    "expo": "decimal(38,0)",
-    "wexpo": "decimal(38,0)",
-}
+EXPOSURE_COLUMNS: Schema = {"exp_base": "string", "expo": "decimal(38,0)", "wexpo": "decimal(38,0)"}
+
+_ALL_COLUMNS = {**STAGED_COLUMNS, **ULAE_COLUMNS, **EXPOSURE_COLUMNS}
 
 
 @dataclass(frozen=True)
@@ -66,19 +64,24 @@ class FeedLayout:
     gl_scan_filter: str = "true"
 
     def __post_init__(self) -> None:
-        if unknown := set(self.mapping) - {*STAGED_COLUMNS, *OPTIONAL_COLUMNS}:
+        if unknown := self.mapping.keys() - _ALL_COLUMNS.keys():
             raise ValueError(f"not staged columns: {sorted(unknown)}")
         mapped = " ".join(self.mapping.values())
         for name in self.personal:
             if re.search(rf"\b{re.escape(name)}\b", mapped, re.IGNORECASE):
                 raise ValueError(f"{name} holds personal data and cannot be staged")
 
+    @classmethod
+    def from_json(cls, text: str) -> "FeedLayout":
+        """The layout that a JSON object with the same fields describes."""
+        return cls(**json.loads(text))
+
     @property
     def staged_columns(self) -> dict[str, str]:
         """The staged columns in order, each as SQL of its standard type."""
         return {
             name: f"CAST({self.mapping.get(name, 'NULL')} AS {kind})"
-            for name, kind in {**STAGED_COLUMNS, **OPTIONAL_COLUMNS}.items()
+            for name, kind in _ALL_COLUMNS.items()
             if name in STAGED_COLUMNS or name in self.mapping
         }
 

@@ -1,11 +1,12 @@
 """A submission: one carrier's whole book as it stood on one evaluation date."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from bordereau.functions.sql import literal
+from bordereau.functions.sql import literal, named
 
 DEFAULT_CARRIER = "CARRIER_B"
 DEFAULT_EVAL_DATE = date(2025, 12, 31)
@@ -29,13 +30,23 @@ class Submission:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Put the carrier, an id such as ``CARRIER_B_20251231`` and the date before each row."""
-        return stamp(rows, literal(self.carrier_code), literal(self.eval_date))
+        return _with_id(rows.selectExpr("*", *_constants(self)))
 
 
-def stamp(rows: DataFrame, carrier_code: str, eval_date: str) -> DataFrame:
-    """Put before each row the submission that two SQL expressions name."""
-    dated = rows.selectExpr("*", f"{carrier_code} AS carrier_code", f"{eval_date} AS eval_date")
-    return dated.selectExpr(
+def stamp_each(rows: DataFrame, submissions: Iterable[Submission]) -> DataFrame:
+    """Each row once for every distinct submission, stamped as by :meth:`Submission.stamp`."""
+    structs = [f"struct({', '.join(_constants(each))})" for each in dict.fromkeys(submissions)]
+    if not structs:
+        raise ValueError("there is no submission to stamp the rows with")
+    return _with_id(rows.selectExpr("*", f"inline(array({', '.join(structs)}))"))
+
+
+def _constants(submission: Submission) -> list[str]:
+    return named({name: literal(value) for name, value in asdict(submission).items()})
+
+
+def _with_id(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
         "carrier_code",
         f"{SUBMISSION_ID} AS submission_id",
         "eval_date",

@@ -47,6 +47,10 @@ class Check:
             raise ValueError(f"severity must be {WARN!r} or {ERROR!r}, not {self.severity!r}")
 
 
+Batch = tuple[DataFrame, Sequence[Check]]
+"""A table and the checks to run on it."""
+
+
 def not_null(layer: str, column: str, severity: str = ERROR, scope: str = "true") -> Check:
     """Fails once for each row without a value."""
     return Check(layer, column, NOT_NULL, Rule(f"{column} IS NOT NULL", scope).broken, severity)
@@ -93,7 +97,7 @@ def offending_values(frame: DataFrame, checks: Sequence[Check], by: Sequence[str
     return offending.selectExpr(*by, "column_name", "value", "n")
 
 
-def run_checks(*batches: tuple[DataFrame, Sequence[Check]]) -> DataFrame:
+def run_checks(*batches: Batch) -> DataFrame:
     """One row per check with its ``failures`` and ``status``, from one scan of each table.
 
     Only failing rows leave the scan, and they are counted before the shuffle.

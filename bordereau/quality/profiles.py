@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from bordereau.functions.codes import NULL_TOKEN
 from bordereau.functions.dates import DateForm, parse_date
-from bordereau.functions.sql import array_of, literal, named, ratio, total
-from bordereau.operators.rows import constant_frame, derive, summarize, union_all
+from bordereau.functions.sql import array_of, fingerprint, literal, named, ratio, total
+from bordereau.operators.rows import constant_frame, derive, fan_out, summarize, union_all
 from bordereau.operators.windows import over
 from bordereau.plans.enrichment import INCURRED_INDEMNITY
 from bordereau.plans.staging import IS_GL, Feed, standardize_gl
@@ -92,19 +92,28 @@ def flag_profile(fact: DataFrame, by: Sequence[str] = ("carrier_code", "year"))
 
 
 def repeated_rows(feed: Feed) -> DataFrame:
-    """The general-liability rows sent more than once, and what the extra copies add to the fact."""
-    raw = feed.rows.where(feed.layout.gl_scan_filter)
-    repeated = summarize(raw, list(feed.layout.schema), copies="count(*)").where("copies > 1")
-    excess = {
-        "excess_premium": "wprem * (copies - 1)",
-        "excess_incurred": f"{INCURRED_INDEMNITY} * (copies - 1)",
-    }
-    staged = standardize_gl(repeated, feed.layout, keep=["copies"])
-    return staged.selectExpr("policy_id", "claim_id", "copies", *named(excess))
+    """The general-liability rows sent more than once, and what the extra copies add to the fact.
+
+    Copies agree in every raw column. Only a fingerprint of those is shuffled, no personal data.
+    """
+    identity = fingerprint(feed.layout.schema)
+    staged = standardize_gl(feed.rows, feed.layout, keep=named(identity))
+    groups = summarize(
+        staged,
+        [*identity, "policy_id", "claim_id", "wprem", f"{INCURRED_INDEMNITY} AS incurred"],
+        copies="count(*)",
+    )
+    return groups.where("copies > 1").selectExpr(
+        "policy_id",
+        "claim_id",
+        "copies",
+        "wprem * (copies - 1) AS excess_premium",
+        "incurred * (copies - 1) AS excess_incurred",
+    )
 
 
 def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many rows ``n`` hold each ``value``, as text, in the column at each ``position``."""
-    texts = ", ".join(f"{at}, CAST(`{name}` AS STRING)" for at, name in enumerate(columns))
-    cells = raw.selectExpr(f"stack({len(columns)}, {texts}) AS (position, value)")
+    texts = {at: f"CAST(`{name}` AS STRING)" for at, name in enumerate(columns)}
+    cells = fan_out(raw, texts, "position", "value")
     return summarize(cells, ["position", "value"], n="count(*)")

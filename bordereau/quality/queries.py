@@ -27,7 +27,7 @@ def check_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_intermediate(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of the seventeen checks on the layers between staging and fact."""
-    return run_checks(*suite.intermediate_batches(Book(spark, folder).layers()))
+    return run_checks(*suite.layer_batches(Book(spark, folder).layers(), suite.INTERMEDIATE_CHECKS))
 
 
 def check_fact(spark: SparkSession, folder: str) -> DataFrame:

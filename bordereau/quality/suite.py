@@ -1,10 +1,10 @@
 """The standard checks of every layer: 64 on columns and 4 on the portfolio."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bordereau.plans.fact import Layers
+from bordereau.plans.fact import Layers, select_fact
 from bordereau.plans.flags import OVER_EARNED
 from bordereau.plans.lookups import Lookups
 from bordereau.plans.staging import GL_LINES, IS_CLAIM, IS_GL
@@ -20,6 +20,7 @@ from bordereau.plans.vocabulary import (
 )
 from bordereau.quality.checks import (
     WARN,
+    Batch,
     Check,
     Rule,
     accepted_values,
@@ -29,6 +30,7 @@ from bordereau.quality.checks import (
     unique,
 )
 from bordereau.quality.portfolio import STANDARD_LIMITS, Limits, run_portfolio_checks
+from bordereau.sources.schemas import FACT
 
 _NOT_OVER_EARNED = f"NOT ({OVER_EARNED})"
 
@@ -103,7 +105,7 @@ def staged_checks(carriers: Collection[str]) -> list[Check]:
     ]
 
 
-def lookup_batches(spark: SparkSession, lookups: Lookups) -> list[tuple[DataFrame, list[Check]]]:
+def lookup_batches(spark: SparkSession, lookups: Lookups) -> list[Batch]:
     """Each lookup as it was loaded, with its checks."""
     vocabularies = {
         lookups.subline.name: {"subline": SUBLINES},
@@ -120,16 +122,18 @@ def lookup_batches(spark: SparkSession, lookups: Lookups) -> list[tuple[DataFram
     return batches
 
 
-def intermediate_batches(layers: Layers) -> list[tuple[DataFrame, list[Check]]]:
-    """The layers between staging and fact, with their checks.
+def layer_batches(layers: Layers, checks: Sequence[Check]) -> list[Batch]:
+    """The layers after staging that the checks are for, each with its checks.
 
-    Unless a lookup may multiply rows they all have the same rows, and the last has all their
-    columns, so that one scan of it serves every check.
+    Unless a lookup may multiply rows these layers all have the same rows, so one scan serves all.
     """
     if all(lookup.matches_once for lookup in layers.lookups):
-        return [(layers.sol, list(INTERMEDIATE_CHECKS))]
-    names = dict.fromkeys(check.layer for check in INTERMEDIATE_CHECKS)
-    return [(getattr(layers, name), checks_of(name)) for name in names]
+        unpublished = [name for name in layers.flags.columns if name not in FACT]
+        return [(select_fact(layers.flags, keep=unpublished), checks)]
+    return [
+        (getattr(layers, layer), [check for check in checks if check.layer == layer])
+        for layer in dict.fromkeys(check.layer for check in checks)
+    ]
 
 
 def checks_of(layer: str) -> list[Check]:
@@ -144,11 +148,12 @@ def run_suite(
 
     The fact is checked as stored if ``stored_fact`` is given, and otherwise as it would be.
     """
-    fact = layers.fact if stored_fact is None else stored_fact
-    columns = run_checks(
-        *lookup_batches(layers.spark, layers.lookups),
-        (layers.staged, staged_checks(layers.carriers)),
-        *intermediate_batches(layers),
-        (fact, FACT_CHECKS),
-    )
-    return columns.unionByName(run_portfolio_checks(layers.gl, fact, limits))
+    batches = lookup_batches(layers.spark, layers.lookups)
+    batches.append((layers.staged, staged_checks(layers.carriers)))
+    if stored_fact is None:
+        fact = layers.fact
+        batches += layer_batches(layers, INTERMEDIATE_CHECKS + FACT_CHECKS)
+    else:
+        fact = stored_fact
+        batches += [*layer_batches(layers, INTERMEDIATE_CHECKS), (fact, FACT_CHECKS)]
+    return run_checks(*batches).unionByName(run_portfolio_checks(layers.gl, fact, limits))

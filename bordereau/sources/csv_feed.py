@@ -4,10 +4,12 @@ Spark's CSV reader fails a whole job on one wrong header, repairs broken quoting
 such as ``1,250`` and cannot say which line was at fault. Here each line gets its own verdict.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.functions.codes import NULL_TOKEN
-from bordereau.functions.sql import literal, named, one_of
+from bordereau.functions.sql import literal, one_of
 from bordereau.operators.joins import broadcast_if_small
 from bordereau.operators.rows import derive, end_method, filter_derived, summarize
 from bordereau.operators.windows import over
@@ -15,11 +17,11 @@ from bordereau.sources.schemas import CSV_LINES, STANDARD_FEED, Schema
 from bordereau.sources.tables import read_table
 from bordereau.sources.workspace import materialize
 
-# Quantifiers are possessive, so fields of any length are matched without backtracking.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_BARE_TEXT = '[^,"]*+'
+# No part of these patterns is ever retried, so fields of any length are matched in one go.
+_QUOTED_TEXT = '(?:[^"]+|"")*+'
+_BARE_TEXT = '[^,"]*'
 _FIELD = f'(?>"{_QUOTED_TEXT}"|{_BARE_TEXT})'
-_FIELD_TEXT_AS_GROUP_2 = rf'\G("?+)((?<="){_QUOTED_TEXT}|{_BARE_TEXT})\1,'
+_FIELD_TEXT_AS_GROUP_2 = rf'\G("?+)((?>(?<="){_QUOTED_TEXT}|{_BARE_TEXT}))\1,'
 _PLAIN_NUMBER = r"^-?\d++(?:\.\d++)?\z"
 
 
@@ -57,62 +59,83 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, schema: Schema = STANDARD_FEED) -> DataFrame:
-    """Every line but the correct headers, with its typed fields and, if rejected, the reason.
+def accepted_records(lines: DataFrame, schema: Schema = STANDARD_FEED) -> DataFrame:
+    """``file_name`` and the typed fields of every sound line."""
+    judged = _judge(_record_lines(lines, schema).where("has_header"), schema)
+    # Columns that come out of a generator keep later filters from repeating the parsing.
+    record = f"struct(file_name, {', '.join(schema)})"
+    return judged.selectExpr(f"inline(if(reason IS NULL, array({record}), NULL))")
+
+
+def rejected_lines(lines: DataFrame, schema: Schema = STANDARD_FEED) -> DataFrame:
+    """The lines that cannot be loaded, as delivered, with ``reason`` and ``bad_column``.
 
-    ``reason`` is BAD_HEADER for all lines of a file that does not start with the schema's column
+    The reason is BAD_HEADER for all lines of a file that does not start with the schema's column
     names, BAD_SHAPE for broken quoting or a wrong number of fields, and BAD_NUMBER for a numeric
     field that is no plain decimal or does not fit; ``bad_column`` names the first such field.
     """
-    numeric = [name for name, kind in schema.items() if kind != "string"]
-    if unsupported := [name for name in numeric if not schema[name].startswith("decimal")]:
-        raise ValueError(f"CSV feed columns must be strings or decimals: {unsupported}")
+    # One pattern clears the great majority of lines, so only the others are taken apart.
+    ordinary = ",".join(_ordinary_field(kind) for kind in schema.values())
+    suspects = _record_lines(lines, schema).where(
+        f"has_header IS NULL OR NOT line_text RLIKE {literal(rf'^{ordinary}\z')}"
+    )
+    rejected = filter_derived(_judge(suspects, schema), "reason IS NOT NULL")
+    return rejected.selectExpr(*CSV_LINES, "reason", "bad_column")
+
 
+def _record_lines(lines: DataFrame, schema: Schema) -> DataFrame:
+    """All lines but correct headers; ``has_header`` is true or null by their file's first line."""
     is_header = f"line_no = 1 AND line_text = {literal(','.join(schema))}"
-    sound_files = lines.where(is_header).selectExpr("file_name", "true AS has_header")
-    records = lines.where(f"NOT ({is_header})").join(
-        broadcast_if_small(sound_files), "file_name", "left"
-    )
+    headed = broadcast_if_small(lines.where(is_header).selectExpr("file_name", "true AS has_header"))
+    return lines.where(f"NOT ({is_header})").join(headed, "file_name", "left")
+
+
+def _judge(records: DataFrame, schema: Schema) -> DataFrame:
+    """Append the typed fields, ``bad_column`` and ``reason``, which is null for a sound line."""
     split = derive(records, fields=_split_fields("line_text", len(schema)))
     texts = derive(split, **{f"{name}_text": _field(at) for at, name in enumerate(schema)})
     values = {name: _typed(f"{name}_text", kind) for name, kind in schema.items()}
     typed = derive(end_method(texts), **values)
 
-    faults = (f"if({n}_text IS NOT NULL AND {n} IS NULL, {literal(n)}, NULL)" for n in numeric)
-    first_fault = f"coalesce({', '.join([*faults, 'CAST(NULL AS STRING)'])})"
-    return derive(typed, bad_column=f"if(has_header, {first_fault}, NULL)").selectExpr(
-        *CSV_LINES,
-        *schema,
-        """CASE WHEN has_header IS NULL THEN 'BAD_HEADER'
-                WHEN fields IS NULL THEN 'BAD_SHAPE'
-                WHEN bad_column IS NOT NULL THEN 'BAD_NUMBER' END AS reason""",
-        "bad_column",
+    misshapen = f"fields IS NULL OR size(fields) != {len(schema)}"
+    bad_numbers = " ".join(
+        f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN {literal(name)}"
+        for name, kind in schema.items()
+        if kind != "string"
+    )
+    first_bad = f"CASE WHEN has_header IS NULL OR {misshapen} THEN NULL {bad_numbers} END"
+    return derive(
+        derive(end_method(typed), bad_column=f"CAST({first_bad} AS STRING)"),
+        reason=f"""CASE WHEN has_header IS NULL THEN 'BAD_HEADER'
+                        WHEN {misshapen} THEN 'BAD_SHAPE'
+                        WHEN bad_column IS NOT NULL THEN 'BAD_NUMBER' END""",
     )
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """``file_name`` and the typed fields of the sound lines."""
-    accepted = filter_derived(parsed, "reason IS NULL")
-    return accepted.drop("line_no", "line_text", "reason", "bad_column")
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, as delivered and with the reason; wrong headers too."""
-    return filter_derived(parsed, "reason IS NOT NULL").select(*CSV_LINES, "reason", "bad_column")
+def _ordinary_field(kind: str) -> str:
+    """A pattern that only sound fields of the type match, and nearly all of them do."""
+    if kind == "string":
+        return _FIELD
+    if not (decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", kind)):
+        raise ValueError(f"CSV feed columns must be strings or decimals, not {kind}")
+    # One digit is kept spare for a carry from rounding.
+    digits = int(decimal[1]) - int(decimal[2]) - 1
+    number = rf"-?\d{{1,{digits}}}+(?:\.\d++)?|" if digits > 0 else ""
+    return f"(?>{number}{NULL_TOKEN}|)"
 
 
 def _split_fields(line: str, count: int) -> str:
-    """The line's fields without their enclosing quotes; null unless it has ``count`` sound ones."""
+    """The line's fields without enclosing quotes; null if quotes do not make ``count`` of them."""
     shape = literal(rf"^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
     return f"""CASE
-        WHEN NOT {line} RLIKE {shape} THEN NULL
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        ELSE regexp_extract_all(concat({line}, ','), {literal(_FIELD_TEXT_AS_GROUP_2)}, 2)
+        WHEN {line} RLIKE {shape}
+        THEN regexp_extract_all(concat({line}, ','), {literal(_FIELD_TEXT_AS_GROUP_2)}, 2)
     END"""
 
 
 def _field(position: int) -> str:
-    text = f"fields[{position}]"
+    text = f"get(fields, {position})"
     return f"if({one_of(text, ('', NULL_TOKEN))}, NULL, {text})"
 
 

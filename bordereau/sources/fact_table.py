@@ -8,21 +8,18 @@ cannot leave a year of its predecessor behind; Parquet statistics still let read
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from bordereau.functions.sql import literal
 from bordereau.sources.files import exists
 from bordereau.sources.schemas import FACT, Schema, ddl
-from bordereau.sources.tables import read_stored, replace_partitions, replace_table
+from bordereau.sources.tables import read_partitioned, replace_partitions, replace_table
 
 SUBMISSION_KEY = ("carrier_code", "submission_id")
 
 
 def read_fact(spark: SparkSession, path: str, schema: Schema = FACT) -> DataFrame:
     """The rows of a stored fact table or history."""
-    # A folder name cannot tell empty text from null, and a carrier code is never null.
-    carrier = F.expr("coalesce(carrier_code, '')")
-    return read_stored(spark, path, schema).withColumn("carrier_code", carrier)
+    return read_partitioned(spark, path, schema, "carrier_code")
 
 
 def replace_fact(fact: DataFrame, target: str) -> DataFrame:

@@ -7,6 +7,7 @@ for CSV with a header, or ``table:<name>`` for a table in Spark's catalog.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bordereau.functions.codes import NULL_TOKEN
 from bordereau.functions.sql import named
@@ -35,11 +36,14 @@ def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
             mode="FAILFAST",
         )
     if location.startswith(_TABLE):
-        found = spark.table(location.removeprefix(_TABLE))
-    else:
-        found = spark.read.parquet(location)
+        return conform(spark.table(location.removeprefix(_TABLE)), schema)
+    return conform(spark.read.parquet(location), schema)
+
+
+def conform(frame: DataFrame, schema: Schema) -> DataFrame:
+    """The schema's columns, cast to its types."""
     typed = {name: f"CAST(`{name}` AS {kind})" for name, kind in schema.items()}
-    return found.selectExpr(*named(typed))
+    return frame.selectExpr(*named(typed))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -47,16 +51,31 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
+def read_published(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    """A table that :func:`replace_table` wrote. Partition values keep their declared type."""
+    if location.startswith((_TABLE, _CSV)):
+        return read_table(spark, location, schema)
+    return read_parquet(spark, location, schema).selectExpr(*schema)
+
+
 def read_stored(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A Parquet table that this library maintains; it is empty until first written."""
     if not exists(spark, path):
         return constant_frame(spark, schema)
-    return read_parquet(spark, path, schema).selectExpr(*schema)
+    return read_published(spark, path, schema)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: Schema, partition: str) -> DataFrame:
+    """:func:`read_stored` for a table partitioned by text that is never null.
+
+    A folder name cannot tell empty text from null, so the former is restored here.
+    """
+    stored = read_stored(spark, path, schema)
+    return stored.withColumn(partition, F.expr(f"coalesce({partition}, '')"))
 
 
 def replace_table(frame: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the frame as Parquet in place of whatever the target held; return the stored rows."""
-    spark = frame.sparkSession
     writer = (
         frame.write.format("parquet")
         .mode("overwrite")
@@ -64,11 +83,10 @@ def replace_table(frame: DataFrame, target: str, partition_by: Sequence[str] = (
         .partitionBy(*partition_by)
     )
     if target.startswith(_TABLE):
-        name = target.removeprefix(_TABLE)
-        writer.saveAsTable(name)
-        return spark.table(name).selectExpr(*frame.columns)
-    writer.save(target)
-    return read_stored(spark, target, dict(frame.dtypes))
+        writer.saveAsTable(target.removeprefix(_TABLE))
+    else:
+        writer.save(target)
+    return read_published(frame.sparkSession, target, dict(frame.dtypes))
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
