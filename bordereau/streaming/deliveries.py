@@ -1,68 +1,119 @@
 """Streams over the rows of deliveries.
 
 Rows can arrive months late and a retry at any time, so no watermark drops or forgets anything.
-State that grows with the records belongs on disk: run these with the RocksDB state store, as the
-command line does.
+Totals are kept per delivery and meet the register only when they are written. It is read afresh
+for each batch, so a running stream follows newly registered deliveries.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bordereau.history.claims import CLAIM
-from bordereau.history.deliveries import RECORD, registered_rows
+from bordereau.history.deliveries import RECORD
 from bordereau.operators.joins import broadcast_if_small
 from bordereau.operators.rows import derive, summarize
-from bordereau.plans.fact import fact_from_gl
+from bordereau.plans.enrichment import with_claim_columns
 from bordereau.plans.staging import IS_CLAIM, standardize, standardize_gl
-from bordereau.plans.submission import STAMP_COLUMNS
-from bordereau.sources.schemas import LATEST_CLAIMS
+from bordereau.sources.schemas import DELIVERIES, LATEST_CLAIMS
+from bordereau.sources.tables import read_partitioned, read_table
 from bordereau.streaming.sinks import Destination, Upsert, append_rows, keep_totals
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_ROW_COUNTS = {
+    "row_count": "count(*)",
+    "bad_dates": "count_if(policy_eff_date IS NULL OR policy_exp_date IS NULL)",
+    "missing_keys": "count_if(policy_id IS NULL OR asl_normalized IS NULL)",
+    "bad_premiums": "count_if(wprem IS NULL OR wprem < 0)",
+    "missing_states": "count_if(state IS NULL)",
+}
+
 
 def land_records(rows: DataFrame, destination: Destination) -> StreamingQuery:
     """Append each record to the landing table once, however often it is sent."""
-    return append_rows(rows.dropDuplicates(["record_id"]), destination)
+    with _state_on_disk(rows.sparkSession):
+        return append_rows(rows.dropDuplicates(["record_id"]), destination)
 
 
-def monitor_quality(rows: DataFrame, register: DataFrame, destination: Destination) -> StreamingQuery:
+def monitor_quality(rows: DataFrame, register: str, destination: Destination) -> StreamingQuery:
     """Keep counts of bad rows by carrier and hour of sending; unregistered rows have no carrier."""
-    carriers = broadcast_if_small(register.selectExpr("delivery_id", "carrier_code"))
-    staged = standardize(rows, keep=["delivery_id", "sent_at"]).join(carriers, "delivery_id", "left")
     # Unlike date_trunc, this never passes through the session's time zone.
     hour_start = "timestampadd(HOUR, hour(sent_at), CAST(CAST(sent_at AS DATE) AS TIMESTAMP_NTZ))"
-    counts = summarize(
-        staged,
-        ["carrier_code", f"{hour_start} AS hour_start"],
-        row_count="count(*)",
-        bad_dates="count_if(policy_eff_date IS NULL OR policy_exp_date IS NULL)",
-        missing_keys="count_if(policy_id IS NULL OR asl_normalized IS NULL)",
-        bad_premiums="count_if(wprem IS NULL OR wprem < 0)",
-        missing_states="count_if(state IS NULL)",
-    )
-    return keep_totals(derive(counts, alert="bad_dates + missing_keys + bad_premiums > 0"), destination)
+    staged = standardize(rows, keep=["delivery_id", f"{hour_start} AS hour_start"])
 
+    def by_carrier(totals: DataFrame) -> DataFrame:
+        sums = {name: f"sum({name})" for name in _ROW_COUNTS}
+        registered = _with_register(totals, register)
+        hours = summarize(registered, ["carrier_code", "hour_start"], **sums)
+        return derive(hours, alert="bad_dates + missing_keys + bad_premiums > 0")
 
-def track_claims(rows: DataFrame, register: DataFrame, destination: Destination) -> StreamingQuery:
+    per_delivery = summarize(staged, ["delivery_id", "hour_start"], **_ROW_COUNTS)
+    return keep_totals(per_delivery, destination, by_carrier)
+
+
+def track_claims(rows: DataFrame, register: str, destination: Destination) -> StreamingQuery:
     """Keep each claim's status and amounts as the latest delivery that holds it states them.
 
     The stream totals each claim within each delivery and emits whole totals, never increments.
     The later delivery wins and, within one, the total of more rows, in whatever order they come.
+    A delivery must be registered by the time its rows arrive.
     """
-    carried = [*RECORD, "received_at"]
-    gl = standardize_gl(registered_rows(rows, register), keep=[*carried, *STAMP_COLUMNS])
-    version = [*CLAIM, "eval_date", "received_at", "delivery_id"]
-    records = fact_from_gl(gl.where(IS_CLAIM), keep=carried).selectExpr(
-        *version, "record_id", "policy_id", "claim_status", "tl_paid_indem", "tl_inc_indem"
+    claims = with_claim_columns(standardize_gl(rows, keep=RECORD).where(IS_CLAIM))
+    records = claims.selectExpr(
+        *RECORD, "claim_id", "policy_id", "claim_status", "tl_paid_indem", "tl_inc_indem"
     )
-    totals = summarize(
+    per_delivery = summarize(
         records.dropDuplicates(["record_id"]),
-        version,
+        ["delivery_id", "claim_id"],
         policy_id="max_by(policy_id, record_id)",
         claim_status="max_by(claim_status, record_id)",
         row_count="count(*)",
         paid="sum(tl_paid_indem)",
         incurred="sum(tl_inc_indem)",
     )
+
+    def as_claims(totals: DataFrame) -> DataFrame:
+        registered = _with_register(totals, register).where("carrier_code IS NOT NULL")
+        return registered.selectExpr(*LATEST_CLAIMS)
+
     latest = "eval_date DESC, received_at DESC, delivery_id DESC, row_count DESC"
-    upsert = Upsert(destination, key=CLAIM, order=latest, partition="carrier_code")
-    return upsert.start(totals.selectExpr(*LATEST_CLAIMS))
+    upsert = Upsert(destination, LATEST_CLAIMS, key=CLAIM, order=latest, partition="carrier_code")
+    with _state_on_disk(rows.sparkSession):
+        return upsert.start(per_delivery, as_claims)
+
+
+def read_claims(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`track_claims` keeps."""
+    return read_partitioned(spark, path, LATEST_CLAIMS, "carrier_code")
+
+
+def _with_register(totals: DataFrame, register: str) -> DataFrame:
+    deliveries = read_table(totals.sparkSession, register, DELIVERIES)
+    return totals.join(broadcast_if_small(deliveries), "delivery_id", "left")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams started in the block keep state in RocksDB, unless the session says otherwise.
+
+    Remembering every record outgrows the executors' heap. A stream copies the settings when it
+    starts, so the session is left as it was.
+    """
+    unset = [setting for setting in _STATE_ON_DISK if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, _STATE_ON_DISK[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)

@@ -6,11 +6,11 @@ from bordereau.book import TABLES, Book
 from bordereau.plans.fact import Layers
 from bordereau.plans.staging import Feed
 from bordereau.sources.fact_table import read_fact
-from bordereau.sources.schemas import DELIVERY_ROWS, LATEST_CLAIMS
+from bordereau.sources.schemas import DELIVERY_ROWS
 from bordereau.sources.tables import read_stored
 from bordereau.sources.workspace import scratch_path
 from bordereau.streaming.arrivals import read_arrivals
-from bordereau.streaming.deliveries import land_records, monitor_quality, track_claims
+from bordereau.streaming.deliveries import land_records, monitor_quality, read_claims, track_claims
 from bordereau.streaming.feeds import append_fact, keep_metrics
 from bordereau.streaming.sinks import Destination
 
@@ -42,7 +42,7 @@ def stream_check_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of bad rows per carrier, kept current as deliveries arrive."""
     book, destination = Book(spark, folder), _fresh_destination(spark)
     rows = _arriving(book, "delivery_rows")
-    monitor_quality(rows, book.table("deliveries"), destination).awaitTermination()
+    monitor_quality(rows, book.path("deliveries"), destination).awaitTermination()
     return spark.read.parquet(destination.table)
 
 
@@ -50,8 +50,8 @@ def stream_claim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each claim's latest known status and amounts, merged in as deliveries arrive."""
     book, destination = Book(spark, folder), _fresh_destination(spark)
     rows = _arriving(book, "delivery_rows")
-    track_claims(rows, book.table("deliveries"), destination).awaitTermination()
-    return read_fact(spark, destination.table, LATEST_CLAIMS).drop("received_at")
+    track_claims(rows, book.path("deliveries"), destination).awaitTermination()
+    return read_claims(spark, destination.table).drop("received_at")
 
 
 def _arriving(book: Book, table: str) -> DataFrame:

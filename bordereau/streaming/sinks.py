@@ -1,15 +1,28 @@
 """Three ways to keep a Parquet table from a stream. A replayed batch changes none of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bordereau.functions.sql import one_of
 from bordereau.operators.windows import top_per_group
 from bordereau.sources.files import exists
-from bordereau.sources.tables import read_stored, replace_partitions, replace_table
+from bordereau.sources.schemas import Schema
+from bordereau.sources.tables import (
+    read_partitioned,
+    read_stored,
+    replace_partitions,
+    replace_table,
+)
+
+Finish = Callable[[DataFrame], DataFrame]
+"""A last step on each batch, for work that a stream cannot do itself."""
+
+
+def _as_is(batch: DataFrame) -> DataFrame:
+    return batch
 
 
 @dataclass(frozen=True)
@@ -39,11 +52,13 @@ def append_rows(
     return writer.start(destination.table)
 
 
-def keep_totals(totals: DataFrame, destination: Destination) -> StreamingQuery:
-    """Rewrite the table with the current totals after each batch. Meant for few groups."""
+def keep_totals(
+    totals: DataFrame, destination: Destination, finish: Finish = _as_is
+) -> StreamingQuery:
+    """After each batch, rewrite the table with ``finish`` of all totals. Meant for few groups."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        replace_table(batch, destination.table)
+        replace_table(finish(batch), destination.table)
 
     return destination.writer(totals, "complete").foreachBatch(write).start()
 
@@ -58,33 +73,31 @@ class Upsert:
     """
 
     destination: Destination
+    schema: Schema
     key: Sequence[str]
     order: str
     partition: str
 
-    def start(self, updates: DataFrame) -> StreamingQuery:
-        """Finish what an interrupted run left undone, then merge each batch of updates."""
-        spark = updates.sparkSession
-        if exists(spark, f"{self._pending}/_SUCCESS"):
-            self._publish(read_stored(spark, self._pending, dict(updates.dtypes)))
-        return self.destination.writer(updates, "update").foreachBatch(self.merge).start()
+    def start(self, updates: DataFrame, finish: Finish = _as_is) -> StreamingQuery:
+        """Complete what an interrupted run left undone, then merge ``finish`` of each batch."""
+
+        def write(batch: DataFrame, _batch_id: int) -> None:
+            # Reading a batch runs its stateful steps, so it is stored once before being merged.
+            self.merge(finish(replace_table(batch, f"{self.destination.checkpoint}/incoming")))
+
+        if exists(updates.sparkSession, f"{self._pending}/_SUCCESS"):
+            self._publish(read_stored(updates.sparkSession, self._pending, self.schema))
+        return self.destination.writer(updates, "update").foreachBatch(write).start()
 
-    def merge(self, batch: DataFrame, _batch_id: int) -> None:
-        """Merge one batch into the table."""
-        spark, table = batch.sparkSession, self.destination.table
+    def merge(self, rows: DataFrame) -> None:
+        """Merge rows into the table."""
+        spark, table = rows.sparkSession, self.destination.table
         if not exists(spark, table):
-            self._publish(self._winners(batch))
-            return
-        batch.persist()
-        try:
-            touched = [value for (value,) in batch.select(self.partition).distinct().collect()]
-            if touched:
-                stored = read_stored(spark, table, dict(batch.dtypes))
-                named = stored.withColumn(self.partition, F.expr(f"coalesce({self.partition}, '')"))
-                contested = named.where(F.col(self.partition).isin(touched)).unionByName(batch)
-                self._publish(replace_table(self._winners(contested), self._pending))
-        finally:
-            batch.unpersist()
+            self._publish(self._winners(rows))
+        elif touched := [value for (value,) in rows.select(self.partition).distinct().collect()]:
+            stored = read_partitioned(spark, table, self.schema, self.partition)
+            contested = stored.where(one_of(self.partition, touched)).unionByName(rows)
+            self._publish(replace_table(self._winners(contested), self._pending))
 
     @property
     def _pending(self) -> str:
