@@ -1,23 +1,27 @@
 """The Spark session for command-line runs. Library functions use whichever session they get."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Used unless spark-submit or the cluster's configuration says otherwise.
 DEFAULT_SETTINGS = {
-    "spark.app.name": "bordereau",
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # An amount too large for its type must fail the run and not wrap around.
-    "spark.sql.ansi.enabled": "true",
     # Split a hot join key even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Should custom rules ever make a generated method too long for the JVM to compile, split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def get_session() -> SparkSession:
-    """The running session, or a new one with the default settings."""
-    conf = SparkConf()
+    """The running session as it is, or a new one with the default settings."""
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = (
+        SparkSession.builder.appName("bordereau")
+        .config("spark.ui.enabled", "false")
+        # An amount too large for its type must fail the run and not wrap around.
+        .config("spark.sql.ansi.enabled", "true")
+        .getOrCreate()
+    )
     for setting, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(setting, value)
-    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=conf).getOrCreate()
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    return spark
