@@ -15,6 +15,8 @@ CSV_HEADER = ",".join(STANDARD_FEED)
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
