@@ -1,18 +1,19 @@
 """Reports on claims: how large they are, how late they come, and which to audit."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
-from bordereau.functions.sql import literal, ratio
+from bordereau.functions.sql import ratio
 from bordereau.operators.rows import constant_frame, derive, filter_derived, summarize
 from bordereau.operators.windows import over, top_per_group
 from bordereau.plans.lookups import STANDARD_LOOKUPS, BandLookup
 from bordereau.plans.staging import IS_CLAIM
 from bordereau.plans.vocabulary import EXPENSE_ONLY_SIZE
+from bordereau.sources.schemas import BANDS
 
 
-def size_distribution(fact: DataFrame, bands: BandLookup = STANDARD_LOOKUPS.loss_bands) -> DataFrame:
+def size_distribution(
+    fact: DataFrame, bands: BandLookup = STANDARD_LOOKUPS.loss_bands
+) -> DataFrame:
     """Each subline's claims by size of loss, with the average loss capped at each band's top.
 
     Claims up to a band count in full and those above it count as its top, so the capped average
@@ -26,8 +27,8 @@ def size_distribution(fact: DataFrame, bands: BandLookup = STANDARD_LOOKUPS.loss
         incurred="sum(tl_inc_indem)",
         incurred_alae="sum(i_alae)",
     )
-    lowest = constant_frame(spark, {"band": "string", "band_top": "bigint"}, [(EXPENSE_ONLY_SIZE, 0)])
-    tops = lowest.union(bands.closed(spark).selectExpr("band", "band_max"))
+    expense_only = constant_frame(spark, BANDS, [(EXPENSE_ONLY_SIZE, 0, 0)])
+    tops = expense_only.union(bands.closed(spark)).selectExpr("band", "band_max AS band_top")
     running = derive(
         # With plain equality Spark would compute the size once more, to drop nulls in the scan.
         sized.join(tops, sized["sol"].eqNullSafe(tops["band"])),
@@ -47,7 +48,11 @@ def size_distribution(fact: DataFrame, bands: BandLookup = STANDARD_LOOKUPS.loss
 def top_claims(fact: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` claims with the most incurred loss in each state and accident year."""
     group = ["st", "acc_year"]
-    totals = {"row_count": "count(*)", "paid": "sum(tl_paid_indem)", "incurred": "sum(tl_inc_indem)"}
+    totals = {
+        "row_count": "count(*)",
+        "paid": "sum(tl_paid_indem)",
+        "incurred": "sum(tl_inc_indem)",
+    }
     claims = summarize(fact.where(IS_CLAIM), [*group, "claim_id"], **totals)
     largest = top_per_group(claims, group, "incurred DESC, claim_id", count, rank="claim_rank")
     return largest.selectExpr(*group, "claim_rank", "claim_id", *totals)

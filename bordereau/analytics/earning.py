@@ -73,7 +73,8 @@ def _earning_entries(fact: DataFrame, by: Sequence[str], years: range, months: i
         last=period_of("date_add(policy_eff_date, term)"),
         is_valued="isnotnull(wprem) AND isnotnull(policy_eff_date) AND isnotnull(policy_exp_date)",
     )
-    visited = f"if(is_valued AND first < {len(ends)}, sequence(first, least(last, {len(ends) - 1})), NULL)"
+    final = len(ends) - 1
+    visited = f"if(is_valued AND first <= {final}, sequence(first, least(last, {final})), NULL)"
     visits = derive(
         derive(spans, period=f"explode({visited})"),
         elapsed=f"datediff({array_of(ends)}[period], policy_eff_date)",

@@ -33,7 +33,11 @@ def distinct_entities(fact: DataFrame) -> DataFrame:
     cells = summarize(fact, ["st", "year"], row_count="count(*)", **sketches)
     return summarize(
         derive(cells, level="explode(array('state_year', 'state', 'all'))"),
-        ["level", "if(level = 'all', NULL, st) AS st", "if(level = 'state_year', year, NULL) AS year"],
+        [
+            "level",
+            "if(level = 'all', NULL, st) AS st",
+            "if(level = 'state_year', year, NULL) AS year",
+        ],
         row_count="sum(row_count)",
         **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in ids},
     )

@@ -7,5 +7,6 @@ WITH days AS (
     FROM days JOIN build_gl_fact ON date_day >= policy_eff_date AND date_day < policy_exp_date
 )
 SELECT sub, date_day, count(DISTINCT policy_id) AS policy_count
-FROM (FROM days, (VALUES ('GL-PO'), ('GL-PC')) sublines(sub)) LEFT JOIN covered USING (sub, date_day)
+FROM (FROM days, (VALUES ('GL-PO'), ('GL-PC')) sublines(sub))
+LEFT JOIN covered USING (sub, date_day)
 GROUP BY ALL

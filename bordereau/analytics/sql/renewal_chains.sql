@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT unnest([policy_no, prior_policy_no]) AS a, unnest([prior_policy_no, policy_no]) AS b
+    SELECT DISTINCT unnest([policy_no, prior_policy_no]) AS a,
+                    unnest([prior_policy_no, policy_no]) AS b
     FROM carrier_a_feed
     WHERE policy_no IS NOT NULL AND prior_policy_no IN (SELECT policy_no FROM carrier_a_feed)
 ), reached(policy_no, origin) AS (

@@ -35,7 +35,8 @@ def plain_sql() -> dict[str, str]:
     A file builds on others by naming them in a line such as ``-- uses: first, second as rows``.
     They are put before it as common table expressions, under the name after ``as`` if given.
     """
-    texts = {file.stem: file.read_text("utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
     def relations(use: str) -> dict[str, str]:
         name, _, alias = use.partition(" as ")

@@ -74,7 +74,7 @@ COMMANDS = (
             required("--fact", "the fact table"),
             option("--metrics", "the metrics (all)", nargs="+", default=ALL_METRICS),
             option("--by", "dimensions such as st or status_date:month", nargs="+", default=[]),
-            option("--one-of", "a dimension and its values", nargs="+", action="append", default=[]),
+            option("--one-of", "a dimension and values", nargs="+", action="append", default=[]),
             option("--between", "a dimension and its bounds", nargs=3, action="append", default=[]),
             *_OUTPUT,
         ],

@@ -5,7 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bordereau.cli.options import BUILD_INPUTS, REGISTER, TARGET, Command, layers_of, option, required
+from bordereau.cli.options import (
+    BUILD_INPUTS,
+    REGISTER,
+    TARGET,
+    Command,
+    layers_of,
+    option,
+    required,
+)
 from bordereau.plans.fact import Layers
 from bordereau.sources.schemas import DELIVERY_ROWS
 from bordereau.streaming.arrivals import read_arrivals

@@ -57,7 +57,8 @@ def parse_date(text: str, forms: Sequence[DateForm]) -> str:
     branches = []
     for form in forms:
         whole_text = literal(rf"^{form.pattern}\z")
-        branches.append(f"WHEN {trimmed} RLIKE {whole_text} THEN {form.as_iso.format(text=trimmed)}")
+        iso_text = form.as_iso.format(text=trimmed)
+        branches.append(f"WHEN {trimmed} RLIKE {whole_text} THEN {iso_text}")
     return f"try_cast(CASE {' '.join(branches)} END AS DATE)"
 
 

@@ -13,7 +13,9 @@ from bordereau.sources.schemas import FACT
 _AMOUNTS = ("wprem", "tl_inc_indem")
 
 
-def compare_facts(old: DataFrame, new: DataFrame, columns: Sequence[str] = tuple(FACT)) -> DataFrame:
+def compare_facts(
+    old: DataFrame, new: DataFrame, columns: Sequence[str] = tuple(FACT)
+) -> DataFrame:
     """One row that says how many rows the tables share on ``columns`` and how the totals moved."""
     identity = fingerprint(columns)
     before = old.selectExpr(*named(identity), *_AMOUNTS, "false AS is_new")
@@ -26,7 +28,8 @@ def compare_redeliveries(rows: DataFrame, register: DataFrame) -> DataFrame:
     pairs = superseded_deliveries(register).selectExpr(
         "delivery_id AS old_id", "current_delivery_id"
     )
-    members = fan_out(pairs, {False: "old_id", True: "current_delivery_id"}, "is_new", "delivery_id")
+    roles = {False: "old_id", True: "current_delivery_id"}
+    members = fan_out(pairs, roles, "is_new", "delivery_id")
     involved = register.join(members, "delivery_id", "semi")
 
     identity = fingerprint(FACT)

@@ -68,7 +68,8 @@ def build_with_gates(
         if has_error(outcomes):
             return [*outcomes, LayerOutcome("fact", len(FACT_CHECKS) + len(PORTFOLIO_CHECKS))]
         fact = replace_fact(layers.fact, target)
-        report = run_checks((fact, FACT_CHECKS)).union(run_portfolio_checks(layers.gl, fact, limits))
+        portfolio = run_portfolio_checks(layers.gl, fact, limits)
+        report = run_checks((fact, FACT_CHECKS)).unionByName(portfolio)
         return [*outcomes, LayerOutcome.of("fact", report)]
     finally:
         layers.gl.unpersist()

@@ -29,7 +29,9 @@ def build_with_quarantine(
     return screened.drop("as_sent")
 
 
-def store_violations(layers: Layers, target: str, stored_fact: DataFrame | None = None) -> DataFrame:
+def store_violations(
+    layers: Layers, target: str, stored_fact: DataFrame | None = None
+) -> DataFrame:
     """Replace the audit table with the rows that fail a staging or fact check; return them.
 
     Each check has a partition of its own, so its violations can be read alone.

@@ -90,7 +90,8 @@ def _peer_norms(bookings: DataFrame, min_peers: int) -> DataFrame:
 
 
 def _distance(signal: str) -> str:
-    quartiles = f"coalesce({', '.join(f'{group}_norms[{literal(signal)}]' for group in _PEER_KEYS)})"
+    candidates = (f"{group}_norms[{literal(signal)}]" for group in _PEER_KEYS)
+    quartiles = f"coalesce({', '.join(candidates)})"
     spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}, {_MIN_SPREAD})"
     return f"({SIGNALS[signal]} - {quartiles}[1]) / {spread}"
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bordereau.functions.sql import literal, ratio, total
-from bordereau.operators.rows import derive, filter_derived, summarize
+from bordereau.operators.rows import filter_derived, summarize
 from bordereau.sources.workspace import checkpoint
 
 # Territory codes have three digits, so this is only reached by a column that holds something else.
@@ -35,7 +35,8 @@ def minimum_bias_factors(fact: DataFrame, sweeps: int = 20) -> DataFrame:
     if len(territories) > MAX_TERRITORIES:
         raise ValueError(f"more than {MAX_TERRITORIES} territories")
     all_premium = float(sum(territory.premium for territory in territories))
-    base = sum(territory.losses for territory in territories) / (all_premium or 1.0)
+    actual = [territory.losses for territory in territories]
+    base = sum(actual) / (all_premium or 1.0)
 
     codes = _constant_array([territory.terr for territory in territories], "string")
     slot = f"CAST(array_position({codes}, terr) - 1 AS INT)"
@@ -48,7 +49,7 @@ def minimum_bias_factors(fact: DataFrame, sweeps: int = 20) -> DataFrame:
         spread = weighted.selectExpr("factor", "inline(cells)")
         expected = dict(summarize(spread, ["slot"], expected="sum(expected * factor)").collect())
         factors = _constant_array(
-            [row.losses / expected[at] if expected[at] else 1.0 for at, row in enumerate(territories)],
+            [loss / expected[at] if expected[at] else 1.0 for at, loss in enumerate(actual)],
             "double",
         )
         class_expected = f"aggregate(cells, 0D, (sum, c) -> sum + c.expected * {factors}[c.slot])"

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged nodes. A chain shrinks to about a third and a hub with any number of spokes to one
     node, so the passes are logarithmic in number and each is smaller than the last.
     """
-    remaining = checkpoint(_between_different_nodes(edges.toDF("a", "b")))
+    remaining = _distinct_edges(edges)
     merges = []
     for seed in count():
         if remaining.isEmpty():
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = _merge_neighbours(remaining, seed)
         merges.append(merged)
         ends = remaining.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
-        remaining = checkpoint(_between_different_nodes(ends.selectExpr("new_a AS a", "new_b AS b")))
+        remaining = _distinct_edges(ends.select("new_a", "new_b"))
 
     labels = merges.pop() if merges else remaining
     for merged in reversed(merges):
@@ -33,8 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _between_different_nodes(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """Each link between two different nodes once, as ``a`` and ``b``."""
+    links = edges.toDF("a", "b").where("a != b")
+    return checkpoint(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -15,7 +15,7 @@ def constant_frame(
     """A few rows held in the plan itself, so that using them starts no Python worker."""
     listed = rows or [[None] * len(schema)]
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in listed)
-    columns = {name: f"CAST(col{at} AS {kind})" for at, (name, kind) in enumerate(schema.items(), 1)}
+    columns = {name: f"CAST(col{at} AS {schema[name]})" for at, name in enumerate(schema, 1)}
     return spark.sql(f"SELECT {', '.join(named(columns))} FROM VALUES {values} WHERE {bool(rows)}")
 
 

@@ -49,7 +49,8 @@ def band_distribution(fact: DataFrame, band_sets: DataFrame) -> DataFrame:
     counted = summarize(banded, ["applies_to", "amount"], n="count(*)")
 
     band_set = ["set_name", "applies_to"]
-    premium_top, loss_top = STANDARD_LOOKUPS.policy_bands.ceiling, STANDARD_LOOKUPS.loss_bands.ceiling
+    premium_top = STANDARD_LOOKUPS.policy_bands.ceiling
+    loss_top = STANDARD_LOOKUPS.loss_bands.ceiling
     top = f"coalesce(band_max, if(applies_to = 'premium', {premium_top}, {loss_top}))"
     bands = band_sets.selectExpr(*band_set, "band", "band_min", f"{top} AS band_max")
     per_set = counted.join(bands.selectExpr(*band_set).distinct(), "applies_to")

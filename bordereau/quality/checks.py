@@ -89,7 +89,9 @@ def violations(frame: DataFrame, checks: Sequence[Check], keep: Sequence[str]) -
     return findings.selectExpr(*named(_description(checks)), *keep, "value AS bad_value")
 
 
-def offending_values(frame: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+def offending_values(
+    frame: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()
+) -> DataFrame:
     """The ``column_name`` and ``value`` that fail a check in each group, on ``n`` rows."""
     findings = _findings(frame, dict(enumerate(checks)), by)
     counted = summarize(findings, [*by, "check_no", "value"], n="count(*)")

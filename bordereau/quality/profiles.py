@@ -42,7 +42,7 @@ def date_form_profile(raw: DataFrame, forms: Mapping[str, Sequence[DateForm]]) -
     ``forms`` gives the accepted forms by column. Each distinct text is examined only once.
     """
     parsers = " ".join(
-        f"WHEN {at} THEN {parse_date('value', accepted)}" for at, accepted in enumerate(forms.values())
+        f"WHEN {at} THEN {parse_date('value', forms[name])}" for at, name in enumerate(forms)
     )
     examined = derive(
         _value_counts(raw, list(forms)),
@@ -61,7 +61,7 @@ def date_form_profile(raw: DataFrame, forms: Mapping[str, Sequence[DateForm]]) -
 
 
 def line_profile(staged: DataFrame) -> DataFrame:
-    """Each carrier's rows and premium by line, and whether the general-liability filter keeps it."""
+    """Each carrier's rows and premium by line, and whether the line filter keeps them."""
     lines = summarize(
         staged,
         ["carrier_code", "asl_normalized"],

@@ -3,7 +3,7 @@ WITH maps(map_name) AS (
     VALUES ('class_group'), ('loss_kind'), ('state_zone')
 ), before AS (
     SELECT map_name, ifnull(wprem, 0) AS wprem,
-           CASE map_name WHEN 'class_group' THEN class WHEN 'loss_kind' THEN tol ELSE st END AS raw_code
+           MAP {'class_group': class, 'loss_kind': tol, 'state_zone': st}[map_name] AS raw_code
     FROM build_gl_fact, maps
 ), after AS (
     FROM before LEFT JOIN code_maps USING (map_name, raw_code)

@@ -1,4 +1,5 @@
--- uses: column_report, reconcile_premium, check_loss_ratio, check_negative_incurred, check_orphan_claims
+-- uses: column_report, reconcile_premium
+-- uses: check_loss_ratio, check_negative_incurred, check_orphan_claims
 WITH lookups(layer, key, value, coded) AS (
     VALUES ('asl_to_subline', 'asl_normalized', 'subline', 'subline'),
            ('asl_to_coverage', 'asl_normalized', 'coverage_trigger', 'coverage_trigger'),

@@ -86,8 +86,8 @@ def rejected_lines(lines: DataFrame, schema: Schema = STANDARD_FEED) -> DataFram
 def _record_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """All lines but correct headers; ``has_header`` is true or null by their file's first line."""
     is_header = f"line_no = 1 AND line_text = {literal(','.join(schema))}"
-    headed = broadcast_if_small(lines.where(is_header).selectExpr("file_name", "true AS has_header"))
-    return lines.where(f"NOT ({is_header})").join(headed, "file_name", "left")
+    headed = lines.where(is_header).selectExpr("file_name", "true AS has_header")
+    return lines.where(f"NOT ({is_header})").join(broadcast_if_small(headed), "file_name", "left")
 
 
 def _judge(records: DataFrame, schema: Schema) -> DataFrame:

@@ -125,7 +125,8 @@ _JUNK_DATES = [
     *("0000-01-01", "12/31/9999", "0001-01-01", "1582-10-10", "2024-01-01\n", "\t2024-01-01"),
     *("+2024-01-01", "٢٠٢٤-01-01", "2024-01", "1-Foo-2024", "31-sEp-2024", "4/8-2024", "2024-1-1T"),
 ]
-_AMOUNTS = [None, None, 0, "0.4", "0.5", "-0.5", "102.5", "2499.5", 5000, "10000.4", 3000001, 10**12]
+_SMALL_AMOUNTS = [None, None, 0, "0.4", "0.5", "-0.5", "102.5", "2499.5"]
+_AMOUNTS = [*_SMALL_AMOUNTS, 5000, "10000.4", 3000001, 10**12]
 
 
 def _some_day(dice):
@@ -146,7 +147,7 @@ def _awkward_row(dice):
     accident = start + timedelta(days=dice.randint(-30, 300))
     amounts = ("pd_indem", "case_rsv", "pd_alae", "total_alae")
     return policy(
-        pol_nbr=dice.choice(["MASTER", "MASTER", f"P{dice.randrange(60)}", "p1 ", "", "NULL", None]),
+        pol_nbr=dice.choice(["MASTER"] * 2 + [f"P{dice.randrange(60)}", "p1 ", "", "NULL", None]),
         insrd_name=dice.choice(["Example Tools Ltd", 'The "Sample", Inc.', "ü" * 3000, None]),
         insrd_st=dice.choice(_STATES),
         insrd_zip=dice.choice([94105, 501, 0, 21341234, -12, dice.randrange(10**4, 11_000), None]),
@@ -161,7 +162,7 @@ def _awkward_row(dice):
         rpt_dt=_spelled(dice, accident + timedelta(days=dice.randint(-5, 60))),
         clm_status=dice.choice(_STATUSES),
         loss_type=dice.choice(_CAUSES),
-        recovery_amt=dice.choice(_AMOUNTS[:8]),
+        recovery_amt=dice.choice(_SMALL_AMOUNTS),
         **{name: dice.choice(_AMOUNTS) for name in amounts},
     )
 

@@ -32,7 +32,7 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name, *columns: spark.read.parquet(f"{tmp_path}/{name}").select(*columns).collect()
+    return lambda name, *shown: spark.read.parquet(f"{tmp_path}/{name}").select(*shown).collect()
 
 
 def test_build_takes_carriers_layouts_lookups_and_a_date(run, stored, tmp_path):

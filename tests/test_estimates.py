@@ -72,7 +72,7 @@ def test_concentrations_stand_out_among_more_values_than_a_sketch_holds(spark):
                 WHEN id % 1000 < 338 THEN 'minor' WHEN id % 1000 < 900 THEN string(id)
            END AS policy_id""",
     )
-    found = {row.value: row.claim_rows for row in claim_concentrations(claims, ["policy_id"]).collect()}
+    found = dict(claim_concentrations(claims, ["policy_id"]).drop("column_name").collect())
     assert found == pytest.approx({"master": 132_000, "borderline": 2_000}, abs=400)
 
 
@@ -86,7 +86,7 @@ def test_the_sample_draws_evenly_from_every_stratum(spark, folder, fact):
         assert len(sample) == sample.claim_id.nunique() == min(50, len(members))
         assert set(sample.stratum_size) == {len(members)}
         assert sample.weight.sum() == pytest.approx(len(members))
-        positions += [(members.index(claim_id) + 0.5) / len(members) for claim_id in sample.claim_id]
+        positions += [(members.index(each) + 0.5) / len(members) for each in sample.claim_id]
     assert sum(positions) / len(positions) == pytest.approx(0.5, abs=0.05)
 
 

@@ -20,10 +20,13 @@ from tests.comparing import assert_same_rows
 CASES = {
     "expired policy": (
         policy(),
-        {"prem": 1000, "sub": "GL-PO", "cov": "OCC", "terr": "941", "i_occs": None, "qc_flag": None},
+        {"prem": 1000, "sub": "GL-PO", "cov": "OCC", "terr": "941"}
+        | {"i_occs": None, "qc_flag": None},
     ),
     "half-earned, with untidy codes": (
-        policy(eff_dt="07/01/2025", exp_dt="07-01-2026", wrt_prem=12000, insrd_zip=501, class_cd=42),
+        policy(
+            eff_dt="07/01/2025", exp_dt="07-01-2026", wrt_prem=12000, insrd_zip=501, class_cd=42
+        ),
         {"prem": Decimal("6016.438"), "zip_cd": "00501", "terr": "005", "class": "00042"},
     ),
     "bottom of a size band": (

@@ -98,7 +98,8 @@ def earned(spark, rows):
 
 
 def test_literals_come_back_unchanged(spark):
-    values = ["it's", "\\u0041\\", "${java.home}", "100\\%", "😀", 7, Decimal("1E+3"), 1e-7, DAY, None]
+    texts = ["it's", "\\u0041\\", "${java.home}", "100\\%", "😀"]
+    values = [*texts, 7, Decimal("1E+3"), 1e-7, DAY, None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 

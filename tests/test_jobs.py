@@ -80,7 +80,7 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
         (policy(asl="5.2", eff_dt="soon"), "pass error" + " skipped" * 6, "earlier"),
     ],
 )
-def test_only_an_error_before_the_fact_keeps_it_unpublished(spark, tmp_path, row, statuses, published):
+def test_only_an_earlier_error_blocks_the_fact(spark, tmp_path, row, statuses, published):
     publish_fact(Layers([feed_of(spark, policy(pol_nbr="earlier"))]), str(tmp_path))
     outcomes = build_with_gates(Layers([feed_of(spark, row)]), str(tmp_path))
     assert [outcome.status for outcome in outcomes] == statuses.split()

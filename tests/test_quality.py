@@ -39,9 +39,12 @@ def test_checks_count_rows_or_values_within_their_scope(table):
 
 
 def test_violations_name_each_failed_check_of_a_row(table):
-    both = [checks.accepted_values("t", "code", "ay"), checks.expression("t", "amount", "amount > 0")]
+    both = [
+        checks.accepted_values("t", "code", ["a", "y"]),
+        checks.expression("t", "amount", "amount > 0"),
+    ]
     found = checks.violations(table, both, keep=["code"]).select("code", "column_name", "bad_value")
-    expected = [("x", "code", "x"), ("x", "code", "x"), ("x", "amount", "-1"), ("a", "amount", "-1")]
+    expected = [("x", "code", "x")] * 2 + [("x", "amount", "-1"), ("a", "amount", "-1")]
     assert_same_rows(found.collect(), expected)
 
 

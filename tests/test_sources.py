@@ -59,7 +59,8 @@ def test_a_cluster_works_only_in_its_shared_folder():
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    files = {"a b+c.csv": [f"line {at}" if at % 7 else "" for at in range(900)], "d.csv": ["x", "y"]}
+    long_file = [f"line {at}" if at % 7 else "" for at in range(900)]
+    files = {"a b+c.csv": long_file, "d.csv": ["x", "y"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
@@ -75,7 +76,8 @@ def one_file(spark, lines):
 def test_fields_are_unquoted_and_numbers_rounded(spark):
     long_name = 'a "b", ' * 20_000
     quoted = '"' + long_name.replace('"', '""') + '"'
-    row = policy(insrd_name=quoted, insrd_st='"NULL"', pol_type=" pkg ", asl='"17.65"', wrt_prem=-0.5)
+    numbers = {"asl": '"17.65"', "wrt_prem": "-0.5"}
+    row = policy(insrd_name=quoted, insrd_st='"NULL"', pol_type=" pkg ", **numbers)
     (record,) = accepted_records(one_file(spark, [CSV_HEADER, csv_line(row)])).collect()
     assert (record.insrd_name, record.insrd_st, record.pol_type) == (long_name, None, " pkg ")
     assert (record.asl, record.wrt_prem, record.pd_indem) == (Decimal("17.7"), -1, None)

@@ -31,11 +31,15 @@ def on_feed(job):
     return lambda rows, _register, destination: job(Layers([Feed(rows)]), destination)
 
 
+def landing(rows, _register, destination):
+    return land_records(rows, destination)
+
+
 # For each query: the table that arrives, the job that streams it and the reader of its result.
 STREAMS = {
     "stream_gl_fact": ("carrier_b_feed", on_feed(append_fact), read_fact),
     "stream_metrics": ("carrier_b_feed", on_feed(keep_metrics), read_plain),
-    "stream_dedupe_records": ("delivery_rows", lambda rows, _, to: land_records(rows, to), read_plain),
+    "stream_dedupe_records": ("delivery_rows", landing, read_plain),
     "stream_check_monitor": ("delivery_rows", monitor_quality, read_plain),
     "stream_claim_upsert": ("delivery_rows", track_claims, read_claims),
 }
@@ -77,7 +81,8 @@ def test_restarts_replays_and_order_do_not_matter(spark, awkward_book, tmp_path,
     run_after_arrival_of()
 
     dtypes, expected = run_sql(plain_sql()[name], awkward_book)
-    assert_same_rows(read_result(spark, destination.table).select(*dict(dtypes)).collect(), expected)
+    result = read_result(spark, destination.table).select(*dict(dtypes))
+    assert_same_rows(result.collect(), expected)
 
 
 def delivered(folder, delivery_id, *claim_ids):
@@ -102,7 +107,7 @@ def tracked(spark, destination):
     return read_claims(spark, destination.table).select("claim_id", "delivery_id").collect()
 
 
-def test_no_claim_is_lost_if_a_run_stops_while_publishing(spark, tmp_path, destination, monkeypatch):
+def test_a_stop_while_publishing_loses_no_claim(spark, tmp_path, destination, monkeypatch):
     replace_partitions = sinks.replace_partitions
 
     def publish_in_part(rows, *arguments):
