@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from bordereau.functions.sql import literal
 from bordereau.sources.files import exists
 from bordereau.sources.schemas import FACT, Schema, ddl
-from bordereau.sources.tables import read_partitioned, replace_partitions, replace_table
+from bordereau.sources.tables import is_path, read_partitioned, replace_partitions, replace_table
 
 SUBMISSION_KEY = ("carrier_code", "submission_id")
 
@@ -23,7 +23,13 @@ def read_fact(spark: SparkSession, path: str, schema: Schema = FACT) -> DataFram
 
 
 def replace_fact(fact: DataFrame, target: str) -> DataFrame:
-    """Store the fact in place of the whole earlier table; return the stored rows."""
+    """Store the fact in place of the whole earlier table; return the stored rows.
+
+    At a path, the earlier table stays readable during the build and survives if that fails.
+    """
+    if is_path(target) and exists(fact.sparkSession, target):
+        replace_submissions(fact, target, read_fact(fact.sparkSession, target))
+        return read_fact(fact.sparkSession, target)
     return replace_table(_in_stored_order(fact), target, SUBMISSION_KEY)
 
 
@@ -36,14 +42,17 @@ def replace_submissions(fact: DataFrame, path: str, submissions: DataFrame) -> N
     spark, schema = fact.sparkSession, dict(fact.dtypes)
     emptied = []
     if exists(spark, path):
-        stored = read_fact(spark, path, schema).select(*SUBMISSION_KEY)
-        replaced = stored.intersect(submissions.select(*SUBMISSION_KEY))
-        emptied = replaced.subtract(fact.select(*SUBMISSION_KEY).distinct()).collect()
+        replaced = _keys(read_fact(spark, path, schema)).intersect(_keys(submissions))
+        emptied = replaced.subtract(_keys(fact)).collect()
     replace_partitions(_in_stored_order(fact), path, SUBMISSION_KEY)
     for submission in emptied:
         _empty_submission(spark, path, schema, submission)
 
 
+def _keys(rows: DataFrame) -> DataFrame:
+    return rows.select(*SUBMISSION_KEY).distinct()
+
+
 def _in_stored_order(fact: DataFrame) -> DataFrame:
     return fact.sortWithinPartitions(*SUBMISSION_KEY, "year")
 

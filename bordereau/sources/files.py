@@ -1,5 +1,7 @@
 """Questions about paths, asked of whichever file system Spark would use for them."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def entry_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, fetched as they are needed; none if it does not exist."""
+    file_system, resolved = _resolve(spark, path)
+    if file_system.exists(resolved):
+        entries = file_system.listStatusIterator(resolved)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -5,6 +5,7 @@ for CSV with a header, or ``table:<name>`` for a table in Spark's catalog.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from bordereau.functions.codes import NULL_TOKEN
 from bordereau.functions.sql import named
 from bordereau.operators.rows import constant_frame
-from bordereau.sources.files import exists
+from bordereau.sources.files import entry_names, exists
 from bordereau.sources.schemas import Schema, ddl
 
 _TABLE = "table:"
 _CSV = "csv:"
 
+_STREAM_LOG = "_spark_metadata"
+_ENTRIES_INSPECTED = 100
+
 
 def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The declared columns of a table, with their declared types.
@@ -25,7 +29,7 @@ def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     A missing column, a CSV header that differs from the schema or a value that does not fit its
     type fails the read, where Spark by itself would quietly give nulls.
     """
-    if location.startswith(_CSV) or location.endswith(".csv"):
+    if _is_csv(location):
         return spark.read.csv(
             location.removeprefix(_CSV),
             schema=ddl(schema),
@@ -53,7 +57,7 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def read_published(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """A table that :func:`replace_table` wrote. Partition values keep their declared type."""
-    if location.startswith((_TABLE, _CSV)):
+    if not is_path(location):
         return read_table(spark, location, schema)
     return read_parquet(spark, location, schema).selectExpr(*schema)
 
@@ -74,22 +78,41 @@ def read_partitioned(spark: SparkSession, path: str, schema: Schema, partition:
     return stored.withColumn(partition, F.expr(f"coalesce({partition}, '')"))
 
 
+def is_path(location: str) -> bool:
+    """Whether the location is a Parquet path and neither CSV nor a catalog table."""
+    return not (location.startswith(_TABLE) or _is_csv(location))
+
+
 def replace_table(frame: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the frame as Parquet in place of whatever the target held; return the stored rows."""
-    writer = (
-        frame.write.format("parquet")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-    )
+    """Store the frame as Parquet in place of the table at the target; return the stored rows."""
+    writer = frame.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
     if target.startswith(_TABLE):
         writer.saveAsTable(target.removeprefix(_TABLE))
     else:
-        writer.save(target)
+        _require_replaceable(frame.sparkSession, target, partition_by)
+        writer.save(target, partitionOverwriteMode="static")
     return read_published(frame.sparkSession, target, dict(frame.dtypes))
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions in which the frame has rows and leave all others as they are."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Replace the partitions in which the frame has rows and leave all others as they are.
+
+    The old partitions stay in place until all the new ones are complete.
+    """
+    _require_replaceable(frame.sparkSession, path, partition_by)
+    writer = frame.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
+    writer.save(path, partitionOverwriteMode="dynamic")
+
+
+def _is_csv(location: str) -> bool:
+    return location.startswith(_CSV) or location.endswith(".csv")
+
+
+def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Guard against a mistyped target, where Spark would overwrite whatever it finds."""
+    if not is_path(path):
+        raise ValueError(f"{path} is not the path of a Parquet table")
+    expected = ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
+    for name in islice(entry_names(spark, path), _ENTRIES_INSPECTED):
+        if name == _STREAM_LOG or not name.startswith(expected):
+            raise FileExistsError(f"{path} holds {name}, so it is not a table of this job")

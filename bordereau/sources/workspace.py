@@ -36,6 +36,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder.rstrip("/")
+    if folder := spark.sparkContext.getCheckpointDir():
+        return folder
     if spark.conf.get("spark.master").partition("[")[0] == "local":
         return _local_folder()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")

@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ArithmeticException
 
 from bordereau.book import Book
 from bordereau.history.store import apply_deliveries
@@ -21,7 +22,7 @@ from bordereau.plans.submission import Submission
 from bordereau.quality.checks import run_checks
 from bordereau.quality.suite import FACT_CHECKS
 from bordereau.sources.fact_table import read_fact
-from tests.books import claim, policy, to_frame
+from tests.books import claim, policy, to_frame, write_rows
 from tests.comparing import assert_same_rows
 
 MARCH, JUNE = date(2024, 3, 31), date(2024, 6, 30)
@@ -41,6 +42,15 @@ def test_a_build_replaces_the_earlier_one_whatever_its_date(spark, tmp_path):
     assert_same_rows(stored(spark, tmp_path, "submission_id"), [("CARRIER_B_20240630",)])
 
 
+def test_a_failed_build_leaves_the_earlier_table(spark, tmp_path):
+    target = f"{tmp_path}/fact"
+    publish_fact(Layers([feed_of(spark, policy())]), target)
+    too_large = write_rows(tmp_path / "feed.parquet", [policy(wrt_prem=10**20)])
+    with pytest.raises(ArithmeticException):
+        publish_fact(Layers([Feed.read(spark, too_large)]), target)
+    assert_same_rows(stored(spark, target, "wprem"), [(1000,)])
+
+
 @pytest.mark.parametrize(
     "job",
     [

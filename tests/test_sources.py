@@ -44,13 +44,22 @@ def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path, target):
     assert_same_rows(stored.collect(), [("007", 2)])
 
 
+@pytest.mark.parametrize("entry", ["notes.txt", "_spark_metadata", "month=1"])
+def test_a_folder_that_holds_something_else_is_not_overwritten(spark, tmp_path, entry):
+    (tmp_path / entry).touch()
+    with pytest.raises(FileExistsError, match=entry):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / entry).exists()
+
+
 def test_a_table_not_yet_written_is_empty(spark, tmp_path):
     table = read_stored(spark, f"{tmp_path}/later", PAIR)
     assert (dict(table.dtypes), table.count()) == (PAIR, 0)
 
 
 def test_a_cluster_works_only_in_its_shared_folder():
-    cluster = SimpleNamespace(conf={"spark.master": "yarn"})
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "job")
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
