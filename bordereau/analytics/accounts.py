@@ -17,7 +17,8 @@ def policy_accounts(feed: DataFrame) -> DataFrame:
     rows = feed.where("policy_no IS NOT NULL")
     policies = checkpoint(summarize(rows, ["policy_no"], inception="min(inception_date)"))
     known = policies.selectExpr("policy_no AS prior_policy_no")
-    links = rows.selectExpr("policy_no", "prior_policy_no").join(known, "prior_policy_no", "semi")
+    stated = rows.selectExpr("policy_no", "prior_policy_no").distinct()
+    links = stated.join(known, "prior_policy_no", "semi")
 
     linked = connected_components(links).toDF("policy_no", "component")
     members = checkpoint(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from bordereau.functions.sql import literal
-from bordereau.operators.joins import band_join, code_join
+from bordereau.operators.joins import band_join, broadcast_if_small, code_join
 from bordereau.operators.rows import fan_out, summarize
 from bordereau.plans.lookups import STANDARD_LOOKUPS
 
@@ -53,7 +53,8 @@ def band_distribution(fact: DataFrame, band_sets: DataFrame) -> DataFrame:
     loss_top = STANDARD_LOOKUPS.loss_bands.ceiling
     top = f"coalesce(band_max, if(applies_to = 'premium', {premium_top}, {loss_top}))"
     bands = band_sets.selectExpr(*band_set, "band", "band_min", f"{top} AS band_max")
-    per_set = counted.join(bands.selectExpr(*band_set).distinct(), "applies_to")
+    sets = broadcast_if_small(bands.selectExpr(*band_set).distinct())
+    per_set = counted.join(sets, "applies_to")
     return summarize(
         band_join(per_set, "amount", bands, on=band_set),
         [*band_set, "band_min IS NOT NULL AS matched", "band"],

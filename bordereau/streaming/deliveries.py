@@ -8,6 +8,8 @@ for each batch, so a running stream follows newly registered deliveries.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +44,7 @@ _ROW_COUNTS = {
 def land_records(rows: DataFrame, destination: Destination) -> StreamingQuery:
     """Append each record to the landing table once, however often it is sent."""
     with _state_on_disk(rows.sparkSession):
-        return append_rows(rows.dropDuplicates(["record_id"]), destination)
+        return append_rows(_without_retries(rows), destination)
 
 
 def monitor_quality(rows: DataFrame, register: str, destination: Destination) -> StreamingQuery:
@@ -73,7 +75,7 @@ def track_claims(rows: DataFrame, register: str, destination: Destination) -> St
         *RECORD, "claim_id", "policy_id", "claim_status", "tl_paid_indem", "tl_inc_indem"
     )
     per_delivery = summarize(
-        records.dropDuplicates(["record_id"]),
+        _without_retries(records),
         ["delivery_id", "claim_id"],
         policy_id="max_by(policy_id, record_id)",
         claim_status="max_by(claim_status, record_id)",
@@ -97,6 +99,21 @@ def read_claims(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, LATEST_CLAIMS, "carrier_code")
 
 
+def _without_retries(rows: DataFrame) -> DataFrame:
+    """The first arrival of each record.
+
+    A stream's deduplication shuffles every copy to the task that owns the record. Copies are
+    thinned out where they are read, so that a sender stuck in a retry loop cannot swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_positions = np.unique(batch["record_id"], return_index=True)
+            yield batch.take(first_positions)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["record_id"])
+
+
 def _with_register(totals: DataFrame, register: str) -> DataFrame:
     deliveries = read_table(totals.sparkSession, register, DELIVERIES)
     return totals.join(broadcast_if_small(deliveries), "delivery_id", "left")
