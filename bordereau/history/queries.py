@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.book import Book
 from bordereau.history import claims, development
-from bordereau.history.deliveries import SUBMISSION, current_deliveries, delivery_facts, gate
+from bordereau.history.deliveries import (
+    SUBMISSION,
+    current_deliveries,
+    delivery_facts,
+    gate,
+    publishable_deliveries,
+)
 from bordereau.history.parity import compare_redeliveries
 from bordereau.history.store import apply_deliveries
 from bordereau.metrics.breakdowns import measure
@@ -27,6 +33,13 @@ def gate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return gate(book.table("delivery_rows"), book.table("deliveries"))
 
 
+def gated_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact history in which a faulty redelivery never displaces a sound delivery."""
+    book, target = Book(spark, folder), scratch_path(spark, "history")
+    rows = book.table("delivery_rows")
+    return apply_deliveries(rows, publishable_deliveries(rows, book.table("deliveries")), target)
+
+
 def fact_parity(spark: SparkSession, folder: str) -> DataFrame:
     """How the fact of each superseded delivery differs, row for row, from its replacement's."""
     book = Book(spark, folder)

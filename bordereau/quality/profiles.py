@@ -10,10 +10,17 @@ from bordereau.functions.sql import array_of, fingerprint, literal, named, ratio
 from bordereau.operators.rows import constant_frame, derive, fan_out, summarize, union_all
 from bordereau.operators.windows import over
 from bordereau.plans.enrichment import INCURRED_INDEMNITY
+from bordereau.plans.fact import VIEW_NAMES, Layers
 from bordereau.plans.staging import IS_GL, Feed, standardize_gl
 
 UNFLAGGED = "CLEAN"
 
+_SIZE = {
+    "row_count": "count(*)",
+    "claim_rows": "count(claim_id)",
+    "written_premium": total("wprem"),
+}
+
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Each column's missing values, exact distinct count and longest text. No value is shown."""
@@ -62,17 +69,21 @@ def date_form_profile(raw: DataFrame, forms: Mapping[str, Sequence[DateForm]]) -
 
 def line_profile(staged: DataFrame) -> DataFrame:
     """Each carrier's rows and premium by line, and whether the line filter keeps them."""
-    lines = summarize(
-        staged,
-        ["carrier_code", "asl_normalized"],
-        kept=f"coalesce({IS_GL}, false)",
-        row_count="count(*)",
-        claim_rows="count(claim_id)",
-        written_premium=total("wprem"),
-    )
+    kept = f"coalesce({IS_GL}, false)"
+    lines = summarize(staged, ["carrier_code", "asl_normalized"], kept=kept, **_SIZE)
     return derive(lines, row_share=ratio("row_count", f"sum(row_count) {over(['carrier_code'])}"))
 
 
+def control_totals(layers: Layers) -> DataFrame:
+    """The rows, claims and premium in each layer's view, to find where a total has gone astray."""
+    return union_all(
+        [
+            summarize(layers.expose(layer), layer=literal(layer), view_name=literal(view), **_SIZE)
+            for layer, view in VIEW_NAMES.items()
+        ]
+    )
+
+
 def flag_profile(fact: DataFrame, by: Sequence[str] = ("carrier_code", "year")) -> DataFrame:
     """The rows and money that each quality flag touches in each group.
 

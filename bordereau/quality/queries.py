@@ -106,6 +106,11 @@ def line_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.line_profile(Book(spark, folder).combined_layers().staged)
 
 
+def layer_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows, claims and premium in each of the six named views of both carriers' build."""
+    return profiles.control_totals(Book(spark, folder).combined_layers())
+
+
 def qc_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows and how much money each flag touches, by carrier and policy year."""
     return profiles.flag_profile(Book(spark, folder).combined_layers().fact)
