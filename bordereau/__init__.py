@@ -1 +1,31 @@
-"""Insurance premium and loss reporting on Apache Spark."""
+"""Insurance premium and loss reporting on Apache Spark.
+
+A :class:`Feed` is a carrier's raw rows. :class:`Layers` turns feeds into the general-liability
+fact table, on which checks, metrics and reports then run.
+"""
+
+from bordereau.book import Book
+from bordereau.jobs.build import publish_fact
+from bordereau.jobs.gated import build_with_gates
+from bordereau.metrics.request import Between, MetricRequest, OneOf
+from bordereau.plans.fact import Layers
+from bordereau.plans.layouts import FeedLayout
+from bordereau.plans.staging import Feed
+from bordereau.plans.submission import Submission
+from bordereau.quality.suite import run_suite
+from bordereau.sources.fact_table import read_fact
+
+__all__ = [
+    "Between",
+    "Book",
+    "Feed",
+    "FeedLayout",
+    "Layers",
+    "MetricRequest",
+    "OneOf",
+    "Submission",
+    "build_with_gates",
+    "publish_fact",
+    "read_fact",
+    "run_suite",
+]
