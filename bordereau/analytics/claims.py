@@ -9,6 +9,7 @@ from bordereau.plans.lookups import STANDARD_LOOKUPS, BandLookup
 from bordereau.plans.staging import IS_CLAIM
 from bordereau.plans.vocabulary import EXPENSE_ONLY_SIZE
 from bordereau.sources.schemas import BANDS
+from bordereau.sources.workspace import checkpoint
 
 
 def size_distribution(
@@ -102,15 +103,11 @@ def stratified_sample(fact: DataFrame, size: int = 50, seed: int = 0) -> DataFra
     not depend on row order, partitioning or task retries.
     """
     stratum = ["sub", "sol"]
-    members = fact.where(IS_CLAIM).selectExpr(*stratum, "claim_id").distinct()
+    members = checkpoint(fact.where(IS_CLAIM).selectExpr(*stratum, "claim_id").distinct())
     drawn = top_per_group(members, stratum, f"xxhash64({seed:d}, claim_id), claim_id", size)
-    sizes = summarize(members, stratum, n="count(claim_id)")
-    counted = derive(
-        drawn.unionByName(sizes, allowMissingColumns=True), stratum_size=f"max(n) {over(stratum)}"
-    )
-    return counted.where(IS_CLAIM).selectExpr(
-        *stratum,
-        "claim_id",
-        "stratum_size",
-        f"{ratio('stratum_size', f'least(stratum_size, {size})')} AS weight",
-    )
+    # Unlike their columns, two structs are equal where both hold nulls.
+    key = f"struct({', '.join(stratum)}) AS stratum"
+    sizes = summarize(members, [key], stratum_size="count(*)")
+    weight = ratio("stratum_size", f"least(stratum_size, {size})")
+    counted = drawn.selectExpr("*", key).join(sizes, "stratum")
+    return counted.selectExpr(*stratum, "claim_id", "stratum_size", f"{weight} AS weight")

@@ -20,7 +20,7 @@ _COSTS = ("total_incurred_indemnity", "incurred_alae", "total_incurred_ulae")
 
 
 def segment_loss_ratios(fact: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
-    """Loss ratios by state and class, beside the state's own and judged by the portfolio limits."""
+    """Loss ratios by state and class, beside the state's own and rated by the portfolio limits."""
     segments = summarize(
         fact,
         ["st", "class"],

@@ -3,6 +3,8 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from bordereau.cli import building, reporting, streams
 from bordereau.cli.options import UsageError
 from bordereau.session import get_session
@@ -19,6 +21,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     try:
         failed = args.run(get_session(), args)
-    except UsageError as error:
-        parser.error(str(error))
+    except (UsageError, AnalysisException, FileExistsError, FileNotFoundError) as error:
+        parser.error(str(error).splitlines()[0])
     return 1 if failed else 0

@@ -1,7 +1,6 @@
 """Commands that load and publish tables."""
 
 from argparse import Namespace
-from dataclasses import astuple, fields
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -26,7 +25,7 @@ from bordereau.cli.printing import print_report, print_table
 from bordereau.history import store
 from bordereau.history.deliveries import publishable_deliveries
 from bordereau.jobs.build import publish_calendar, publish_fact, publish_valuations
-from bordereau.jobs.gated import LayerOutcome, build_with_gates, has_error
+from bordereau.jobs.gated import SUMMARY, build_with_gates, has_error
 from bordereau.jobs.loading import build_from_csv, load_csv_feed, load_user_lookups
 from bordereau.jobs.quarantine import build_with_quarantine
 from bordereau.plans.submission import Submission
@@ -42,7 +41,10 @@ def build(spark: SparkSession, args: Namespace) -> None:
 def gated_build(spark: SparkSession, args: Namespace) -> bool:
     """Build the fact layer by layer and stop at the first failed error-level check."""
     outcomes = build_with_gates(layers_of(spark, args), args.target)
-    print_table([field.name for field in fields(LayerOutcome)], list(map(astuple, outcomes)))
+    print_table(list(SUMMARY), [outcome.summary() for outcome in outcomes])
+    if failed := [row for outcome in outcomes for row in outcome.failed]:
+        print()
+        print_table(list(failed[0].asDict()), failed)
     return has_error(outcomes)
 
 

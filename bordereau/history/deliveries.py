@@ -74,14 +74,14 @@ def gate(rows: DataFrame, register: DataFrame) -> DataFrame:
         staged_errors="count_if(bad_staged)",
         fact_errors="count_if(bad_fact)",
     )
-    judged = derive(
+    assessed = derive(
         register.join(counts, "delivery_id", "left").fillna(0),
         outcome="""CASE WHEN row_count = 0 THEN 'empty'
                         WHEN staged_errors > 0 THEN 'staging_error'
                         WHEN fact_errors > 0 THEN 'fact_error' ELSE 'passed' END""",
     )
     latest = f"row_number() {over([*SUBMISSION, 'outcome'], _LATEST_FIRST)} = 1"
-    return derive(judged, publishable=f"outcome = 'passed' AND {latest}").drop("received_at")
+    return derive(assessed, publishable=f"outcome = 'passed' AND {latest}").drop("received_at")
 
 
 def publishable_deliveries(rows: DataFrame, register: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 -- uses: delivered_records as raw_rows, standard_staging as staged_rows, screened_rows
-WITH judged AS (
+WITH assessed AS (
     SELECT delivery_id, d.carrier_code, d.eval_date, received_at,
            count(record_id) AS row_count,
            count(*) FILTER (reasons != 'EARNED_GT_WRITTEN') AS staged_errors,
@@ -10,9 +10,9 @@ WITH judged AS (
     GROUP BY delivery_id, d.carrier_code, d.eval_date, received_at
 )
 SELECT * EXCLUDE (received_at), outcome = 'passed' AND NOT EXISTS (
-           FROM judged later
+           FROM assessed later
            WHERE later.carrier_code = j.carrier_code AND later.eval_date = j.eval_date
              AND later.outcome = 'passed'
              AND (later.received_at, later.delivery_id) > (j.received_at, j.delivery_id)
        ) AS publishable
-FROM judged j
+FROM assessed j

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Row
 
 from bordereau.plans.fact import VIEW_NAMES, Layers
 from bordereau.quality.checks import ERROR, PASS, WARN, run_checks
@@ -18,24 +18,37 @@ from bordereau.quality.suite import FACT_CHECKS, checks_of, lookup_batches, stag
 from bordereau.sources.fact_table import replace_fact
 
 SKIPPED = "skipped"
+SUMMARY = {
+    "layer": "string",
+    "checks": "int",
+    "warnings": "int",
+    "errors": "int",
+    "status": "string",
+}
 
 
 @dataclass(frozen=True)
 class LayerOutcome:
-    """How many checks a layer has and, unless it was skipped, how many of them failed."""
+    """How many checks a layer has and, unless it was skipped, which of them failed."""
 
     layer: str
     checks: int
     warnings: int | None = None
     errors: int | None = None
     status: str = SKIPPED
+    failed: Sequence[Row] = ()
 
     @classmethod
-    def of(cls, layer: str, report: DataFrame | None) -> "LayerOutcome":
-        """The outcome told by a report with one row per check; a layer without checks has none."""
-        statuses = Counter() if report is None else Counter(row.status for row in report.collect())
+    def of(cls, layer: str, report: Sequence[Row]) -> "LayerOutcome":
+        """The outcome told by the rows of a check report."""
+        statuses = Counter(row.status for row in report)
         status = ERROR if statuses[ERROR] else WARN if statuses[WARN] else PASS
-        return cls(layer, statuses.total(), statuses[WARN], statuses[ERROR], status)
+        failed = [row for row in report if row.status != PASS]
+        return cls(layer, len(report), statuses[WARN], statuses[ERROR], status, failed)
+
+    def summary(self) -> tuple:
+        """The values of ``SUMMARY``."""
+        return tuple(getattr(self, name) for name in SUMMARY)
 
 
 def has_error(outcomes: Sequence[LayerOutcome]) -> bool:
@@ -51,25 +64,30 @@ def build_with_gates(
     Warnings stop nothing. After an error no further layer is built, so the stored fact is
     replaced only if all layers before it are sound. It is then checked as stored.
     """
-    outcomes = [
-        LayerOutcome.of("lookups", run_checks(*lookup_batches(layers.spark, layers.lookups)))
-    ]
+    lookup_report = run_checks(*lookup_batches(layers.spark, layers.lookups))
+    outcomes = [LayerOutcome.of("lookups", lookup_report.collect())]
     # Six later steps read these rows; they are cleaned only once, when the first of them runs.
     layers.gl.persist()
     try:
         for layer in VIEW_NAMES:
-            checks = staged_checks(layers.carriers) if layer == "staged" else checks_of(layer)
-            if has_error(outcomes):
-                outcomes.append(LayerOutcome(layer, len(checks)))
-                continue
-            frame = layers.expose(layer)
-            outcomes.append(LayerOutcome.of(layer, run_checks((frame, checks)) if checks else None))
-
-        if has_error(outcomes):
-            return [*outcomes, LayerOutcome("fact", len(FACT_CHECKS) + len(PORTFOLIO_CHECKS))]
-        fact = replace_fact(layers.fact, target)
-        portfolio = run_portfolio_checks(layers.gl, fact, limits)
-        report = run_checks((fact, FACT_CHECKS)).unionByName(portfolio)
-        return [*outcomes, LayerOutcome.of("fact", report)]
+            outcomes.append(_check_view(layers, layer, skip=has_error(outcomes)))
+        outcomes.append(_publish_and_check(layers, target, limits, skip=has_error(outcomes)))
     finally:
         layers.gl.unpersist()
+    return outcomes
+
+
+def _check_view(layers: Layers, layer: str, skip: bool) -> LayerOutcome:
+    checks = staged_checks(layers.carriers) if layer == "staged" else checks_of(layer)
+    if skip:
+        return LayerOutcome(layer, len(checks))
+    view = layers.expose(layer)
+    return LayerOutcome.of(layer, run_checks((view, checks)).collect() if checks else [])
+
+
+def _publish_and_check(layers: Layers, target: str, limits: Limits, skip: bool) -> LayerOutcome:
+    if skip:
+        return LayerOutcome("fact", len(FACT_CHECKS) + len(PORTFOLIO_CHECKS))
+    fact = replace_fact(layers.fact, target)
+    portfolio = run_portfolio_checks(layers.gl, fact, limits)
+    return LayerOutcome.of("fact", run_checks((fact, FACT_CHECKS)).unionByName(portfolio).collect())

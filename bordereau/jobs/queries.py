@@ -1,13 +1,12 @@
 """Ready-made queries that run a publishing job on a book, into a fresh folder of the workspace."""
 
-from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.book import Book
 from bordereau.jobs.build import publish_calendar, publish_fact, publish_valuations
-from bordereau.jobs.gated import build_with_gates
+from bordereau.jobs.gated import SUMMARY, build_with_gates
 from bordereau.jobs.loading import build_from_csv, load_csv_feed, load_user_lookups
 from bordereau.jobs.quarantine import build_with_quarantine, store_violations
 from bordereau.operators.rows import constant_frame
@@ -46,13 +45,11 @@ def gated_build(spark: SparkSession, folder: str) -> DataFrame:
     """Each layer's outcome in two gated builds: of the feed as sent, then without its bad rows."""
     feed, target = Book(spark, folder).carrier_b(), scratch_path(spark, "fact")
     rows = [
-        (attempt, *astuple(outcome))
+        (attempt, *outcome.summary())
         for attempt, source in enumerate([feed, ScreenedFeed.of(feed)], 1)
         for outcome in build_with_gates(Layers([source]), target)
     ]
-    counts = dict.fromkeys(["checks", "warnings", "errors"], "int")
-    schema = {"attempt": "int", "layer": "string", **counts, "status": "string"}
-    return constant_frame(spark, schema, rows)
+    return constant_frame(spark, {"attempt": "int", **SUMMARY}, rows)
 
 
 def quarantine_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT file_name, line_no, reason, bad_column FROM judged_lines WHERE reason IS NOT NULL
+-- uses: examined_lines
+SELECT file_name, line_no, reason, bad_column FROM examined_lines WHERE reason IS NOT NULL

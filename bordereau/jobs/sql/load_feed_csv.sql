@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: examined_lines
 SELECT file_name, f[1] AS pol_nbr, f[2] AS insrd_name, f[3] AS insrd_addr_1, f[4] AS insrd_city,
        f[5] AS insrd_st, try_cast(f[6] AS DECIMAL(38, 0)) AS insrd_zip,
        f[7] AS eff_dt, f[8] AS exp_dt,
@@ -12,5 +12,5 @@ SELECT file_name, f[1] AS pol_nbr, f[2] AS insrd_name, f[3] AS insrd_addr_1, f[4
        try_cast(f[21] AS DECIMAL(38, 1)) AS pd_alae,
        try_cast(f[22] AS DECIMAL(38, 1)) AS total_alae,
        try_cast(f[23] AS DECIMAL(38, 1)) AS recovery_amt
-FROM judged_lines
+FROM examined_lines
 WHERE reason IS NULL

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from bordereau.operators.rows import summarize
-from bordereau.sources.workspace import checkpoint
+from bordereau.sources.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,9 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    """Each link between two different nodes once, as ``a`` and ``b``."""
+    """Each link between two different nodes once, as ``a`` and ``b``.
+
+    A stored table has a true size. A checkpoint would carry the size estimate of its joins on to
+    the next pass, until multiplying those estimates took longer than the work itself.
+    """
     links = edges.toDF("a", "b").where("a != b")
-    return checkpoint(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ordered.distinct(), "edges")
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:

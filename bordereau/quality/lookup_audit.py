@@ -8,7 +8,7 @@ from bordereau.functions.sql import literal, total
 from bordereau.operators.rows import constant_frame, derive, fan_out, summarize, union_all
 from bordereau.operators.windows import over
 from bordereau.quality.checks import ERROR, PASS, WARN
-from bordereau.quality.portfolio import STANDARD_LIMITS, Limits, judge_reconciliation
+from bordereau.quality.portfolio import STANDARD_LIMITS, Limits, assess_reconciliation
 
 _LOOKUP = ("kind", "lookup")
 _FAULTS = ("null_keys", "null_values", "repeated_keys", "bad_ranges", "overlap_count")
@@ -89,4 +89,4 @@ def lookup_inflation(
         src_wprem="sum(wprem)",
         mart_wprem="sum(wprem * coalesce(listings, 1))",
     )
-    return judge_reconciliation(totals, limits)
+    return assess_reconciliation(totals, limits)

@@ -86,10 +86,10 @@ def premium_reconciliation(
     premiums = union_all([_premiums(gl, "src_wprem"), _premiums(fact, "mart_wprem")])
     totals = summarize(premiums, src_wprem="sum(src_wprem)", mart_wprem="sum(mart_wprem)")
     reason = f"if(status = {literal(ERROR)}, 'WPREM_RECONCILIATION_FAILED', NULL)"
-    return derive(judge_reconciliation(totals, limits), failure_reason=reason)
+    return derive(assess_reconciliation(totals, limits), failure_reason=reason)
 
 
-def judge_reconciliation(totals: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
+def assess_reconciliation(totals: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """Append ``diff_pct``, a fraction, and ``status`` to ``src_wprem`` and ``mart_wprem``."""
     return totals.selectExpr(
         "*",
@@ -104,12 +104,12 @@ def run_portfolio_checks(
     """The four portfolio checks in the form of ``run_checks``, from one scan of each table."""
     source_total = summarize(_premiums(gl, "wprem"), total="sum(wprem)").scalar()
     figures = _figures(fact, (), limits).withColumn("src_wprem", source_total)
-    judged = derive(figures, unreconciled=limits.premium_differs("src_wprem", "mart_wprem"))
+    assessed = derive(figures, unreconciled=limits.premium_differs("src_wprem", "mart_wprem"))
     cells = ", ".join(
         f"{literal(kind)}, {literal(severity)}, {failures}"
         for kind, (severity, failures) in PORTFOLIO_CHECKS.items()
     )
-    report = judged.selectExpr(
+    report = assessed.selectExpr(
         "'portfolio' AS layer",
         "'*' AS column_name",
         f"stack({len(PORTFOLIO_CHECKS)}, {cells}) AS (kind, severity, failures)",

@@ -50,10 +50,11 @@ def _number_lines(text: DataFrame) -> DataFrame:
         "value AS line_text",
     )
     lines = materialize(positioned, "csv-lines")
-    blocks = summarize(lines, block, length="count(*)", last="max(position)")
-    shifts = blocks.selectExpr(
-        *block, f"sum(length) {over(['file_path'], 'block_start')} - last AS shift"
-    )
+    blocks = summarize(lines, [*block, "file_name"], length="count(*)", last="max(position)")
+    shift = f"""if(file_path = min(file_path) {over(["file_name"])},
+                   sum(length) {over(["file_name"], "block_start")} - last,
+                   raise_error(concat('several files are named ', file_name)))"""
+    shifts = blocks.selectExpr(*block, f"{shift} AS shift")
     return lines.join(broadcast_if_small(shifts), block).selectExpr(
         "file_name", "position + shift AS line_no", "line_text"
     )
@@ -61,10 +62,10 @@ def _number_lines(text: DataFrame) -> DataFrame:
 
 def accepted_records(lines: DataFrame, schema: Schema = STANDARD_FEED) -> DataFrame:
     """``file_name`` and the typed fields of every sound line."""
-    judged = _judge(_record_lines(lines, schema).where("has_header"), schema)
+    examined = _examine(_record_lines(lines, schema).where("has_header"), schema)
     # Columns that come out of a generator keep later filters from repeating the parsing.
     record = f"struct(file_name, {', '.join(schema)})"
-    return judged.selectExpr(f"inline(if(reason IS NULL, array({record}), NULL))")
+    return examined.selectExpr(f"inline(if(reason IS NULL, array({record}), NULL))")
 
 
 def rejected_lines(lines: DataFrame, schema: Schema = STANDARD_FEED) -> DataFrame:
@@ -75,11 +76,10 @@ def rejected_lines(lines: DataFrame, schema: Schema = STANDARD_FEED) -> DataFram
     field that is no plain decimal or does not fit; ``bad_column`` names the first such field.
     """
     # One pattern clears the great majority of lines, so only the others are taken apart.
-    ordinary = ",".join(_ordinary_field(kind) for kind in schema.values())
-    suspects = _record_lines(lines, schema).where(
-        f"has_header IS NULL OR NOT line_text RLIKE {literal(rf'^{ordinary}\z')}"
-    )
-    rejected = filter_derived(_judge(suspects, schema), "reason IS NOT NULL")
+    pattern = literal(rf"^{','.join(map(_ordinary_field, schema.values()))}\z")
+    records = _record_lines(lines, schema)
+    suspects = records.where(f"has_header IS NULL OR line_text NOT RLIKE {pattern}")
+    rejected = filter_derived(_examine(suspects, schema), "reason IS NOT NULL")
     return rejected.selectExpr(*CSV_LINES, "reason", "bad_column")
 
 
@@ -90,7 +90,7 @@ def _record_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return lines.where(f"NOT ({is_header})").join(broadcast_if_small(headed), "file_name", "left")
 
 
-def _judge(records: DataFrame, schema: Schema) -> DataFrame:
+def _examine(records: DataFrame, schema: Schema) -> DataFrame:
     """Append the typed fields, ``bad_column`` and ``reason``, which is null for a sound line."""
     split = derive(records, fields=_split_fields("line_text", len(schema)))
     texts = derive(split, **{f"{name}_text": _field(at) for at, name in enumerate(schema)})

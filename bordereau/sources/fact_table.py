@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from bordereau.functions.sql import literal
 from bordereau.sources.files import exists
 from bordereau.sources.schemas import FACT, Schema, ddl
-from bordereau.sources.tables import is_path, read_partitioned, replace_partitions, replace_table
+from bordereau.sources.tables import (
+    is_path,
+    read_partitioned,
+    replace_partitions,
+    replace_table,
+    require_replaceable,
+)
 
 SUBMISSION_KEY = ("carrier_code", "submission_id")
 
@@ -28,21 +34,23 @@ def replace_fact(fact: DataFrame, target: str) -> DataFrame:
     At a path, the earlier table stays readable during the build and survives if that fails.
     """
     if is_path(target) and exists(fact.sparkSession, target):
-        replace_submissions(fact, target, read_fact(fact.sparkSession, target))
+        replace_submissions(fact, target)
         return read_fact(fact.sparkSession, target)
     return replace_table(_in_stored_order(fact), target, SUBMISSION_KEY)
 
 
-def replace_submissions(fact: DataFrame, path: str, submissions: DataFrame) -> None:
-    """Make ``fact`` the only rows of the listed submissions and leave all others untouched.
+def replace_submissions(fact: DataFrame, path: str, submissions: DataFrame | None = None) -> None:
+    """Make ``fact`` the only rows of the listed submissions, or of all, and touch no others.
 
-    A listed submission without rows in ``fact`` ends up empty. Repeating the call, whether or
-    not it ran to its end, gives the same table.
+    Such a submission without rows in ``fact`` ends up empty. Repeating the call, whether or not
+    it ran to its end, gives the same table.
     """
     spark, schema = fact.sparkSession, dict(fact.dtypes)
     emptied = []
     if exists(spark, path):
-        replaced = _keys(read_fact(spark, path, schema)).intersect(_keys(submissions))
+        require_replaceable(spark, path, SUBMISSION_KEY)
+        stored = _keys(read_fact(spark, path, schema))
+        replaced = stored if submissions is None else stored.intersect(_keys(submissions))
         emptied = replaced.subtract(_keys(fact)).collect()
     replace_partitions(_in_stored_order(fact), path, SUBMISSION_KEY)
     for submission in emptied:

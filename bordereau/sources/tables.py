@@ -89,7 +89,7 @@ def replace_table(frame: DataFrame, target: str, partition_by: Sequence[str] = (
     if target.startswith(_TABLE):
         writer.saveAsTable(target.removeprefix(_TABLE))
     else:
-        _require_replaceable(frame.sparkSession, target, partition_by)
+        require_replaceable(frame.sparkSession, target, partition_by)
         writer.save(target, partitionOverwriteMode="static")
     return read_published(frame.sparkSession, target, dict(frame.dtypes))
 
@@ -99,16 +99,12 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
 
     The old partitions stay in place until all the new ones are complete.
     """
-    _require_replaceable(frame.sparkSession, path, partition_by)
+    require_replaceable(frame.sparkSession, path, partition_by)
     writer = frame.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
     writer.save(path, partitionOverwriteMode="dynamic")
 
 
-def _is_csv(location: str) -> bool:
-    return location.startswith(_CSV) or location.endswith(".csv")
-
-
-def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Guard against a mistyped target, where Spark would overwrite whatever it finds."""
     if not is_path(path):
         raise ValueError(f"{path} is not the path of a Parquet table")
@@ -116,3 +112,7 @@ def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[
     for name in islice(entry_names(spark, path), _ENTRIES_INSPECTED):
         if name == _STREAM_LOG or not name.startswith(expected):
             raise FileExistsError(f"{path} holds {name}, so it is not a table of this job")
+
+
+def _is_csv(location: str) -> bool:
+    return location.startswith(_CSV) or location.endswith(".csv")

@@ -97,6 +97,12 @@ def test_components_equal_a_graph_search_after_few_passes(spark, monkeypatch):
     assert len(passes) <= 9
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id", "id + 1 AS next")
+    (component,) = components.connected_components(chain).groupBy("component").count().collect()
+    assert component["count"] == 100_001
+
+
 def searched_components(edges):
     neighbours = {}
     for a, b in edges:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from bordereau.sources.csv_feed import accepted_records, read_lines, rejected_lines
 from bordereau.sources.schemas import CSV_LINES
@@ -78,6 +78,14 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert_same_rows(numbered, expected)
 
 
+def test_files_of_the_same_name_are_refused(spark, tmp_path):
+    for month in ("may", "june"):
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "feed.csv").write_text(CSV_HEADER)
+    with pytest.raises(SparkRuntimeException, match="several files are named feed.csv"):
+        read_lines(spark, f"{tmp_path}/*").collect()
+
+
 def one_file(spark, lines):
     return to_frame(spark, [("f.csv", *line) for line in enumerate(lines, 1)], CSV_LINES)
 
