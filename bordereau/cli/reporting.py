@@ -1,17 +1,31 @@
 """Commands that check and query tables."""
 
-from argparse import Namespace
+import json
+from argparse import ArgumentTypeError, Namespace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.catalog import ready_made_queries
-from bordereau.cli.options import BUILD_INPUTS, Command, UsageError, layers_of, option, required
+from bordereau.cli.options import (
+    BUILD_INPUTS,
+    EVAL_DATE,
+    FEED,
+    Command,
+    UsageError,
+    feeds_of,
+    layers_of,
+    option,
+    required,
+)
 from bordereau.cli.printing import print_report
 from bordereau.history.parity import compare_facts
 from bordereau.jobs.quarantine import store_violations
 from bordereau.metrics.definitions import ALL_METRICS
 from bordereau.metrics.request import Between, MetricRequest, OneOf
-from bordereau.quality.suite import run_suite
+from bordereau.plans.fact import Layers
+from bordereau.quality.checks import Rule
+from bordereau.quality.suite import CONSISTENCY_RULES, inconsistencies, run_suite
 from bordereau.sources.schemas import FACT
 from bordereau.sources.tables import read_published, replace_table
 
@@ -25,6 +39,11 @@ def check(spark: SparkSession, args: Namespace) -> bool:
     return print_report(run_suite(layers, stored))
 
 
+def check_rules(spark: SparkSession, args: Namespace) -> None:
+    """List the staged rows that break conditions between their columns."""
+    _deliver(inconsistencies(Layers(feeds_of(spark, args)).staged, args.rules), args)
+
+
 def metrics(spark: SparkSession, args: Namespace) -> None:
     """Answer a metric request from a stored fact table."""
     try:
@@ -54,6 +73,20 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+def _rules_file(path: str) -> dict[str, Rule]:
+    try:
+        declared = json.loads(Path(path).read_text(encoding="utf-8"))
+        return {name: Rule(**rule) for name, rule in dict(declared).items()}
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(error) from error
+
+
+_RULES = option(
+    "--rules",
+    'a JSON file like {"name": {"condition": "SQL", "scope": "SQL"}}, if not the standard rules',
+    type=_rules_file,
+    default=CONSISTENCY_RULES,
+)
 _OUTPUT = (
     option("--output", "a table for the whole result"),
     option("--show", "rows to print without --output (%(default)s)", type=int, default=50),
@@ -68,6 +101,7 @@ COMMANDS = (
             option("--store-failures", "an audit table for the violating rows"),
         ],
     ),
+    Command(check_rules, [FEED, EVAL_DATE, _RULES, *_OUTPUT]),
     Command(
         metrics,
         [

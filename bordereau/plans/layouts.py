@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from bordereau.functions.codes import (
     five_character_code,
@@ -15,6 +16,8 @@ from bordereau.functions.codes import (
 )
 from bordereau.functions.dates import CLAIM_DATE_FORMS, POLICY_DATE_FORMS, parse_date
 from bordereau.functions.money import whole_units
+from bordereau.functions.sql import one_of
+from bordereau.plans.vocabulary import GL_LINES
 from bordereau.sources.schemas import EXPOSURE_FEED, STANDARD_FEED, Schema
 
 # Every staged feed has these columns; those that a layout does not map are null.
@@ -54,14 +57,14 @@ class FeedLayout:
     """A raw feed's schema and what its columns mean.
 
     ``mapping`` gives staged columns as SQL over the raw ones and may not mention the columns
-    listed as ``personal``. ``gl_scan_filter`` is a condition on raw columns that every
-    general-liability row meets: unlike the cleaned line code, it can be pushed into the scan.
+    listed as ``personal``. ``raw_gl_filter`` may restate on the raw columns exactly which rows
+    are general liability: unlike the cleaned line code, that can be pushed into the scan.
     """
 
     schema: Schema
     mapping: Mapping[str, str]
     personal: Sequence[str] = ()
-    gl_scan_filter: str = "true"
+    raw_gl_filter: str | None = None
 
     def __post_init__(self) -> None:
         if unknown := self.mapping.keys() - _ALL_COLUMNS.keys():
@@ -115,7 +118,7 @@ STANDARD_LAYOUT = FeedLayout(
         "i_alae_raw": "total_alae",
     },
     personal=("insrd_name", "insrd_addr_1", "insrd_city"),
-    gl_scan_filter="asl IN (17.1, 17.2, 18.1, 18.2)",
+    raw_gl_filter=one_of("asl", (Decimal(line) / 10 for line in GL_LINES)),
 )
 
 EXPOSURE_LAYOUT = FeedLayout(

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bordereau.functions.sql import named, one_of
 from bordereau.plans.layouts import STANDARD_LAYOUT, FeedLayout
 from bordereau.plans.submission import Submission
+from bordereau.plans.vocabulary import GL_LINES
 from bordereau.sources.tables import read_table
 
-# The annual statement lines that make up general liability.
-GL_LINES = ("171", "172", "181", "182")
-
 IS_GL = one_of("asl_normalized", GL_LINES)
 IS_CLAIM = "claim_id IS NOT NULL"
 
@@ -32,8 +30,10 @@ def keep_gl(staged: DataFrame) -> DataFrame:
 def standardize_gl(
     raw: DataFrame, layout: FeedLayout = STANDARD_LAYOUT, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`standardize` for the general-liability rows, skipping other lines in the scan."""
-    return keep_gl(standardize(raw.where(layout.gl_scan_filter), layout, keep))
+    """:func:`standardize` for the general-liability rows, filtered in the scan if possible."""
+    if layout.raw_gl_filter:
+        return standardize(raw.where(layout.raw_gl_filter), layout, keep)
+    return keep_gl(standardize(raw, layout, keep))
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.book import Book
 from bordereau.functions.dates import CLAIM_DATE_FORMS, POLICY_DATE_FORMS
-from bordereau.operators.rows import derive
-from bordereau.plans.enrichment import EARNED_PREMIUM
 from bordereau.plans.user_lookups import CODE_MAPS
 from bordereau.quality import portfolio, profiles, suite
-from bordereau.quality.checks import broken_rules, offending_values, run_checks, unique
+from bordereau.quality.checks import offending_values, run_checks, unique
 from bordereau.quality.lookup_audit import lookup_inflation
 from bordereau.sources.fact_table import replace_fact
 from bordereau.sources.workspace import scratch_path
@@ -72,9 +70,8 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_expressions(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rows whose premiums or dates contradict each other, by the rule they break."""
-    earned = derive(Book(spark, folder).carrier_b().staged(), prem=EARNED_PREMIUM)
+    broken = suite.inconsistencies(Book(spark, folder).carrier_b().staged())
     dates = ("policy_eff_date", "policy_exp_date", "acc_date", "rpt_date")
-    broken = broken_rules(earned, suite.CONSISTENCY_RULES)
     return broken.selectExpr("rule_name", "policy_id", "claim_id", *dates, "wprem", "prem")
 
 

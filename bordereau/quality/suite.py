@@ -1,17 +1,20 @@
 """The standard checks of every layer: 64 on columns and 4 on the portfolio."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bordereau.operators.rows import derive, end_method
+from bordereau.plans.enrichment import EARNED_PREMIUM
 from bordereau.plans.fact import Layers, select_fact
 from bordereau.plans.flags import OVER_EARNED
 from bordereau.plans.lookups import Lookups
-from bordereau.plans.staging import GL_LINES, IS_CLAIM, IS_GL
+from bordereau.plans.staging import IS_CLAIM, IS_GL
 from bordereau.plans.vocabulary import (
     CLAIM_STATUSES,
     COVERAGES,
     FEED_STATUSES,
+    GL_LINES,
     LOSS_SIZES,
     POLICY_SIZES,
     POLICY_TYPES,
@@ -24,6 +27,7 @@ from bordereau.quality.checks import (
     Check,
     Rule,
     accepted_values,
+    broken_rules,
     expression,
     not_null,
     run_checks,
@@ -141,6 +145,11 @@ def checks_of(layer: str) -> list[Check]:
     return [check for check in INTERMEDIATE_CHECKS if check.layer == layer]
 
 
+def inconsistencies(staged: DataFrame, rules: Mapping[str, Rule] = CONSISTENCY_RULES) -> DataFrame:
+    """The staged rows, with ``prem``, once for each rule they break, named in ``rule_name``."""
+    return broken_rules(derive(end_method(staged), prem=EARNED_PREMIUM), rules)
+
+
 def run_suite(
     layers: Layers, stored_fact: DataFrame | None = None, limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:

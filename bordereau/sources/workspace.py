@@ -33,12 +33,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder.rstrip("/")
     if folder := spark.sparkContext.getCheckpointDir():
         return folder
-    if spark.conf.get("spark.master").partition("[")[0] == "local":
+    if is_local(spark):
         return _local_folder()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

@@ -6,7 +6,6 @@ for each batch, so a running stream follows newly registered deliveries.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,7 @@ from bordereau.plans.staging import IS_CLAIM, standardize, standardize_gl
 from bordereau.sources.schemas import DELIVERIES, LATEST_CLAIMS
 from bordereau.sources.tables import read_partitioned, read_table
 from bordereau.streaming.sinks import Destination, Upsert, append_rows, keep_totals
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+from bordereau.streaming.state import state_defaults
 
 _ROW_COUNTS = {
     "row_count": "count(*)",
@@ -43,7 +34,7 @@ _ROW_COUNTS = {
 
 def land_records(rows: DataFrame, destination: Destination) -> StreamingQuery:
     """Append each record to the landing table once, however often it is sent."""
-    with _state_on_disk(rows.sparkSession):
+    with state_defaults(rows.sparkSession, on_disk=True):
         return append_rows(_without_retries(rows), destination)
 
 
@@ -90,7 +81,7 @@ def track_claims(rows: DataFrame, register: str, destination: Destination) -> St
 
     latest = "eval_date DESC, received_at DESC, delivery_id DESC, row_count DESC"
     upsert = Upsert(destination, LATEST_CLAIMS, key=CLAIM, order=latest, partition="carrier_code")
-    with _state_on_disk(rows.sparkSession):
+    with state_defaults(rows.sparkSession, on_disk=True):
         return upsert.start(per_delivery, as_claims)
 
 
@@ -117,20 +108,3 @@ def _without_retries(rows: DataFrame) -> DataFrame:
 def _with_register(totals: DataFrame, register: str) -> DataFrame:
     deliveries = read_table(totals.sparkSession, register, DELIVERIES)
     return totals.join(broadcast_if_small(deliveries), "delivery_id", "left")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in the block keep state in RocksDB, unless the session says otherwise.
-
-    Remembering every record outgrows the executors' heap. A stream copies the settings when it
-    starts, so the session is left as it was.
-    """
-    unset = [setting for setting in _STATE_ON_DISK if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, _STATE_ON_DISK[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)

@@ -16,6 +16,7 @@ from bordereau.sources.tables import (
     replace_partitions,
     replace_table,
 )
+from bordereau.streaming.state import state_defaults
 
 Finish = Callable[[DataFrame], DataFrame]
 """A last step on each batch, for work that a stream cannot do itself."""
@@ -60,7 +61,8 @@ def keep_totals(
     def write(batch: DataFrame, _batch_id: int) -> None:
         replace_table(finish(batch), destination.table)
 
-    return destination.writer(totals, "complete").foreachBatch(write).start()
+    with state_defaults(totals.sparkSession):
+        return destination.writer(totals, "complete").foreachBatch(write).start()
 
 
 @dataclass(frozen=True)

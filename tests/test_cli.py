@@ -100,6 +100,13 @@ def test_csv_commands_read_a_folder(run, stored, tmp_path, command, column):
     assert_same_rows(stored("held", "file_name", "line_no", "reason"), [("a.csv", 3, "BAD_SHAPE")])
 
 
+def test_rules_and_their_scopes_come_from_a_file(run, stored, tmp_path):
+    rules = {"large_claim": {"condition": "pd_indem < prem / 2", "scope": "state = 'CA'"}}
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    run(f"check-rules {FEED} --rules @/rules.json --output @/out")
+    assert_same_rows(stored("out", "rule_name", "claim_id"), [("large_claim", "C1")])
+
+
 def test_faulty_lookups_fail_their_load(run, tmp_path):
     (tmp_path / "codes.csv").write_text("map_name,raw_code,mapped_code\nm,1,a\nm,1,b\n")
     (tmp_path / "bands.csv").write_text("set_name,applies_to,band,band_min,band_max\n")
