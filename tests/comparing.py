@@ -1,6 +1,8 @@
 """Comparing Spark results with those of plain SQL."""
 
 import math
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 
@@ -19,16 +21,22 @@ def run_sql(statement, folder):
         return list(zip(result.columns, kinds, strict=True)), result.fetchall()
 
 
-def assert_matches_sql(frame, statement, folder):
-    """The frame has the statement's columns, types and rows."""
-    dtypes, expected = run_sql(statement, folder)
+def assert_matches_sql(spark, query, statement, folder):
+    """On a book, the query gives the statement's columns, types and rows."""
+    with ThreadPoolExecutor(1) as meanwhile:
+        from_sql = meanwhile.submit(run_sql, statement, folder)
+        frame = query(spark, folder)
+        actual = frame.collect()
+    dtypes, expected = from_sql.result()
     assert frame.dtypes == dtypes
-    assert_same_rows(frame.collect(), expected)
+    assert_same_rows(actual, expected)
 
 
 def assert_same_rows(actual, expected):
     """The same rows equally often in any order; floats may differ by rounding."""
     assert len(actual) == len(expected)
+    if Counter(map(tuple, actual)) == Counter(map(tuple, expected)):
+        return
     for got, wanted in zip(_sorted(actual), _sorted(expected), strict=True):
         assert all(_same(*pair) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
