@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bordereau.functions.sql import one_of
 from bordereau.history.deliveries import current_deliveries, delivery_facts
 from bordereau.operators.rows import derive
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
@@ -13,6 +14,9 @@ from bordereau.sources.tables import conform, read_stored
 # Spark passes over folders with a leading underscore when it reads the table around them.
 _LEDGER = "_applied/deliveries"
 
+# Up to this many deliveries are also named in a filter, so that the scan can skip all others.
+_MAX_IDS_IN_FILTER = 1000
+
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The fact rows of every stored submission, with their record and delivery."""
@@ -41,7 +45,10 @@ def apply_deliveries(
     unapplied = current.join(applied, "delivery_id", "anti")
     due = current.join(offered, "delivery_id", "semi") if reapply else unapplied
 
-    facts = delivery_facts(rows, due, lookups=lookups)
-    replace_submissions(facts, path, derive(due, submission_id=SUBMISSION_ID))
-    unapplied.write.mode("append").parquet(ledger)
+    if due_ids := [delivery.delivery_id for delivery in due.take(_MAX_IDS_IN_FILTER + 1)]:
+        if len(due_ids) <= _MAX_IDS_IN_FILTER:
+            rows = rows.where(one_of("delivery_id", due_ids))
+        facts = delivery_facts(rows, due, lookups=lookups)
+        replace_submissions(facts, path, derive(due, submission_id=SUBMISSION_ID))
+        unapplied.write.mode("append").parquet(ledger)
     return read_history(spark, path)

@@ -44,7 +44,7 @@ def end_method(frame: DataFrame) -> DataFrame:
     """The same rows, with Spark starting a new generated Java method for the steps that follow.
 
     Spark fuses consecutive projections into one method, and the JVM never compiles a method of
-    over 8000 bytes, which makes a long chain about three times slower. A generator gets a method
+    over 8000 bytes, which makes a long chain about four times slower. A generator gets a method
     of its own within the same stage, and one that yields a single row costs next to nothing.
     """
     return frame.selectExpr("*", "inline(array(struct()))")

@@ -81,6 +81,20 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
     assert_same_rows(stored(spark, tmp_path, "eval_date", "policy_id"), [(JUNE, "new")])
 
 
+def test_a_backfill_killed_while_committing_is_completed_by_a_rerun(spark, tmp_path):
+    feed = feed_of(spark, policy())
+    publish_valuations(feed, [MARCH, JUNE], str(tmp_path))
+    # One submission has been moved into place and the other is still in Spark's staging folder.
+    staged = tmp_path / ".spark-staging-killed" / "carrier_code=CARRIER_B"
+    staged.mkdir(parents=True)
+    june = tmp_path / staged.name / "submission_id=CARRIER_B_20240630"
+    june.rename(staged / june.name)
+    assert_same_rows(stored(spark, tmp_path, "eval_date"), [(MARCH,)])
+
+    publish_valuations(feed, [MARCH, JUNE], str(tmp_path))
+    assert_same_rows(stored(spark, tmp_path, "eval_date"), [(MARCH,), (JUNE,)])
+
+
 @pytest.mark.parametrize(
     ("row", "statuses", "published"),
     [
