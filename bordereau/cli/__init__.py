@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from bordereau.cli import building, reporting, streams
+from bordereau.cli import building, reporting, stored_reports, streams
 from bordereau.cli.options import UsageError
 from bordereau.session import get_session
 
-COMMANDS = (*building.COMMANDS, *reporting.COMMANDS, *streams.COMMANDS)
+COMMANDS = (*building.COMMANDS, *reporting.COMMANDS, *stored_reports.COMMANDS, *streams.COMMANDS)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -1,10 +1,26 @@
-"""Short reports on standard output."""
+"""Handing results to the user, on standard output or as a table."""
 
+from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from bordereau.cli.options import option
 from bordereau.quality.checks import ERROR
+from bordereau.sources.tables import replace_table
+
+OUTPUT = (
+    option("--output", "a table for the whole result"),
+    option("--show", "rows to print without --output (%(default)s)", type=int, default=50),
+)
+
+
+def deliver(result: DataFrame, args: Namespace) -> None:
+    """Store or print a result, as the ``OUTPUT`` options say."""
+    if args.output:
+        replace_table(result, args.output)
+    else:
+        result.show(args.show, truncate=False)
 
 
 def print_table(header: Sequence[str], rows: Sequence[Sequence[object]]) -> None:

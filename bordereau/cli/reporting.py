@@ -4,7 +4,7 @@ import json
 from argparse import ArgumentTypeError, Namespace
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from bordereau.catalog import ready_made_queries
 from bordereau.cli.options import (
@@ -18,7 +18,7 @@ from bordereau.cli.options import (
     option,
     required,
 )
-from bordereau.cli.printing import print_report
+from bordereau.cli.printing import OUTPUT, deliver, print_report
 from bordereau.history.parity import compare_facts
 from bordereau.jobs.quarantine import store_violations
 from bordereau.metrics.definitions import ALL_METRICS
@@ -27,7 +27,7 @@ from bordereau.plans.fact import Layers
 from bordereau.quality.checks import Rule
 from bordereau.quality.suite import CONSISTENCY_RULES, inconsistencies, run_suite
 from bordereau.sources.schemas import FACT
-from bordereau.sources.tables import read_published, replace_table
+from bordereau.sources.tables import read_published
 
 
 def check(spark: SparkSession, args: Namespace) -> bool:
@@ -41,7 +41,7 @@ def check(spark: SparkSession, args: Namespace) -> bool:
 
 def check_rules(spark: SparkSession, args: Namespace) -> None:
     """List the staged rows that break conditions between their columns."""
-    _deliver(inconsistencies(Layers(feeds_of(spark, args)).staged, args.rules), args)
+    deliver(inconsistencies(Layers(feeds_of(spark, args)).staged, args.rules), args)
 
 
 def metrics(spark: SparkSession, args: Namespace) -> None:
@@ -52,25 +52,18 @@ def metrics(spark: SparkSession, args: Namespace) -> None:
         request = MetricRequest(args.metrics, args.by, filters)
     except ValueError as error:
         raise UsageError(error) from error
-    _deliver(request.answer(read_published(spark, args.fact, FACT)), args)
+    deliver(request.answer(read_published(spark, args.fact, FACT)), args)
 
 
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Compare two fact tables row for row."""
     old, new = (read_published(spark, location, FACT) for location in (args.old, args.new))
-    _deliver(compare_facts(old, new, args.columns), args)
+    deliver(compare_facts(old, new, args.columns), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a book."""
-    _deliver(ready_made_queries()[args.name](spark, args.book), args)
-
-
-def _deliver(result: DataFrame, args: Namespace) -> None:
-    if args.output:
-        replace_table(result, args.output)
-    else:
-        result.show(args.show, truncate=False)
+    deliver(ready_made_queries()[args.name](spark, args.book), args)
 
 
 def _rules_file(path: str) -> dict[str, Rule]:
@@ -87,10 +80,6 @@ _RULES = option(
     type=_rules_file,
     default=CONSISTENCY_RULES,
 )
-_OUTPUT = (
-    option("--output", "a table for the whole result"),
-    option("--show", "rows to print without --output (%(default)s)", type=int, default=50),
-)
 
 COMMANDS = (
     Command(
@@ -101,7 +90,7 @@ COMMANDS = (
             option("--store-failures", "an audit table for the violating rows"),
         ],
     ),
-    Command(check_rules, [FEED, EVAL_DATE, _RULES, *_OUTPUT]),
+    Command(check_rules, [FEED, EVAL_DATE, _RULES, *OUTPUT]),
     Command(
         metrics,
         [
@@ -110,7 +99,7 @@ COMMANDS = (
             option("--by", "dimensions such as st or status_date:month", nargs="+", default=[]),
             option("--one-of", "a dimension and values", nargs="+", action="append", default=[]),
             option("--between", "a dimension and its bounds", nargs=3, action="append", default=[]),
-            *_OUTPUT,
+            *OUTPUT,
         ],
     ),
     Command(
@@ -119,7 +108,7 @@ COMMANDS = (
             option("old", "a fact table"),
             option("new", "another fact table"),
             option("--columns", "the columns to compare (all)", nargs="+", default=tuple(FACT)),
-            *_OUTPUT,
+            *OUTPUT,
         ],
     ),
     Command(
@@ -127,7 +116,7 @@ COMMANDS = (
         [
             option("name", "one of %(choices)s", choices=ready_made_queries(), metavar="NAME"),
             required("--book", "the folder of the book's tables"),
-            *_OUTPUT,
+            *OUTPUT,
         ],
     ),
 )

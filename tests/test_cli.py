@@ -6,10 +6,12 @@ from datetime import date, datetime
 
 import pytest
 
+from bordereau.catalog import plain_sql
 from bordereau.cli import main
+from bordereau.cli.stored_reports import HISTORY_REPORTS, SUBMISSION_REPORTS
 from bordereau.sources.schemas import DELIVERIES, DELIVERY_ROWS
 from tests.books import CSV_HEADER, claim, csv_line, policy, write_rows
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 FEED = "--feed X standard @/feed"
 DELIVERED = "--rows @/rows --register @/register"
@@ -139,6 +141,34 @@ def test_stream_commands_work_off_what_has_arrived(run, stored, command, row_cou
     assert len(stored("out", "*")) == row_count
 
 
+@pytest.fixture(scope="module")
+def published(spark, sample_book, tmp_path_factory):
+    """A folder with the sample book's fact at two dates, and its history."""
+    folder = tmp_path_factory.mktemp("published")
+    feed = ["--feed", "CARRIER_B", "standard", f"{sample_book}/carrier_b_feed.parquet"]
+    dates = ["--eval-dates", "2025-12-31", "2024-12-31"]
+    main(["backfill", *feed, *dates, "--target", f"{folder}/fact"])
+    rows, register = f"{sample_book}/delivery_rows.parquet", f"{sample_book}/deliveries.parquet"
+    main(["apply-deliveries", "--rows", rows, "--register", register, "--target", f"{folder}/all"])
+    return folder
+
+
+@pytest.mark.parametrize("name", [*SUBMISSION_REPORTS, *HISTORY_REPORTS])
+def test_reports_run_on_stored_tables(run, stored, published, sample_book, name):
+    source = "all" if name in HISTORY_REPORTS else "fact --submissions CARRIER_B_20251231"
+    assert run(f"report {name} --fact {published}/{source} --output @/out") == 0
+    rows = stored("out", "*")
+    assert rows
+    if query := {"earnings": "earned_by_month", "chain-ladder": "chain_ladder"}.get(name):
+        assert_same_rows(rows, run_sql(plain_sql()[query], sample_book)[1])
+
+
+def test_submissions_are_not_pooled_in_a_report(run, published, capsys):
+    with pytest.raises(SystemExit):
+        run(f"report loss-ratios --fact {published}/fact")
+    assert "exactly one submission" in capsys.readouterr().err
+
+
 def test_a_ready_made_query_is_printed(run, sample_book, capsys):
     assert run(f"query check_loss_ratio --book {sample_book}") == 0
     assert "loss_ratio" in capsys.readouterr().out
