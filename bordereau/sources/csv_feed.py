@@ -92,7 +92,7 @@ def _record_lines(lines: DataFrame, schema: Schema) -> DataFrame:
 
 def _examine(records: DataFrame, schema: Schema) -> DataFrame:
     """Append the typed fields, ``bad_column`` and ``reason``, which is null for a sound line."""
-    split = derive(records, fields=_split_fields("line_text", len(schema)))
+    split = end_method(derive(records, fields=_split_fields("line_text", len(schema))))
     texts = derive(split, **{f"{name}_text": _field(at) for at, name in enumerate(schema)})
     values = {name: _typed(f"{name}_text", kind) for name, kind in schema.items()}
     typed = derive(end_method(texts), **values)
