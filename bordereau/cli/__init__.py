@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from bordereau.cli import building, reporting, stored_reports, streams
-from bordereau.cli.options import UsageError
+from bordereau.cli.options import UsageError, require_separate_outputs
 from bordereau.session import get_session
 
 COMMANDS = (*building.COMMANDS, *reporting.COMMANDS, *stored_reports.COMMANDS, *streams.COMMANDS)
@@ -20,6 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         command.add_to(subparsers)
     args = parser.parse_args(arguments)
     try:
+        require_separate_outputs(args)
         failed = args.run(get_session(), args)
     except (UsageError, AnalysisException, FileExistsError, FileNotFoundError) as error:
         parser.error(str(error).splitlines()[0])

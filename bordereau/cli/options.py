@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
+from posixpath import normpath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +73,20 @@ REGISTER = required("--register", "the table of deliveries")
 
 BUILD_INPUTS = (FEED, EVAL_DATE, LOOKUPS)
 
+_READ = ("source", "rows", "register", "fact", "old", "new", "code_maps", "band_sets")
+_WRITTEN = ("target", "quarantine", "output", "store_failures", "checkpoint")
+
+
+def require_separate_outputs(args: Namespace) -> None:
+    """Refuse to write over one of the command's own inputs, or twice to the same place."""
+    taken = [source for _, _, source in getattr(args, "feed", [])]
+    taken += [location for name in _READ if (location := getattr(args, name, None))]
+    for name in _WRITTEN:
+        if location := getattr(args, name, None):
+            if normpath(location) in map(normpath, taken):
+                raise UsageError(f"{location} is already used by another argument")
+            taken.append(location)
+
 
 def feeds_of(spark: SparkSession, args: Namespace, read: Reader = read_table) -> list[Feed]:
     """The feeds that ``--feed`` names."""

@@ -54,6 +54,8 @@ def test_build_takes_carriers_layouts_lookups_and_a_date(run, stored, tmp_path):
         f"build {FEED} --eval-date 2025-02-30 --target @/out",
         "build --feed X exposure @/feed --target @/out",
         f"build {FEED} --target @",
+        f"quarantine-build {FEED} --target @/out --quarantine @/feed/",
+        "load-csv --source @/feed --target @/out --quarantine @/out",
         "build --feed X nonsense @/feed --target @/out",
         f"backfill {FEED} {FEED} --eval-dates 2025-03-31 --target @/out",
         "metrics --fact @/feed --by colour --output @/out",
