@@ -11,28 +11,16 @@ from bordereau.operators.rows import derive
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-# Spark's size estimate is trusted only far below the limit, as it goes by compressed files.
-TRUSTED_ESTIMATE_BYTES = 256 * 1024
-
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark the frame for broadcast if it is small, measuring it unless that is obvious.
+    """Measure the frame and mark it for broadcast if it is within both limits.
 
     A larger frame is returned as it is, to be joined by shuffle with adaptive skew handling.
     """
-    if _estimated_bytes(frame) <= TRUSTED_ESTIMATE_BYTES or _measures_small(frame):
-        return F.broadcast(frame)
-    return frame
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _measures_small(frame: DataFrame) -> bool:
     sizes = frame.selectExpr("octet_length(to_json(struct(*))) AS size")
-    rows, size = sizes.limit(BROADCAST_MAX_ROWS + 1).selectExpr("count(*)", total("size")).first()
-    return rows <= BROADCAST_MAX_ROWS and size <= BROADCAST_MAX_BYTES
+    rows, size = sizes.selectExpr("count(*)", total("size")).first()
+    small = rows <= BROADCAST_MAX_ROWS and size <= BROADCAST_MAX_BYTES
+    return F.broadcast(frame) if small else frame
 
 
 def code_join(frame: DataFrame, code: str, table: DataFrame, into: str) -> DataFrame:

@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to every process."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toUri().toString()
+
+
 def entry_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, fetched as they are needed; none if it does not exist."""
     file_system, resolved = _resolve(spark, path)

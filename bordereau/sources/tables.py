@@ -5,7 +5,6 @@ for CSV with a header, or ``table:<name>`` for a table in Spark's catalog.
 """
 
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ _TABLE = "table:"
 _CSV = "csv:"
 
 _STREAM_LOG = "_spark_metadata"
-_ENTRIES_INSPECTED = 100
 
 
 def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
@@ -109,7 +107,7 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[s
     if not is_path(path):
         raise ValueError(f"{path} is not the path of a Parquet table")
     expected = ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
-    for name in islice(entry_names(spark, path), _ENTRIES_INSPECTED):
+    for name in entry_names(spark, path):
         if name == _STREAM_LOG or not name.startswith(expected):
             raise FileExistsError(f"{path} holds {name}, so it is not a table of this job")
 

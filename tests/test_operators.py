@@ -52,7 +52,6 @@ def test_band_join_finds_every_band_that_holds_the_amount(spark):
 
 @pytest.mark.parametrize("limit", [None, "BROADCAST_MAX_ROWS", "BROADCAST_MAX_BYTES"])
 def test_code_join_broadcasts_only_a_small_table(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "TRUSTED_ESTIMATE_BYTES", 0)
     if limit:
         monkeypatch.setattr(joins, limit, 2)
     rows = to_frame(spark, [("a",), ("b",), (None,)], {"code": "string"})
