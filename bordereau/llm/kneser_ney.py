@@ -10,8 +10,9 @@ For class ``c``, with ``n`` the count of a bigram in both classes together and `
 
 Two models counted apart would disagree on every rare expression by chance, and more so the smaller
 one class is. Here the counts are shared and each class gets its ``share`` of them. The share of a
-rare bigram backs off to that of its words, and that of a rare word to the class's size. Only
-evidence from several different contexts moves it, so copies of one text do not.
+rare bigram backs off to that of its words, and that of a rare word to the class's size. Only the
+first use of a word in a text is evidence, and only if it has a context of its own, so neither a text
+that repeats itself nor many copies of one text can move a share.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from bordereau.llm.fitting import logit, sigmoid
-from bordereau.llm.ragged import bounds_of
+from bordereau.llm.ragged import bounds_of, owners
 from bordereau.llm.texts import ALPHANUMERIC_WORD, Words
 
 DISCOUNT = 0.75
@@ -33,8 +34,11 @@ _BOUNDARY = 0
 
 # The words seen before a bigram are recorded in a bitmap of this many bits.
 _CONTEXT_BITS = 31
-# The log-likelihood gain at which an expression is as likely to have its own share as not.
-_EVIDENCE_NEEDED = 5.0
+# The log-odds against an expression having a share of its own: about a thousand to one.
+_EVIDENCE_NEEDED = 7.0
+# Topics and languages differ a little between any two sets of texts. Letting the evidence level off
+# at this many sightings keeps such differences out of the shares of frequent words.
+_MOST_SIGHTINGS = 30
 
 # Punctuation and spaces beyond ASCII: the Latin-1, general and CJK blocks.
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -43,12 +47,16 @@ OCCURRENCES = "array<struct<bigram: bigint, context: int>>"
 
 
 def occurrences(texts: pa.Array) -> pa.Array:
-    """Per text, its ``OCCURRENCES``: each bigram with the bit of the word before it."""
+    """Per text, its ``OCCURRENCES``: each bigram and the bit of the word before it.
+
+    That ``context`` is 0 unless the bigram's second word is new to the text.
+    """
     previous, words, bounds = _word_sequence(texts)
     before = np.where(previous == _BOUNDARY, _BOUNDARY, np.roll(previous, 1))
+    is_repeat = pd.Index(owners(np.diff(bounds)) << WORD_BITS | words).duplicated()
     fields = {
         "bigram": previous << WORD_BITS | words,
-        "context": (1 << before % _CONTEXT_BITS).astype(np.int32),
+        "context": np.where(is_repeat, 0, 1 << before % _CONTEXT_BITS).astype(np.int32),
     }
     return pa.ListArray.from_arrays(
         bounds.astype(np.int32), pa.record_batch(fields).to_struct_array()
@@ -72,22 +80,23 @@ class ClassModels:
     def from_counts(cls, words: pd.DataFrame, bigrams: pd.DataFrame) -> "ClassModels":
         """Estimate the models from counts indexed by word and by bigram.
 
-        Both tables have ``seen``, the number of occurrences, and ``toxic`` of ``count``. For a
-        bigram that count is ``seen`` again; for a word it is the number of different words before
-        it. Bigrams also have the bitmap of their ``contexts``.
+        Both tables say how often each was ``seen``, and how many of its ``sightings`` as evidence
+        were ``toxic``. A word has its number of ``continuations``, the different words before it,
+        and a bigram the bitmap of its ``contexts``.
         """
         first = words.index.get_indexer(bigrams.index.to_numpy() >> WORD_BITS)
         second = words.index.get_indexer(bigrams.index.to_numpy() % (1 << WORD_BITS))
         known = (first >= 0) & (second >= 0)
         bigrams, first, second = bigrams[known], first[known], second[known]
 
-        class_share = (words["toxic"].sum() + 0.5) / (words["count"].sum() + 1)
-        word_share = np.append(_toxic_share(words, words["count"], class_share), class_share)
+        class_share = (words["toxic"].sum() + 0.5) / (words["sightings"].sum() + 1)
+        word_share = np.append(_toxic_share(words, words["sightings"], class_share), class_share)
         expected = sigmoid(logit(word_share[first]) + logit(word_share[second]) - logit(class_share))
-        bigram_share = _toxic_share(bigrams, _independent_sightings(bigrams), expected)
+        bigram_share = _toxic_share(bigrams, np.bitwise_count(bigrams["contexts"]), expected)
 
         spread = (DISCOUNT * len(words) + 1) / (len(words) + 1)
-        continuation = _by_class(np.append(words["count"] - DISCOUNT, 0) + spread, word_share)
+        pooled = np.append(words["continuations"] - DISCOUNT, 0) + spread
+        continuation = _by_class(pooled, word_share)
         continuation /= continuation.sum(axis=1, keepdims=True)
 
         def per_first_word(amounts: np.ndarray) -> np.ndarray:
@@ -129,19 +138,13 @@ def _by_class(amounts: np.ndarray, toxic_share: np.ndarray) -> np.ndarray:
     return np.array([amounts * (1 - toxic_share), amounts * toxic_share])
 
 
-def _independent_sightings(bigrams: pd.DataFrame) -> np.ndarray:
-    """About how many different words were seen before each bigram; its count if they are many."""
-    bits_set = np.bitwise_count(bigrams["contexts"].to_numpy())
-    return np.where(bits_set == _CONTEXT_BITS, bigrams["count"], bits_set)
-
-
 def _toxic_share(
-    counts: pd.DataFrame, sightings: np.ndarray, expected: np.ndarray | float
+    counts: pd.DataFrame, contexts: pd.Series, expected: np.ndarray | float
 ) -> np.ndarray:
-    """The observed share where the sightings make it much likelier than the expected one."""
-    sightings, expected = np.asarray(sightings, float), np.clip(expected, 1e-6, 1 - 1e-6)
-    observed = (counts["toxic"] / counts["count"]).to_numpy()
-    own = np.clip((observed * sightings + expected / 2) / (sightings + 0.5), 1e-6, 1 - 1e-6)
+    """The observed share where so many contexts make it much likelier than the expected one."""
+    contexts, expected = np.asarray(contexts, float), np.clip(expected, 1e-6, 1 - 1e-6)
+    observed = (counts["toxic"] / counts["sightings"].clip(lower=1)).to_numpy()
+    own = np.clip((observed * contexts + expected / 2) / (contexts + 0.5), 1e-3, 1 - 1e-3)
     gain = observed * np.log(own / expected) + (1 - observed) * np.log((1 - own) / (1 - expected))
-    belief = sigmoid(sightings * gain - np.log(sightings) / 2 - _EVIDENCE_NEEDED)
+    belief = sigmoid(gain * contexts / (1 + contexts / _MOST_SIGHTINGS) - _EVIDENCE_NEEDED)
     return belief * own + (1 - belief) * expected

@@ -30,6 +30,7 @@ MAX_ENTRIES = 500_000
 # A bigram seen less often is left to the backoff counts.
 _LEAST_BIGRAM_COUNT = 3
 _CALIBRATION_STEPS = 100
+_MARGIN_UNIT = 0.01
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,8 @@ def _count(examples: DataFrame) -> DataFrame:
         examples.select("toxic", F.inline_outer(found)),
         ["bigram"],
         seen="count(*)",
-        toxic="sum(toxic)",
+        sightings="count_if(context > 0)",
+        toxic="count_if(context > 0 AND toxic = 1)",
         contexts="bit_or(context)",
     )
     orders = f"explode(if(seen < {_LEAST_BIGRAM_COUNT}, array(false), array(false, true)))"
@@ -90,8 +92,9 @@ def _count(examples: DataFrame) -> DataFrame:
         bigrams.selectExpr("*", f"{orders} AS is_bigram"),
         ["is_bigram", f"if(is_bigram, bigram, bigram % {1 << WORD_BITS}) AS entry"],
         seen="sum(seen)",
-        count="sum(if(is_bigram, seen, 1))",
-        toxic="sum(1000000 * toxic DIV if(is_bigram, 1, seen)) / 1e6",
+        continuations="count(*)",
+        sightings="sum(if(is_bigram, sightings, least(sightings, 1)))",
+        toxic="sum(1000000 * toxic DIV if(is_bigram, 1, greatest(sightings, 1))) / 1e6",
         contexts="bit_or(if(is_bigram, contexts, 0))",
     )
 
@@ -106,12 +109,13 @@ def _most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
 
 
 def _margin(models: ClassModels, text: Column) -> Column:
-    return map_texts(text, models.margins, "double")
+    """The margin on a compressed scale, so that very short texts do not dominate the curve."""
+    return F.asinh(map_texts(text, models.margins, "double") / _MARGIN_UNIT)
 
 
 def _calibrate(models: ClassModels, examples: DataFrame) -> tuple[float, float]:
     """Platt scaling on a histogram of the margins: the slope and intercept of the log-odds."""
-    margins = examples.select("toxic", F.round(_margin(models, F.col("text")), 3).alias("margin"))
+    margins = examples.select("toxic", F.round(_margin(models, F.col("text")), 2).alias("margin"))
     bins = margins.groupBy("margin", "toxic").count().toArrow().drop_null()
     bins = bins.sort_by([("margin", "ascending"), ("toxic", "ascending")])
     margin, toxic, count = (column.to_numpy() for column in bins.columns)
