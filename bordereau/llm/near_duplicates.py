@@ -3,10 +3,10 @@
 1. One pass over the texts gives their signatures. Equal sets collapse into one, however many.
 2. Sets that share a band form a bucket. A small bucket is one tile, which one task examines. Only
    the members whose sketches are close to another's get their text, for the exact comparison.
-3. A crowded bucket is dealt into tiles twice over, at random. That connects a large group of near
-   copies with work in proportion to its size.
-4. What is still unconnected in a crowded bucket is settled exactly. Members with too many shingles
-   of their own to be anyone's near copy leave; that is the fate of documents that merely share a
+3. A member of crowded buckets is dealt into three random tiles of them. That connects a large group
+   of near copies with work in proportion to its size.
+4. What is still unconnected in a crowded bucket is settled exactly. Members leave if too few of
+   their shingles occur in any other component; that is the fate of documents that merely share a
    passage. The rest meet tile by tile, except for the pairs within the largest component.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. Shingles are compared by
@@ -37,6 +37,7 @@ DEFAULT_SIMILARITY = Similarity()
 
 # A member counts once more for every so many shingles, which bounds the text in a tile.
 _LOAD = "1 + n_shingles DIV 2000"
+_DEALS = 3
 
 
 def find_near_duplicates(
@@ -57,7 +58,7 @@ def find_near_duplicates(
     texts = texts.join(involved, "doc_id", "semi").where(F.col("text").rlike(SPACED_WORD))
     texts = materialize(texts.distinct(), "candidate-texts")
 
-    links = _links(_dealt_at_random(members), sets, texts, similarity)
+    links = _links(_dealt_at_random(members, tile_members), sets, texts, similarity)
     components = _components(links)
     unsettled = _unsettled(members.where("n_tiles > 1"), components)
     if not unsettled.isEmpty():
@@ -111,14 +112,25 @@ def _bucket_members(sets: DataFrame, tile_members: int) -> DataFrame:
     return banded.join(firsts.drop("roster"), "bucket")
 
 
-def _dealt_at_random(members: DataFrame) -> DataFrame:
-    deals = derive(members, deal="explode(if(n_tiles > 1, array(0, 1), array(0)))")
-    return derive(
-        deals,
-        tile="xxhash64(bucket, deal, pmod(xxhash64(doc_id, bucket, deal), n_tiles))",
-        component="doc_id",
-        shareable="n_shingles",
+def _dealt_at_random(members: DataFrame, tile_members: int) -> DataFrame:
+    """Each small bucket as a tile, and each member once in its few most crowded buckets.
+
+    Tiles of the second kind claim band 0, so that they leave no pair to an earlier band.
+    """
+    choices = summarize(
+        members.where("n_tiles > 1"),
+        ["doc_id", "n_shingles"],
+        buckets="sort_array(collect_list(struct(n_tiles, bucket)), false).bucket",
+    )
+    deals = derive(choices, deal=f"explode(sequence(0, {_DEALS - 1}))").selectExpr(
+        "doc_id", "n_shingles", "xxhash64(buckets[deal % size(buckets)], deal) AS pile"
+    )
+    piles = summarize(deals, ["pile"], n_tiles=f"ceil(sum({_LOAD}) / {tile_members:d})")
+    crowded = deals.join(materialize(piles, "piles"), "pile").selectExpr(
+        "doc_id", "n_shingles", "0 AS band", "xxhash64(pile, pmod(xxhash64(doc_id, pile), n_tiles))"
     )
+    small = members.where("n_tiles = 1").selectExpr("doc_id", "n_shingles", "band", "bucket AS tile")
+    return derive(small.union(crowded), component="doc_id", shareable="n_shingles")
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -130,17 +142,18 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _with_shareable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough ``shareable`` shingles, ones that another member has too."""
+    """The members that have enough ``shareable`` shingles, ones that another component has too."""
 
     def shingle_lists(some_texts: pa.Array) -> pa.Array:
         shingles, bounds = similarity.shingle_sets(some_texts)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
 
     listed = map_texts(F.col("text"), shingle_lists, "array<bigint>")
-    shingles = texts.join(members, "doc_id", "semi").select("doc_id", F.explode_outer(listed))
-    holders = summarize(shingles, ["col"], doc_id="min(doc_id)", last_id="max(doc_id)")
-    own = summarize(holders.where("doc_id = last_id"), ["doc_id"], n_own="count(*)")
-    counted = derive(members.join(own, "doc_id", "left"), shareable="n_shingles - nvl(n_own, 0)")
+    holders = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
+    held = holders.select("doc_id", "component", F.explode_outer(listed).alias("shingle"))
+    spread = summarize(held, ["shingle"], mixed="min(component) < max(component)").where("mixed")
+    shared = held.join(materialize(spread, "shared-shingles"), "shingle", "semi")
+    counted = members.join(summarize(shared, ["doc_id"], shareable="count(*)"), "doc_id")
     hopeful = counted.where(similarity.is_met(F.col("shareable"), F.col("n_shingles")))
     return materialize(hopeful, "hopeful-members")
 
