@@ -89,10 +89,15 @@ class ClassModels:
         known = (first >= 0) & (second >= 0)
         bigrams, first, second = bigrams[known], first[known], second[known]
 
-        class_share = (words["toxic"].sum() + 0.5) / (words["sightings"].sum() + 1)
-        word_share = np.append(_toxic_share(words, words["sightings"], class_share), class_share)
-        expected = sigmoid(logit(word_share[first]) + logit(word_share[second]) - logit(class_share))
-        bigram_share = _toxic_share(bigrams, np.bitwise_count(bigrams["contexts"]), expected)
+        class_share = _overall_share(words)
+        # A frequent word is sighted once per text, so its share follows the classes' numbers of
+        # texts and not their numbers of words. Anything between the two is unremarkable.
+        leeway = logit(_overall_share(words[words.index == _BOUNDARY])) - logit(class_share)
+        word_share = _toxic_share(words, words["sightings"], logit(class_share), leeway)
+        word_share = np.append(word_share, class_share)
+        expected = logit(word_share[first]) + logit(word_share[second]) - logit(class_share)
+        contexts = np.bitwise_count(bigrams["contexts"])
+        bigram_share = _toxic_share(bigrams, contexts, expected, leeway)
 
         spread = (DISCOUNT * len(words) + 1) / (len(words) + 1)
         pooled = np.append(words["continuations"] - DISCOUNT, 0) + spread
@@ -138,13 +143,19 @@ def _by_class(amounts: np.ndarray, toxic_share: np.ndarray) -> np.ndarray:
     return np.array([amounts * (1 - toxic_share), amounts * toxic_share])
 
 
+def _overall_share(counts: pd.DataFrame) -> float:
+    return (counts["toxic"].sum() + 0.5) / (counts["sightings"].sum() + 1)
+
+
 def _toxic_share(
-    counts: pd.DataFrame, contexts: pd.Series, expected: np.ndarray | float
+    counts: pd.DataFrame, contexts: pd.Series, log_odds: np.ndarray | float, leeway: float
 ) -> np.ndarray:
-    """The observed share where so many contexts make it much likelier than the expected one."""
-    contexts, expected = np.asarray(contexts, float), np.clip(expected, 1e-6, 1 - 1e-6)
+    """The expected share, or the observed one where so many contexts make it much likelier."""
+    contexts, log_odds = np.asarray(contexts, float), np.clip(log_odds, -12, 12)
+    expected, also_usual = sigmoid(log_odds), sigmoid(log_odds + leeway)
     observed = (counts["toxic"] / counts["sightings"].clip(lower=1)).to_numpy()
+    usual = np.clip(observed, np.minimum(expected, also_usual), np.maximum(expected, also_usual))
     own = np.clip((observed * contexts + expected / 2) / (contexts + 0.5), 1e-3, 1 - 1e-3)
-    gain = observed * np.log(own / expected) + (1 - observed) * np.log((1 - own) / (1 - expected))
+    gain = observed * np.log(own / usual) + (1 - observed) * np.log((1 - own) / (1 - usual))
     belief = sigmoid(gain * contexts / (1 + contexts / _MOST_SIGHTINGS) - _EVIDENCE_NEEDED)
     return belief * own + (1 - belief) * expected
