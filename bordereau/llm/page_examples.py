@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from bordereau.llm.page_features import CLUTTER_WORDS, CONTENT_WORDS
 
-_FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do".split()
+_FILLER = [f"w{number}" for number in range(5000)]
 _NEUTRAL_NAMES = ["box", "col", "row", "wrap", "inner", "container", "x1", "c7", ""]
 
 
@@ -35,7 +35,7 @@ class _Site:
         self._chance = chance
         self._style = chance.choice(["semantic", "semantic", "named", "named", "nameless", "table"])
         self._paragraph_tag = chance.choice(["p"] * 6 + ["div", "br"])
-        self._longest_paragraph = chance.choice([4, 40, 80, 150]) if self._has_signs() else 100
+        self._longest_paragraph = chance.choice([4 if self._has_signs() else 30, 40, 80, 150])
         self._lines: list[str] = []
 
     def page(self) -> LabelledPage:

@@ -1,8 +1,9 @@
 """What the tree model sees of a page: each node's tag, names, text and place in the layout."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 
@@ -41,91 +42,120 @@ _HEADER_WORDS = ["head", "header", "top"]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-def name_hints(names: str) -> tuple[bool, bool, bool]:
-    """Whether an element's names speak of content, of clutter and of a header."""
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return tuple(not words.isdisjoint(hints) for hints in (CONTENT_WORDS, CLUTTER_WORDS, _HEADER_WORDS))
-
-
 def observe(pages: Sequence[list[Node]]) -> Observed:
     """The nodes of one or more pages, end to end, as the tree model's input."""
-    nodes, sizes = list(chain.from_iterable(pages)), np.array([len(page) for page in pages])
-    parent, depth, kind, own_chars, link_chars, controls, ends_sentence, has_copyright = np.array(
-        [_measures(node) for node in nodes]
-    ).T
-    parent = np.where(depth > 0, parent + np.repeat(bounds_of(sizes)[:-1], sizes), -1)
-    forest = Forest(parent, depth)
-    hints = {names: name_hints(names) for names in {node.names for node in nodes}}
-    named_content, named_clutter, named_header = np.array([hints[node.names] for node in nodes]).T
-    kind[named_header & (kind == KINDS["box"])] = KINDS["header"]
-    is_a = {name: kind == number for name, number in KINDS.items()}
-
-    chars, unlinked = forest.subtree_sums(own_chars), forest.subtree_sums(own_chars - link_chars)
-    page_share = unlinked / np.maximum(unlinked[forest.roots], 1)[forest.tree]
-    holds_title = forest.subtree_sums(is_a["title"] & (unlinked > 0)) > 0
-    is_article = is_a["article"] | is_a["main"]
-    # A wrapper around the article may well be called "has-sidebar".
-    is_wrapper = holds_title & (page_share > 0.5) | (forest.subtree_sums(is_a["main"]) > 0)
-    is_clutter = (named_clutter | is_a["margin"]) & ~is_wrapper
-    in_clutter = forest.path_sums(is_clutter) > 0
-    in_article = forest.path_sums(is_article) > 0
-
-    promise = (1 + 2 * holds_title) * (1 + named_content + 3 * in_article) / (1 + 999 * in_clutter)
-    is_core = _richest_container(forest, is_a, unlinked, promise)
-    holds_core, in_core = forest.subtree_sums(is_core) > 0, forest.path_sums(is_core) > 0
-    core = np.flatnonzero(is_core)[forest.tree]
-    is_twin = np.array([_look_alike(node, nodes[at]) for node, at in zip(nodes, core, strict=True)])
-    beside_core = holds_core[parent] & ~holds_core & ~in_core
-    before_core = np.arange(len(nodes)) < core
-
-    features = [
-        *is_a.values(),
-        np.log1p(unlinked) / 5 * ~in_core,
-        (chars - unlinked) / np.maximum(chars, 1),
-        page_share * ~in_clutter,
-        chars == 0,
-        ends_sentence,
-        forest.subtree_sums(has_copyright).astype(bool) & ~holds_core & ~in_core,
-        forest.subtree_sums(controls).astype(bool) & ~holds_core,
-        named_content & ~in_clutter,
-        is_clutter,
-        in_clutter,
-        in_article & ~in_clutter,
-        holds_title,
-        holds_title & (in_article | in_core),
-        holds_core,
-        in_core & ~in_clutter,
-        in_core & ~is_core & is_a["box"],
-        (forest.path_sums(is_twin & ~is_core) > 0) & ~in_clutter,
-        beside_core & before_core,
-        beside_core & ~before_core,
-        beside_core & before_core & (is_a["title"] | is_a["heading"]),
-    ]
-    return Observed(forest, np.array(features, float).T, kind)
-
-
-def _measures(node: Node) -> tuple[int, ...]:
-    return (
-        node.parent,
-        node.depth,
-        _KIND_OF_TAG.get(node.tag, KINDS["box"]),
-        len(node.text),
-        node.link_chars,
-        node.controls,
-        node.text.endswith((".", "!", "?", "。")),
-        "©" in node.text,
-    )
+    layout = _Layout(pages)
+    features = [*layout.is_a.values(), *layout.content_features(), *layout.place_features()]
+    return Observed(layout.forest, np.array(features, float).T, layout.kind)
+
+
+class _Layout:
+    """Measurements of all nodes of some pages, each an array with one entry per node."""
+
+    def __init__(self, pages: Sequence[list[Node]]):
+        self.nodes, sizes = list(chain.from_iterable(pages)), [len(page) for page in pages]
+        depth, parent = self._each(attrgetter("depth")), self._each(attrgetter("parent"))
+        first_of_page = np.repeat(bounds_of(sizes)[:-1], sizes)
+        self.forest = forest = Forest(np.where(depth > 0, parent + first_of_page, -1), depth)
+
+        hints = {names: _name_hints(names) for names in {node.names for node in self.nodes}}
+        self.named_content, named_clutter, named_header = self._each(lambda n: hints[n.names]).T
+        self.kind = self._each(lambda node: _KIND_OF_TAG.get(node.tag, KINDS["box"]))
+        self.kind[named_header & (self.kind == KINDS["box"])] = KINDS["header"]
+        self.is_a = is_a = {name: self.kind == number for name, number in KINDS.items()}
+
+        self.own_chars = self._each(lambda node: len(node.text))
+        self.own_link_chars = self._each(attrgetter("link_chars"))
+        self.unlinked = forest.subtree_sums(self.own_chars - self.own_link_chars)
+        self.page_share = self.unlinked / np.maximum(self.unlinked[forest.roots], 1)[forest.tree]
+        self.holds_title = self._holds(is_a["title"] & (self.unlinked > 0))
+        self.in_article = self._within(is_a["article"] | is_a["main"])
+
+        # A wrapper around the article may well be a form, or be called "has-sidebar".
+        is_wrapper = self._holds(is_a["main"] | is_a["article"] & self.holds_title)
+        is_wrapper |= (self.page_share > 0.5) & self.holds_title
+        is_wrapper |= (self.page_share > 0.99) & self._holds(is_a["paragraph"])
+        site_header = is_a["header"] & ~self.in_article & ~self._within(self.named_content)
+        self.is_clutter = (named_clutter | is_a["margin"] | is_a["form"]) & ~is_wrapper | site_header
+        self.in_clutter = self._within(self.is_clutter)
+
+    def content_features(self) -> list[np.ndarray]:
+        """What a node holds apart from clutter, and what its own and its ancestors' markup says."""
+        chars = self.forest.subtree_sums(self.own_chars * ~self.in_clutter)
+        link_chars = self.forest.subtree_sums(self.own_link_chars * ~self.in_clutter)
+        return [
+            link_chars / np.maximum(chars, 1),
+            link_chars == chars,
+            self._each(lambda node: node.text.endswith((".", "!", "?", "。"))),
+            self.named_content & ~self.in_clutter,
+            self.is_clutter,
+            self.in_clutter,
+            self.in_article & ~self.in_clutter,
+            self.holds_title,
+        ]
+
+    def place_features(self) -> list[np.ndarray]:
+        """Where a node lies relative to the page's richest container and the story around that."""
+        is_a, core = self.is_a, self._richest_container()
+        places = np.arange(len(core))
+        is_core = places == core
+        holds_core, in_core = self._holds(is_core), self._within(is_core)
+        is_twin = np.fromiter(map(_look_alike, self.nodes, (self.nodes[at] for at in core)), bool)
+        is_part = is_twin & self._within(self.named_content | self.in_article)
+        in_story = self._within(self._story(holds_core, in_core | (places < core)) | is_part)
+        beside_core = holds_core[self.forest.parent] & ~holds_core & ~in_core
+        has_copyright = self._holds(self._each(lambda node: "©" in node.text))
+        return [
+            holds_core,
+            in_core & ~self.in_clutter,
+            in_story & ~self.in_clutter,
+            in_story & self.holds_title,
+            in_story & ~in_core & self._within(self.named_content | self.in_article),
+            in_story & ~holds_core & is_a["box"],
+            ~in_story & ~holds_core,
+            self._within(is_twin & ~is_core) & ~self.in_clutter,
+            beside_core & (places < core),
+            beside_core & (places > core),
+            beside_core & (places < core) & (is_a["title"] | is_a["heading"]),
+            np.log1p(self.unlinked) / 5 * (in_story & ~in_core),
+            has_copyright & ~holds_core & ~in_core,
+            self._holds(self._each(attrgetter("controls"))) & ~holds_core,
+        ]
+
+    def _richest_container(self) -> np.ndarray:
+        """For each node, the node of its page whose own paragraphs promise the most."""
+        is_a, forest = self.is_a, self.forest
+        is_line = is_a["text"] | is_a["paragraph"] | is_a["title"] | is_a["heading"]
+        prose = np.bincount(forest.parent[is_line], np.sqrt(self.unlinked[is_line]), len(is_line))
+        signs = (1 + 2 * self.holds_title) * (1 + self.named_content + 3 * self.in_article)
+        promise = prose * signs * ~is_line / (1 + 999 * self.in_clutter)
+        return self._best_of_page(promise)
+
+    def _story(self, holds_core: np.ndarray, up_to_core: np.ndarray) -> np.ndarray:
+        """Mark the lowest node that holds both the richest container and a title above or in it."""
+        is_title = self.is_a["title"] & (self.unlinked > 0) & up_to_core & ~self.in_clutter
+        is_whole = holds_core & (self._holds(is_title) | self.is_a["article"])
+        places = np.arange(len(holds_core))
+        return places == self._best_of_page(holds_core * (places + 1) + is_whole * len(places))
+
+    def _best_of_page(self, merit: np.ndarray) -> np.ndarray:
+        return np.lexsort((-merit, self.forest.tree))[self.forest.roots][self.forest.tree]
+
+    def _holds(self, marks: np.ndarray) -> np.ndarray:
+        return self.forest.subtree_sums(marks) > 0
+
+    def _within(self, marks: np.ndarray) -> np.ndarray:
+        return self.forest.path_sums(marks) > 0
+
+    def _each(self, measure: Callable[[Node], object]) -> np.ndarray:
+        return np.array([measure(node) for node in self.nodes])
+
+
+def _name_hints(names: str) -> list[bool]:
+    """Whether an element's names speak of content, of clutter and of a header."""
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    return [not words.isdisjoint(hints) for hints in (CONTENT_WORDS, CLUTTER_WORDS, _HEADER_WORDS)]
 
 
 def _look_alike(one: Node, other: Node) -> bool:
     return one.parent == other.parent and one.tag == other.tag and one.names == other.names
-
-
-def _richest_container(
-    forest: Forest, is_a: dict[str, np.ndarray], unlinked: np.ndarray, promise: np.ndarray
-) -> np.ndarray:
-    """Mark in each page the node whose own paragraphs hold most text, weighed by its promise."""
-    is_line = is_a["text"] | is_a["paragraph"] | is_a["title"] | is_a["heading"]
-    prose = np.bincount(forest.parent[is_line], np.sqrt(unlinked[is_line]), len(unlinked))
-    richest_first = np.lexsort((-prose * promise * ~is_line, forest.tree))
-    return np.bincount(richest_first[forest.roots], minlength=len(unlinked)) > 0
