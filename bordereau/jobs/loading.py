@@ -8,14 +8,15 @@ from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import Feed
 from bordereau.plans.submission import Submission
 from bordereau.quality.lookup_audit import audit_lookups
-from bordereau.sources.csv_feed import accepted_records, read_lines, rejected_lines
+from bordereau.sources.csv_feed import accepted_records, open_lines, rejected_lines
 from bordereau.sources.schemas import BAND_SETS, CODE_MAPS
 from bordereau.sources.tables import read_table, replace_table
 
 
 def load_csv_feed(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
     """Replace the landing table with the files' sound records; return the stored rows."""
-    return replace_table(_sound_records(spark, source, quarantine), target)
+    with open_lines(spark, source) as lines:
+        return replace_table(_sound_records(lines, quarantine), target)
 
 
 def build_from_csv(
@@ -27,8 +28,9 @@ def build_from_csv(
     lookups: Lookups = STANDARD_LOOKUPS,
 ) -> DataFrame:
     """Replace the fact table with that of the files' sound records; return the stored rows."""
-    feed = Feed(_sound_records(spark, source, quarantine), submission)
-    return publish_fact(Layers([feed], lookups), target)
+    with open_lines(spark, source) as lines:
+        feed = Feed(_sound_records(lines, quarantine), submission)
+        return publish_fact(Layers([feed], lookups), target)
 
 
 def load_user_lookups(spark: SparkSession, code_maps: str, band_sets: str, path: str) -> DataFrame:
@@ -43,8 +45,7 @@ def load_user_lookups(spark: SparkSession, code_maps: str, band_sets: str, path:
     return audit_lookups(codes, bands)
 
 
-def _sound_records(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
+def _sound_records(lines: DataFrame, quarantine: str) -> DataFrame:
     """Replace the quarantine with the rejected lines, as delivered, and return the rest."""
-    lines = read_lines(spark, source)
     replace_table(rejected_lines(lines), quarantine)
     return accepted_records(lines)

@@ -5,6 +5,8 @@ such as ``1,250`` and cannot say which line was at fault. Here each line gets it
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from bordereau.operators.rows import derive, end_method, filter_derived, summari
 from bordereau.operators.windows import over
 from bordereau.sources.schemas import CSV_LINES, STANDARD_FEED, Schema
 from bordereau.sources.tables import read_table
-from bordereau.sources.workspace import materialize
+from bordereau.sources.workspace import temporary_table
 
 # No part of these patterns is ever retried, so fields of any length are matched in one go.
 _QUOTED_TEXT = '(?:[^"]+|"")*+'
@@ -25,31 +27,34 @@ _FIELD_TEXT_AS_GROUP_2 = rf'\G("?+)((?>(?<="){_QUOTED_TEXT}|{_BARE_TEXT}))\1,'
 _PLAIN_NUMBER = r"^-?\d++(?:\.\d++)?\z"
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of delivered files.
+@contextmanager
+def open_lines(spark: SparkSession, source: str) -> Iterator[DataFrame]:
+    """``file_name``, ``line_no`` and ``line_text`` of delivered files, for the length of a block.
 
     The source is a folder of CSV files, or a ``.parquet`` archive that holds them line by line.
+    Files are stored with their positions first, because another scan might cut them differently.
+    That copy holds personal data and is removed when the block ends.
     """
     if source.rstrip("/").endswith(".parquet"):
-        return read_table(spark, source, CSV_LINES)
-    return _number_lines(spark.read.text(source))
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines although many tasks read it, each a block of its own.
-
-    Positions are consecutive within a block, so only one row per block has to be ordered. They
-    are stored first because another scan might cut the files differently.
-    """
-    block = ["file_path", "block_start"]
-    positioned = text.selectExpr(
+        yield read_table(spark, source, CSV_LINES)
+        return
+    positioned = spark.read.text(source).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS block_start",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
-    lines = materialize(positioned, "csv-lines")
+    with temporary_table(positioned, "csv-lines") as lines:
+        yield _number_lines(lines)
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Number each file's lines although many tasks read it, each a block of its own.
+
+    Positions are consecutive within a block, so only one row per block has to be ordered.
+    """
+    block = ["file_path", "block_start"]
     blocks = summarize(lines, [*block, "file_name"], length="count(*)", last="max(position)")
     shift = f"""if(file_path = min(file_path) {over(["file_name"])},
                    sum(length) {over(["file_name"], "block_start")} - last,

@@ -1,4 +1,4 @@
-"""Questions about paths, asked of whichever file system Spark would use for them."""
+"""Operations on paths, carried out by whichever file system Spark would use for them."""
 
 from collections.abc import Iterator
 
@@ -32,6 +32,12 @@ def entry_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this run has made."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.delete(resolved, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -92,6 +92,20 @@ BANDS: Schema = {"band": "string", "band_min": "bigint", "band_max": "bigint"}
 
 BAND_SETS: Schema = {"set_name": "string", "applies_to": "string", **BANDS}
 
+# Named sets of replacements for the standard lookups, and the results that each set accepts.
+OWN_LOOKUPS: Schema = {
+    "set_name": "string",
+    "lookup": "string",
+    "code": "string",
+    "mapped_code": "string",
+    "band_min": "bigint",
+    "band_max": "bigint",
+}
+
+ACCEPTED_RESULTS: Schema = {"lookup": "string", "value": "string"}
+
+OWN_ACCEPTED: Schema = {"set_name": "string", **ACCEPTED_RESULTS}
+
 # The 43 columns of the published general-liability transaction table.
 FACT: Schema = {
     "carrier_code": "string",
@@ -141,6 +155,30 @@ FACT: Schema = {
 
 HISTORY: Schema = {"record_id": "bigint", "delivery_id": "bigint", **FACT}
 
+_CHECK: Schema = dict.fromkeys(["layer", "column_name", "kind", "severity"], "string")
+
+CHECK_REPORT: Schema = {**_CHECK, "failures": "bigint", "status": "string"}
+
+VIOLATIONS: Schema = {
+    **_CHECK,
+    "policy_id": "string",
+    "claim_id": "string",
+    "lookup_code": "string",
+    "bad_value": "string",
+    "measure": "double",
+}
+
+HOURLY_COUNTS: Schema = {
+    "carrier_code": "string",
+    "hour_start": "timestamp_ntz",
+    "row_count": "bigint",
+    "bad_dates": "bigint",
+    "missing_keys": "bigint",
+    "bad_premiums": "bigint",
+    "missing_states": "bigint",
+    "alert": "boolean",
+}
+
 LATEST_CLAIMS: Schema = {
     "carrier_code": "string",
     "claim_id": "string",

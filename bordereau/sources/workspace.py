@@ -1,15 +1,19 @@
 """Working storage that every executor can reach and that outlives any one of them.
 
-It lies under ``spark.checkpoint.dir``. Results are read from it lazily, so nothing here removes
-it: give that folder an expiry rule.
+It lies under ``spark.checkpoint.dir``. Results are read from it lazily, so only temporary tables
+are removed: give that folder an expiry rule.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bordereau.sources.files import remove_tree
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,9 +24,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute the frame once into the shared folder and read it from there, without lineage."""
+    return _store(frame, scratch_path(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, after which its fresh folder is removed."""
     path = scratch_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    try:
+        yield _store(frame, path)
+    finally:
+        remove_tree(frame.sparkSession, path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -38,6 +50,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder.rstrip("/")

@@ -62,6 +62,14 @@ def test_code_join_broadcasts_only_a_small_table(spark, monkeypatch, limit):
         assert_same_rows(joined.collect(), [("a", "1"), ("a", "1"), ("b", None), (None, None)])
 
 
+def test_bands_are_measured_as_filed_and_not_as_stored(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 50)
+    amounts = to_frame(spark, [(5,)], {"amount": "bigint"})
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        joined = joins.band_join(amounts, "amount", to_frame(spark, [("wide", 0, 10**12)], BANDS))
+        assert "Broadcast" not in explain(joined)
+
+
 def test_top_per_group_discards_rows_before_the_shuffle(spark):
     top = top_per_group(spark.range(1000).selectExpr("id % 2 AS odd", "id"), ["odd"], "id DESC", 2)
     assert "row_number(), 2, Partial" in explain(top)

@@ -7,7 +7,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from bordereau.sources.csv_feed import accepted_records, read_lines, rejected_lines
+from bordereau.sources.csv_feed import accepted_records, open_lines, rejected_lines
+from bordereau.sources.files import exists
 from bordereau.sources.schemas import CSV_LINES
 from bordereau.sources.tables import read_stored, read_table, replace_table
 from bordereau.sources.workspace import scratch_path
@@ -52,6 +53,14 @@ def test_a_folder_that_holds_something_else_is_not_overwritten(spark, tmp_path,
     assert (tmp_path / entry).exists()
 
 
+def test_one_foreign_file_among_many_parts_is_noticed(spark, tmp_path):
+    for number in range(500):
+        (tmp_path / f"part-{number}").touch()
+    (tmp_path / "thesis.txt").touch()
+    with pytest.raises(FileExistsError, match="thesis"):
+        replace_table(spark.range(1), str(tmp_path))
+
+
 def test_a_table_not_yet_written_is_empty(spark, tmp_path):
     table = read_stored(spark, f"{tmp_path}/later", PAIR)
     assert (dict(table.dtypes), table.count()) == (PAIR, 0)
@@ -73,7 +82,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        numbered = read_lines(spark, str(tmp_path)).collect()
+        with open_lines(spark, str(tmp_path)) as opened:
+            numbered, copies = opened.collect(), opened.inputFiles()
+    assert copies and not any(exists(spark, copy) for copy in copies)
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_same_rows(numbered, expected)
 
@@ -83,7 +94,8 @@ def test_files_of_the_same_name_are_refused(spark, tmp_path):
         (tmp_path / month).mkdir()
         (tmp_path / month / "feed.csv").write_text(CSV_HEADER)
     with pytest.raises(SparkRuntimeException, match="several files are named feed.csv"):
-        read_lines(spark, f"{tmp_path}/*").collect()
+        with open_lines(spark, f"{tmp_path}/*") as opened:
+            opened.collect()
 
 
 def one_file(spark, lines):
@@ -117,6 +129,15 @@ def test_each_bad_line_is_rejected_alone_with_its_reason(spark):
     assert accepted_records(lines).count() == 1
 
 
+def test_a_record_with_a_line_break_is_rejected_line_by_line(spark, tmp_path):
+    records = [csv_line(policy(insrd_name=name)) for name in ('"a\nb"', "whole", '"c\rd"')]
+    (tmp_path / "a.csv").write_bytes("\n".join([CSV_HEADER, *records]).encode())
+    with open_lines(spark, str(tmp_path)) as lines:
+        assert [row.insrd_name for row in accepted_records(lines).collect()] == ["whole"]
+        rejected = rejected_lines(lines).select("line_no", "reason").collect()
+    assert_same_rows(rejected, [(line_no, "BAD_SHAPE") for line_no in (2, 3, 5, 6)])
+
+
 def test_a_wrong_header_rejects_its_whole_file(spark):
     lines = one_file(spark, [f"{CSV_HEADER} ", csv_line(policy())])
     assert [row.reason for row in rejected_lines(lines).collect()] == ["BAD_HEADER"] * 2
