@@ -9,10 +9,17 @@ from bordereau.operators.rows import derive, fan_out, summarize
 from bordereau.plans.staging import IS_CLAIM
 from bordereau.sources.workspace import checkpoint, materialize
 
-# What is compared, on a log scale. Having no loss or no expense is common and says nothing.
+_LOSS = "greatest(abs(incurred), abs(paid))"
+_EXPENSE = "greatest(abs(incurred_alae), abs(paid_alae))"
+
+# What is compared, on a log scale. Having no loss or no expense is common and says nothing, and so
+# is having paid less than was incurred.
 SIGNALS = {
-    "amount": "ln(abs(incurred))",
-    "expense": "ln(abs(incurred_alae)) - ln(abs(incurred))",
+    "amount": f"ln({_LOSS})",
+    "expense": f"ln({_EXPENSE}) - ln({_LOSS})",
+    "expense_only": f"if({_LOSS} = 0, ln({_EXPENSE}), NULL)",
+    "overpaid": "greatest(0, log1p(greatest(paid - recovered, 0)) - log1p(abs(incurred)))",
+    "overpaid_alae": "greatest(0, log1p(abs(paid_alae)) - log1p(abs(incurred_alae)))",
     "delay": "signum(report_delay) * log1p(abs(report_delay))",
 }
 
@@ -42,7 +49,10 @@ def score_anomalies(claims_layer: DataFrame, min_peers: int = 50) -> DataFrame:
         "class_cd AS class",
         f"{tidy_code('tol')} AS cause",
         "tl_inc_indem AS incurred",
+        "tl_paid_indem AS paid",
+        "CAST(coalesce(recovery_amt, 0) AS DOUBLE) AS recovered",
         "i_alae AS incurred_alae",
+        "p_alae AS paid_alae",
         "datediff(rpt_date, acc_date) AS report_delay",
     )
     bookings = materialize(described.distinct(), "claim-bookings")

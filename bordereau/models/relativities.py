@@ -1,16 +1,14 @@
 """Territory and class relativities by multiplicative minimum-bias balancing (Bailey, 1963)."""
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from bordereau.functions.sql import literal, ratio, total
-from bordereau.operators.rows import filter_derived, summarize
+from bordereau.operators.rows import derive, filter_derived, summarize, union_all
+from bordereau.operators.windows import over
 from bordereau.sources.workspace import checkpoint
 
-# Territory codes have three digits, so this is only reached by a column that holds something else.
-MAX_TERRITORIES = 10_000
+_DIMENSIONS = ("terr", "class")
+_SWEEPS_PER_CHECKPOINT = 4
 
 
 def minimum_bias_factors(fact: DataFrame, sweeps: int = 20) -> DataFrame:
@@ -19,47 +17,40 @@ def minimum_bias_factors(fact: DataFrame, sweeps: int = 20) -> DataFrame:
     Each sweep sets the territory factors so that expected losses equal actual ones, given the
     class factors, and then the class factors likewise.
 
-    The fact is read once, into one row per class that lists its cells. Only the territory
-    factors are held locally. A class's factor follows from them within its own row, so a sweep
-    is a single small aggregation.
+    The fact is read once, into a row per territory and class that carries both its factors. Half
+    a sweep is one window over those cells, so there may be any number of territories and classes.
     """
     if sweeps < 1:
         raise ValueError("balancing needs at least one sweep")
     rated = filter_derived(fact, "terr IS NOT NULL AND class IS NOT NULL AND prem > 0")
     losses = f"greatest({total('tl_inc_indem')}, 0)"
-    cells = checkpoint(summarize(rated, ["terr", "class"], premium="sum(prem)", losses=losses))
-    totals = {"premium": "sum(premium)", "losses": "sum(losses)"}
-
-    by_territory = summarize(cells, ["terr"], **totals)
-    territories = by_territory.orderBy("terr").take(MAX_TERRITORIES + 1)
-    if len(territories) > MAX_TERRITORIES:
-        raise ValueError(f"more than {MAX_TERRITORIES} territories")
-    all_premium = float(sum(territory.premium for territory in territories))
-    actual = [territory.losses for territory in territories]
-    base = sum(actual) / (all_premium or 1.0)
-
-    codes = _constant_array([territory.terr for territory in territories], "string")
-    slot = f"CAST(array_position({codes}, terr) - 1 AS INT)"
-    cell = f"struct({slot} AS slot, CAST(premium AS DOUBLE) * {literal(base)} AS expected)"
-    classes = checkpoint(summarize(cells, ["class"], **totals, cells=f"collect_list({cell})"))
-
-    class_factor = "1D"
-    for _ in range(sweeps):
-        weighted = classes.selectExpr(f"{class_factor} AS factor", "cells")
-        spread = weighted.selectExpr("factor", "inline(cells)")
-        expected = dict(summarize(spread, ["slot"], expected="sum(expected * factor)").collect())
-        factors = _constant_array(
-            [loss / expected[at] if expected[at] else 1.0 for at, loss in enumerate(actual)],
-            "double",
-        )
-        class_expected = f"aggregate(cells, 0D, (sum, c) -> sum + c.expected * {factors}[c.slot])"
-        class_factor = f"coalesce({ratio('losses', class_expected)}, 1)"
-
-    return by_territory.selectExpr(
-        "'terr' AS dimension", "terr AS value", *totals, f"{factors}[{slot}] AS factor"
-    ).union(classes.selectExpr("'class'", "class", *totals, f"{class_factor} AS factor"))
-
-
-def _constant_array(values: Sequence[object], kind: str) -> str:
-    """A long array as a single literal, which Spark parses far quicker than one per element."""
-    return f"from_json({literal(json.dumps(values))}, 'array<{kind}>')"
+    cells = checkpoint(summarize(rated, _DIMENSIONS, premium="sum(prem)", losses=losses))
+    (base,) = cells.selectExpr(ratio("sum(losses)", "sum(premium)")).first()
+    expected = f"CAST(premium AS DOUBLE) * {literal(base)}"
+    cells = derive(cells, expected=expected, terr_factor="1D", class_factor="1D")
+
+    for sweep in range(1, sweeps + 1):
+        cells = _balanced(_balanced(cells, "terr", given="class"), "class", given="terr")
+        if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
+            cells = checkpoint(cells)
+
+    return union_all(
+        [
+            summarize(
+                cells,
+                [f"{literal(dimension)} AS dimension", f"{dimension} AS value"],
+                premium="sum(premium)",
+                losses="sum(losses)",
+                factor=f"max({dimension}_factor)",
+            )
+            for dimension in _DIMENSIONS
+        ]
+    )
+
+
+def _balanced(cells: DataFrame, dimension: str, given: str) -> DataFrame:
+    """The cells with the factors of one dimension set anew, given those of the other."""
+    peers = over([dimension])
+    factor = ratio(f"sum(losses) {peers}", f"sum(expected * {given}_factor) {peers}")
+    renewed = f"coalesce({factor}, 1) AS {dimension}_factor"
+    return cells.selectExpr(f"* EXCEPT ({dimension}_factor)", renewed)

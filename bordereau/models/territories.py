@@ -1,22 +1,24 @@
 """Rating zones: territories grouped by how frequent and how severe their claims are."""
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from bordereau.functions.sql import ratio
-from bordereau.models.relativities import MAX_TERRITORIES
-from bordereau.operators.rows import constant_frame, summarize
+from bordereau.functions.sql import array_of, literal, ratio
+from bordereau.operators.rows import derive, summarize
 from bordereau.plans.staging import IS_CLAIM
+from bordereau.sources.workspace import checkpoint
 
-_STARTS = 10
+_FEATURES = ("claim_share", "log_severity")
+_STARTS = 2
 _MAX_STEPS = 300
 
 
 def rating_zones(fact: DataFrame, zones: int = 5, min_claims: int = 5, seed: int = 0) -> DataFrame:
     """Each territory that has enough claims, with its two features and its k-means zone.
 
-    Spark reduces the fact to one point per territory. Three-digit codes allow only about a
-    thousand of those, so they are clustered locally. Zones are numbered by rising frequency.
+    Features count in standard deviations, and one that is constant does not count. Of a few
+    starts the tightest clustering is kept. Zones are numbered by rising frequency.
     """
     profiles = summarize(
         fact.where("terr IS NOT NULL"),
@@ -25,44 +27,21 @@ def rating_zones(fact: DataFrame, zones: int = 5, min_claims: int = 5, seed: int
         log_severity=f"avg(if({IS_CLAIM}, log1p(greatest(tl_inc_indem, 0)), NULL))",
         claims="count(claim_id)",
     )
-    credible = profiles.where(f"claims >= {max(min_claims, 1)}").drop("claims")
-    territories = credible.orderBy("terr").take(MAX_TERRITORIES + 1)
-    if len(territories) > MAX_TERRITORIES:
-        raise ValueError(f"more than {MAX_TERRITORIES} territories")
-
-    points = np.array([(row.claim_share, row.log_severity) for row in territories])
-    labels = _k_means(_standardized(points), zones, seed) if territories else []
-    zoned = [(*row, int(label) + 1) for row, label in zip(territories, labels, strict=True)]
-    return constant_frame(fact.sparkSession, {**dict(credible.dtypes), "zone": "int"}, zoned)
-
-
-def _standardized(points: np.ndarray) -> np.ndarray:
-    """Each feature in standard deviations; one that is constant, but for float noise, as 0."""
-    spread = points.std(axis=0)
-    return (points - points.mean(axis=0)) / np.where(spread > 1e-12, spread, np.inf)
-
-
-def _k_means(points: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The labels of the tightest of several clusterings, ordered by their centres."""
-    random = np.random.default_rng(seed)
-    distinct = np.unique(points, axis=0)
-    starts = (random.permutation(distinct)[:clusters] for _ in range(_STARTS))
-    labels, centres = min(
-        (_settle(points, start) for start in starts),
-        key=lambda fit: ((points - fit[1][fit[0]]) ** 2).sum(),
+    credible = checkpoint(profiles.where(f"claims >= {max(min_claims, 1)}").drop("claims"))
+    deviations = (f"stddev_pop({feature})" for feature in _FEATURES)
+    count, *spreads = credible.selectExpr("count(*)", *deviations).first()
+    if count < 2 or zones < 2:
+        return derive(credible, zone="1")
+
+    # Rounding keeps the noise of floating-point sums from telling equal territories apart.
+    scaled = (
+        f"coalesce(round({feature} / {literal(spread)}, 9), 0D)" if spread > 1e-12 else "0D"
+        for feature, spread in zip(_FEATURES, spreads, strict=True)
     )
-    return np.argsort(np.lexsort(centres.T[::-1]))[labels]
-
-
-def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm. A centre that loses all its points moves to the worst-served point."""
-    for _ in range(_MAX_STEPS):
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-        labels = distances.argmin(axis=1)
-        outlier = points[distances.min(axis=1).argmax()]
-        members = [points[labels == label] for label in range(len(centres))]
-        moved = np.array([group.mean(axis=0) if len(group) else outlier for group in members])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return labels, centres
+    points = derive(credible, features=f"array({', '.join(scaled)})")
+    means = KMeans(k=zones, maxIter=_MAX_STEPS, initSteps=zones)
+    fits = (means.setSeed(seed + start).fit(points) for start in range(_STARTS))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    numbers = np.argsort(np.lexsort(np.transpose(best.clusterCenters())[::-1])) + 1
+    zone = f"{array_of(numbers.tolist())}[prediction] AS zone"
+    return best.transform(points).selectExpr(*credible.columns, zone)

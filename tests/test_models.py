@@ -13,6 +13,7 @@ from bordereau.book import Book
 from bordereau.models import queries
 from bordereau.models.anomalies import score_anomalies
 from bordereau.models.claim_costs import score_claim_frequency, score_claim_severity
+from bordereau.models.relativities import minimum_bias_factors
 from bordereau.models.territories import rating_zones
 from bordereau.plans.fact import Layers
 from bordereau.sources.schemas import FACT
@@ -155,6 +156,34 @@ def test_planted_booking_errors_rank_near_the_top(spark, sample_book):
     assert scores.anomaly_rank["ordinary"] > len(scores) / 2
 
 
+def test_errors_in_expenses_and_payments_rank_in_the_top_hundredth(spark, sample_book):
+    huge, usual = 900_000_000, {"pd_indem": 30_000, "total_alae": 5_000}
+    errors = [
+        claim(claim_nbr="expense alone", total_alae=huge),
+        claim(claim_nbr="paid expense", **usual, pd_alae=huge),
+        claim(claim_nbr="offset payment", pd_indem=huge, case_rsv=30_000 - huge, total_alae=5_000),
+    ]
+    planted = to_frame(spark, [*errors, claim(claim_nbr="ordinary", total_alae=5_000)])
+    feed = Book(spark, sample_book).carrier_b()
+    scores = to_pandas(score_anomalies(Layers([feed.with_rows(feed.rows.union(planted))]).claims))
+    places = scores.set_index("claim_id").anomaly_rank / len(scores)
+    assert all(places[error["claim_nbr"]] <= 0.01 for error in errors)
+    assert places["ordinary"] > 0.25
+
+
+def test_any_number_of_territories_can_be_rated(spark):
+    fact = spark.range(10_001 * 5).selectExpr(
+        "CAST(id % 10001 AS STRING) AS terr",
+        "CAST(id % 3 AS STRING) AS class",
+        "'C' AS claim_id",
+        "100.0 AS prem",
+        "id % 10001 AS tl_inc_indem",
+    )
+    zones = to_pandas(rating_zones(fact)).zone
+    assert (len(zones), set(zones)) == (10_001, {1, 2, 3, 4, 5})
+    assert minimum_bias_factors(fact, sweeps=1).count() == 10_001 + 3
+
+
 def test_every_claim_is_scored_and_ranked_by_its_score(spark, awkward_book):
     scores = to_pandas(queries.claim_anomaly_scores(spark, awkward_book))
     claims = to_pandas(Book(spark, awkward_book).fact()).claim_id.dropna()
