@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from bordereau.sources.workspace import is_local
+
 # Used unless spark-submit or the cluster's configuration says otherwise.
 DEFAULT_SETTINGS = {
     # Split a hot join key even where a later step then needs a shuffle of its own.
@@ -22,6 +24,10 @@ def get_session() -> SparkSession:
         .config("spark.sql.ansi.enabled", "true")
         .getOrCreate()
     )
-    for setting, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        # Adaptive execution cannot merge Spark's default 200 partitions in a stream's state.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for setting, value in defaults.items():
         spark.conf.set(setting, spark.conf.get(setting, value))
     return spark

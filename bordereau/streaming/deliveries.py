@@ -1,27 +1,25 @@
 """Streams over the rows of deliveries.
 
 Rows can arrive months late and a retry at any time, so no watermark drops or forgets anything.
-Totals are kept per delivery and meet the register only when they are written. It is read afresh
-for each batch, so a running stream follows newly registered deliveries.
+Rows may also come before their delivery is registered. Totals are therefore kept per delivery, and
+are matched with the register afresh on every batch and every start.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bordereau.history.claims import CLAIM
+from bordereau.functions.sql import one_of
 from bordereau.history.deliveries import RECORD
 from bordereau.operators.joins import broadcast_if_small
-from bordereau.operators.rows import derive, summarize
+from bordereau.operators.rows import constant_frame, derive, summarize, union_all
 from bordereau.plans.enrichment import with_claim_columns
 from bordereau.plans.staging import IS_CLAIM, standardize, standardize_gl
+from bordereau.sources.files import exists
 from bordereau.sources.schemas import DELIVERIES, LATEST_CLAIMS
-from bordereau.sources.tables import read_partitioned, read_table
-from bordereau.streaming.sinks import Destination, Upsert, append_rows, keep_totals
-from bordereau.streaming.state import state_defaults
+from bordereau.sources.tables import read_stored, read_table, replace_partitions
+from bordereau.streaming.sinks import Destination
+from bordereau.streaming.state import state_on_disk
+from bordereau.streaming.tables import LatestTable, RecordTable
 
 _ROW_COUNTS = {
     "row_count": "count(*)",
@@ -30,81 +28,106 @@ _ROW_COUNTS = {
     "bad_premiums": "count_if(wprem IS NULL OR wprem < 0)",
     "missing_states": "count_if(state IS NULL)",
 }
+_UNREGISTERED = "carrier_code IS NULL"
 
 
 def land_records(rows: DataFrame, destination: Destination) -> StreamingQuery:
     """Append each record to the landing table once, however often it is sent."""
-    with state_defaults(rows.sparkSession, on_disk=True):
-        return append_rows(_without_retries(rows), destination)
+
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        RecordTable(batch.sparkSession, destination.table, dict(batch.dtypes)).add(batch)
+
+    return destination.writer(rows, "append").foreachBatch(land).start()
 
 
 def monitor_quality(rows: DataFrame, register: str, destination: Destination) -> StreamingQuery:
-    """Keep counts of bad rows by carrier and hour of sending; unregistered rows have no carrier."""
+    """Keep counts of bad rows by carrier and hour of sending; unregistered rows have no carrier.
+
+    The table has a folder per ``month``, and only the months whose counts change are replaced.
+    """
     # Unlike date_trunc, this never passes through the session's time zone.
     hour_start = "timestampadd(HOUR, hour(sent_at), CAST(CAST(sent_at AS DATE) AS TIMESTAMP_NTZ))"
+    key = ["delivery_id", "hour_start"]
     staged = standardize(rows, keep=["delivery_id", f"{hour_start} AS hour_start"])
+    totals = summarize(staged, key, **_ROW_COUNTS)
+    spark, path = rows.sparkSession, f"{destination.table}/_by_delivery"
+    stored = LatestTable(spark, path, dict(totals.dtypes), key, "row_count DESC", "hour_start")
 
-    def by_carrier(totals: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in _ROW_COUNTS}
-        registered = _with_register(totals, register)
-        hours = summarize(registered, ["carrier_code", "hour_start"], **sums)
-        return derive(hours, alert="bad_dates + missing_keys + bad_premiums > 0")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        stored.merge(batch, batch_id)
+        _publish_hours(stored.read(), register, destination.table)
 
-    per_delivery = summarize(staged, ["delivery_id", "hour_start"], **_ROW_COUNTS)
-    return keep_totals(per_delivery, destination, by_carrier)
+    if exists(spark, path):
+        _publish_hours(stored.read(), register, destination.table)
+    with state_on_disk(spark):
+        return destination.writer(totals, "update").foreachBatch(update).start()
 
 
 def track_claims(rows: DataFrame, register: str, destination: Destination) -> StreamingQuery:
     """Keep each claim's status and amounts as the latest delivery that holds it states them.
 
-    The stream totals each claim within each delivery and emits whole totals, never increments.
-    The later delivery wins and, within one, the total of more rows, in whatever order they come.
-    A delivery must be registered by the time its rows arrive.
+    Claim records are landed once each, and the claims that a batch touches are totalled anew within
+    their delivery. The later delivery wins and, within one, the total of more rows, in whatever
+    order they come. Totals of an unregistered delivery wait in the table, unseen by its readers.
     """
-    claims = with_claim_columns(standardize_gl(rows, keep=RECORD).where(IS_CLAIM))
-    records = claims.selectExpr(
+    claims = with_claim_columns(standardize_gl(rows, keep=RECORD).where(IS_CLAIM)).selectExpr(
         *RECORD, "claim_id", "policy_id", "claim_status", "tl_paid_indem", "tl_inc_indem"
     )
-    per_delivery = summarize(
-        _without_retries(records),
-        ["delivery_id", "claim_id"],
-        policy_id="max_by(policy_id, record_id)",
-        claim_status="max_by(claim_status, record_id)",
-        row_count="count(*)",
-        paid="sum(tl_paid_indem)",
-        incurred="sum(tl_inc_indem)",
-    )
-
-    def as_claims(totals: DataFrame) -> DataFrame:
-        registered = _with_register(totals, register).where("carrier_code IS NOT NULL")
-        return registered.selectExpr(*LATEST_CLAIMS)
-
-    latest = "eval_date DESC, received_at DESC, delivery_id DESC, row_count DESC"
-    upsert = Upsert(destination, LATEST_CLAIMS, key=CLAIM, order=latest, partition="carrier_code")
-    with state_defaults(rows.sparkSession, on_disk=True):
-        return upsert.start(per_delivery, as_claims)
+    spark = rows.sparkSession
+    records = RecordTable(spark, f"{destination.table}/_landed/records", dict(claims.dtypes))
+    latest = _claims_table(spark, destination.table)
+    no_claims = constant_frame(spark, LATEST_CLAIMS)
+
+    def with_submission(totals: DataFrame) -> DataFrame:
+        entries = read_table(spark, register, DELIVERIES)
+        entries = broadcast_if_small(entries.selectExpr("delivery_id", "struct(*) AS entry"))
+        known = {name: f"coalesce({name}, entry.{name}) AS {name}" for name in DELIVERIES}
+        joined = totals.join(entries, "delivery_id", "left")
+        return joined.selectExpr(*(known.get(name, name) for name in LATEST_CLAIMS))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        key = ["delivery_id", "claim_id"]
+        totals = summarize(
+            records.add(batch).join(batch.select(*key).distinct(), key, "semi"),
+            key,
+            policy_id="max_by(policy_id, record_id)",
+            claim_status="max_by(claim_status, record_id)",
+            row_count="count(*)",
+            paid="sum(tl_paid_indem)",
+            incurred="sum(tl_inc_indem)",
+        )
+        latest.merge(union_all([no_claims, totals]), batch_id, with_submission, _UNREGISTERED)
+
+    if exists(spark, destination.table):
+        latest.merge(no_claims, None, with_submission, _UNREGISTERED)
+    return destination.writer(claims, "append").foreachBatch(update).start()
 
 
 def read_claims(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`track_claims` keeps."""
-    return read_partitioned(spark, path, LATEST_CLAIMS, "carrier_code")
-
-
-def _without_retries(rows: DataFrame) -> DataFrame:
-    """The first arrival of each record.
-
-    A stream's deduplication shuffles every copy to the task that owns the record. Copies are
-    thinned out where they are read, so that a sender stuck in a retry loop cannot swamp that task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_positions = np.unique(batch["record_id"], return_index=True)
-            yield batch.take(first_positions)
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["record_id"])
-
-
-def _with_register(totals: DataFrame, register: str) -> DataFrame:
-    deliveries = read_table(totals.sparkSession, register, DELIVERIES)
-    return totals.join(broadcast_if_small(deliveries), "delivery_id", "left")
+    return _claims_table(spark, path).read().where(f"NOT ({_UNREGISTERED})")
+
+
+def _claims_table(spark: SparkSession, path: str) -> LatestTable:
+    key = ["carrier_code", "claim_id", f"if({_UNREGISTERED}, delivery_id, NULL)"]
+    order = "eval_date DESC, received_at DESC, delivery_id DESC, row_count DESC"
+    return LatestTable(spark, path, LATEST_CLAIMS, key, order, bucket_by="claim_id")
+
+
+def _publish_hours(by_delivery: DataFrame, register: str, table: str) -> None:
+    """Replace the months in which the table differs from the totals. The rest stays readable."""
+    spark = by_delivery.sparkSession
+    deliveries = broadcast_if_small(read_table(spark, register, DELIVERIES))
+    hours = derive(
+        summarize(
+            by_delivery.join(deliveries, "delivery_id", "left"),
+            ["carrier_code", "hour_start"],
+            **{name: f"sum({name})" for name in _ROW_COUNTS},
+        ),
+        alert="bad_dates + missing_keys + bad_premiums > 0",
+        month="trunc(CAST(hour_start AS DATE), 'MONTH')",
+    )
+    changed = hours.subtract(read_stored(spark, table, dict(hours.dtypes)))
+    if months := [month for (month,) in changed.select("month").distinct().collect()]:
+        replaced = hours.where(one_of("month", months)).hint("rebalance", "month")
+        replace_partitions(replaced, table, ["month"])

@@ -6,7 +6,7 @@ from bordereau.book import TABLES, Book
 from bordereau.plans.fact import Layers
 from bordereau.plans.staging import Feed
 from bordereau.sources.fact_table import read_fact
-from bordereau.sources.schemas import DELIVERY_ROWS
+from bordereau.sources.schemas import DELIVERY_ROWS, HOURLY_COUNTS
 from bordereau.sources.tables import read_stored
 from bordereau.sources.workspace import scratch_path
 from bordereau.streaming.arrivals import read_arrivals
@@ -43,7 +43,7 @@ def stream_check_monitor(spark: SparkSession, folder: str) -> DataFrame:
     book, destination = Book(spark, folder), _fresh_destination(spark)
     rows = _arriving(book, "delivery_rows")
     monitor_quality(rows, book.path("deliveries"), destination).awaitTermination()
-    return spark.read.parquet(destination.table)
+    return read_stored(spark, destination.table, HOURLY_COUNTS)
 
 
 def stream_claim_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,29 +1,12 @@
-"""Three ways to keep a Parquet table from a stream. A replayed batch changes none of them."""
+"""Where a stream writes, and two simple ways to do so. A replayed batch changes neither."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bordereau.functions.sql import one_of
-from bordereau.operators.windows import top_per_group
-from bordereau.sources.files import exists
-from bordereau.sources.schemas import Schema
-from bordereau.sources.tables import (
-    read_partitioned,
-    read_stored,
-    replace_partitions,
-    replace_table,
-)
-from bordereau.streaming.state import state_defaults
-
-Finish = Callable[[DataFrame], DataFrame]
-"""A last step on each batch, for work that a stream cannot do itself."""
-
-
-def _as_is(batch: DataFrame) -> DataFrame:
-    return batch
+from bordereau.sources.tables import replace_table
 
 
 @dataclass(frozen=True)
@@ -53,60 +36,14 @@ def append_rows(
     return writer.start(destination.table)
 
 
-def keep_totals(
-    totals: DataFrame, destination: Destination, finish: Finish = _as_is
-) -> StreamingQuery:
-    """After each batch, rewrite the table with ``finish`` of all totals. Meant for few groups."""
+def keep_totals(totals: DataFrame, destination: Destination) -> StreamingQuery:
+    """After each batch, replace the table with all totals. Meant for few groups.
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        replace_table(finish(batch), destination.table)
-
-    with state_defaults(totals.sparkSession):
-        return destination.writer(totals, "complete").foreachBatch(write).start()
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """Keeps one row per ``key``: of the stored and the arriving ones, the first in ``order``.
-
-    Only the partitions that a batch touches are rewritten; ``partition`` is part of the key.
-    Parquet has no transactions, so they are first written in full beside the checkpoint. If a
-    run stops while they replace the old ones, the next run publishes that copy again.
+    They are first written in full beside the checkpoint, so the earlier totals stay readable while
+    a batch runs and survive if it fails.
     """
 
-    destination: Destination
-    schema: Schema
-    key: Sequence[str]
-    order: str
-    partition: str
-
-    def start(self, updates: DataFrame, finish: Finish = _as_is) -> StreamingQuery:
-        """Complete what an interrupted run left undone, then merge ``finish`` of each batch."""
-
-        def write(batch: DataFrame, _batch_id: int) -> None:
-            # Reading a batch runs its stateful steps, so it is stored once before being merged.
-            self.merge(finish(replace_table(batch, f"{self.destination.checkpoint}/incoming")))
-
-        if exists(updates.sparkSession, f"{self._pending}/_SUCCESS"):
-            self._publish(read_stored(updates.sparkSession, self._pending, self.schema))
-        return self.destination.writer(updates, "update").foreachBatch(write).start()
-
-    def merge(self, rows: DataFrame) -> None:
-        """Merge rows into the table."""
-        spark, table = rows.sparkSession, self.destination.table
-        if not exists(spark, table):
-            self._publish(self._winners(rows))
-        elif touched := [value for (value,) in rows.select(self.partition).distinct().collect()]:
-            stored = read_partitioned(spark, table, self.schema, self.partition)
-            contested = stored.where(one_of(self.partition, touched)).unionByName(rows)
-            self._publish(replace_table(self._winners(contested), self._pending))
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.destination.checkpoint}/pending"
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, self.key, self.order, 1).drop("rank")
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        replace_table(replace_table(batch, f"{destination.checkpoint}/pending"), destination.table)
 
-    def _publish(self, rows: DataFrame) -> None:
-        replace_partitions(rows, self.destination.table, [self.partition])
+    return destination.writer(totals, "complete").foreachBatch(write).start()

@@ -5,8 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from bordereau.sources.workspace import is_local
-
 _STORE = "spark.sql.streaming.stateStore"
 _ON_DISK = {
     f"{_STORE}.providerClass": (
@@ -18,19 +16,14 @@ _ON_DISK = {
 
 
 @contextmanager
-def state_defaults(spark: SparkSession, on_disk: bool = False) -> Iterator[None]:
-    """Supply the settings that the session lacks to the streams started in the block.
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of the streams started in the block off the heap, unless the session says how.
 
-    State that would outgrow the executors' heap goes ``on_disk``. A single machine gets one state
-    partition per core, since adaptive execution cannot merge Spark's default 200 in a stream.
     A stream copies the settings when it starts, so the session is left as it was.
     """
-    defaults = dict(_ON_DISK) if on_disk else {}
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    unset = [setting for setting in _ON_DISK if spark.conf.get(setting, None) is None]
     for setting in unset:
-        spark.conf.set(setting, defaults[setting])
+        spark.conf.set(setting, _ON_DISK[setting])
     try:
         yield
     finally:

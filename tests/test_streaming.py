@@ -13,12 +13,12 @@ from bordereau.plans.fact import Layers
 from bordereau.plans.staging import Feed
 from bordereau.sources.fact_table import read_fact
 from bordereau.sources.schemas import DELIVERIES, DELIVERY_ROWS
-from bordereau.streaming import sinks
+from bordereau.streaming import tables
 from bordereau.streaming.arrivals import read_arrivals
 from bordereau.streaming.deliveries import land_records, monitor_quality, read_claims, track_claims
 from bordereau.streaming.feeds import append_fact, keep_metrics
 from bordereau.streaming.sinks import Destination
-from tests.books import claim, write_rows
+from tests.books import claim, policy, to_frame, write_rows
 from tests.comparing import assert_same_rows, run_sql
 from tests.plans import settings
 
@@ -85,11 +85,14 @@ def test_restarts_replays_and_order_do_not_matter(spark, awkward_book, tmp_path,
     assert_same_rows(result.collect(), expected)
 
 
-def delivered(folder, delivery_id, *claim_ids):
-    """Register a delivery of carrier X and let its rows arrive."""
-    sent = datetime(2025, 1, delivery_id)
-    entry = (delivery_id, "X", date(2024, 12, 31), sent)
+def registered(folder, delivery_id):
+    """Register a delivery of carrier X, received in the month of that number."""
+    entry = (delivery_id, "X", date(2024, 12, 31), datetime(2025, delivery_id, 1))
     write_rows(folder / "register" / f"{delivery_id}.parquet", [entry], DELIVERIES)
+
+
+def arrived(folder, delivery_id, *claim_ids):
+    sent = datetime(2025, delivery_id, 1)
     rows = [
         claim(record_id=10 * delivery_id + at, delivery_id=delivery_id, sent_at=sent, claim_nbr=key)
         for at, key in enumerate(claim_ids)
@@ -98,6 +101,11 @@ def delivered(folder, delivery_id, *claim_ids):
     (folder / "inbox" / ".arriving").rename(folder / "inbox" / f"{delivery_id}.parquet")
 
 
+def delivered(folder, delivery_id, *claim_ids):
+    registered(folder, delivery_id)
+    arrived(folder, delivery_id, *claim_ids)
+
+
 def start_tracking(spark, folder, destination):
     arriving = read_arrivals(spark, f"{folder}/inbox", DELIVERY_ROWS)
     return track_claims(arriving, f"{folder}/register", destination)
@@ -108,22 +116,79 @@ def tracked(spark, destination):
 
 
 def test_a_stop_while_publishing_loses_no_claim(spark, tmp_path, destination, monkeypatch):
-    replace_partitions = sinks.replace_partitions
+    replace_table = tables.replace_table
 
-    def publish_in_part(rows, *arguments):
-        replace_partitions(rows.where("claim_id = 'both'"), *arguments)
-        raise InterruptedError
+    def publish_in_part(rows, segment):
+        replace_table(rows.where("claim_id = 'both'"), segment)
+        if segment.endswith("segment-1"):
+            raise InterruptedError
 
     delivered(tmp_path, 1, "early", "both")
     start_tracking(spark, tmp_path, destination).awaitTermination()
     delivered(tmp_path, 2, "both", "late")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks, "replace_partitions", publish_in_part)
+        patch.setattr(tables, "replace_table", publish_in_part)
         start_tracking(spark, tmp_path, destination).awaitTermination()
     start_tracking(spark, tmp_path, destination).awaitTermination()
     assert_same_rows(tracked(spark, destination), [("early", 1), ("both", 2), ("late", 2)])
 
 
+def test_claims_that_precede_their_registration_are_not_lost(spark, tmp_path, destination):
+    delivered(tmp_path, 1, "first")
+    arrived(tmp_path, 2, "second")
+    arrived(tmp_path, 3, "first", "second")
+    start_tracking(spark, tmp_path, destination).awaitTermination()
+    assert_same_rows(tracked(spark, destination), [("first", 1)])
+    files = set(tmp_path.glob("table/segment-0/*"))
+
+    registered(tmp_path, 2)
+    start_tracking(spark, tmp_path, destination).awaitTermination()
+    assert_same_rows(tracked(spark, destination), [("first", 1), ("second", 2)])
+
+    delivered(tmp_path, 4, "second")
+    registered(tmp_path, 3)
+    start_tracking(spark, tmp_path, destination).awaitTermination()
+    assert_same_rows(tracked(spark, destination), [("first", 3), ("second", 4)])
+    assert files == set(tmp_path.glob("table/segment-0/*"))
+
+
+def test_the_monitor_replaces_only_the_months_that_change(spark, tmp_path, destination):
+    def counts():
+        arriving = read_arrivals(spark, f"{tmp_path}/inbox", DELIVERY_ROWS)
+        monitor_quality(arriving, f"{tmp_path}/register", destination).awaitTermination()
+        return read_plain(spark, destination.table).select("carrier_code", "row_count").collect()
+
+    delivered(tmp_path, 1, "a")
+    arrived(tmp_path, 2, "a", "b")
+    assert_same_rows(counts(), [("X", 1), (None, 2)])
+    january = set(tmp_path.glob("table/month=2025-01-01/*"))
+    registered(tmp_path, 2)
+    assert_same_rows(counts(), [("X", 1), ("X", 2)])
+    assert set(tmp_path.glob("table/month=2025-01-01/*")) == january != set()
+
+
+def test_a_failed_batch_leaves_the_earlier_totals(spark, tmp_path, destination):
+    def run_with(name, row):
+        write_rows(tmp_path / "inbox" / f"{name}.parquet", [row])
+        arriving = read_arrivals(spark, f"{tmp_path}/inbox", TABLES["carrier_b_feed"])
+        keep_metrics(Layers([Feed(arriving)]), destination).awaitTermination()
+
+    run_with("sound", policy())
+    with pytest.raises(StreamingQueryException):
+        run_with("oversized", policy(wrt_prem=10**20))
+    assert [row.written_premium for row in read_plain(spark, destination.table).collect()] == [1000]
+
+
+def test_old_segments_are_reused_without_losing_a_row(spark, tmp_path):
+    schema = {"key": "bigint", "version": "bigint"}
+    table = tables.LatestTable(spark, str(tmp_path), schema, ["key"], "version DESC", "key", 2)
+    table.merge(to_frame(spark, [(key, 0) for key in range(20)], schema), 0)
+    for batch_id in (1, 2, 3, 3, 4):
+        table.merge(to_frame(spark, [(batch_id, 1), (0, -1)], schema), batch_id)
+    assert_same_rows(table.read().collect(), [(key, int(1 <= key <= 4)) for key in range(20)])
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_a_running_stream_follows_the_register(spark, tmp_path):
     destination = Destination(f"{tmp_path}/table", f"{tmp_path}/checkpoint", "100 milliseconds")
     before = spark.conf.getAll
