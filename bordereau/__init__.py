@@ -6,12 +6,13 @@ fact table, on which checks, metrics and reports then run.
 
 from bordereau.book import Book
 from bordereau.jobs.build import publish_fact
-from bordereau.jobs.gated import build_with_gates
+from bordereau.jobs.gated import build_and_check, build_with_gates
 from bordereau.metrics.request import Between, MetricRequest, OneOf
 from bordereau.plans.fact import Layers
 from bordereau.plans.layouts import FeedLayout
 from bordereau.plans.staging import Feed
 from bordereau.plans.submission import Submission
+from bordereau.quality.settings import Settings
 from bordereau.quality.suite import run_suite
 from bordereau.sources.fact_table import read_fact
 
@@ -23,7 +24,9 @@ __all__ = [
     "Layers",
     "MetricRequest",
     "OneOf",
+    "Settings",
     "Submission",
+    "build_and_check",
     "build_with_gates",
     "publish_fact",
     "read_fact",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.plans.fact import Layers
 from bordereau.plans.layouts import EXPOSURE_LAYOUT
+from bordereau.plans.lookups import Lookups, lookups_of_set
 from bordereau.plans.staging import Feed
 from bordereau.plans.submission import DEFAULT_EVAL_DATE, Submission
 from bordereau.sources import schemas
@@ -20,6 +21,8 @@ TABLES = {
     "delivery_rows": schemas.DELIVERY_ROWS,
     "code_maps": schemas.CODE_MAPS,
     "band_sets": schemas.BAND_SETS,
+    "own_lookups": schemas.OWN_LOOKUPS,
+    "own_accepted": schemas.OWN_ACCEPTED,
 }
 
 
@@ -48,6 +51,10 @@ class Book:
         submission = Submission("CARRIER_A", self.eval_date)
         return Feed(self.table("carrier_a_feed"), submission, EXPOSURE_LAYOUT)
 
+    def lookups(self, set_name: str) -> Lookups:
+        """The standard lookups as one of the book's own sets replaces them."""
+        return lookups_of_set(self.table("own_lookups"), self.table("own_accepted"), set_name)
+
     def layers(self) -> Layers:
         """The build of the main carrier alone."""
         return Layers([self.carrier_b()])

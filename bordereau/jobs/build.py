@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bordereau.operators.rows import constant_frame
 from bordereau.plans.calendar import Calendar
 from bordereau.plans.fact import Layers, fact_from_gl
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
@@ -35,6 +36,8 @@ def publish_valuations(
     return read_fact(spark, path)
 
 
-def publish_calendar(spark: SparkSession, today: date, target: str) -> DataFrame:
-    """Replace the calendar table with the days around ``today``; return the stored rows."""
-    return replace_table(Calendar.around(today).days(spark), target)
+def publish_calendar(spark: SparkSession, today: date | None, target: str) -> DataFrame:
+    """Replace the calendar table with the days around ``today``, if any; return the stored rows."""
+    no_days = constant_frame(spark, {"date_day": "date"})
+    days = Calendar.around(today).days(spark) if today else no_days
+    return replace_table(days, target)

@@ -1,23 +1,22 @@
-"""A build that checks each layer before it makes the next, and stops at the first error."""
+"""Builds with checks: one that stops at the first error, and one that reports on everything."""
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
+from bordereau.jobs.audit import store_violations
 from bordereau.plans.fact import VIEW_NAMES, Layers
-from bordereau.quality.checks import ERROR, PASS, WARN, run_checks
-from bordereau.quality.portfolio import (
-    PORTFOLIO_CHECKS,
-    STANDARD_LIMITS,
-    Limits,
-    run_portfolio_checks,
-)
-from bordereau.quality.suite import FACT_CHECKS, checks_of, lookup_batches, staged_checks
+from bordereau.quality.checks import ERROR, PASS, WARN, Batch, Check, run_checks
+from bordereau.quality.portfolio import FACT_SUMS, PORTFOLIO, SOURCE_SUMS
+from bordereau.quality.settings import STANDARD_SETTINGS, Settings
+from bordereau.quality.suite import Suite
 from bordereau.sources.fact_table import replace_fact
 
 SKIPPED = "skipped"
+GATES = ("lookups", *VIEW_NAMES, "fact")
 SUMMARY = {
     "layer": "string",
     "checks": "int",
@@ -27,28 +26,43 @@ SUMMARY = {
 }
 
 
-@dataclass(frozen=True)
-class LayerOutcome:
-    """How many checks a layer has and, unless it was skipped, which of them failed."""
+class CheckOutcome(NamedTuple):
+    """A row of a check report. A check that was skipped has no count of failures."""
 
     layer: str
-    checks: int
-    warnings: int | None = None
-    errors: int | None = None
+    column_name: str
+    kind: str
+    severity: str
+    failures: int | None = None
     status: str = SKIPPED
-    failed: Sequence[Row] = ()
 
-    @classmethod
-    def of(cls, layer: str, report: Sequence[Row]) -> "LayerOutcome":
-        """The outcome told by the rows of a check report."""
-        statuses = Counter(row.status for row in report)
-        status = ERROR if statuses[ERROR] else WARN if statuses[WARN] else PASS
-        failed = [row for row in report if row.status != PASS]
-        return cls(layer, len(report), statuses[WARN], statuses[ERROR], status, failed)
+
+@dataclass(frozen=True)
+class LayerOutcome:
+    """The outcome of each check at one gate, and the number of rows that it stored, if any."""
+
+    layer: str
+    report: Sequence[CheckOutcome]
+    skipped: bool = False
+    stored_rows: int | None = None
+
+    @property
+    def failed(self) -> list[CheckOutcome]:
+        """The checks that warn or err."""
+        return [outcome for outcome in self.report if outcome.failures]
+
+    @property
+    def status(self) -> str:
+        """The worst status of any check."""
+        statuses = {outcome.status for outcome in self.report}
+        worst = ERROR if ERROR in statuses else WARN if WARN in statuses else PASS
+        return SKIPPED if self.skipped else worst
 
     def summary(self) -> tuple:
         """The values of ``SUMMARY``."""
-        return tuple(getattr(self, name) for name in SUMMARY)
+        statuses = Counter(outcome.status for outcome in self.report)
+        counts = (None, None) if self.skipped else (statuses[WARN], statuses[ERROR])
+        return self.layer, len(self.report), *counts, self.status
 
 
 def has_error(outcomes: Sequence[LayerOutcome]) -> bool:
@@ -57,37 +71,79 @@ def has_error(outcomes: Sequence[LayerOutcome]) -> bool:
 
 
 def build_with_gates(
-    layers: Layers, target: str, limits: Limits = STANDARD_LIMITS
+    layers: Layers, target: str, settings: Settings = STANDARD_SETTINGS, audit: str | None = None
 ) -> list[LayerOutcome]:
     """Build and check the layers in order, and return the outcome of each.
 
     Warnings stop nothing. After an error no further layer is built, so the stored fact is
-    replaced only if all layers before it are sound. It is then checked as stored.
+    replaced only if all layers before it are sound. It is then checked as stored. Nothing is
+    cached: each gate reads only the feed's columns behind its own checks.
+
+    The violations in the layers that were checked replace the table ``audit``, if one is given.
     """
-    lookup_report = run_checks(*lookup_batches(layers.spark, layers.lookups))
-    outcomes = [LayerOutcome.of("lookups", lookup_report.collect())]
-    # Six later steps read these rows; they are cleaned only once, when the first of them runs.
-    layers.gl.persist()
-    try:
-        for layer in VIEW_NAMES:
-            outcomes.append(_check_view(layers, layer, skip=has_error(outcomes)))
-        outcomes.append(_publish_and_check(layers, target, limits, skip=has_error(outcomes)))
-    finally:
-        layers.gl.unpersist()
+    build, outcomes = _GatedBuild(Suite(layers, settings), target), []
+    for gate in GATES:
+        outcomes.append(build.skip(gate) if has_error(outcomes) else build.check(gate))
+    if audit:
+        failed_layers = {check.layer for outcome in outcomes for check in outcome.failed}
+        store_violations(build.suite, build.fact, audit, failed_layers)
     return outcomes
 
 
-def _check_view(layers: Layers, layer: str, skip: bool) -> LayerOutcome:
-    checks = staged_checks(layers.carriers) if layer == "staged" else checks_of(layer)
-    if skip:
-        return LayerOutcome(layer, len(checks))
-    view = layers.expose(layer)
-    return LayerOutcome.of(layer, run_checks((view, checks)).collect() if checks else [])
+def build_and_check(
+    layers: Layers, target: str, settings: Settings = STANDARD_SETTINGS, audit: str | None = None
+) -> DataFrame:
+    """Replace the fact whatever is wrong with it, and return the outcome of every check.
 
-
-def _publish_and_check(layers: Layers, target: str, limits: Limits, skip: bool) -> LayerOutcome:
-    if skip:
-        return LayerOutcome("fact", len(FACT_CHECKS) + len(PORTFOLIO_CHECKS))
-    fact = replace_fact(layers.fact, target)
-    portfolio = run_portfolio_checks(layers.gl, fact, limits)
-    return LayerOutcome.of("fact", run_checks((fact, FACT_CHECKS)).unionByName(portfolio).collect())
+    The violations of all checks replace the table ``audit``, if one is given.
+    """
+    suite = Suite(layers, settings)
+    fact = replace_fact(suite.layers.fact, target)
+    if audit:
+        store_violations(suite, fact, audit)
+    return suite.report(fact)
+
+
+class _GatedBuild:
+    """The steps of one gated build, with what each leaves for the later ones."""
+
+    def __init__(self, suite: Suite, target: str):
+        self.suite, self._target = suite, target
+        self.fact: DataFrame | None = None
+        self._source_sums: dict[str, int | None] = {}
+
+    def skip(self, gate: str) -> LayerOutcome:
+        """The outcome of a gate that is not reached."""
+        checks = self._checks(gate)
+        report = [CheckOutcome(one.layer, one.column, one.kind, one.severity) for one in checks]
+        return LayerOutcome(gate, report, skipped=True)
+
+    def check(self, gate: str) -> LayerOutcome:
+        """Make the gate's layer and run its checks."""
+        if gate == "lookups":
+            return LayerOutcome(gate, _outcomes(run_checks(*self.suite.lookup_batches()).collect()))
+        if gate == "fact":
+            return self._publish_and_check()
+        view, checks = self.suite.layers.expose(gate), self._checks(gate)
+        sums = SOURCE_SUMS if gate == "gl" else {}
+        rows = run_checks(Batch(view, checks, sums)).collect() if checks else []
+        self._source_sums |= {name: rows[0][name] for name in sums}
+        return LayerOutcome(gate, _outcomes(rows))
+
+    def _publish_and_check(self) -> LayerOutcome:
+        self.fact = replace_fact(self.suite.layers.fact, self._target)
+        rows = run_checks(
+            Batch(self.fact, self.suite.checks_of("fact"), FACT_SUMS | {"fact_rows": "1"}),
+            on_sums=self.suite.checks_of(PORTFOLIO),
+            known_sums=self._source_sums,
+        ).collect()
+        return LayerOutcome("fact", _outcomes(rows), stored_rows=rows[0].fact_rows or 0)
+
+    def _checks(self, gate: str) -> list[Check]:
+        if gate == "lookups":
+            return self.suite.checks_of(*(lookup.name for lookup in self.suite.layers.lookups))
+        return self.suite.checks_of(*([gate, PORTFOLIO] if gate == "fact" else [gate]))
+
+
+def _outcomes(report: Sequence[Row]) -> list[CheckOutcome]:
+    return [CheckOutcome(*(row[name] for name in CheckOutcome._fields)) for row in report]

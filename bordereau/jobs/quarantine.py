@@ -8,9 +8,7 @@ from bordereau.plans.fact import Layers
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import Feed, standardize
 from bordereau.plans.submission import STAMP_COLUMNS
-from bordereau.quality.checks import violations
 from bordereau.quality.screening import ScreenedFeed, screen
-from bordereau.quality.suite import FACT_CHECKS, staged_checks
 from bordereau.sources.tables import replace_table
 
 
@@ -27,19 +25,3 @@ def build_with_quarantine(
     replace_table(blocked.selectExpr(*STAMP_COLUMNS, "reasons", "as_sent.*"), quarantine_target)
     publish_fact(Layers([ScreenedFeed.of(feed)], lookups), fact_target)
     return screened.drop("as_sent")
-
-
-def store_violations(
-    layers: Layers, target: str, stored_fact: DataFrame | None = None
-) -> DataFrame:
-    """Replace the audit table with the rows that fail a staging or fact check; return them.
-
-    Each check has a partition of its own, so its violations can be read alone.
-    """
-    fact = layers.fact if stored_fact is None else stored_fact
-    ids = ("policy_id", "claim_id")
-    staged_faults = violations(layers.staged, staged_checks(layers.carriers), ids)
-    found = staged_faults.unionByName(violations(fact, FACT_CHECKS, ids))
-    # Violations are sparse: gathering them avoids a tiny file per task and check.
-    check = ("layer", "column_name", "kind")
-    return replace_table(found.hint("rebalance", *check), target, partition_by=check)

@@ -1,23 +1,31 @@
 """Ready-made queries that run a publishing job on a book, into a fresh folder of the workspace."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.book import Book
+from bordereau.jobs.audit import store_violations
 from bordereau.jobs.build import publish_calendar, publish_fact, publish_valuations
-from bordereau.jobs.gated import SUMMARY, build_with_gates
+from bordereau.jobs.gated import SUMMARY, LayerOutcome, build_and_check, build_with_gates
 from bordereau.jobs.loading import build_from_csv, load_csv_feed, load_user_lookups
-from bordereau.jobs.quarantine import build_with_quarantine, store_violations
+from bordereau.jobs.quarantine import build_with_quarantine
 from bordereau.operators.rows import constant_frame
 from bordereau.plans.fact import Layers
 from bordereau.plans.submission import Submission
 from bordereau.quality.screening import ScreenedFeed
+from bordereau.quality.settings import Settings
+from bordereau.quality.suite import Suite
 from bordereau.sources.csv_feed import rejected_lines
+from bordereau.sources.schemas import CHECK_REPORT, VIOLATIONS
+from bordereau.sources.tables import read_published
 from bordereau.sources.workspace import scratch_path
 
 REVALUATION_DATE = date(2026, 3, 31)
 QUARTER_ENDS = (date(2025, 3, 31), date(2025, 6, 30), date(2025, 9, 30), date(2025, 12, 31))
+SAMPLE_SETTINGS = ("wide", "early", "products")
 
 
 def build_gl_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +60,26 @@ def gated_build(spark: SparkSession, folder: str) -> DataFrame:
     return constant_frame(spark, {"attempt": "int", **SUMMARY}, rows)
 
 
+def build_with_own_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check's outcome in a gated build of the sound rows with each own set of lookups."""
+    book = Book(spark, folder)
+    feeds, builds = [ScreenedFeed.of(book.carrier_b())], {}
+    for (name,) in book.table("own_lookups").select("set_name").distinct().collect():
+        layers = Layers(feeds, book.lookups(name))
+        builds[name] = build_with_gates(layers, scratch_path(spark, "fact"))
+    return _check_outcomes(spark, "set_name", builds)
+
+
+def build_with_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check's outcome in a gated build under each of three sample settings files."""
+    layers, builds = Book(spark, folder).layers(), {}
+    for name in SAMPLE_SETTINGS:
+        file = files(__package__) / "settings" / f"{name}.json"
+        settings = Settings.from_json(file.read_text(encoding="utf-8"))
+        builds[name] = build_with_gates(layers, scratch_path(spark, "fact"), settings)
+    return _check_outcomes(spark, "run_name", builds)
+
+
 def quarantine_build(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each feed row in a build that publishes sound rows and sets the rest aside."""
     feed, run = Book(spark, folder).carrier_b(), scratch_path(spark, "quarantine-build")
@@ -63,7 +91,17 @@ def quarantine_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_check_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The stored audit table of the rows that fail a staging or fact check."""
-    return store_violations(Book(spark, folder).layers(), scratch_path(spark, "violations"))
+    layers, target = Book(spark, folder).layers(), scratch_path(spark, "violations")
+    stored = store_violations(Suite(layers), layers.fact, target, ["staged", "fact"])
+    return stored.drop("lookup_code", "measure")
+
+
+def store_all_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored violations of all 68 checks in a build of all rows with the branch's lookups."""
+    book, run = Book(spark, folder), scratch_path(spark, "checked-build")
+    layers = Layers([book.carrier_b()], book.lookups("branch"))
+    build_and_check(layers, f"{run}/fact", audit=f"{run}/violations")
+    return read_published(spark, f"{run}/violations", VIOLATIONS)
 
 
 def load_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +133,16 @@ def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily calendar, taking the day of the latest delivery as today."""
     deliveries = Book(spark, folder).table("deliveries")
     (today,) = deliveries.selectExpr("CAST(max(received_at) AS DATE)").first()
-    if today is None:
-        return constant_frame(spark, {"date_day": "date"})
     return publish_calendar(spark, today, scratch_path(spark, "calendar"))
+
+
+def _check_outcomes(
+    spark: SparkSession, label: str, builds: Mapping[str, Sequence[LayerOutcome]]
+) -> DataFrame:
+    rows = [
+        (name, *check, outcomes[-1].stored_rows)
+        for name, outcomes in builds.items()
+        for outcome in outcomes
+        for check in outcome.report
+    ]
+    return constant_frame(spark, {label: "string", **CHECK_REPORT, "fact_rows": "bigint"}, rows)

@@ -13,6 +13,7 @@ from bordereau.plans.flags import with_flags
 from bordereau.plans.layouts import ULAE_COLUMNS
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import Feed
+from bordereau.plans.vocabulary import GL_LINES
 from bordereau.sources.schemas import FACT
 
 VIEW_NAMES = {
@@ -49,6 +50,7 @@ class Layers:
 
     feeds: Sequence[Feed]
     lookups: Lookups = STANDARD_LOOKUPS
+    lines: Sequence[str] = GL_LINES
 
     def __post_init__(self) -> None:
         if not self.feeds:
@@ -80,8 +82,8 @@ class Layers:
 
     @cached_property
     def gl(self) -> DataFrame:
-        """The general-liability rows among them."""
-        return union_all([feed.staged_gl() for feed in self.feeds])
+        """Those of the ``lines`` that count as general liability."""
+        return union_all([feed.staged_gl(self.lines) for feed in self.feeds])
 
     @cached_property
     def policies(self) -> DataFrame:
@@ -108,6 +110,22 @@ class Layers:
         """The published columns of those rows."""
         return select_fact(self.flags)
 
+    def with_same_rows(self) -> list[list[str]]:
+        """The six layers in order, grouped where no filter or lookup can change their rows."""
+        lookups = self.lookups
+        applied = {
+            "policies": [lookups.subline, lookups.coverage, lookups.policy_bands],
+            "claims": [lookups.claim_status],
+            "sol": [lookups.loss_bands],
+            "flags": [],
+        }
+        groups = [["staged"], ["gl"]]
+        for layer, used in applied.items():
+            if not all(lookup.matches_once for lookup in used):
+                groups.append([])
+            groups[-1].append(layer)
+        return groups
+
     def expose(self, layer: str) -> DataFrame:
         """Make a layer available to SQL under its name in ``VIEW_NAMES``, and return it."""
         frame = getattr(self, layer)

@@ -17,7 +17,6 @@ from bordereau.functions.codes import (
 from bordereau.functions.dates import CLAIM_DATE_FORMS, POLICY_DATE_FORMS, parse_date
 from bordereau.functions.money import whole_units
 from bordereau.functions.sql import one_of
-from bordereau.plans.vocabulary import GL_LINES
 from bordereau.sources.schemas import EXPOSURE_FEED, STANDARD_FEED, Schema
 
 # Every staged feed has these columns; those that a layout does not map are null.
@@ -57,14 +56,14 @@ class FeedLayout:
     """A raw feed's schema and what its columns mean.
 
     ``mapping`` gives staged columns as SQL over the raw ones and may not mention the columns
-    listed as ``personal``. ``raw_gl_filter`` may restate on the raw columns exactly which rows
-    are general liability: unlike the cleaned line code, that can be pushed into the scan.
+    listed as ``personal``. If the line is a raw number with one decimal, ``line_column`` may name
+    it: unlike the cleaned line code, that can be filtered in the scan.
     """
 
     schema: Schema
     mapping: Mapping[str, str]
     personal: Sequence[str] = ()
-    raw_gl_filter: str | None = None
+    line_column: str | None = None
 
     def __post_init__(self) -> None:
         if unknown := self.mapping.keys() - _ALL_COLUMNS.keys():
@@ -88,6 +87,12 @@ class FeedLayout:
             if name in STAGED_COLUMNS or name in self.mapping
         }
 
+    def raw_line_filter(self, lines: Sequence[str]) -> str | None:
+        """SQL on the raw columns that picks exactly those lines, if there is any."""
+        if self.line_column and all(re.fullmatch("[1-9][0-9]+", line) for line in lines):
+            return one_of(self.line_column, (Decimal(line).scaleb(-1) for line in lines))
+        return None
+
     @property
     def impersonal_columns(self) -> list[str]:
         """The raw columns that may appear in outputs."""
@@ -118,7 +123,7 @@ STANDARD_LAYOUT = FeedLayout(
         "i_alae_raw": "total_alae",
     },
     personal=("insrd_name", "insrd_addr_1", "insrd_city"),
-    raw_gl_filter=one_of("asl", (Decimal(line) / 10 for line in GL_LINES)),
+    line_column="asl",
 )
 
 EXPOSURE_LAYOUT = FeedLayout(

@@ -1,33 +1,35 @@
 """The five lookups behind the fact. Each has standard contents and can be replaced."""
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
+from functools import cached_property
 from itertools import pairwise
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.functions.sql import literal
 from bordereau.operators.joins import band_join, code_join
 from bordereau.operators.rows import constant_frame, derive
+from bordereau.plans import vocabulary
 from bordereau.sources.files import exists
-from bordereau.sources.schemas import BANDS, Schema
+from bordereau.sources.schemas import ACCEPTED_RESULTS, BANDS, Schema
 from bordereau.sources.tables import read_table
-
-INLINE_MAX_ROWS = 32
+from bordereau.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A named table whose ``contents`` are a few rows or, when it is longer, a DataFrame.
+    """A named table, and the results of it that the checks accept.
 
-    A short lookup that cannot match a row twice is applied as a CASE expression, which costs
-    nothing when its column is not read. Any other is applied as a left join.
+    Built-in ``contents`` are constant rows, applied as a CASE expression that costs nothing when
+    its column is not read. A user's are a DataFrame of any length, applied as a left join.
     """
 
     name: str
     schema: Schema
     contents: Sequence[tuple] | DataFrame
+    accepted: Sequence[str]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The lookup as a typed table."""
@@ -35,27 +37,29 @@ class Lookup:
             return self.contents
         return constant_frame(spark, self.schema, self.contents)
 
-    def loaded_from(self, spark: SparkSession, location: str) -> Self:
-        """This lookup with the contents of a CSV file or table."""
-        table = read_table(spark, location, self.schema)
-        head = [tuple(row) for row in table.take(INLINE_MAX_ROWS + 1)]
-        return replace(self, contents=head if len(head) <= INLINE_MAX_ROWS else table)
-
 
 @dataclass(frozen=True)
 class CodeLookup(Lookup):
     """Codes in the first column, what they stand for in the second."""
 
+    SET_COLUMNS = ("code", "mapped_code")
+
     @property
+    def result_column(self) -> str:
+        """The column that holds the lookup's results."""
+        return list(self.schema)[1]
+
+    @cached_property
     def matches_once(self) -> bool:
-        """Whether it is known that no code is listed twice."""
+        """Whether no code is listed twice."""
         if isinstance(self.contents, DataFrame):
-            return False
+            codes = self.contents.toDF("code", "result")
+            return codes.selectExpr("count(code) = count(DISTINCT code)").first()[0]
         return len(dict(self.contents)) == len(self.contents)
 
     def apply(self, frame: DataFrame, code: str, into: str) -> DataFrame:
         """Append the value of ``code`` as the column ``into``, null if it is not listed."""
-        if not self.matches_once:
+        if isinstance(self.contents, DataFrame) or not self.matches_once:
             return code_join(frame, code, self.to_frame(frame.sparkSession), into)
         cases = {f"{code} = {literal(listed)}": value for listed, value in self.contents}
         return derive(frame, **{into: _choose(cases)})
@@ -67,11 +71,16 @@ class BandLookup(Lookup):
 
     ceiling: int
 
-    @property
+    SET_COLUMNS = ("code", "band_min", "band_max")
+    result_column = "band"
+
+    @cached_property
     def matches_once(self) -> bool:
-        """Whether it is known that no two bands overlap."""
+        """Whether no two bands overlap."""
         if isinstance(self.contents, DataFrame):
-            return False
+            bands = self.closed(self.contents.sparkSession).where("band_min <= band_max")
+            below = derive(bands, top_below="lag(band_max) OVER (ORDER BY band_min)")
+            return below.where("top_below >= band_min").isEmpty()
         return all(below[2] < above[1] for below, above in pairwise(self._ranges()))
 
     def closed(self, spark: SparkSession) -> DataFrame:
@@ -81,7 +90,7 @@ class BandLookup(Lookup):
 
     def apply(self, frame: DataFrame, amount: str, into: str) -> DataFrame:
         """Append the band of ``amount`` as the column ``into``, null if it lies in none."""
-        if not self.matches_once:
+        if isinstance(self.contents, DataFrame) or not self.matches_once:
             bands = self.closed(frame.sparkSession).withColumnRenamed("band", into)
             return band_join(frame, amount, bands).drop("band_min", "band_max")
         cases = {
@@ -123,16 +132,19 @@ STANDARD_LOOKUPS = Lookups(
         "asl_to_subline",
         {"asl_normalized": "string", "subline": "string"},
         (("171", "GL-PO"), ("172", "GL-PO"), ("181", "GL-PC"), ("182", "GL-PC")),
+        vocabulary.SUBLINES,
     ),
     coverage=CodeLookup(
         "asl_to_coverage",
         {"asl_normalized": "string", "coverage_trigger": "string"},
         (("171", "OCC"), ("172", "CM"), ("181", "OCC"), ("182", "CM")),
+        vocabulary.COVERAGES,
     ),
     claim_status=CodeLookup(
         "claim_status_codes",
         {"raw_status": "string", "status_code": "string"},
         (("OPEN", "O"), ("CLSD", "C"), ("REOP", "R")),
+        vocabulary.CLAIM_STATUSES,
     ),
     policy_bands=BandLookup(
         "policy_size_bands",
@@ -144,6 +156,7 @@ STANDARD_LOOKUPS = Lookups(
             ("LARGE", 100_001, 500_000),
             ("JUMBO", 500_001, None),
         ),
+        vocabulary.POLICY_SIZES,
         ceiling=999_999_999,
     ),
     loss_bands=BandLookup(
@@ -162,20 +175,57 @@ STANDARD_LOOKUPS = Lookups(
             ("10", 2_000_001, 3_000_000),
             ("11", 3_000_001, None),
         ),
+        vocabulary.LOSS_SIZES,
         ceiling=999_999_999_999,
     ),
 )
 
 
 def read_lookups(spark: SparkSession, folder: str) -> Lookups:
-    """The standard lookups, each replaced by ``<folder>/<its name>.csv`` where that exists."""
+    """The standard lookups, each replaced by ``<folder>/<its name>.csv`` where that exists.
+
+    ``accepted_values.csv`` may list the accepted results of any lookup. The files are read once, so
+    a build uses the very contents that it has checked.
+    """
     files = {lookup.name: f"{folder}/{lookup.name}.csv" for lookup in STANDARD_LOOKUPS}
-    found = {name: path for name, path in files.items() if exists(spark, path)}
-    if not found:
+    contents = {
+        lookup.name: materialize(read_table(spark, files[lookup.name], lookup.schema), lookup.name)
+        for lookup in STANDARD_LOOKUPS
+        if exists(spark, files[lookup.name])
+    }
+    if exists(spark, accepted := f"{folder}/accepted_values.csv"):
+        return _replaced(contents, read_table(spark, accepted, ACCEPTED_RESULTS))
+    if not contents:
         raise FileNotFoundError(f"none of these lookup files exists: {', '.join(files.values())}")
+    return _replaced(contents, constant_frame(spark, ACCEPTED_RESULTS))
+
+
+def lookups_of_set(own_lookups: DataFrame, own_accepted: DataFrame, set_name: str) -> Lookups:
+    """Like :func:`read_lookups`, for one named set within two tables that hold many."""
+    in_set = f"set_name = {literal(set_name)}"
+    rows = materialize(own_lookups.where(in_set), "lookup-set")
+    listed = {name for (name,) in rows.select("lookup").distinct().collect()}
+    contents = {
+        lookup.name: rows.where(f"lookup = {literal(lookup.name)}")
+        .selectExpr(*lookup.SET_COLUMNS)
+        .toDF(*lookup.schema)
+        for lookup in STANDARD_LOOKUPS
+        if lookup.name in listed
+    }
+    return _replaced(contents, own_accepted.where(in_set))
+
+
+def _replaced(contents: Mapping[str, DataFrame], accepted_results: DataFrame) -> Lookups:
+    accepted = defaultdict(list)
+    for name, value in sorted(set(accepted_results.select(*ACCEPTED_RESULTS).dropna().collect())):
+        accepted[name].append(value)
     return Lookups(
         *(
-            lookup.loaded_from(spark, found[lookup.name]) if lookup.name in found else lookup
+            replace(
+                lookup,
+                contents=contents.get(lookup.name, lookup.contents),
+                accepted=accepted.get(lookup.name, lookup.accepted),
+            )
             for lookup in STANDARD_LOOKUPS
         )
     )

@@ -1,7 +1,7 @@
 -- Every derived value for the rows of staged_rows, whatever their line.
 WITH amounts AS (
     SELECT *,
-           coalesce(regexp_full_match(asl_normalized, '1[78][12]'), false) AS is_gl,
+           coalesce(asl_normalized IN ('171', '172', '181', '182'), false) AS is_gl,
            if(claim_id IS NULL, NULL, 1) AS i_occs,
            if(pd_indem > 0, i_occs, NULL) AS p_occs,
            i_occs * round(ifnull(pd_indem, 0))::BIGINT AS tl_paid_indem,
@@ -18,28 +18,42 @@ WITH amounts AS (
     FROM staged_rows
 )
 SELECT *, state AS st, class_cd AS class, zip_cd[:3] AS terr, NULL::VARCHAR AS mcg,
-       if(asl_normalized[2] = '7', 'GL-PO', 'GL-PC') AS sub,
-       if(asl_normalized[3] = '1', 'OCC', 'CM') AS cov,
-       MAP {'OPEN': 'O', 'CLSD': 'C', 'REOP': 'R'}[clm_status_raw] AS claim_status,
+       CASE WHEN asl_normalized IN ('171', '172') THEN 'GL-PO'
+            WHEN asl_normalized IN ('181', '182') THEN 'GL-PC' END AS sub,
+       CASE WHEN asl_normalized IN ('171', '181') THEN 'OCC'
+            WHEN asl_normalized IN ('172', '182') THEN 'CM' END AS cov,
+       CASE clm_status_raw WHEN 'OPEN' THEN 'O' WHEN 'CLSD' THEN 'C' WHEN 'REOP' THEN 'R' END
+           AS claim_status,
        year(policy_eff_date)::INT AS year, quarter(policy_eff_date)::INT AS qtr,
        year(acc_date)::INT AS acc_year, quarter(acc_date)::INT AS acc_qtr,
        year(rpt_date)::INT AS rep_year, quarter(rpt_date)::INT AS rep_qtr,
        if(i_occs = 1, rpt_date, NULL) AS status_date,
        expo IS NOT NULL OR wexpo IS NOT NULL AS exp_ind,
-       ['MICRO', 'SMALL', 'MEDIUM', 'LARGE', 'JUMBO'][
-           len([edge FOR edge IN [-1, 5000, 25000, 100000, 500000, 999999999] IF edge < wprem])
-       ] AS policy_size_band,
-       if(tl_inc_indem BETWEEN if(i_alae > 0, 0, 1) AND 999999999999,
-          len([edge FOR edge IN [0, 5000, 10000, 25000, 50000, 100000, 250000, 500000,
-                                 1000000, 2000000, 3000000] IF edge < tl_inc_indem])::VARCHAR,
-          NULL) AS sol,
+       -- The standard size bands of policies and of losses.
+       CASE WHEN wprem BETWEEN 0 AND 5000 THEN 'MICRO'
+            WHEN wprem BETWEEN 5001 AND 25000 THEN 'SMALL'
+            WHEN wprem BETWEEN 25001 AND 100000 THEN 'MEDIUM'
+            WHEN wprem BETWEEN 100001 AND 500000 THEN 'LARGE'
+            WHEN wprem BETWEEN 500001 AND 999999999 THEN 'JUMBO' END AS policy_size_band,
+       CASE WHEN tl_inc_indem = 0 AND i_alae > 0 THEN '0'
+            WHEN tl_inc_indem BETWEEN 1 AND 5000 THEN '1'
+            WHEN tl_inc_indem BETWEEN 5001 AND 10000 THEN '2'
+            WHEN tl_inc_indem BETWEEN 10001 AND 25000 THEN '3'
+            WHEN tl_inc_indem BETWEEN 25001 AND 50000 THEN '4'
+            WHEN tl_inc_indem BETWEEN 50001 AND 100000 THEN '5'
+            WHEN tl_inc_indem BETWEEN 100001 AND 250000 THEN '6'
+            WHEN tl_inc_indem BETWEEN 250001 AND 500000 THEN '7'
+            WHEN tl_inc_indem BETWEEN 500001 AND 1000000 THEN '8'
+            WHEN tl_inc_indem BETWEEN 1000001 AND 2000000 THEN '9'
+            WHEN tl_inc_indem BETWEEN 2000001 AND 3000000 THEN '10'
+            WHEN tl_inc_indem BETWEEN 3000001 AND 999999999999 THEN '11' END AS sol,
        list_aggregate([
            if(st IS NULL, 'MISSING_STATE', NULL),
            if(policy_eff_date IS NULL, 'MISSING_YEAR', NULL),
            if(class IS NULL AND mills > 0, 'MISSING_CLASS', NULL),
            if(mills > wprem::HUGEINT * 1001, 'EARNED_GT_WRITTEN', NULL),
            if(tl_inc_indem < 0, 'NEGATIVE_INCURRED', NULL),
-           if(policy_eff_date > if(cov = 'OCC', acc_date, rpt_date),
+           if(policy_eff_date > CASE cov WHEN 'OCC' THEN acc_date WHEN 'CM' THEN rpt_date END,
               if(cov = 'OCC', 'LOSS_BEFORE_INCEPTION', 'CLAIM_BEFORE_INCEPTION'), NULL),
            if(i_occs = 1, 'STATUS_DATE_PROXY', NULL),
            if(i_occs = 1 AND ifnull(wprem, 0) = 0, 'LOSS_ON_ZERO_PREM', NULL)

@@ -22,18 +22,21 @@ def standardize(
     return raw.selectExpr(*keep, *named(layout.staged_columns))
 
 
-def keep_gl(staged: DataFrame) -> DataFrame:
+def keep_gl(staged: DataFrame, lines: Sequence[str] = GL_LINES) -> DataFrame:
     """The general-liability rows. No other step between feed and fact drops a row."""
-    return staged.where(IS_GL)
+    return staged.where(one_of("asl_normalized", lines))
 
 
 def standardize_gl(
-    raw: DataFrame, layout: FeedLayout = STANDARD_LAYOUT, keep: Sequence[str] = ()
+    raw: DataFrame,
+    layout: FeedLayout = STANDARD_LAYOUT,
+    keep: Sequence[str] = (),
+    lines: Sequence[str] = GL_LINES,
 ) -> DataFrame:
     """:func:`standardize` for the general-liability rows, filtered in the scan if possible."""
-    if layout.raw_gl_filter:
-        return standardize(raw.where(layout.raw_gl_filter), layout, keep)
-    return keep_gl(standardize(raw, layout, keep))
+    if in_lines := layout.raw_line_filter(lines):
+        return standardize(raw.where(in_lines), layout, keep)
+    return keep_gl(standardize(raw, layout, keep), lines)
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,6 @@ class Feed:
         """Every row in standard form, stamped with the submission."""
         return self.submission.stamp(standardize(self.rows, self.layout))
 
-    def staged_gl(self) -> DataFrame:
+    def staged_gl(self, lines: Sequence[str] = GL_LINES) -> DataFrame:
         """The general-liability rows of :meth:`staged`."""
-        return self.submission.stamp(standardize_gl(self.rows, self.layout))
+        return self.submission.stamp(standardize_gl(self.rows, self.layout, lines=lines))

@@ -25,7 +25,7 @@ class Submission:
     def __post_init__(self) -> None:
         if not self.carrier_code:
             raise ValueError("a submission needs a carrier code")
-        if not isinstance(self.eval_date, date):
+        if type(self.eval_date) is not date:
             raise TypeError(f"the evaluation date must be a date, not {self.eval_date!r}")
 
     def stamp(self, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -34,7 +36,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class Check:
-    """A test of one column in one layer; ``selects`` is SQL that picks the rows it looks at."""
+    """A test of one column in one layer; ``selects`` is SQL that picks the rows it looks at.
+
+    In a check on a table's sums, it is SQL over those that gives the number of failures.
+    """
 
     layer: str
     column: str
@@ -46,9 +51,21 @@ class Check:
         if self.severity not in (WARN, ERROR):
             raise ValueError(f"severity must be {WARN!r} or {ERROR!r}, not {self.severity!r}")
 
+    @property
+    def name(self) -> str:
+        """What settings call the check."""
+        return f"{self.layer}.{self.column}.{self.kind}"
+
+
+_NO_SUMS = MappingProxyType({})
+
 
-Batch = tuple[DataFrame, Sequence[Check]]
-"""A table and the checks to run on it."""
+class Batch(NamedTuple):
+    """A table, the checks to run on it, and named amounts to add up in the same scan."""
+
+    frame: DataFrame
+    checks: Sequence[Check]
+    sums: Mapping[str, str] = _NO_SUMS
 
 
 def not_null(layer: str, column: str, severity: str = ERROR, scope: str = "true") -> Check:
@@ -84,11 +101,18 @@ def broken_rules(frame: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 def violations(frame: DataFrame, checks: Sequence[Check], keep: Sequence[str]) -> DataFrame:
     """One row per row and check it fails: the check, the columns ``keep`` and ``bad_value``."""
     if any(check.kind == UNIQUE for check in checks):
-        raise ValueError("uniqueness is not a property of one row; use offending_values")
+        raise ValueError("uniqueness is not a property of one row; use repeat_violations")
     findings = _findings(frame, dict(enumerate(checks)), keep)
     return findings.selectExpr(*named(_description(checks)), *keep, "value AS bad_value")
 
 
+def repeat_violations(frame: DataFrame, check: Check, keep: Sequence[str]) -> DataFrame:
+    """:func:`violations` for a uniqueness check: every row of each value that is repeated."""
+    repeated = offending_values(frame, [check]).select("value")
+    findings = _findings(frame, {0: check}, keep).join(repeated, "value", "semi")
+    return findings.selectExpr(*named(_description([check])), *keep, "value AS bad_value")
+
+
 def offending_values(
     frame: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -99,33 +123,52 @@ def offending_values(
     return offending.selectExpr(*by, "column_name", "value", "n")
 
 
-def run_checks(*batches: Batch) -> DataFrame:
+def run_checks(
+    *batches: Batch | tuple[DataFrame, Sequence[Check]],
+    on_sums: Sequence[Check] = (),
+    known_sums: Mapping[str, object] = _NO_SUMS,
+) -> DataFrame:
     """One row per check with its ``failures`` and ``status``, from one scan of each table.
 
-    Only failing rows leave the scan, and they are counted before the shuffle.
+    Failures are counted before the shuffle. The batches' sums follow as further columns of every
+    row, and the checks ``on_sums`` are judged by those and by any ``known_sums``.
     """
-    checks: list[Check] = []
-    findings = []
-    for frame, batch in batches:
-        findings.append(_findings(frame, dict(enumerate(batch, len(checks)))))
-        checks.extend(batch)
-    description = _description(checks)
+    batches = [Batch(*batch) for batch in batches]
+    checks = [*on_sums, *(check for batch in batches for check in batch.checks)]
+    description, every_row = _description(checks), len(checks)
     kind = description["kind"]
 
+    findings, first = [], len(on_sums)
+    for frame, batch, amounts in batches:
+        tally = {every_row: Check("", "NULL", EXPRESSION, "true")} if amounts else {}
+        findings.append(_findings(frame, dict(enumerate(batch, first)) | tally, named(amounts)))
+        first += len(batch)
+    sums = {name: f"sum({name})" for batch in batches for name in batch.sums}
+
     value = f"if({one_of(kind, (UNIQUE, ACCEPTED_VALUES))}, value, NULL) AS value"
-    failed = summarize(union_all(findings), ["check_no", value], n="count(*)").selectExpr(
-        "check_no",
-        f"""CASE {kind} WHEN {literal(UNIQUE)} THEN if(n > 1, 1, 0)
-                        WHEN {literal(ACCEPTED_VALUES)} THEN 1
-                        ELSE n END AS failures""",
+    failed = derive(
+        summarize(union_all(findings), ["check_no", value], n="count(*)", **sums),
+        failures=f"""CASE {kind} WHEN {literal(UNIQUE)} THEN if(n > 1, 1, 0)
+                                 WHEN {literal(ACCEPTED_VALUES)} THEN 1 ELSE n END""",
     )
     declared = constant_frame(
         failed.sparkSession,
         {"check_no": "int", "failures": "bigint"},
         [(number, 0) for number in range(len(checks))],
     )
-    totals = summarize(failed.union(declared), ["check_no"], failures="sum(failures)")
-    return derive(totals.selectExpr(*named(description), "failures"), status=STATUS)
+    outcomes = union_all([failed, declared])
+    totals = summarize(outcomes, ["check_no"], failures="sum(failures)", **sums)
+    spread = {name: f"max(if(check_no = {every_row}, {name}, NULL)) OVER ()" for name in sums}
+    spread |= {name: literal(total) for name, total in known_sums.items()}
+    totals = totals.selectExpr("check_no", "failures", *named(spread))
+
+    failures = "failures"
+    for number, check in enumerate(on_sums):
+        failures = f"if(check_no = {number}, coalesce({check.selects}, 0), {failures})"
+    counted = totals.where(f"check_no < {every_row}").selectExpr(
+        *named(description | {"failures": failures}), *sums
+    )
+    return counted.selectExpr(*description, "failures", f"{STATUS} AS status", *sums)
 
 
 def _findings(frame: DataFrame, checks: Mapping[int, Check], keep: Sequence[str] = ()) -> DataFrame:
@@ -147,4 +190,4 @@ def _description(checks: Sequence[Check]) -> dict[str, str]:
         "kind": [check.kind for check in checks],
         "severity": [check.severity for check in checks],
     }
-    return {name: f"{array_of(values)}[check_no]" for name, values in facts.items()}
+    return {name: f"get({array_of(values)}, check_no)" for name, values in facts.items()}

@@ -1,15 +1,15 @@
 """Checks on a fact table as a whole."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from bordereau.functions.sql import literal, named, ratio
+from bordereau.functions.sql import literal, named, ratio, total
 from bordereau.operators.rows import derive, summarize, union_all
 from bordereau.plans.flags import ORPHAN_CLAIM
-from bordereau.quality.checks import ERROR, PASS, STATUS, WARN
+from bordereau.quality.checks import ERROR, PASS, WARN, Check
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,10 @@ class Limits:
     max_loss_ratio: Decimal = Decimal("2.0")
     max_negative_share: Decimal = Decimal("0.05")
 
+    def __post_init__(self) -> None:
+        if not all(isinstance(limit, Decimal | int) for limit in astuple(self)):
+            raise TypeError(f"limits must be exact numbers: {self}")
+
     def premium_differs(self, before: str, after: str) -> str:
         """Whether a positive total has changed by the tolerance or more."""
         allowed = f"{before} * {literal(self.premium_tolerance)}"
@@ -38,23 +42,69 @@ class Limits:
         """Whether a positive earned premium has implausibly much loss."""
         return f"({earned} > 0 AND {incurred} > {earned} * {literal(self.max_loss_ratio)})"
 
+    def loss_ratio_warns(self, incurred: str, earned: str) -> str:
+        """Whether it has either."""
+        low, high = self.loss_ratio_low(incurred, earned), self.loss_ratio_high(incurred, earned)
+        return f"coalesce({low} OR {high}, false)"
+
+    def too_many_negative(self, negative: str, claims: str) -> str:
+        """Whether the share of negative claims is above the limit."""
+        return f"({negative} > {claims} * {literal(self.max_negative_share)})"
+
 
 STANDARD_LIMITS = Limits()
 
-# Each check's severity, and its failures as SQL over the portfolio's figures.
-PORTFOLIO_CHECKS = {
-    "reconcile_premium": (ERROR, "if(unreconciled, 1L, 0L)"),
-    "check_loss_ratio": (WARN, "if(loss_ratio_warns, 1L, 0L)"),
-    "check_negative_incurred": (WARN, "if(negative_warns, 1L, 0L)"),
-    "check_orphan_claims": (WARN, "orphan_count"),
+PORTFOLIO = "portfolio"
+
+# The amounts whose totals the checks compare: after the line filter, and in the fact.
+SOURCE_SUMS = {"src_wprem": "coalesce(wprem, 0)"}
+FACT_SUMS = {
+    "mart_wprem": "coalesce(wprem, 0)",
+    "total_prem": "coalesce(prem, 0)",
+    "total_inc": "coalesce(tl_inc_indem, 0)",
+    "total_claims": "if(claim_id IS NULL, 0, 1)",
+    "neg_count": "if(tl_inc_indem < 0, 1, 0)",
+    "orphan_count": f"if({ORPHAN_CLAIM}, 1, 0)",
 }
 
+# The figure that each check on the portfolio as a whole is about.
+_MEASURES = {
+    "reconcile_premium": ratio("abs(src_wprem - mart_wprem)", "src_wprem"),
+    "check_loss_ratio": ratio("total_inc", "total_prem"),
+    "check_negative_incurred": ratio("100 * neg_count", "total_claims"),
+}
+
+
+def portfolio_checks(limits: Limits = STANDARD_LIMITS) -> list[Check]:
+    """The four checks on ``SOURCE_SUMS`` and ``FACT_SUMS``."""
+    failures = {
+        ("reconcile_premium", ERROR): limits.premium_differs("src_wprem", "mart_wprem"),
+        ("check_loss_ratio", WARN): limits.loss_ratio_warns("total_inc", "total_prem"),
+        ("check_negative_incurred", WARN): limits.too_many_negative("neg_count", "total_claims"),
+        ("check_orphan_claims", WARN): "orphan_count",
+    }
+    return [
+        Check(PORTFOLIO, "*", kind, f"CAST({count} AS BIGINT)", severity)
+        for (kind, severity), count in failures.items()
+    ]
+
 
 def portfolio_figures(
     fact: DataFrame, by: Sequence[str] = (), limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:
     """The totals behind the loss-ratio, negative-incurred and orphan-claim checks, per group."""
-    return _figures(fact, by, limits).drop("mart_wprem")
+    counted = "total_claims", "neg_count", "orphan_count"
+    counts = {name: total(FACT_SUMS[name]) for name in counted}
+    amounts = {name: f"sum({FACT_SUMS[name]})" for name in ("total_prem", "total_inc")}
+    figures = {
+        "loss_ratio": _MEASURES["check_loss_ratio"],
+        "loss_ratio_warns": limits.loss_ratio_warns("total_inc", "total_prem"),
+        "total_claims": "total_claims",
+        "neg_count": "neg_count",
+        "negative_warns": limits.too_many_negative("neg_count", "total_claims"),
+        "orphan_count": "orphan_count",
+    }
+    return summarize(fact, by, **amounts, **counts).selectExpr(*by, *amounts, *named(figures))
 
 
 def loss_ratio_check(fact: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
@@ -69,7 +119,7 @@ def negative_incurred_check(fact: DataFrame, limits: Limits = STANDARD_LIMITS) -
     return portfolio_figures(fact, limits=limits).selectExpr(
         "neg_count",
         "total_claims",
-        f"{ratio('100 * neg_count', 'total_claims')} AS neg_pct",
+        f"{_MEASURES['check_negative_incurred']} AS neg_pct",
         _status("negative_warns", WARN),
     )
 
@@ -83,8 +133,7 @@ def premium_reconciliation(
     gl: DataFrame, fact: DataFrame, limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:
     """One row that errs if written premium was lost or doubled between the two layers."""
-    premiums = union_all([_premiums(gl, "src_wprem"), _premiums(fact, "mart_wprem")])
-    totals = summarize(premiums, src_wprem="sum(src_wprem)", mart_wprem="sum(mart_wprem)")
+    totals = _totals(gl, fact).select("src_wprem", "mart_wprem")
     reason = f"if(status = {literal(ERROR)}, 'WPREM_RECONCILIATION_FAILED', NULL)"
     return derive(assess_reconciliation(totals, limits), failure_reason=reason)
 
@@ -93,58 +142,36 @@ def assess_reconciliation(totals: DataFrame, limits: Limits = STANDARD_LIMITS) -
     """Append ``diff_pct``, a fraction, and ``status`` to ``src_wprem`` and ``mart_wprem``."""
     return totals.selectExpr(
         "*",
-        f"{ratio('abs(src_wprem - mart_wprem)', 'src_wprem')} AS diff_pct",
+        f"{_MEASURES['reconcile_premium']} AS diff_pct",
         _status(limits.premium_differs("src_wprem", "mart_wprem"), ERROR),
     )
 
 
-def run_portfolio_checks(
-    gl: DataFrame, fact: DataFrame, limits: Limits = STANDARD_LIMITS
-) -> DataFrame:
-    """The four portfolio checks in the form of ``run_checks``, from one scan of each table."""
-    source_total = summarize(_premiums(gl, "wprem"), total="sum(wprem)").scalar()
-    figures = _figures(fact, (), limits).withColumn("src_wprem", source_total)
-    assessed = derive(figures, unreconciled=limits.premium_differs("src_wprem", "mart_wprem"))
-    cells = ", ".join(
-        f"{literal(kind)}, {literal(severity)}, {failures}"
-        for kind, (severity, failures) in PORTFOLIO_CHECKS.items()
-    )
-    report = assessed.selectExpr(
-        "'portfolio' AS layer",
-        "'*' AS column_name",
-        f"stack({len(PORTFOLIO_CHECKS)}, {cells}) AS (kind, severity, failures)",
-    )
-    return derive(report, status=STATUS)
-
-
-def _figures(fact: DataFrame, by: Sequence[str], limits: Limits) -> DataFrame:
-    totals = summarize(
-        fact,
-        by,
-        mart_wprem="sum(coalesce(wprem, 0))",
-        total_prem="sum(coalesce(prem, 0))",
-        total_inc="sum(coalesce(tl_inc_indem, 0))",
-        total_claims="count(claim_id)",
-        neg_count="count_if(tl_inc_indem < 0)",
-        orphan_count=f"count_if({ORPHAN_CLAIM})",
-    )
-    low = limits.loss_ratio_low("total_inc", "total_prem")
-    high = limits.loss_ratio_high("total_inc", "total_prem")
-    figures = {
-        "total_prem": "total_prem",
-        "total_inc": "total_inc",
-        "loss_ratio": ratio("total_inc", "total_prem"),
-        "loss_ratio_warns": f"coalesce({low} OR {high}, false)",
-        "total_claims": "total_claims",
-        "neg_count": "neg_count",
-        "negative_warns": f"neg_count > total_claims * {literal(limits.max_negative_share)}",
-        "orphan_count": "orphan_count",
-    }
-    return totals.selectExpr(*by, "mart_wprem", *named(figures))
+def portfolio_violations(gl: DataFrame, fact: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each claim without premium, and a row with its ``measure`` for each other failed check."""
 
+    def described(check: Check, **more: str) -> list[str]:
+        facts = {"layer": check.layer, "column_name": check.column, "kind": check.kind}
+        facts["severity"] = check.severity
+        return named({name: literal(value) for name, value in facts.items()} | more)
 
-def _premiums(layer: DataFrame, name: str) -> DataFrame:
-    return layer.selectExpr(f"coalesce(wprem, 0) AS {name}")
+    (on_orphans,) = (check for check in checks if check.kind not in _MEASURES)
+    orphans = orphan_claims(fact).selectExpr(
+        "policy_id", "claim_id", *described(on_orphans, bad_value="CAST(wprem AS STRING)")
+    )
+    outcomes = [
+        described(check, measure=_MEASURES[check.kind], failures=check.selects)
+        for check in checks
+        if check.kind in _MEASURES
+    ]
+    listed = ", ".join(f"struct({', '.join(outcome)})" for outcome in outcomes)
+    failed = _totals(gl, fact).selectExpr(f"inline(array({listed}))").where("failures > 0")
+    return union_all([orphans, failed.drop("failures")])
+
+
+def _totals(gl: DataFrame, fact: DataFrame) -> DataFrame:
+    amounts = union_all([gl.selectExpr(*named(SOURCE_SUMS)), fact.selectExpr(*named(FACT_SUMS))])
+    return summarize(amounts, **{name: f"sum({name})" for name in amounts.columns})
 
 
 def _status(failed: str, severity: str) -> str:

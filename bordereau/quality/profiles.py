@@ -75,13 +75,17 @@ def line_profile(staged: DataFrame) -> DataFrame:
 
 
 def control_totals(layers: Layers) -> DataFrame:
-    """The rows, claims and premium in each layer's view, to find where a total has gone astray."""
-    return union_all(
-        [
-            summarize(layers.expose(layer), layer=literal(layer), view_name=literal(view), **_SIZE)
-            for layer, view in VIEW_NAMES.items()
-        ]
-    )
+    """The rows, claims and premium in each layer's view, to find where a total has gone astray.
+
+    Layers between which no lookup can multiply rows share one scan.
+    """
+    layers.expose_all()
+    totals = []
+    for group in layers.with_same_rows():
+        views = {layer: literal(VIEW_NAMES[layer]) for layer in group}
+        measured = summarize(getattr(layers, group[0]), **_SIZE)
+        totals.append(fan_out(measured, views, "layer", "view_name"))
+    return union_all(totals).select("layer", "view_name", *_SIZE)
 
 
 def flag_profile(fact: DataFrame, by: Sequence[str] = ("carrier_code", "year")) -> DataFrame:

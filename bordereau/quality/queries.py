@@ -13,8 +13,9 @@ from bordereau.sources.workspace import scratch_path
 
 
 def run_check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of all 68 checks on the lookups, the layers and the portfolio."""
-    return suite.run_suite(Book(spark, folder).layers())
+    """The outcome of all 68 checks on the lookups, the layers and the fact as stored."""
+    layers = Book(spark, folder).layers()
+    return suite.run_suite(layers, replace_fact(layers.fact, scratch_path(spark, "fact")))
 
 
 def check_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +26,7 @@ def check_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_intermediate(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of the seventeen checks on the layers between staging and fact."""
-    return run_checks(*suite.layer_batches(Book(spark, folder).layers(), suite.INTERMEDIATE_CHECKS))
+    return run_checks(*suite.Suite(Book(spark, folder).layers()).intermediate_batches())
 
 
 def check_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Picking out the feed rows that would make an error-level check fail."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from bordereau.functions.sql import names_that_hold
@@ -7,6 +9,7 @@ from bordereau.operators.rows import derive, end_method, filter_derived
 from bordereau.plans.enrichment import EARNED_PREMIUM
 from bordereau.plans.flags import OVER_EARNED
 from bordereau.plans.staging import IS_GL, Feed
+from bordereau.plans.vocabulary import GL_LINES
 from bordereau.quality.suite import STAGED_ROW_CHECKS
 
 STAGING_FAULTS = {reason: check.selects for reason, check in STAGED_ROW_CHECKS.items()}
@@ -37,9 +40,9 @@ class ScreenedFeed(Feed):
         """The sound rows of any line."""
         return _sound(super().staged())
 
-    def staged_gl(self) -> DataFrame:
+    def staged_gl(self, lines: Sequence[str] = GL_LINES) -> DataFrame:
         """The sound general-liability rows."""
-        return _sound(super().staged_gl())
+        return _sound(super().staged_gl(lines))
 
 
 def _sound(staged: DataFrame) -> DataFrame:

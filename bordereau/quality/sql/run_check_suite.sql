@@ -1,16 +1,6 @@
--- uses: column_report, reconcile_premium
+-- uses: all_checks, column_report, reconcile_premium
 -- uses: check_loss_ratio, check_negative_incurred, check_orphan_claims
-WITH lookups(layer, key, value, coded) AS (
-    VALUES ('asl_to_subline', 'asl_normalized', 'subline', 'subline'),
-           ('asl_to_coverage', 'asl_normalized', 'coverage_trigger', 'coverage_trigger'),
-           ('claim_status_codes', 'raw_status', 'status_code', 'status_code'),
-           ('policy_size_bands', 'band', 'band_min', 'band'),
-           ('size_of_loss_bands', 'band', 'band_min', NULL)
-), lookup_checks AS (
-    SELECT layer, unnest([key, value, key, coded]) AS column_name,
-           unnest(['not_null', 'not_null', 'unique', 'accepted_values']) AS kind
-    FROM lookups
-), portfolio(kind, severity, failures) AS (
+WITH portfolio(kind, severity, failures) AS (
     SELECT 'reconcile_premium', 'error', count(*) FROM reconcile_premium WHERE status != 'pass'
     UNION ALL
     SELECT 'check_loss_ratio', 'warn', count(*) FROM check_loss_ratio WHERE status != 'pass'
@@ -22,6 +12,6 @@ WITH lookups(layer, key, value, coded) AS (
 )
 SELECT * FROM column_report
 UNION ALL
-SELECT *, 'error', 0, 'pass' FROM lookup_checks WHERE column_name IS NOT NULL
+SELECT * EXCLUDE (gate), 0, 'pass' FROM all_checks WHERE gate = 0
 UNION ALL
 SELECT 'portfolio', '*', *, if(failures = 0, 'pass', severity) FROM portfolio

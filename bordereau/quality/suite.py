@@ -2,25 +2,16 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from bordereau.functions.sql import one_of
 from bordereau.operators.rows import derive, end_method
 from bordereau.plans.enrichment import EARNED_PREMIUM
-from bordereau.plans.fact import Layers, select_fact
+from bordereau.plans.fact import Layers
 from bordereau.plans.flags import OVER_EARNED
-from bordereau.plans.lookups import Lookups
+from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import IS_CLAIM, IS_GL
-from bordereau.plans.vocabulary import (
-    CLAIM_STATUSES,
-    COVERAGES,
-    FEED_STATUSES,
-    GL_LINES,
-    LOSS_SIZES,
-    POLICY_SIZES,
-    POLICY_TYPES,
-    QUARTERS,
-    SUBLINES,
-)
+from bordereau.plans.vocabulary import FEED_STATUSES, POLICY_TYPES, QUARTERS
 from bordereau.quality.checks import (
     WARN,
     Batch,
@@ -33,8 +24,8 @@ from bordereau.quality.checks import (
     run_checks,
     unique,
 )
-from bordereau.quality.portfolio import STANDARD_LIMITS, Limits, run_portfolio_checks
-from bordereau.sources.schemas import FACT
+from bordereau.quality.portfolio import FACT_SUMS, PORTFOLIO, SOURCE_SUMS, portfolio_checks
+from bordereau.quality.settings import STANDARD_SETTINGS, Settings
 
 _NOT_OVER_EARNED = f"NOT ({OVER_EARNED})"
 
@@ -49,45 +40,6 @@ STAGED_ROW_CHECKS = {
     "BAD_STATUS": accepted_values("staged", "clm_status_raw", FEED_STATUSES, scope=IS_CLAIM),
 }
 
-INTERMEDIATE_CHECKS = (
-    not_null("gl", "policy_id"),
-    not_null("gl", "wprem"),
-    accepted_values("gl", "asl_normalized", GL_LINES),
-    not_null("policies", "policy_id"),
-    not_null("policies", "year"),
-    not_null("policies", "qtr"),
-    accepted_values("policies", "sub", SUBLINES),
-    accepted_values("policies", "cov", COVERAGES),
-    accepted_values("policies", "policy_size_band", POLICY_SIZES),
-    accepted_values("policies", "qtr", QUARTERS),
-    accepted_values("policies", "acc_qtr", QUARTERS),
-    accepted_values("policies", "rep_qtr", QUARTERS),
-    expression("policies", "prem", _NOT_OVER_EARNED, WARN),
-    accepted_values("claims", "claim_status", CLAIM_STATUSES),
-    accepted_values("claims", "i_occs", [1]),
-    accepted_values("claims", "p_occs", [1]),
-    accepted_values("sol", "sol", LOSS_SIZES),
-)
-
-FACT_CHECKS = (
-    not_null("fact", "carrier_code"),
-    not_null("fact", "submission_id"),
-    not_null("fact", "eval_date"),
-    not_null("fact", "policy_id"),
-    not_null("fact", "policy_eff_date"),
-    not_null("fact", "policy_exp_date"),
-    not_null("fact", "st", WARN),
-    not_null("fact", "sub"),
-    not_null("fact", "cov"),
-    not_null("fact", "wprem"),
-    accepted_values("fact", "policy_size_band", POLICY_SIZES),
-    accepted_values("fact", "sub", SUBLINES),
-    accepted_values("fact", "cov", COVERAGES),
-    accepted_values("fact", "sol", LOSS_SIZES),
-    accepted_values("fact", "claim_status", CLAIM_STATUSES),
-    expression("fact", "prem", _NOT_OVER_EARNED),
-)
-
 # Conditions between the columns of a staged row that also has its earned premium.
 CONSISTENCY_RULES = {
     "wprem_not_negative": Rule("wprem >= 0"),
@@ -97,6 +49,17 @@ CONSISTENCY_RULES = {
 }
 
 
+def lookup_checks(lookups: Lookups) -> list[Check]:
+    """The checks on the lookups themselves. Loss bands are held to their names only where used."""
+    checks = []
+    for lookup in lookups:
+        layer, (key, value, *_) = lookup.name, lookup.schema
+        checks += [not_null(layer, key), not_null(layer, value), unique(layer, key)]
+        if lookup is not lookups.loss_bands:
+            checks.append(accepted_values(layer, lookup.result_column, lookup.accepted))
+    return checks
+
+
 def staged_checks(carriers: Collection[str]) -> list[Check]:
     """The checks on the staged feeds of the given carriers."""
     return [
@@ -109,40 +72,98 @@ def staged_checks(carriers: Collection[str]) -> list[Check]:
     ]
 
 
-def lookup_batches(spark: SparkSession, lookups: Lookups) -> list[Batch]:
-    """Each lookup as it was loaded, with its checks."""
-    vocabularies = {
-        lookups.subline.name: {"subline": SUBLINES},
-        lookups.coverage.name: {"coverage_trigger": COVERAGES},
-        lookups.claim_status.name: {"status_code": CLAIM_STATUSES},
-        lookups.policy_bands.name: {"band": POLICY_SIZES},
-    }
-    batches = []
-    for lookup in lookups:
-        layer, (key, value, *_) = lookup.name, lookup.schema
-        checks = [not_null(layer, key), not_null(layer, value), unique(layer, key)]
-        checks += [accepted_values(layer, *item) for item in vocabularies.get(layer, {}).items()]
-        batches.append((lookup.to_frame(spark), checks))
-    return batches
-
+def intermediate_checks(lines: Sequence[str], lookups: Lookups) -> list[Check]:
+    """The checks on the layers between staging and fact."""
+    return [
+        not_null("gl", "policy_id"),
+        not_null("gl", "wprem"),
+        accepted_values("gl", "asl_normalized", lines),
+        not_null("policies", "policy_id"),
+        not_null("policies", "year"),
+        not_null("policies", "qtr"),
+        accepted_values("policies", "sub", lookups.subline.accepted),
+        accepted_values("policies", "cov", lookups.coverage.accepted),
+        accepted_values("policies", "policy_size_band", lookups.policy_bands.accepted),
+        accepted_values("policies", "qtr", QUARTERS),
+        accepted_values("policies", "acc_qtr", QUARTERS),
+        accepted_values("policies", "rep_qtr", QUARTERS),
+        expression("policies", "prem", _NOT_OVER_EARNED, WARN),
+        accepted_values("claims", "claim_status", lookups.claim_status.accepted),
+        accepted_values("claims", "i_occs", [1]),
+        accepted_values("claims", "p_occs", [1]),
+        accepted_values("sol", "sol", lookups.loss_bands.accepted),
+    ]
 
-def layer_batches(layers: Layers, checks: Sequence[Check]) -> list[Batch]:
-    """The layers after staging that the checks are for, each with its checks.
 
-    Unless a lookup may multiply rows these layers all have the same rows, so one scan serves all.
-    """
-    if all(lookup.matches_once for lookup in layers.lookups):
-        unpublished = [name for name in layers.flags.columns if name not in FACT]
-        return [(select_fact(layers.flags, keep=unpublished), checks)]
+def fact_checks(lookups: Lookups) -> list[Check]:
+    """The checks on the fact's columns."""
     return [
-        (getattr(layers, layer), [check for check in checks if check.layer == layer])
-        for layer in dict.fromkeys(check.layer for check in checks)
+        not_null("fact", "carrier_code"),
+        not_null("fact", "submission_id"),
+        not_null("fact", "eval_date"),
+        not_null("fact", "policy_id"),
+        not_null("fact", "policy_eff_date"),
+        not_null("fact", "policy_exp_date"),
+        not_null("fact", "st", WARN),
+        not_null("fact", "sub"),
+        not_null("fact", "cov"),
+        not_null("fact", "wprem"),
+        accepted_values("fact", "policy_size_band", lookups.policy_bands.accepted),
+        accepted_values("fact", "sub", lookups.subline.accepted),
+        accepted_values("fact", "cov", lookups.coverage.accepted),
+        accepted_values("fact", "sol", lookups.loss_bands.accepted),
+        accepted_values("fact", "claim_status", lookups.claim_status.accepted),
+        expression("fact", "prem", _NOT_OVER_EARNED),
     ]
 
 
-def checks_of(layer: str) -> list[Check]:
-    """The checks of one layer between staging and fact."""
-    return [check for check in INTERMEDIATE_CHECKS if check.layer == layer]
+FACT_CHECKS = fact_checks(STANDARD_LOOKUPS)
+
+
+class Suite:
+    """The 68 checks of one build, following its lookups and the run's settings."""
+
+    def __init__(self, layers: Layers, settings: Settings = STANDARD_SETTINGS):
+        self.layers = layers = settings.for_layers(layers)
+        self.checks = settings.for_checks(
+            [
+                *lookup_checks(layers.lookups),
+                *staged_checks(layers.carriers),
+                *intermediate_checks(layers.lines, layers.lookups),
+                *fact_checks(layers.lookups),
+                *portfolio_checks(settings.limits),
+            ]
+        )
+
+    def checks_of(self, *layers: str) -> list[Check]:
+        """The checks of some layers."""
+        return [check for check in self.checks if check.layer in layers]
+
+    def lookup_batches(self) -> list[Batch]:
+        """Each lookup as the build uses it, with its checks."""
+        spark, lookups = self.layers.spark, self.layers.lookups
+        return [Batch(lookup.to_frame(spark), self.checks_of(lookup.name)) for lookup in lookups]
+
+    def intermediate_batches(self) -> list[Batch]:
+        """The layers between staging and fact. Those that have the same rows share one scan."""
+        return [
+            Batch(getattr(self.layers, group[-1]), self.checks_of(*group))
+            for group in self.layers.with_same_rows()
+            if "staged" not in group
+        ]
+
+    def report(self, fact: DataFrame) -> DataFrame:
+        """The outcome of every check, from two scans of the feed and one of the fact."""
+        in_lines = one_of("asl_normalized", self.layers.lines)
+        source = {name: f"if({in_lines}, {amount}, NULL)" for name, amount in SOURCE_SUMS.items()}
+        report = run_checks(
+            *self.lookup_batches(),
+            Batch(self.layers.staged, self.checks_of("staged"), source),
+            *self.intermediate_batches(),
+            Batch(fact, self.checks_of("fact"), FACT_SUMS),
+            on_sums=self.checks_of(PORTFOLIO),
+        )
+        return report.drop(*SOURCE_SUMS, *FACT_SUMS)
 
 
 def inconsistencies(staged: DataFrame, rules: Mapping[str, Rule] = CONSISTENCY_RULES) -> DataFrame:
@@ -151,18 +172,11 @@ def inconsistencies(staged: DataFrame, rules: Mapping[str, Rule] = CONSISTENCY_R
 
 
 def run_suite(
-    layers: Layers, stored_fact: DataFrame | None = None, limits: Limits = STANDARD_LIMITS
+    layers: Layers, stored_fact: DataFrame | None = None, settings: Settings = STANDARD_SETTINGS
 ) -> DataFrame:
     """The outcome of every standard check, whatever fails.
 
     The fact is checked as stored if ``stored_fact`` is given, and otherwise as it would be.
     """
-    batches = lookup_batches(layers.spark, layers.lookups)
-    batches.append((layers.staged, staged_checks(layers.carriers)))
-    if stored_fact is None:
-        fact = layers.fact
-        batches += layer_batches(layers, INTERMEDIATE_CHECKS + FACT_CHECKS)
-    else:
-        fact = stored_fact
-        batches += [*layer_batches(layers, INTERMEDIATE_CHECKS), (fact, FACT_CHECKS)]
-    return run_checks(*batches).unionByName(run_portfolio_checks(layers.gl, fact, limits))
+    suite = Suite(layers, settings)
+    return suite.report(suite.layers.fact if stored_fact is None else stored_fact)

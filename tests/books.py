@@ -112,9 +112,28 @@ def write_awkward_book(folder, seed=1):
             for name in ("one", "two", "three", "four", "a/b")
             for applies_to in dice.choices(["premium", "loss", "other"], k=7)
         ],
+        own_lookups=_OWN_LOOKUPS,
+        own_accepted=[("home_office", "size_of_loss_bands", band) for band in ("0", "S", "L", "L")],
     )
 
 
+_OWN_LOOKUPS = [
+    ("home_office", "asl_to_coverage", "171", "CM", None, None),
+    ("home_office", "asl_to_coverage", "172", "OCC", None, None),
+    ("home_office", "size_of_loss_bands", "S", None, 1, 10_000),
+    ("home_office", "size_of_loss_bands", "L", None, 10_000, None),
+    ("branch", "asl_to_subline", "171", "GL-PO", None, None),
+    ("branch", "asl_to_subline", "171", "GL-PO", None, None),
+    ("branch", "asl_to_subline", None, "gl-pc", None, None),
+    ("branch", "claim_status_codes", "OPEN", None, 1, 2),
+    ("branch", "claim_status_codes", "OPEN", "X", None, None),
+    ("branch", "policy_size_bands", None, "MICRO", -5, 5000),
+    ("branch", "policy_size_bands", "HUGE", None, 5000, None),
+    ("branch", "policy_size_bands", "HUGE", None, None, 7),
+    ("it's unused", "other", "1", "2", 3, 4),
+]
+
+
 _EDGES = [None, -(2**63), -1000, 0, 1, 999, 1000, 1001, 5000, 5001, 5003, 10**9, 2**63 - 1]
 _STATES = ["CA", "CA", "TX", " ny ", "ny\t", " CA", "é", "", " ", "nan", "None", "NULL", None]
 _STATUSES = ["OPEN", "CLSD", "CLSD", "REOP", " clsd ", "null", "NULL", "", "PEND", None]

@@ -9,10 +9,11 @@ from pyspark.errors import ArithmeticException
 
 from bordereau.book import Book
 from bordereau.history.store import apply_deliveries
+from bordereau.jobs.audit import store_violations
 from bordereau.jobs.build import publish_calendar, publish_fact, publish_valuations
 from bordereau.jobs.gated import build_with_gates, has_error
 from bordereau.jobs.loading import load_csv_feed, load_user_lookups
-from bordereau.jobs.quarantine import build_with_quarantine, store_violations
+from bordereau.jobs.quarantine import build_with_quarantine
 from bordereau.plans.calendar import Calendar
 from bordereau.plans.fact import Layers
 from bordereau.plans.layouts import STANDARD_LAYOUT
@@ -20,7 +21,7 @@ from bordereau.plans.lookups import STANDARD_LOOKUPS
 from bordereau.plans.staging import Feed
 from bordereau.plans.submission import Submission
 from bordereau.quality.checks import run_checks
-from bordereau.quality.suite import FACT_CHECKS
+from bordereau.quality.suite import FACT_CHECKS, Suite
 from bordereau.sources.fact_table import read_fact
 from tests.books import claim, policy, to_frame, write_rows
 from tests.comparing import assert_same_rows
@@ -143,11 +144,13 @@ def test_the_quarantine_holds_raw_values_but_no_personal_data(spark, tmp_path):
 
 
 def test_violations_are_stored_by_check_and_go_once_it_passes(spark, tmp_path):
-    store_violations(Layers([feed_of(spark, policy(insrd_st=None))]), str(tmp_path))
-    store_violations(Layers([feed_of(spark, policy(pol_type="umb"))]), str(tmp_path))
+    for row in (claim(pd_indem=500, insrd_st=None), claim(pd_indem=500, pol_type="umb")):
+        layers = Layers([feed_of(spark, row)])
+        store_violations(Suite(layers), layers.fact, str(tmp_path))
     (folder,) = tmp_path.glob("*/*/*")
     assert folder == tmp_path / "layer=staged" / "column_name=top" / "kind=accepted_values"
-    assert_same_rows(spark.read.parquet(str(folder)).collect(), [("error", "P1", None, "UMB")])
+    stored_alone = spark.read.parquet(str(folder)).collect()
+    assert_same_rows(stored_alone, [("error", "P1", "C1", None, "UMB", None)])
 
 
 def test_a_folder_of_csv_files_loads_like_its_archive(spark, sample_book, tmp_path):
@@ -193,5 +196,11 @@ def test_the_calendar_spans_ten_years_and_thirty_days(spark, tmp_path, today, fi
     assert days == [date.fromordinal(n) for n in range(first.toordinal(), last.toordinal() + 1)]
 
 
+def test_without_a_day_the_stored_calendar_is_empty(spark, tmp_path):
+    publish_calendar(spark, JUNE, str(tmp_path))
+    publish_calendar(spark, None, str(tmp_path))
+    assert pq.read_table(tmp_path).to_pydict() == {"date_day": []}
+
+
 def test_there_is_no_calendar_before_2000(spark):
     assert Calendar.around(date(1999, 1, 1)).days(spark).isEmpty()

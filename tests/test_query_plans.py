@@ -63,6 +63,12 @@ def test_the_fact_is_one_pass_that_parses_each_date_once(spark, sample_book):
     assert not any(column in plan for column in STANDARD_LAYOUT.personal)
 
 
+@pytest.mark.parametrize("name", ["run_check_suite", "layer_control_totals"])
+def test_reports_on_all_layers_scan_the_feed_twice(spark, awkward_book, name):
+    plan = explain(LAZY_QUERIES[name](spark, awkward_book))
+    assert len(re.findall(r"ReadSchema: .*wrt_prem", plan)) == 2
+
+
 def test_a_narrow_question_reads_only_the_raw_columns_behind_it(spark, sample_book):
     plan = explain(Book(spark, sample_book).fact().groupBy("sub").sum("wprem"))
     assert "ReadSchema: struct<asl:decimal(38,1),wrt_prem:decimal(38,0)>" in plan
