@@ -1,7 +1,7 @@
 """Safe quoting of Python values, and small expression shapes used throughout."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 # A brace is escaped so that Spark never takes "${...}" in a value for a variable.
@@ -21,6 +21,8 @@ def literal(value: object) -> str:
             return format(value, "f")
         case float():
             return f"{float(value)!r}D"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat()}'"
         case date():
             return f"DATE '{date.isoformat(value)}'"
     raise TypeError(f"no SQL literal for {type(value).__name__}")

@@ -19,7 +19,6 @@ from bordereau.plans.staging import standardize, standardize_gl
 from bordereau.plans.submission import STAMP_COLUMNS, SUBMISSION_ID
 from bordereau.quality.screening import FACT_FAULTS, STAGING_FAULTS
 from bordereau.sources.schemas import HISTORY
-from bordereau.sources.workspace import materialize
 
 SUBMISSION = ("carrier_code", "eval_date")
 RECORD = ("record_id", "delivery_id")
@@ -84,11 +83,5 @@ def gate(rows: DataFrame, register: DataFrame) -> DataFrame:
     return derive(assessed, publishable=f"outcome = 'passed' AND {latest}").drop("received_at")
 
 
-def publishable_deliveries(rows: DataFrame, register: DataFrame) -> DataFrame:
-    """The register's entries for the deliveries that :func:`gate` lets through."""
-    passed = register.join(gate(rows, register).where("publishable"), "delivery_id", "semi")
-    return materialize(passed, "publishable-deliveries")
-
-
 def _any(conditions: Iterable[str]) -> str:
     return " OR ".join(f"({condition})" for condition in conditions)

@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.book import Book
 from bordereau.history import claims, development
-from bordereau.history.deliveries import (
-    SUBMISSION,
-    current_deliveries,
-    delivery_facts,
-    gate,
-    publishable_deliveries,
-)
+from bordereau.history.deliveries import SUBMISSION, current_deliveries, delivery_facts, gate
 from bordereau.history.parity import compare_redeliveries
+from bordereau.history.restatement import restate
 from bordereau.history.store import apply_deliveries
 from bordereau.metrics.breakdowns import measure
 from bordereau.metrics.definitions import SUMMED_COLUMNS
@@ -37,7 +32,15 @@ def gated_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact history in which a faulty redelivery never displaces a sound delivery."""
     book, target = Book(spark, folder), scratch_path(spark, "history")
     rows = book.table("delivery_rows")
-    return apply_deliveries(rows, publishable_deliveries(rows, book.table("deliveries")), target)
+    return apply_deliveries(rows, book.table("deliveries"), target, gated=True)
+
+
+def restate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and money that move between codes and bands under the home office's lookups."""
+    book, target = Book(spark, folder), scratch_path(spark, "history")
+    rows = book.table("delivery_rows")
+    apply_deliveries(rows, book.table("deliveries"), target)
+    return restate(rows, target, book.lookups("home_office"))
 
 
 def fact_parity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,21 +1,99 @@
-"""The stored history, in which a redelivery replaces its whole submission and nothing else."""
+"""The stored history, in which a redelivery replaces its whole submission and nothing else.
+
+A ledger within the history says which delivery each submission holds and how many of its records.
+A replacement is entered before it begins and again when it is done, so whatever a stopped run had
+touched is redone by the next one.
+"""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.functions.sql import one_of
-from bordereau.history.deliveries import current_deliveries, delivery_facts
-from bordereau.operators.rows import derive
+from bordereau.history.deliveries import RECORD, SUBMISSION, gate, registered_rows
+from bordereau.operators.rows import constant_frame, derive, summarize
+from bordereau.operators.windows import top_per_group
+from bordereau.plans.fact import fact_from_gl
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
-from bordereau.plans.submission import SUBMISSION_ID
-from bordereau.sources.fact_table import read_fact, replace_submissions
+from bordereau.plans.staging import standardize_gl
+from bordereau.plans.submission import STAMP_COLUMNS, SUBMISSION_ID
+from bordereau.sources.fact_table import read_fact, replace_submissions, require_fact_table
 from bordereau.sources.schemas import DELIVERIES, HISTORY
 from bordereau.sources.tables import conform, read_stored
 
+RECORDS_PER_FILE = 2_000_000
+# A record that was sent more often than this is reduced to one copy before the shuffle.
+HEAVY_RETRIES = 100_000
+
 # Spark passes over folders with a leading underscore when it reads the table around them.
 _LEDGER = "_applied/deliveries"
+_ENTRY = {**DELIVERIES, "n_records": "bigint", "withdrawn": "boolean", "done": "boolean"}
+
+
+class Entry(NamedTuple):
+    """What a submission holds: a delivery's records, or nothing if that was ``withdrawn``."""
+
+    delivery_id: int
+    carrier_code: str
+    eval_date: date
+    received_at: datetime
+    n_records: int = 0
+    withdrawn: bool = False
+    done: bool = True
+
+    @property
+    def submission(self) -> tuple[str, date]:
+        """The carrier and the evaluation date."""
+        return self.carrier_code, self.eval_date
+
+
+class Census:
+    """How many records of some deliveries have arrived, from a scan of the two id columns."""
+
+    def __init__(self, rows: DataFrame, entries: Sequence[Entry]):
+        copies = summarize(_rows_of(rows, entries), RECORD, n="count(*)")
+        heavy = f"collect_list(if(n > {HEAVY_RETRIES}, record_id, NULL))"
+        counts = summarize(copies, ["delivery_id"], n_records="count(*)", heavy=heavy).collect()
+        self.heavy_records = [record_id for row in counts for record_id in row.heavy]
+        self._n_records = {row.delivery_id: row.n_records for row in counts}
+
+    def counted(self, entry: Entry) -> Entry:
+        """The entry as it would be after storing all that has arrived."""
+        return entry._replace(n_records=self._n_records.get(entry.delivery_id, 0), done=True)
+
+
+class History:
+    """A history folder, with the ledger's latest ``entries`` by submission."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        require_fact_table(spark, path)
+        self._spark, self._path = spark, path
+        ledger = read_stored(spark, f"{path}/{_LEDGER}", {**_ENTRY, "step": "bigint"})
+        order = "step DESC, received_at DESC, delivery_id DESC"
+        latest = top_per_group(ledger.fillna(0).fillna(False), SUBMISSION, order, 1).collect()
+        entries = (Entry(*row[: len(_ENTRY)]) for row in latest)
+        self.entries = {entry.submission: entry for entry in entries}
+        self._step = max((row.step for row in latest), default=0)
 
-# Up to this many deliveries are also named in a filter, so that the scan can skip all others.
-_MAX_IDS_IN_FILTER = 1000
+    def store(
+        self, rows: DataFrame, due: Sequence[Entry], census: Census, lookups: Lookups
+    ) -> None:
+        """Make each of these submissions hold what its entry says."""
+        if not due:
+            return
+        self._enter([entry._replace(done=False) for entry in due])
+        facts = _facts(rows, [entry for entry in due if not entry.withdrawn], census, lookups)
+        submissions = derive(entry_frame(self._spark, due), submission_id=SUBMISSION_ID)
+        replace_submissions(facts, self._path, submissions)
+        self._enter(due)
+
+    def _enter(self, entries: Sequence[Entry]) -> None:
+        self._step += 1
+        noted = derive(entry_frame(self._spark, entries), step=f"{self._step}L")
+        noted.coalesce(1).write.mode("append").parquet(f"{self._path}/{_LEDGER}")
+        self.entries |= {entry.submission: entry for entry in entries}
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -29,26 +107,74 @@ def apply_deliveries(
     path: str,
     lookups: Lookups = STANDARD_LOOKUPS,
     reapply: bool = False,
+    gated: bool = False,
 ) -> DataFrame:
     """Bring the history up to date with the given deliveries, and return it.
 
-    A ledger within the history remembers what was applied, so deliveries may be offered in any
-    order and any number of times: only one newer than its submission's stored delivery is
-    written. With ``reapply`` the stored one is too, which picks up rows that arrived late.
+    Deliveries may be offered in any order and any number of times, each with all its rows so far.
+    A submission is rewritten only if it has a newer delivery or more records of its stored one;
+    with ``reapply``, also if it has just as many. One whose rows are no longer at hand stays.
 
-    The ledger is written last. After a stop, the same call redoes the same replacements.
+    If ``gated``, only deliveries that pass the error-level checks count. A stored one that now
+    fails gives way to the latest offered one that passes, or leaves its submission empty.
     """
-    spark, ledger = rows.sparkSession, f"{path}/{_LEDGER}"
-    offered = conform(deliveries, DELIVERIES)
-    applied = read_stored(spark, ledger, DELIVERIES)
-    current = current_deliveries(offered.unionByName(applied))
-    unapplied = current.join(applied, "delivery_id", "anti")
-    due = current.join(offered, "delivery_id", "semi") if reapply else unapplied
-
-    if due_ids := [delivery.delivery_id for delivery in due.take(_MAX_IDS_IN_FILTER + 1)]:
-        if len(due_ids) <= _MAX_IDS_IN_FILTER:
-            rows = rows.where(one_of("delivery_id", due_ids))
-        facts = delivery_facts(rows, due, lookups=lookups)
-        replace_submissions(facts, path, derive(due, submission_id=SUBMISSION_ID))
-        unapplied.write.mode("append").parquet(ledger)
-    return read_history(spark, path)
+    history, register = History(rows.sparkSession, path), conform(deliveries, DELIVERIES)
+    offered = [Entry(*row) for row in register.collect()]
+    standing = [entry for entry in history.entries.values() if not entry.withdrawn]
+    if gated:
+        outcomes = dict(gate(rows, register).select("delivery_id", "outcome").collect())
+        failed = {key for key, outcome in outcomes.items() if outcome not in ("passed", "empty")}
+        offered = [entry for entry in offered if outcomes[entry.delivery_id] == "passed"]
+        standing = [entry for entry in standing if entry.delivery_id not in failed]
+
+    by_age = sorted([*standing, *offered], key=lambda each: (each.received_at, each.delivery_id))
+    current = {entry.submission: entry for entry in by_age}
+    offered_ids = {entry.delivery_id for entry in offered}
+    in_play = [
+        entry for entry in current.values() if entry.delivery_id in offered_ids or not entry.done
+    ]
+    census = Census(rows, in_play)
+
+    def is_due(new: Entry) -> bool:
+        old = history.entries.get(new.submission)
+        if old is None or old.withdrawn or old.delivery_id != new.delivery_id:
+            return True
+        redo = reapply or not old.done
+        return new.n_records >= old.n_records if redo else new.n_records > old.n_records
+
+    due = list(filter(is_due, map(census.counted, in_play)))
+    for submission, old in history.entries.items():
+        withdrawn = old._replace(withdrawn=True, done=True)
+        if submission not in current and old != withdrawn:
+            due.append(withdrawn)
+    history.store(rows, due, census, lookups)
+    return read_history(rows.sparkSession, path)
+
+
+def entry_frame(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
+    """Ledger entries as a table."""
+    return constant_frame(spark, _ENTRY, entries)
+
+
+def staged_records(
+    rows: DataFrame, entries: Sequence[Entry], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The stamped general-liability rows of the entries' deliveries, retries included."""
+    registered = registered_rows(_rows_of(rows, entries), entry_frame(rows.sparkSession, entries))
+    return standardize_gl(registered, keep=[*RECORD, *STAMP_COLUMNS, *keep])
+
+
+def _rows_of(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
+    """The rows of the entries' deliveries, by a filter that lets the scan skip all others."""
+    delivery_ids = [entry.delivery_id for entry in entries]
+    return rows.where(one_of("delivery_id", delivery_ids) if entries else "false")
+
+
+def _facts(rows: DataFrame, due: Sequence[Entry], census: Census, lookups: Lookups) -> DataFrame:
+    """One shuffle both removes retries and gathers each delivery into as few files as it needs."""
+    if census.heavy_records:
+        is_heavy = one_of("record_id", census.heavy_records)
+        rows = rows.where(f"NOT {is_heavy}").union(rows.where(is_heavy).distinct())
+    file_no = f"pmod(xxhash64(record_id), n_records DIV {RECORDS_PER_FILE} + 1) AS file_no"
+    records = staged_records(rows, due, [file_no]).repartition("delivery_id", "file_no").distinct()
+    return fact_from_gl(records, lookups, keep=RECORD)

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from bordereau.functions.sql import literal
+from bordereau.operators.rows import summarize
 from bordereau.sources.files import exists
 from bordereau.sources.schemas import FACT, Schema, ddl
 from bordereau.sources.tables import (
@@ -46,19 +47,30 @@ def replace_submissions(fact: DataFrame, path: str, submissions: DataFrame | Non
     it ran to its end, gives the same table.
     """
     spark, schema = fact.sparkSession, dict(fact.dtypes)
-    emptied = []
-    if exists(spark, path):
-        require_replaceable(spark, path, SUBMISSION_KEY)
-        stored = _keys(read_fact(spark, path, schema))
-        replaced = stored if submissions is None else stored.intersect(_keys(submissions))
-        emptied = replaced.subtract(_keys(fact)).collect()
+    require_fact_table(spark, path)
+    earlier = _file_by_submission(spark, path, schema, submissions)
     replace_partitions(_in_stored_order(fact), path, SUBMISSION_KEY)
-    for submission in emptied:
+    # A submission that still has its earlier files got no rows. Asking the fact would rebuild it.
+    for submission in earlier and earlier & _file_by_submission(spark, path, schema, submissions):
         _empty_submission(spark, path, schema, submission)
 
 
-def _keys(rows: DataFrame) -> DataFrame:
-    return rows.select(*SUBMISSION_KEY).distinct()
+def require_fact_table(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds anything but a fact table or history."""
+    require_replaceable(spark, path, SUBMISSION_KEY)
+
+
+def _file_by_submission(
+    spark: SparkSession, path: str, schema: Schema, submissions: DataFrame | None
+) -> set[Row]:
+    """The stored ones of those submissions, each with one of its files. No column is read."""
+    if not exists(spark, path):
+        return set()
+    files = read_fact(spark, path, schema).selectExpr(*SUBMISSION_KEY, "input_file_name() AS file")
+    stored = summarize(files, SUBMISSION_KEY, file="min(xxhash64(file))")
+    if submissions is not None:
+        stored = stored.join(submissions, list(SUBMISSION_KEY), "semi")
+    return set(stored.collect())
 
 
 def _in_stored_order(fact: DataFrame) -> DataFrame:

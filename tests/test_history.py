@@ -1,5 +1,7 @@
 """The stored history does not depend on how or how often deliveries are applied."""
 
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -7,6 +9,8 @@ import pytest
 from bordereau.history import store
 from bordereau.history.development import ultimates
 from bordereau.history.parity import compare_facts
+from bordereau.history.restatement import restate
+from bordereau.plans.lookups import STANDARD_LOOKUPS
 from bordereau.sources.schemas import DELIVERIES, DELIVERY_ROWS, FACT
 from tests.books import policy, to_frame
 from tests.comparing import assert_same_rows
@@ -75,20 +79,97 @@ def test_reapplying_picks_up_late_rows(apply):
     assert apply(2, reapply=True) == [20, 21]
 
 
-def test_a_run_that_stops_before_its_ledger_entry_is_redone(apply, monkeypatch):
+def test_rows_that_follow_their_registration_are_picked_up(apply, tmp_path):
+    assert apply(1, 3, rows=[ROWS[0], ROWS[4]]) == [10, 30]
+    assert apply(1, 2, 3, rows=[ROWS[0], ROWS[4]]) == [30]
+    untouched = data_files(tmp_path)
+    assert apply(1, 2, 3, rows=[*ROWS[:2], ROWS[4]]) == [20, 30]
+    assert apply(1, 2, 3) == [20, 21, 30]
+    assert untouched < data_files(tmp_path)
+
+
+def test_a_late_retry_or_purged_rows_rewrite_nothing(apply, tmp_path):
+    apply(2)
+    files = data_files(tmp_path)
+    assert apply(2, rows=ROWS * 2) == apply(2, rows=[]) == [20, 21]
+    assert data_files(tmp_path) == files
+
+
+@pytest.mark.parametrize(("offered", "left"), [((1, 2), [10]), ((2,), [])])
+def test_a_late_bad_row_withdraws_its_delivery(apply, offered, left):
+    spoilt = [*ROWS, policy(record_id=22, delivery_id=2, eff_dt="soon")]
+    assert apply(*offered, gated=True) == [20, 21]
+    assert apply(*offered, rows=spoilt, gated=True) == left
+    assert apply(1, 2, rows=spoilt, gated=True) == [10]
+
+
+def test_files_follow_the_records_and_not_the_tasks(spark, apply, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "RECORDS_PER_FILE", 100)
+    monkeypatch.setattr(store, "HEAVY_RETRIES", 10)
+    rows = [policy(record_id=at, delivery_id=1 if at < 250 else 3) for at in range(300)]
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        assert apply(1, 3, rows=rows + rows[:1] * 150) == list(range(300))
+    assert 3 <= len(data_files(tmp_path)) <= 4
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """Makes the runs in a block stop having stored only the rows that meet a condition."""
     replace_submissions = store.replace_submissions
 
-    def replace_and_stop(*arguments):
-        replace_submissions(*arguments)
-        raise InterruptedError
+    @contextmanager
+    def after_storing(condition):
+        def replace_and_stop(facts, *arguments):
+            replace_submissions(facts.where(condition), *arguments)
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(store, "replace_submissions", replace_and_stop)
+            yield
+
+    return after_storing
 
+
+def test_a_run_that_stops_before_its_ledger_entry_is_redone(apply, stopping):
     apply(1)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "replace_submissions", replace_and_stop)
+    with stopping("record_id != 30"):
         apply(2, 3)
     assert apply(2, 3) == [20, 21, 30]
 
 
+def test_restating_skips_multiplied_submissions_and_survives_a_stop(
+    spark, apply, stopping, tmp_path
+):
+    rows = [
+        policy(record_id=10, delivery_id=1, acc_dt="2020-01-01"),
+        policy(record_id=30, delivery_id=3),
+        policy(record_id=31, delivery_id=3, asl="18.1", wrt_prem=7),
+    ]
+    coverage = replace(STANDARD_LOOKUPS.coverage, contents=[("171", "CM"), *[("181", "CM")] * 2])
+    lookups = replace(STANDARD_LOOKUPS, coverage=coverage)
+    arguments = to_frame(spark, rows, DELIVERY_ROWS), f"{tmp_path}/history", lookups
+    apply(1, 3, rows=rows)
+    moved = restate(*arguments).where("column_name IN ('cov', 'qc_flag')").drop("eval_date")
+    assert_same_rows(
+        moved.collect(),
+        [
+            ("a/b", "cov", "OCC", "CM", True, 1, 1000, 0),
+            ("a/b", "qc_flag", "LOSS_BEFORE_INCEPTION", None, True, 1, 1000, 0),
+            ("", "cov", "OCC", "OCC", False, 2, 1007, 0),
+            ("", "qc_flag", None, None, False, 2, 1007, 0),
+        ],
+    )
+    with stopping("false"):
+        restate(*arguments)
+    restate(*arguments)
+    stored = store.read_history(spark, arguments[1]).select("record_id", "cov").collect()
+    assert_same_rows(stored, [(10, "CM"), (30, "OCC"), (31, "OCC")])
+
+
 def test_facts_are_compared_as_bags(spark):
     a, b, c = {"policy_id": "P", "wprem": 5}, {"claim_id": "P", "wprem": 5}, {"tl_inc_indem": 7}
     old, new = to_frame(spark, [a, a, a, c], FACT), to_frame(spark, [a, b, c, c], FACT)
