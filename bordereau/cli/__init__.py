@@ -7,10 +7,13 @@ from pyspark.errors import AnalysisException
 
 from bordereau.cli import building, reporting, stored_reports, streams
 from bordereau.cli.options import UsageError, require_separate_outputs
+from bordereau.quality.settings import SettingsError
 from bordereau.session import get_session
 
 COMMANDS = (*building.COMMANDS, *reporting.COMMANDS, *stored_reports.COMMANDS, *streams.COMMANDS)
 
+_WRONG_USAGE = (UsageError, SettingsError, AnalysisException, FileExistsError, FileNotFoundError)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -22,6 +25,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         require_separate_outputs(args)
         failed = args.run(get_session(), args)
-    except (UsageError, AnalysisException, FileExistsError, FileNotFoundError) as error:
+    except _WRONG_USAGE as error:
         parser.error(str(error).splitlines()[0])
     return 1 if failed else 0

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from bordereau.cli.options import (
     BUILD_INPUTS,
+    CHECKING,
     EVAL_DATE,
     FEED,
     LOOKUPS,
@@ -21,15 +22,14 @@ from bordereau.cli.options import (
     option,
     required,
 )
-from bordereau.cli.printing import print_report, print_table
-from bordereau.history import store
-from bordereau.history.deliveries import publishable_deliveries
+from bordereau.cli.printing import OUTPUT, deliver, print_report, print_table
+from bordereau.history import restatement, store
 from bordereau.jobs.build import publish_calendar, publish_fact, publish_valuations
-from bordereau.jobs.gated import SUMMARY, build_with_gates, has_error
+from bordereau.jobs.gated import SUMMARY, build_and_check, build_with_gates, has_error
 from bordereau.jobs.loading import build_from_csv, load_csv_feed, load_user_lookups
 from bordereau.jobs.quarantine import build_with_quarantine
 from bordereau.plans.submission import Submission
-from bordereau.sources.schemas import DELIVERIES, DELIVERY_ROWS
+from bordereau.sources.schemas import CHECK_REPORT, DELIVERIES, DELIVERY_ROWS
 from bordereau.sources.tables import read_table
 
 
@@ -40,14 +40,21 @@ def build(spark: SparkSession, args: Namespace) -> None:
 
 def gated_build(spark: SparkSession, args: Namespace) -> bool:
     """Build the fact layer by layer and stop at the first failed error-level check."""
-    outcomes = build_with_gates(layers_of(spark, args), args.target)
+    layers = layers_of(spark, args)
+    outcomes = build_with_gates(layers, args.target, args.settings, args.store_failures)
     print_table(list(SUMMARY), [outcome.summary() for outcome in outcomes])
     if failed := [row for outcome in outcomes for row in outcome.failed]:
         print()
-        print_table(list(failed[0].asDict()), failed)
+        print_table(list(CHECK_REPORT), failed)
     return has_error(outcomes)
 
 
+def checked_build(spark: SparkSession, args: Namespace) -> bool:
+    """Replace the fact table whatever fails, then run every check and report on each."""
+    layers = layers_of(spark, args)
+    return print_report(build_and_check(layers, args.target, args.settings, args.store_failures))
+
+
 def quarantine_build(spark: SparkSession, args: Namespace) -> None:
     """Build the fact from a feed's sound rows and set the others aside with reasons."""
     feed = only_feed_of(spark, args)
@@ -85,24 +92,32 @@ def apply_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Bring the submission history up to date with the registered deliveries."""
     rows = read_table(spark, args.rows, DELIVERY_ROWS)
     register = read_table(spark, args.register, DELIVERIES)
-    offered = publishable_deliveries(rows, register) if args.gated else register
-    store.apply_deliveries(rows, offered, args.target, lookups_of(spark, args), args.reapply)
+    lookups = lookups_of(spark, args)
+    store.apply_deliveries(rows, register, args.target, lookups, args.reapply, args.gated)
+
+
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the submission history with other lookups and report what moved."""
+    rows = read_table(spark, args.rows, DELIVERY_ROWS)
+    deliver(restatement.restate(rows, args.target, lookups_of(spark, args)), args)
 
 
+_DELIVERY_ROWS = required("--rows", "the table of the deliveries' rows")
 _CSV_FOLDER = required("--source", "the folder of CSV files")
 
 COMMANDS = (
     Command(build, [*BUILD_INPUTS, TARGET]),
-    Command(gated_build, [*BUILD_INPUTS, TARGET]),
+    Command(gated_build, [*BUILD_INPUTS, TARGET, *CHECKING]),
+    Command(checked_build, [*BUILD_INPUTS, TARGET, *CHECKING]),
     Command(quarantine_build, [*BUILD_INPUTS, TARGET, QUARANTINE]),
     Command(
         backfill,
-        [FEED, required("--eval-dates", "the dates", nargs="+", type=iso_date), LOOKUPS, TARGET],
+        [FEED, required("--eval-dates", "the dates", nargs="+", type=iso_date), *LOOKUPS, TARGET],
     ),
     Command(load_csv, [_CSV_FOLDER, TARGET, QUARANTINE]),
     Command(
         build_csv,
-        [_CSV_FOLDER, required("--carrier", "its code"), EVAL_DATE, LOOKUPS, TARGET, QUARANTINE],
+        [_CSV_FOLDER, required("--carrier", "its code"), EVAL_DATE, *LOOKUPS, TARGET, QUARANTINE],
     ),
     Command(
         load_lookups,
@@ -117,11 +132,12 @@ COMMANDS = (
         apply_deliveries,
         [
             REGISTER,
-            required("--rows", "the table of the deliveries' rows"),
+            _DELIVERY_ROWS,
             option("--gated", "pass over deliveries that fail a check", action="store_true"),
             option("--reapply", "rewrite stored deliveries too", action="store_true"),
-            LOOKUPS,
+            *LOOKUPS,
             TARGET,
         ],
     ),
+    Command(restate, [_DELIVERY_ROWS, *LOOKUPS, TARGET, *OUTPUT]),
 )

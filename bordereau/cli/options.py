@@ -1,6 +1,6 @@
 """How commands are declared, and the options that several of them share."""
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.plans.fact import Layers
 from bordereau.plans.layouts import LAYOUTS, FeedLayout
-from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups, read_lookups
+from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups, lookups_of_set, read_lookups
 from bordereau.plans.staging import Feed
 from bordereau.plans.submission import DEFAULT_EVAL_DATE, Submission
-from bordereau.sources.schemas import Schema
+from bordereau.quality.settings import STANDARD_SETTINGS, Settings
+from bordereau.sources.schemas import OWN_ACCEPTED, OWN_LOOKUPS, Schema
 from bordereau.sources.tables import read_table
 
 Option = tuple[str, dict]
@@ -56,6 +57,13 @@ def iso_date(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(error) from error
+
+
 FEED = required(
     "--feed",
     f"a carrier's code, its layout ({', '.join(LAYOUTS)} or a JSON file) and its landing table",
@@ -66,12 +74,29 @@ FEED = required(
 EVAL_DATE = option(
     "--eval-date", "the evaluation date (%(default)s)", type=iso_date, default=DEFAULT_EVAL_DATE
 )
-LOOKUPS = option("--lookups", "a folder of CSV files that replace standard lookups")
+LOOKUPS = (
+    option("--lookups", "a folder of CSV files that replace standard lookups"),
+    option(
+        "--lookup-set",
+        "or a set's name, the table of lookups and the table of accepted results that hold it",
+        nargs=3,
+        metavar=("NAME", "LOOKUPS", "ACCEPTED"),
+    ),
+)
+CHECKING = (
+    option(
+        "--settings",
+        "a JSON file with this run's lines, severities and limits",
+        type=_settings_file,
+        default=STANDARD_SETTINGS,
+    ),
+    option("--store-failures", "an audit table for the violating rows"),
+)
 TARGET = required("--target", "the table to write")
 QUARANTINE = required("--quarantine", "the table for what is set aside")
 REGISTER = required("--register", "the table of deliveries")
 
-BUILD_INPUTS = (FEED, EVAL_DATE, LOOKUPS)
+BUILD_INPUTS = (FEED, EVAL_DATE, *LOOKUPS)
 
 _READ = ("source", "rows", "register", "fact", "old", "new", "code_maps", "band_sets")
 _WRITTEN = ("target", "quarantine", "output", "store_failures", "checkpoint")
@@ -81,6 +106,7 @@ def require_separate_outputs(args: Namespace) -> None:
     """Refuse to write over one of the command's own inputs, or twice to the same place."""
     taken = [source for _, _, source in getattr(args, "feed", [])]
     taken += [location for name in _READ if (location := getattr(args, name, None))]
+    taken += (getattr(args, "lookup_set", None) or [])[1:]
     for name in _WRITTEN:
         if location := getattr(args, name, None):
             if normpath(location) in map(normpath, taken):
@@ -106,7 +132,13 @@ def only_feed_of(spark: SparkSession, args: Namespace) -> Feed:
 
 
 def lookups_of(spark: SparkSession, args: Namespace) -> Lookups:
-    """The lookups that ``--lookups`` names, or the standard ones."""
+    """The lookups that the ``LOOKUPS`` options name, or the standard ones."""
+    if args.lookups and args.lookup_set:
+        raise UsageError("give --lookups or --lookup-set, not both")
+    if args.lookup_set:
+        name, lookups, accepted = args.lookup_set
+        tables = read_table(spark, lookups, OWN_LOOKUPS), read_table(spark, accepted, OWN_ACCEPTED)
+        return lookups_of_set(*tables, name)
     return read_lookups(spark, args.lookups) if args.lookups else STANDARD_LOOKUPS
 
 

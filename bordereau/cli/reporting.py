@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from bordereau.catalog import ready_made_queries
 from bordereau.cli.options import (
     BUILD_INPUTS,
+    CHECKING,
     EVAL_DATE,
     FEED,
     Command,
@@ -20,23 +21,23 @@ from bordereau.cli.options import (
 )
 from bordereau.cli.printing import OUTPUT, deliver, print_report
 from bordereau.history.parity import compare_facts
-from bordereau.jobs.quarantine import store_violations
+from bordereau.jobs.audit import store_violations
 from bordereau.metrics.definitions import ALL_METRICS
 from bordereau.metrics.request import Between, MetricRequest, OneOf
 from bordereau.plans.fact import Layers
 from bordereau.quality.checks import Rule
-from bordereau.quality.suite import CONSISTENCY_RULES, inconsistencies, run_suite
+from bordereau.quality.suite import CONSISTENCY_RULES, Suite, inconsistencies
 from bordereau.sources.schemas import FACT
 from bordereau.sources.tables import read_published
 
 
 def check(spark: SparkSession, args: Namespace) -> bool:
     """Run every standard check; fail on an error but not on a warning."""
-    layers = layers_of(spark, args)
-    stored = read_published(spark, args.fact, FACT) if args.fact else None
+    suite = Suite(layers_of(spark, args), args.settings)
+    fact = read_published(spark, args.fact, FACT) if args.fact else suite.layers.fact
     if args.store_failures:
-        store_violations(layers, args.store_failures, stored)
-    return print_report(run_suite(layers, stored))
+        store_violations(suite, fact, args.store_failures)
+    return print_report(suite.report(fact))
 
 
 def check_rules(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +88,7 @@ COMMANDS = (
         [
             *BUILD_INPUTS,
             option("--fact", "check this stored fact, not one derived from the feeds"),
-            option("--store-failures", "an audit table for the violating rows"),
+            *CHECKING,
         ],
     ),
     Command(check_rules, [FEED, EVAL_DATE, _RULES, *OUTPUT]),

@@ -9,7 +9,7 @@ import pytest
 from bordereau.catalog import plain_sql
 from bordereau.cli import main
 from bordereau.cli.stored_reports import HISTORY_REPORTS, SUBMISSION_REPORTS
-from bordereau.sources.schemas import DELIVERIES, DELIVERY_ROWS
+from bordereau.sources.schemas import DELIVERIES, DELIVERY_ROWS, OWN_ACCEPTED, OWN_LOOKUPS
 from tests.books import CSV_HEADER, claim, csv_line, policy, write_rows
 from tests.comparing import assert_same_rows, run_sql
 
@@ -69,7 +69,9 @@ def test_wrong_usage_is_refused_before_anything_is_written(run, tmp_path, line):
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("command", ["check", "gated-build --target @/fact"])
+@pytest.mark.parametrize(
+    "command", ["check", "gated-build --target @/fact", "checked-build --target @/fact"]
+)
 def test_an_error_fails_the_command_but_a_warning_does_not(run, tmp_path, capsys, command):
     assert run(f"{command} {FEED}") == 0
     assert " warn\n" in capsys.readouterr().out
@@ -111,6 +113,26 @@ def test_rules_and_their_scopes_come_from_a_file(run, stored, tmp_path):
     assert_same_rows(stored("out", "rule_name", "claim_id"), [("large_claim", "C1")])
 
 
+def test_severities_come_from_a_settings_file(run, stored, tmp_path):
+    command = f"gated-build {FEED} --settings @/run.json --target @/fact --store-failures @/audit"
+    for faulty in ({"severities": {"fact.colour.not_null": "warn"}}, {"default_severity": "fatal"}):
+        (tmp_path / "run.json").write_text(json.dumps(faulty))
+        with pytest.raises(SystemExit):
+            run(command)
+    assert not (tmp_path / "fact").exists()
+    (tmp_path / "run.json").write_text(json.dumps({"severities": {"fact.st.not_null": "error"}}))
+    assert run(command) == 1
+    assert_same_rows(stored("audit", "column_name", "severity"), [("st", "error")])
+
+
+def test_a_history_is_restated_with_a_named_lookup_set(run, stored, tmp_path):
+    write_rows(tmp_path / "own", [("new", "asl_to_subline", "171", "A", None, None)], OWN_LOOKUPS)
+    write_rows(tmp_path / "accepted", [], OWN_ACCEPTED)
+    run(f"apply-deliveries {DELIVERED} --target @/history")
+    assert run("restate --rows @/rows --lookup-set new @/own @/accepted --target @/history") == 0
+    assert_same_rows(stored("history", "sub"), [("A",)])
+
+
 def test_faulty_lookups_fail_their_load(run, tmp_path):
     (tmp_path / "codes.csv").write_text("map_name,raw_code,mapped_code\nm,1,a\nm,1,b\n")
     (tmp_path / "bands.csv").write_text("set_name,applies_to,band,band_min,band_max\n")
