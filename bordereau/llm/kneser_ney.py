@@ -11,8 +11,8 @@ For class ``c``, with ``n`` the count of a bigram in both classes together and `
 Two models counted apart would disagree on every rare expression by chance, and more so the smaller
 one class is. Here the counts are shared and each class gets its ``share`` of them. The share of a
 rare bigram backs off to that of its words, and that of a rare word to the class's size. Only the
-first use of a word in a text is evidence, and only if it has a context of its own, so neither a text
-that repeats itself nor many copies of one text can move a share.
+first use of a word in a text is evidence, and only if it has a context of its own, so neither a
+text that repeats itself nor many copies of one text can move a share.
 """
 
 from dataclasses import dataclass
@@ -131,7 +131,7 @@ class ClassModels:
 
 
 def _word_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word before each word, the words with a boundary after each text, and the texts' bounds."""
+    """The word before each word, the words with a boundary after each text, and their bounds."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     split = Words.of(plain, ALPHANUMERIC_WORD)
     codes = np.maximum(split.hashes() >> (64 - WORD_BITS), _BOUNDARY + 1).astype(np.int64)

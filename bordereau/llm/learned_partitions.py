@@ -47,7 +47,8 @@ def _bisect(edges: np.ndarray, size: int, parts: int, random: np.random.Generato
         value -= value.mean()
     left_parts = parts // 2
     is_left = np.argsort(np.argsort(value)) < size * left_parts // parts
-    for side, count, first in ((is_left, left_parts, 0), (~is_left, parts - left_parts, left_parts)):
+    sides = (is_left, left_parts, 0), (~is_left, parts - left_parts, left_parts)
+    for side, count, first in sides:
         inner_edges = (np.cumsum(side) - 1)[edges[:, side[edges].all(axis=0)]]
         part[side] = first + _bisect(inner_edges, side.sum(), count, random)
     return part

@@ -28,7 +28,7 @@ class Similarity:
     Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is
     at least ``threshold``. A pair exactly at the threshold shares none of the bands with
     probability ``(1 - threshold ** band_samples) ** bands``, three in a million by default, and is
-    turned down by its sketches with probability at most ``sketch_miss``. Both fall steeply above it.
+    turned down by its sketches with probability at most ``sketch_miss``. Both fall fast above it.
     """
 
     shingle_words: int = 5
@@ -75,7 +75,7 @@ class Similarity:
         return shingles[is_new], bounds_of(sums(is_new, bounds))
 
     def signatures(self, texts: pa.Array) -> pa.Array:
-        """Per text, a ``SIGNATURE``: set size, 128-bit hash of the set, band keys and odd sketch."""
+        """Per text, a ``SIGNATURE``: the set's size, 128-bit hash, band keys and odd sketch."""
         shingles, bounds = self.shingle_sets(texts)
         samples = self._min_hashes(shingles, bounds)
         bands = samples.reshape(len(texts), self.bands, self.band_samples).sum(axis=2)

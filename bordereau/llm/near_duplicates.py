@@ -13,8 +13,8 @@ Words are runs of anything but ASCII white space, with A-Z lower-cased. Shingles
 their 64-bit hashes.
 
 Odd input: a text without words, or a row without an id, is linked with nothing and kept. Texts are
-read whole however long. ``doc_id`` identifies a document: repeated rows each get its answer, and one
-of them stays. No documents give no rows. Other columns are not read and pass through.
+read whole however long. ``doc_id`` identifies a document: repeated rows each get its answer, and
+one of them stays. No documents give no rows. Other columns are not read and pass through.
 """
 
 from functools import partial
@@ -30,7 +30,7 @@ from bordereau.llm.texts import SPACED_WORD, map_texts
 from bordereau.operators.components import connected_components
 from bordereau.operators.joins import broadcast_if_small
 from bordereau.operators.rows import derive, summarize
-from bordereau.sources.workspace import materialize
+from bordereau.sources.workspace import materialize, temporary_table
 
 TILE_MEMBERS = 256
 DEFAULT_SIMILARITY = Similarity()
@@ -56,16 +56,8 @@ def find_near_duplicates(
     members = materialize(_bucket_members(sets, tile_members), "bucket-members")
     involved = broadcast_if_small(members.select("doc_id").distinct())
     texts = texts.join(involved, "doc_id", "semi").where(F.col("text").rlike(SPACED_WORD))
-    texts = materialize(texts.distinct(), "candidate-texts")
-
-    links = _links(_dealt_at_random(members, tile_members), sets, texts, similarity)
-    components = _components(links)
-    unsettled = _unsettled(members.where("n_tiles > 1"), components)
-    if not unsettled.isEmpty():
-        hopeful = _with_shareable(unsettled, texts, similarity)
-        late_links = _links(_dealt_to_all_meet(hopeful, tile_members), sets, texts, similarity)
-        if not late_links.isEmpty():
-            components = _components(late_links.union(components))
+    with temporary_table(texts.distinct(), "candidate-texts") as candidates:
+        components = _connect(members, sets, candidates, similarity, tile_members)
 
     classes = _with_component(sets, components).select("fingerprint", "component")
     component = "if(doc_id IS NULL, NULL, coalesce(component, doc_id))"
@@ -112,6 +104,20 @@ def _bucket_members(sets: DataFrame, tile_members: int) -> DataFrame:
     return banded.join(firsts.drop("roster"), "bucket")
 
 
+def _connect(
+    members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, tile_members: int
+) -> DataFrame:
+    """The components of the buckets' members: most links at random, then the rest exactly."""
+    links = _links(_dealt_at_random(members, tile_members), sets, texts, similarity)
+    components = _components(links)
+    unsettled = _unsettled(members.where("n_tiles > 1"), components)
+    if unsettled.isEmpty():
+        return components
+    hopeful = _with_shareable(unsettled, texts, similarity)
+    links = _links(_dealt_to_all_meet(hopeful, tile_members), sets, texts, similarity)
+    return components if links.isEmpty() else _components(links.union(components))
+
+
 def _dealt_at_random(members: DataFrame, tile_members: int) -> DataFrame:
     """Each small bucket as a tile, and each member once in its few most crowded buckets.
 
@@ -129,7 +135,9 @@ def _dealt_at_random(members: DataFrame, tile_members: int) -> DataFrame:
     crowded = deals.join(materialize(piles, "piles"), "pile").selectExpr(
         "doc_id", "n_shingles", "0 AS band", "xxhash64(pile, pmod(xxhash64(doc_id, pile), n_tiles))"
     )
-    small = members.where("n_tiles = 1").selectExpr("doc_id", "n_shingles", "band", "bucket AS tile")
+    small = members.where("n_tiles = 1").selectExpr(
+        "doc_id", "n_shingles", "band", "bucket AS tile"
+    )
     return derive(small.union(crowded), component="doc_id", shareable="n_shingles")
 
 

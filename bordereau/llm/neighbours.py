@@ -59,7 +59,7 @@ class NeighbourIndex:
     recall: float
 
     def search(self, queries: DataFrame, k: int = 10, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``."""
+        """The ``k`` nearest found, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``."""
         if self.router is None:
             return constant_frame(queries.sparkSession, _RESULT)
         routed = _usable(queries, len(self.router.centre)).withColumn("route", self._route(k))
@@ -226,7 +226,7 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
 
 
 def _shortlists(points: np.ndarray, stored: np.ndarray, count: int) -> Iterator[np.ndarray]:
-    """For each point, row numbers among which its ``count`` nearest stored vectors are sure to be."""
+    """For each point, row numbers that are sure to include its ``count`` nearest vectors."""
     norms, last = np.square(stored).sum(axis=1), min(count, len(stored)) - 1
     for some in np.array_split(points, math.ceil(len(points) * len(stored) / _DISTANCES_AT_ONCE)):
         rough = norms - 2 * some @ stored.T

@@ -40,7 +40,8 @@ class _Site:
 
     def page(self) -> LabelledPage:
         above = self._some(self._notice, self._header, self._menu, self._advert)
-        middle = self._article() + self._some(self._advert, self._teasers, self._comments, self._form)
+        middle = self._article()
+        middle += self._some(self._advert, self._teasers, self._comments, self._form)
         columns = [self._some(self._sidebar), middle, self._some(self._sidebar)]
         if self._style == "table":
             body = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
@@ -73,7 +74,8 @@ class _Site:
         return self._box(tag, CONTENT_WORDS, title + body + ending)
 
     def _passage(self, most_blocks: int) -> str:
-        makers = [self._paragraph] * 12 + [self._subheading, self._list, self._quotation, self._table]
+        makers = [self._paragraph] * 12
+        makers += [self._subheading, self._list, self._quotation, self._table]
         makers += [self._advert, self._sidebar] if self._has_signs() else [self._share_bar]
         count = self._chance.randint(0 if self._has_signs() else 2, most_blocks)
         return self._paragraph() + "".join(self._chance.choice(makers)() for _ in range(count))
@@ -167,7 +169,8 @@ class _Site:
 
     def _box(self, semantic_tag: str, telling_names: list[str], inner: str) -> str:
         tag = semantic_tag if self._style == "semantic" else "div"
-        needs_name = self._has_signs() and (tag in ("div", "section") or self._chance.random() < 0.3)
+        is_vague = tag in ("div", "section")
+        needs_name = self._has_signs() and (is_vague or self._chance.random() < 0.3)
         name = self._chance.choice(telling_names if needs_name else _NEUTRAL_NAMES)
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -190,4 +193,5 @@ class _Site:
 
     def _words(self, least: int, most: int) -> str:
         words = self._chance.choices(_FILLER, k=self._chance.randint(least, most))
-        return " ".join(words) + ("." if self._chance.random() < (0.85 if most > 12 else 0.2) else "")
+        is_sentence = self._chance.random() < (0.85 if most > 12 else 0.2)
+        return " ".join(words) + ("." if is_sentence else "")

@@ -33,10 +33,10 @@ _KIND_OF_TAG = {tag: KINDS[name] for name, tags in _TAG_GROUPS.items() for tag i
 CONTENT_WORDS = "article blog body content entry main post prose story text".split()
 CLUTTER_WORDS = """ad ads advert advertisement advertising alert aside banner bottom breadcrumb
     breadcrumbs byline comment comments complementary consent contentinfo cookie cookies copyright
-    discussion disclaimer foot footer gdpr legal login masthead menu meta modal nav navbar navigation
-    newsletter notice pager pagination popup promo rail recommended related replies reply respond
-    responses search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser
-    toolbar topbar trending widget""".split()
+    discussion disclaimer foot footer gdpr legal login masthead menu meta modal nav navbar
+    navigation newsletter notice pager pagination popup promo rail recommended related replies reply
+    respond responses search share sharing side sidebar signup social sponsor sponsored subscribe
+    tags teaser toolbar topbar trending widget""".split()
 _HEADER_WORDS = ["head", "header", "top"]
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -76,7 +76,8 @@ class _Layout:
         is_wrapper |= (self.page_share > 0.5) & self.holds_title
         is_wrapper |= (self.page_share > 0.99) & self._holds(is_a["paragraph"])
         site_header = is_a["header"] & ~self.in_article & ~self._within(self.named_content)
-        self.is_clutter = (named_clutter | is_a["margin"] | is_a["form"]) & ~is_wrapper | site_header
+        is_side_matter = named_clutter | is_a["margin"] | is_a["form"]
+        self.is_clutter = is_side_matter & ~is_wrapper | site_header
         self.in_clutter = self._within(self.is_clutter)
 
     def content_features(self) -> list[np.ndarray]:

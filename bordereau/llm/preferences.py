@@ -7,12 +7,14 @@ what the assistant says and its end marker. The spans come from the turns' lengt
 inside a text cannot move them.
 
 Finding where a pair parts takes only aggregates. A record holds a bounded range of turn numbers,
-and a conversation that goes beyond it continues in further ``piece`` rows, so none is gathered whole.
+and a conversation that goes beyond it continues in further ``piece`` rows, so none is gathered
+whole.
 
 Odd input: a null text is empty, a null role is ``unknown``, and a null turn number comes before all
 others. Null is a conversation id like any other. Repeated rows count once, and different rows with
-one turn number are ordered by role and text. If the sides are equal, or one is missing, a completion
-is empty and the record is not ``usable``. No turns give no rows. Other columns are not read.
+one turn number are ordered by role and text. If the sides are equal, or one is missing, a
+completion is empty and the record is not ``usable``. No turns give no rows. Other columns are not
+read.
 """
 
 from dataclasses import dataclass
@@ -50,7 +52,8 @@ class ChatTemplate:
         def add_turn(so_far: Column, turn: Column) -> Column:
             end = so_far["end"] + F.length(self._rendered(turn))
             start, stop = so_far["end"] + F.length(self._header(turn)), end - len(self.after_turn)
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), stop.alias("stop")))
+            span = F.struct(start.alias("start"), stop.alias("stop"))
+            longer = F.array_append(so_far["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(so_far["spans"])
             return F.struct(end.alias("end"), spans.alias("spans"))
 
@@ -73,7 +76,7 @@ def format_preferences(
     template: ChatTemplate = CHATML,
     piece_turns: int = PIECE_TURNS,
 ) -> DataFrame:
-    """One record per ``conv_id`` and ``piece``, which is the turn number divided by ``piece_turns``.
+    """One record per ``conv_id`` and ``piece``: the turn number divided by ``piece_turns``.
 
     It has the ``prompt`` and its ``n_prompt_turns``, the completions ``chosen`` and ``rejected``, a
     ``_mask`` of spans for each, and ``usable``: whether both sides have a turn to train on.

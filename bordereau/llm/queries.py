@@ -108,7 +108,7 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near copies by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies by four-word shingles, and whether it is kept."""
     docs = corpus_table(spark, sf_dir, "documents")
     return find_near_duplicates(docs, Similarity(shingle_words=4))
 

@@ -46,7 +46,7 @@ _PART_BYTES = 64 << 20
 class _Search:
     """The state of a node's search for its median along the dimension number ``axis``.
 
-    The keys from ``low`` to ``high`` weigh ``weight`` bytes, of which ``wanted`` belong on the left.
+    The keys from ``low`` to ``high`` weigh ``weight`` bytes, of which ``wanted`` should go left.
     """
 
     axis: int
@@ -100,7 +100,7 @@ def assign_shards(
     tree = _Tree(extent.spans, count, spare_name(docs, "keys"), spare_name(docs, "node"))
     while tree.can_grow():
         tree.grow(points, *slacks)
-    parts = max(math.ceil(shard_bytes / _PART_BYTES), math.ceil(4 * shuffle_partitions(docs) / count))
+    parts = math.ceil(max(shard_bytes / _PART_BYTES, 4 * shuffle_partitions(docs) / count))
     placed = tree.place(docs.withColumn(name, point), name)
     return _with_slots(placed, name, tree.place(points, "point"), parts).drop(name)
 
@@ -163,8 +163,10 @@ def _halves(shards: range) -> tuple[range, range]:
     return shards[:middle], shards[middle:]
 
 
-def _point(docs: DataFrame, dimensions: Sequence[str | Column], size: Column, content: str) -> Column:
-    """A document's ``size``, its ``values`` along the dimensions and the bits that break a ``tie``."""
+def _point(
+    docs: DataFrame, dimensions: Sequence[str | Column], size: Column, content: str
+) -> Column:
+    """A document's ``size``, its ``values`` along the dimensions and bits to break a ``tie``."""
     values = []
     for dimension, field in zip(dimensions, docs.select(*dimensions).schema, strict=True):
         value = F.col(dimension) if isinstance(dimension, str) else dimension

@@ -1,12 +1,14 @@
 -- The words of each document that lie inside a ten-word window of a benchmark item.
 WITH texts AS (
     SELECT doc_id, item_id, regexp_extract_all(
-               translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                           'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id, text FROM documents
           UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)
 ), widths AS (
-    SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE doc_id IS NULL AND len(words) > 0
+    SELECT DISTINCT least(len(words), 10) AS width
+    FROM texts WHERE doc_id IS NULL AND len(words) > 0
 ), windows AS (
     SELECT doc_id, item_id, width, unnest(range(1, len(words) - width + 2)) AS place,
            unnest([array_to_string(words[i:i + width - 1], ' ')

@@ -1,7 +1,8 @@
 -- Components of the documents whose four-word shingles are at least 80% alike, from all pairs.
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
-               translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                           'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), sets AS (

@@ -81,7 +81,8 @@ class MergeTable:
 
     def _ranks(self, symbols: np.ndarray, is_last: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that begins at each place."""
-        ranks = self.pairs.get_indexer(symbols[places] << 32 | symbols.take(places + 1, mode="clip"))
+        following = symbols.take(places + 1, mode="clip")
+        ranks = self.pairs.get_indexer(symbols[places] << 32 | following)
         return np.where((ranks < 0) | is_last[places], _NO_MERGE, ranks).astype(np.int32)
 
 

@@ -22,7 +22,7 @@ from bordereau.llm.kneser_ney import OCCURRENCES, WORD_BITS, ClassModels, occurr
 from bordereau.llm.texts import map_texts
 from bordereau.operators.joins import broadcast_if_small
 from bordereau.operators.rows import summarize
-from bordereau.sources.workspace import materialize
+from bordereau.sources.workspace import materialize, temporary_table
 
 THRESHOLD = 0.7
 MAX_ENTRIES = 500_000
@@ -67,11 +67,10 @@ def fit_toxicity(
     )
     verdicts = broadcast_if_small(materialize(verdicts, "labels"))
     examples = docs.select("doc_id", "text").join(verdicts, "doc_id")
-    counts = materialize(_count(examples), "ngram-counts")
-    models = ClassModels.from_counts(
-        _most_frequent(counts.where("NOT is_bigram"), max_entries),
-        _most_frequent(counts.where("is_bigram"), max_entries),
-    )
+    with temporary_table(_count(examples), "ngram-counts") as counts:
+        words = _most_frequent(counts.where("NOT is_bigram"), max_entries)
+        bigrams = _most_frequent(counts.where("is_bigram"), max_entries)
+    models = ClassModels.from_counts(words, bigrams)
     return ToxicityModel(models, *_calibrate(models, examples))
 
 

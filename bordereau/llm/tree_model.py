@@ -65,7 +65,8 @@ class TreeModel:
         def edge_counts(content: np.ndarray, given_parent: np.ndarray) -> np.ndarray:
             above, below = content[parent[children]], given_parent[:, children]
             joint = np.array([1 - above, above])[:, None] * np.stack([1 - below, below], axis=1)
-            cells = [np.bincount(observed.kind[children], row, kinds) for row in joint.reshape(4, -1)]
+            kind = observed.kind[children]
+            cells = [np.bincount(kind, chances, kinds) for chances in joint.reshape(4, -1)]
             return np.transpose(cells).reshape(kinds, 2, 2)
 
         labels = is_content.astype(float)

@@ -1,8 +1,9 @@
 """Writing pages as WARC files with a capture index, and reading them back by byte range.
 
-Each task writes the pages that it read to ``.warc.gz`` files, so payloads are not shuffled. Of large
-equal payloads only one is stored and the others become revisit records. Spark then sorts one line
-per capture into the index. A reader searches the index for what it wants and reads just those bytes.
+Each task writes the pages that it read to ``.warc.gz`` files, so payloads are not shuffled. Of
+large equal payloads only one is stored and the others become revisit records. Spark then sorts one
+line per capture into the index. A reader searches the index for what it wants and reads just those
+bytes.
 
 Every task attempt writes under names of its own, and only those of attempts that finished reach the
 index, whose manifest is written last. A lost executor costs a retry and at most an unlisted file.
@@ -120,7 +121,8 @@ def write_archive(
     timestamp = f"{moment:%Y%m%d%H%M%S}"
     line = F.concat_ws(" ", url_key(F.col("url")), F.lit(timestamp), F.to_json(F.struct("*")))
     lines = captures.select(line.alias("line")).orderBy("line")
-    parts = lines.mapInArrow(partial(_write_index, uri, block_lines), "first_line string, name string")
+    write = partial(_write_index, uri, block_lines)
+    parts = lines.mapInArrow(write, "first_line string, name string")
     capture_index.publish(Folder(uri), [part.asDict() for part in parts.collect()], timestamp)
     return archive
 

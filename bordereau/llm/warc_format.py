@@ -74,7 +74,8 @@ def encode_capture(page: Page, date: str, payload: bytes, original: Page | None)
             "WARC-Refers-To-Date": date,
             "WARC-Refers-To-Page-ID": original.page_id,
         }
-    return _encode(headers, _HTTP_HEAD % len(payload) + _BLANK_LINE + (b"" if original else payload))
+    body = b"" if original else payload
+    return _encode(headers, _HTTP_HEAD % len(payload) + _BLANK_LINE + body)
 
 
 def decode_capture(member: bytes) -> Record:
@@ -87,7 +88,8 @@ def decode_capture(member: bytes) -> Record:
         raise ValueError("the byte range does not hold one whole WARC record")
     original = None
     if headers["WARC-Type"] == "revisit":
-        original = Page(int(headers["WARC-Refers-To-Page-ID"]), headers["WARC-Refers-To-Target-URI"])
+        original_id = int(headers["WARC-Refers-To-Page-ID"])
+        original = Page(original_id, headers["WARC-Refers-To-Target-URI"])
     page = Page(int(headers["WARC-Page-ID"]), headers["WARC-Target-URI"])
     payload = rest[:length].partition(_BLANK_LINE)[2]
     return Record(page, headers["WARC-Payload-Digest"], payload, original)

@@ -58,7 +58,7 @@ def test_matches_equal_brute_force_however_the_benchmark_is_split(spark, block_b
     dice = random.Random(0)
     texts = [prose(seed, dice.randrange(40), vocabulary=3) for seed in range(40)]
     texts += [None, "", "...", "Über,W1;w2", "über w1 w2", texts[0]]
-    items = [(seed % 11, prose(-seed, dice.randrange(3, 12), vocabulary=3)) for seed in range(1, 14)]
+    items = [(at % 11, prose(-at, dice.randrange(3, 12), vocabulary=3)) for at in range(1, 14)]
     items += [(None, "Über w1"), (20, None), (21, "?"), items[0]]
     matches = list(all_matches(texts, items, window=5))
     inputs = documents(spark, texts), to_frame(spark, items, BENCHMARK), 5, block_bytes

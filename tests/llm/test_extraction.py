@@ -22,14 +22,17 @@ from tests.llm.corpora import with_clashing_columns
 TITLE = "Bridge reopens"
 FIRST = "The old bridge reopened on Monday after two years of repairs to its piers, deck and lamps."
 SECOND = "Engineers said the work had cost less than planned, and buses will cross again from June."
-OPINION = "I have lived here for forty years and never believed that they would finish it at all. " * 3
+OPINION = 3 * (
+    "I have lived here for forty years and never believed that they would finish it at all. "
+)
 LINKS = '<a href="/">Home</a> <a href="/n">News</a> <a href="/s">Sport</a>'
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Good.</p><p>{SECOND}</p>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Daily</h1><nav>{LINKS}</nav></header><main><article>{STORY}
         <footer>Filed under roads.</footer></article><section id="comments"><article><p>{OPINION}
-        </p></article></section></main><aside><p>{OPINION}</p></aside><footer>&copy; Daily</footer>""",
+        </p></article></section></main><aside><p>{OPINION}</p></aside>
+        <footer>&copy; Daily</footer>""",
     "named": f"""<div class="cookieBanner"><p>We use cookies to improve this site.</p></div>
         <div class="page has-sidebar"><div class="post-body">{STORY}<div class="ad-slot">Buy now.
         </div></div><div id="sidebar"><p>{OPINION}</p></div></div>
@@ -68,7 +71,8 @@ def test_broken_markup_gives_the_blocks_a_reader_sees(markup, blocks):
 def test_marginals_equal_a_sum_over_all_labellings():
     random = np.random.default_rng(0)
     parent, depth = np.array([-1, 0, 1, 1, 0, 4, 5, -1, 7]), np.array([0, 1, 2, 2, 1, 2, 3, 0, 1])
-    observed = Observed(Forest(parent, depth), random.normal(size=(9, 3)), random.integers(2, size=9))
+    features, kinds = random.normal(size=(9, 3)), random.integers(2, size=9)
+    observed = Observed(Forest(parent, depth), features, kinds)
     model = TreeModel(random.normal(size=3), random.normal(size=(2, 2, 2)))
     states = np.array(list(product([0, 1], repeat=9)))
     edges = model.potentials[observed.kind, states[:, parent], states] * (parent >= 0)
@@ -102,7 +106,8 @@ def test_labelled_pages_decide_what_counts_as_content(spark):
 def test_odd_pages_each_get_a_text(spark, extractor):
     deep, long = "<div>" * 5000 + STORY, f"<article>{f'<p>{FIRST}' * 20_000}"
     markups = [None, "", "<nav><a href=/>Home</a>", FIRST, FIRST, deep, long]
-    pages = with_clashing_columns(to_frame(spark, [(m,) for m in markups], {"html": "string"}), "text")
+    pages = to_frame(spark, [(markup,) for markup in markups], {"html": "string"})
+    pages = with_clashing_columns(pages, "text")
     text = extractor.main_text(F.col("html"))
     assert [found for (found,) in pages.select(text).collect()] == [
         *("", "", "", FIRST, FIRST),

@@ -57,12 +57,14 @@ def test_groups_equal_brute_force_whatever_the_size_of_a_tile(spark, tile_member
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     very_long = prose(1, 150_000)
-    kept = [(1, very_long), (3, "twice"), (4, None), (5, None), (None, "twice"), (6, very_long[:9999])]
+    kept = [(1, very_long), (3, "twice"), (4, None), (5, None), (None, "twice")]
+    kept.append((6, very_long[:9999]))
     dropped = [(2, edited(very_long, 1000, 0)), (3, "twice"), (7, "TWICE")]
     docs = with_clashing_columns(documents(spark, kept + dropped), "kept", "signature", "a.b")
-    result = drop_near_duplicates(docs.select("lang", "text", "doc_id", "kept", "signature", "`a.b`"))
+    result = drop_near_duplicates(docs["lang", "text", "doc_id", "kept", "signature", "`a.b`"])
     assert result.columns == ["lang", "text", "doc_id", "kept", "signature", "a.b"]
-    assert_same_rows(result.select("doc_id", "text", "kept").collect(), [(*r, "kept") for r in kept])
+    expected = [(*row, "kept") for row in kept]
+    assert_same_rows(result.select("doc_id", "text", "kept").collect(), expected)
 
 
 def test_no_documents_give_no_groups(spark):

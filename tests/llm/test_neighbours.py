@@ -40,7 +40,8 @@ def clustered(count):
 
 
 def test_the_graph_is_cut_into_even_parts_with_few_crossing_edges():
-    neighbours = np.array([row[2] for row in brute_force(clustered(800), range(800))]).reshape(-1, 10)
+    edges = brute_force(clustered(800), range(800))
+    neighbours = np.array([vec_id for _, _, vec_id, _ in edges]).reshape(-1, 10)
     part = balanced_partition(neighbours, 5, seed=0)
     assert np.bincount(part) == pytest.approx([160] * 5, rel=0.1)
     assert (part[neighbours] == part[:, None]).mean() > 0.9

@@ -18,7 +18,8 @@ def write_corpus(folder, documents=(), labels=(), benchmark=()):
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monkeypatch):
     def text(seed, middle=""):
-        return f"{prose(seed, 20, vocabulary=200)} {middle} {prose(seed + 5000, 20, vocabulary=200)}"
+        start, end = (prose(each, 20, vocabulary=200) for each in (seed, seed + 5000))
+        return f"{start} {middle} {end}"
 
     item = prose(9999, 12)
     clean = {at: text(at) for at in range(150)} | {150: None, 151: "", 152: prose(1, 50_000)}
@@ -37,7 +38,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monke
     assert result.columns == [*SCHEMA, "shard", "slot"]
     copies = Counter(row.doc_id for row in rows if row.source == "small")
     assert copies == dict.fromkeys(range(152), 3)
-    assert all((row.text, row.score, row.kept) == (clean[row.doc_id], "mine", "mine") for row in rows)
+    assert all(row.text == clean[row.doc_id] and row.score == row.kept == "mine" for row in rows)
     assert len({(row.shard, row.slot) for row in rows}) == len(rows)
 
 

@@ -5,9 +5,9 @@ from tests.books import to_frame
 from tests.llm.corpora import with_clashing_columns
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-SHORT = ChatTemplate(before_role="[", after_role=":", end_marker="]", after_turn=" ", trained_role="a")
+SHORT = ChatTemplate("[", ":", end_marker="]", after_turn=" ", trained_role="a")
 
-# For each conversation id: the chosen and the rejected turns, then prompt, completions and usability.
+# By conversation id: the chosen and the rejected turns, then prompt, completions and usability.
 PAIRS = {
     1: (
         [(0, "u", "hi"), (1, "a", "yes"), (2, "u", "why"), (3, "a", "😀]"), (4, "u", "ok")],

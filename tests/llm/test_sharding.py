@@ -28,7 +28,8 @@ def test_shards_reach_their_target_although_a_third_of_the_rows_are_copies(spark
     sharded = assign_shards(docs, ["constant", "day"], target_bytes=62_000)
     assert not re.search("Python|Pandas|Arrow", explain(sharded))
     rows = sharded.selectExpr("*", "length(text) + 1 AS size").toPandas()
-    shards = rows.groupby("shard").agg(size=("size", "sum"), low=("day", "min"), high=("day", "max"))
+    figures = {"size": ("size", "sum"), "low": ("day", "min"), "high": ("day", "max")}
+    shards = rows.groupby("shard").agg(**figures)
     assert sorted(rows.doc_id) == list(range(6000))
     assert list(shards.index) == [0, 1, 2, 3, 4]
     assert list(shards["size"]) == pytest.approx([rows["size"].sum() / 5] * 5, rel=0.01)
@@ -37,7 +38,9 @@ def test_shards_reach_their_target_although_a_third_of_the_rows_are_copies(spark
 
 
 def test_each_cut_is_along_the_widest_dimension(spark):
-    grid = spark.range(400).selectExpr("id AS doc_id", "'' AS text", "id % 20 AS x", "id DIV 20 AS y")
+    grid = spark.range(400).selectExpr(
+        "id AS doc_id", "'' AS text", "id % 20 AS x", "id DIV 20 AS y"
+    )
     sharded = assign_shards(grid, ["x", "y"], min_shards=4)
     quadrants = sharded.selectExpr("shard", "x DIV 10", "y DIV 10").distinct().collect()
     assert_same_rows(quadrants, [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 1, 1)])

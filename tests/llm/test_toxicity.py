@@ -35,7 +35,8 @@ def model(spark):
 
 
 def scores(spark, model, texts):
-    return [score for (score,) in documents(spark, texts).select(model.score(F.col("text"))).collect()]
+    scored = documents(spark, texts).select(model.score(F.col("text")))
+    return [score for (score,) in scored.collect()]
 
 
 def test_both_models_sum_to_one_after_any_word(model):

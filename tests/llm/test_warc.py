@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import re
 from datetime import UTC, datetime
+from itertools import batched
 
 import pyarrow.parquet as pq
 import pytest
@@ -114,7 +115,7 @@ def test_url_keys_reverse_the_host_and_drop_what_does_not_matter(spark):
 
 def test_a_lookup_reads_only_its_blocks_and_ignores_unlisted_parts(tmp_path, monkeypatch):
     folder, lines = Folder(tmp_path.as_uri()), [f"key{at:04}" for at in range(3000)]
-    parts = [capture_index.write_part(folder, lines[at : at + 750], 10) for at in range(0, 3000, 750)]
+    parts = [capture_index.write_part(folder, some, 10) for some in batched(lines, 750)]
     capture_index.write_part(folder, ["key1234 from a failed attempt"], 10)
     capture_index.publish(folder, parts[::-1], "2025")
     reads, read_range = [], folder.read_range
@@ -128,6 +129,6 @@ def test_a_lookup_reads_only_its_blocks_and_ignores_unlisted_parts(tmp_path, mon
 
 def test_the_sample_pages_survive_a_round_trip(spark, sample_book):
     pages = pq.read_table(f"{sample_book}/pages.parquet").to_pylist()
-    expected = [(page["page_id"], hashlib.sha1(page["html"].encode()).hexdigest()) for page in pages]
+    expected = [(row["page_id"], hashlib.sha1(row["html"].encode()).hexdigest()) for row in pages]
     read_back = queries.archive_pages(spark, sample_book).select("page_id", "payload_digest")
     assert_same_rows(read_back.collect(), expected)
