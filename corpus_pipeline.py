@@ -23,8 +23,9 @@ from bordereau.sources.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, then drop all that the model takes for toxic."""
-    return fit_toxicity(docs, corpus_table(spark, sf_dir, "labels")).remove_toxic(docs)
+    """Learn from the folder's labelled documents, then drop what the model takes for toxic."""
+    examples, labels = (corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(examples, labels).remove_toxic(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
