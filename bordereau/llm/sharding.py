@@ -28,7 +28,7 @@ from bordereau.operators.joins import broadcast_if_small
 from bordereau.sources.tables import replace_table
 from bordereau.sources.workspace import materialize
 
-# The tree travels with the plan at 16 bytes a node, which this keeps within 16 MB.
+# The tree travels with the plan as a few numbers per node, so its size must have a bound.
 MAX_SHARDS = 1 << 20
 
 # A document's key along a dimension is made of its coordinate, its text's hash and its id's hash.
@@ -96,8 +96,7 @@ def assign_shards(
     shard_bytes = extent.bytes / count
     slacks = _CUT_SLACK * shard_bytes, max(_GROUP_SLACK * shard_bytes, extent.largest)
 
-    name = spare_name(docs, "point")
-    tree = _Tree(extent.spans, count, spare_name(docs, "keys"), spare_name(docs, "node"))
+    name, tree = spare_name(docs, "point"), _Tree(extent.spans, count)
     while tree.can_grow():
         tree.grow(points, *slacks)
     parts = math.ceil(max(shard_bytes / _PART_BYTES, 4 * shuffle_partitions(docs) / count))
@@ -111,12 +110,12 @@ def write_shards(sharded: DataFrame, target: str) -> DataFrame:
 
 
 class _Tree:
-    """The cuts made so far. Node ``n`` of a level has the children ``2n`` and ``2n + 1``."""
+    """The cuts made so far. The root is node 1, and ``n`` has children ``2n`` and ``2n + 1``."""
 
-    def __init__(self, spans: Sequence[Row], shards: int, keys: str, node: str):
-        self._spans, self._keys, self._node = spans, keys, node
-        self._levels: list[dict[int, _Search]] = []
-        self._leaf_shards = {0: range(shards)}
+    def __init__(self, spans: Sequence[Row], shards: int):
+        self._spans, self._depth = spans, 0
+        self._cuts: dict[int, _Search] = {}
+        self._leaf_shards = {1: range(shards)}
 
     def can_grow(self) -> bool:
         """Whether some leaf still holds several shards' worth of bytes."""
@@ -124,9 +123,9 @@ class _Tree:
 
     def grow(self, points: DataFrame, slack: float, group_slack: float) -> None:
         """Cut every such leaf in two. An odd number of shards moves its cut off the middle."""
-        located = self._descend(points, "point").select(
-            F.col(self._node).alias("node"), F.col(self._keys).alias("keys"), "point.size"
-        )
+        keyed = points.select(_keys("point", self._spans).alias("keys"), "point.size")
+        # A column that comes out of a generator is not computed anew for each filter on it.
+        located = keyed.withColumn("node", F.explode(F.array(self._leaf(F.col("keys")))))
         searches = {
             box.node: _first_search(box, len(self._leaf_shards[box.node]))
             for box in _boxes(located, len(self._spans))
@@ -134,7 +133,8 @@ class _Tree:
         }
         while going := {n: s for n, s in searches.items() if not s.is_over(slack, group_slack)}:
             searches |= _narrow(located, going)
-        self._levels.append(searches)
+        self._cuts |= searches
+        self._depth += 1
         self._leaf_shards = {
             2 * node + side: half
             for node, shards in self._leaf_shards.items()
@@ -145,17 +145,18 @@ class _Tree:
     def place(self, rows: DataFrame, point: str) -> DataFrame:
         """The rows with the ``shard`` of the leaf in which their point lies."""
         first = {node: shards[0] for node, shards in self._leaf_shards.items()}
-        shard = _by_node(first, self._node).cast("int")
-        return self._descend(rows, point).withColumn("shard", shard).drop(self._keys, self._node)
+        leaf = self._leaf(_keys(point, self._spans))
+        return rows.withColumn("shard", F.get(_by_node(first), leaf).cast("int"))
 
-    def _descend(self, rows: DataFrame, point: str) -> DataFrame:
-        rows = rows.withColumns({self._keys: _keys(point, self._spans), self._node: F.lit(0)})
-        for level in self._levels:
-            axis = _by_node({node: search.axis for node, search in level.items()}, self._node)
-            cut = _by_node({node: search.cut for node, search in level.items()}, self._node)
-            goes_right = F.when(F.get(self._keys, axis.cast("int")) > cut, 1).otherwise(0)
-            rows = rows.withColumn(self._node, 2 * F.col(self._node) + goes_right)
-        return rows
+    def _leaf(self, keys: Column) -> Column:
+        axes = _by_node({node: search.axis for node, search in self._cuts.items()})
+        cuts = _by_node({node: search.cut for node, search in self._cuts.items()})
+
+        def child(node: Column, _level: Column) -> Column:
+            goes_right = F.get(keys, F.get(axes, node).cast("int")) > F.get(cuts, node)
+            return 2 * node + F.when(goes_right, 1).otherwise(0)
+
+        return F.aggregate(F.array_repeat(F.lit(0), self._depth), F.lit(1), child)
 
 
 def _halves(shards: range) -> tuple[range, range]:
@@ -205,10 +206,10 @@ def _keys(point: str, spans: Sequence[Row]) -> Column:
     return F.array(*keys)
 
 
-def _by_node(values: Mapping[int, int], node: str = "node") -> Column:
-    """The value for each row's node, or null. Spark folds the JSON into one array constant."""
+def _by_node(values: Mapping[int, int]) -> Column:
+    """An array with each node's value or null. Spark folds the JSON into one constant."""
     dense = [values.get(number) for number in range(max(values, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(dense)), "array<bigint>"), F.col(node))
+    return F.from_json(F.lit(json.dumps(dense)), "array<bigint>")
 
 
 def _boxes(located: DataFrame, dimensions: int) -> list[Row]:
@@ -227,7 +228,8 @@ def _narrow(located: DataFrame, searches: Mapping[int, _Search]) -> dict[int, _S
     """Weigh each search's keys in equal bins and keep the bin in which the median lies."""
 
     def current(field: str) -> Column:
-        return _by_node({node: getattr(search, field) for node, search in searches.items()})
+        values = {node: getattr(search, field) for node, search in searches.items()}
+        return F.get(_by_node(values), "node")
 
     key, low, high = F.col("key"), current("low"), current("high")
     keyed = located.select("node", "size", F.get("keys", current("axis").cast("int")).alias("key"))
