@@ -28,18 +28,18 @@ def rating_zones(fact: DataFrame, zones: int = 5, min_claims: int = 5, seed: int
         claims="count(claim_id)",
     )
     credible = checkpoint(profiles.where(f"claims >= {max(min_claims, 1)}").drop("claims"))
-    deviations = (f"stddev_pop({feature})" for feature in _FEATURES)
-    count, *spreads = credible.selectExpr("count(*)", *deviations).first()
-    if count < 2 or zones < 2:
-        return derive(credible, zone="1")
-
+    spreads = credible.selectExpr(*(f"stddev_pop({feature})" for feature in _FEATURES)).first()
     # Rounding keeps the noise of floating-point sums from telling equal territories apart.
     scaled = (
-        f"coalesce(round({feature} / {literal(spread)}, 9), 0D)" if spread > 1e-12 else "0D"
+        f"coalesce(round({feature} / {literal(spread)}, 9), 0D)" if (spread or 0) > 1e-12 else "0D"
         for feature, spread in zip(_FEATURES, spreads, strict=True)
     )
     points = derive(credible, features=f"array({', '.join(scaled)})")
-    means = KMeans(k=zones, maxIter=_MAX_STEPS, initSteps=zones)
+    clusters = min(zones, points.select("features").distinct().count())
+    if clusters < 2:
+        return derive(credible, zone="1")
+
+    means = KMeans(k=clusters, maxIter=_MAX_STEPS, initSteps=clusters)
     fits = (means.setSeed(seed + start).fit(points) for start in range(_STARTS))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     numbers = np.argsort(np.lexsort(np.transpose(best.clusterCenters())[::-1])) + 1

@@ -10,6 +10,7 @@ from bordereau.catalog import plain_sql
 from bordereau.cli import main
 from bordereau.cli.stored_reports import HISTORY_REPORTS, SUBMISSION_REPORTS
 from bordereau.sources.schemas import DELIVERIES, DELIVERY_ROWS, OWN_ACCEPTED, OWN_LOOKUPS
+from bordereau.streaming.deliveries import read_claims
 from tests.books import CSV_HEADER, claim, csv_line, policy, write_rows
 from tests.comparing import assert_same_rows, run_sql
 
@@ -157,7 +158,6 @@ def test_gating_keeps_the_last_sound_delivery_in_the_history(run, stored, flag,
         (f"stream-metrics {FEED}", 2),
         ("stream-records --rows @/rows", 2),
         (f"stream-monitor {DELIVERED}", 1),
-        (f"stream-claims {DELIVERED}", 1),
     ],
 )
 def test_stream_commands_work_off_what_has_arrived(run, stored, command, row_count):
@@ -165,6 +165,11 @@ def test_stream_commands_work_off_what_has_arrived(run, stored, command, row_cou
     assert len(stored("out", "*")) == row_count
 
 
+def test_the_claims_stream_keeps_the_latest_delivery(spark, run, tmp_path):
+    assert run(f"stream-claims {DELIVERED} --target @/out --checkpoint @/progress") == 0
+    assert [row.delivery_id for row in read_claims(spark, f"{tmp_path}/out").collect()] == [2]
+
+
 @pytest.fixture(scope="module")
 def published(spark, sample_book, tmp_path_factory):
     """A folder with the sample book's fact at two dates, and its history."""
