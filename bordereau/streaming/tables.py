@@ -14,6 +14,10 @@ from bordereau.sources.files import entry_names, exists
 from bordereau.sources.schemas import Schema, ddl
 from bordereau.sources.tables import replace_table, require_replaceable
 
+# Each task publishes its own files. Otherwise those of a killed run would lie unseen until the next
+# run's commit published them beside its own copies of the same records.
+_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 @dataclass(frozen=True)
 class RecordTable:
@@ -37,8 +41,8 @@ class RecordTable:
         known = self._read(delivery_ids).where(f"record_id BETWEEN {min(lows)} AND {max(highs)}")
         # Copies are equal, and are reduced to one within each task before anything is shuffled.
         new = rows.dropDuplicates(["record_id"]).join(known, "record_id", "anti")
-        in_order = new.sortWithinPartitions("delivery_id", "record_id")
-        in_order.write.mode("append").partitionBy("delivery_id").parquet(self.path)
+        writer = new.sortWithinPartitions("delivery_id", "record_id").write.options(**_BY_TASK)
+        writer.mode("append").partitionBy("delivery_id").parquet(self.path)
         return self._read(delivery_ids)
 
     def _read(self, delivery_ids: Sequence[int]) -> DataFrame:

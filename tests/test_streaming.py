@@ -179,6 +179,14 @@ def test_a_failed_batch_leaves_the_earlier_totals(spark, tmp_path, destination):
     assert [row.written_premium for row in read_plain(spark, destination.table).collect()] == [1000]
 
 
+def test_what_a_killed_run_left_unpublished_is_not_landed_twice(spark, tmp_path):
+    schema = {"record_id": "bigint", "delivery_id": "bigint"}
+    left_behind = tmp_path / "_temporary/0/task_1_0001_m_000000/delivery_id=1/part-0.parquet"
+    write_rows(left_behind, [(7,)], {"record_id": "bigint"})
+    landed = tables.RecordTable(spark, str(tmp_path), schema).add(to_frame(spark, [(7, 1)], schema))
+    assert_same_rows(landed.collect(), [(7, 1)])
+
+
 def test_old_segments_are_reused_without_losing_a_row(spark, tmp_path):
     schema = {"key": "bigint", "version": "bigint"}
     table = tables.LatestTable(spark, str(tmp_path), schema, ["key"], "version DESC", "key", 2)
