@@ -6,8 +6,8 @@ the data, so that is measured: trial queries are answered by brute force over al
 index probes as many partitions as reach the wanted recall on them.
 
 Partitions and their queries are both cut into chunks, and a task compares one chunk with another.
-A third of all rows may thus be one vector without any task growing. Queries never pass through the
-driver, so there can be any number of them.
+A third of all rows may thus be one vector without any task growing. Queries are never
+collected, so there can be any number of them.
 
 Odd input: a vector that is null or zero, holds a null or non-finite component, has another length
 than most, or lacks an id takes no part, as query or as candidate. A query never finds its own id.
@@ -104,7 +104,7 @@ def build_index(
 ) -> NeighbourIndex:
     """Index every ``vec_id`` and ``embedding`` so that searches for ``k`` reach about ``recall``.
 
-    The driver holds at most ``sample_rows`` vectors to learn from and ``TRIAL_QUERIES`` others to
+    At most ``sample_rows`` vectors are collected to learn from, and ``TRIAL_QUERIES`` others to
     measure with. By default the number of partitions grows with the square root of the rows.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("width")).count()

@@ -7,8 +7,8 @@ what the assistant says and its end marker. The spans come from the turns' lengt
 inside a text cannot move them.
 
 Finding where a pair parts takes only aggregates. A record holds a bounded range of turn numbers,
-and a conversation that goes beyond it continues in further ``piece`` rows, so none is gathered
-whole.
+and a conversation that goes beyond it continues in further ``piece`` rows, so a task gathers
+only the rows of one such range.
 
 Odd input: a null text is empty, a null role is ``unknown``, and a null turn number comes before all
 others. Null is a conversation id like any other. Repeated rows count once, and different rows with

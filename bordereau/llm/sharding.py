@@ -2,7 +2,7 @@
 
 Each node is cut along its widest dimension at the byte-weighted median, until a leaf is the size of
 one shard. All medians of a level are found together by narrowing histograms over a slim table of
-coordinates, so fitting shuffles no rows and the driver sees one row per node. The documents
+coordinates, so fitting shuffles no rows and collects just one row per node. The documents
 themselves are shuffled once. Everything is built-in Spark functions.
 
 Ties along a dimension are broken by the text and then by the id. Equal texts with equal metadata
