@@ -13,25 +13,36 @@ one class is. Here the counts are shared and each class gets its ``share`` of th
 rare bigram backs off to that of its words, and that of a rare word to the class's size. Only the
 first use of a word in a text is evidence, and only if it has a context of its own, so neither a
 text that repeats itself nor many copies of one text can move a share.
+
+Counts and models are Spark tables, so they can grow with the labelled texts without limit.
 """
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bordereau.llm.fitting import logit, sigmoid
+from bordereau.functions.sql import literal, named, total
 from bordereau.llm.ragged import bounds_of, owners
-from bordereau.llm.texts import ALPHANUMERIC_WORD, Words
+from bordereau.llm.texts import ALPHANUMERIC_WORD, Words, map_texts
+from bordereau.operators.rows import derive, summarize
+from bordereau.sources.workspace import materialize
 
 DISCOUNT = 0.75
+CLASSES = ("ordinary", "toxic")
 
 # A word is known by a hash of this many bits, and a bigram by its two words side by side.
 WORD_BITS = 31
 _BOUNDARY = 0
 
+# A bigram seen less often is left to the backoff counts.
+_LEAST_BIGRAM_COUNT = 3
 # The words seen before a bigram are recorded in a bitmap of this many bits.
 _CONTEXT_BITS = 31
 # The log-odds against an expression having a share of its own: about a thousand to one.
@@ -43,15 +54,95 @@ _MOST_SIGHTINGS = 30
 # Punctuation and spaces beyond ASCII: the Latin-1, general and CJK blocks.
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
-OCCURRENCES = "array<struct<bigram: bigint, context: int>>"
+_OCCURRENCES = "array<struct<bigram: bigint, context: int>>"
+_SHARES = {"ordinary": "(1 - share)", "toxic": "share"}
+
+
+def word_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each word, the words with a boundary after each text, and their bounds."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+    split = Words.of(plain, ALPHANUMERIC_WORD)
+    codes = np.maximum(split.hashes() >> (64 - WORD_BITS), _BOUNDARY + 1).astype(np.int64)
+    words = np.insert(codes, split.bounds[1:], _BOUNDARY)
+    return np.roll(words, 1), words, bounds_of(split.counts + 1)
+
+
+def count_ngrams(examples: DataFrame) -> DataFrame:
+    """The counts of both orders in rows of ``text`` and ``toxic``.
+
+    An ``entry`` is a word unless it ``is_bigram``. It was ``seen`` so often, and so many of its
+    ``sightings`` as evidence were ``toxic``. A word has its number of ``continuations``, the
+    different words before it, and a bigram the bitmap of its ``contexts``.
+    """
+    found = map_texts(F.col("text"), _occurrences, _OCCURRENCES)
+    bigrams = summarize(
+        examples.select("toxic", F.inline_outer(found)),
+        ["bigram"],
+        seen="count(*)",
+        sightings="count_if(context > 0)",
+        toxic="count_if(context > 0 AND toxic = 1)",
+        contexts="bit_or(context)",
+    )
+    orders = f"explode(if(seen < {_LEAST_BIGRAM_COUNT}, array(false), array(false, true)))"
+    # Shares are added as whole millionths, so that the order of adding cannot change the model.
+    return summarize(
+        bigrams.selectExpr("*", f"{orders} AS is_bigram"),
+        ["is_bigram", f"if(is_bigram, bigram, bigram % {1 << WORD_BITS}) AS entry"],
+        seen="sum(seen)",
+        continuations="count(*)",
+        sightings="sum(if(is_bigram, sightings, least(sightings, 1)))",
+        toxic="sum(1000000 * toxic DIV if(is_bigram, 1, greatest(sightings, 1))) / 1e6",
+        contexts="bit_or(if(is_bigram, contexts, 0))",
+    )
+
+
+@dataclass(frozen=True)
+class ClassModels:
+    """Both models, as tables whose columns begin with the name of a class.
+
+    ``words`` has each ``word`` with its ``_continuation`` probability and the ``_backoff`` weight
+    after it. ``unknown`` is the continuation probability of any other word. ``bigrams`` has the
+    ``_discounted`` and the ``_backed_off`` part of the chance of ``second`` after ``first``; a
+    bigram that is not listed has only the latter.
+    """
+
+    words: DataFrame
+    bigrams: DataFrame
+    unknown: Mapping[str, float]
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "ClassModels":
+        """Estimate the models from a stored result of :func:`count_ngrams`."""
+        words = counts.where("NOT is_bigram").withColumnRenamed("entry", "word")
+        size, log_odds, text_log_odds = words.selectExpr(
+            "count(*)", _overall_log_odds("true"), _overall_log_odds(f"word = {_BOUNDARY}")
+        ).first()
+        # A frequent word is sighted once per text, so its share follows the classes' numbers of
+        # texts and not their numbers of words. Anything between the two is unremarkable.
+        leeway = text_log_odds - log_odds
+        spread = (DISCOUNT * size + 1) / (size + 1)
+        words = _with_share(words, "sightings", literal(log_odds), leeway).selectExpr(
+            "word", "seen", "share", f"continuations + {literal(spread - DISCOUNT)} AS pooled"
+        )
+        words = materialize(words, "word-shares")
+
+        class_share = 1 / (1 + math.exp(-log_odds))
+        unknown = {"ordinary": spread * (1 - class_share), "toxic": spread * class_share}
+        listed = words.selectExpr(*named(_by_class(_steady_sum("pooled * {share}")))).first()
+        masses = {name: listed[name] + unknown[name] for name in CLASSES}
 
+        bigrams = _shared_bigrams(counts.where("is_bigram"), words, log_odds, leeway)
+        words = materialize(_word_probabilities(words, bigrams, masses), "word-probabilities")
+        unknown = {name: unknown[name] / masses[name] for name in CLASSES}
+        return cls(words, _bigram_probabilities(bigrams, words), unknown)
 
-def occurrences(texts: pa.Array) -> pa.Array:
-    """Per text, its ``OCCURRENCES``: each bigram and the bit of the word before it.
+
+def _occurrences(texts: pa.Array) -> pa.Array:
+    """Per text, each bigram and the bit of the word before it.
 
     That ``context`` is 0 unless the bigram's second word is new to the text.
     """
-    previous, words, bounds = _word_sequence(texts)
+    previous, words, bounds = word_sequence(texts)
     before = np.where(previous == _BOUNDARY, _BOUNDARY, np.roll(previous, 1))
     is_repeat = pd.Index(owners(np.diff(bounds)) << WORD_BITS | words).duplicated()
     fields = {
@@ -63,99 +154,88 @@ def occurrences(texts: pa.Array) -> pa.Array:
     )
 
 
-@dataclass(frozen=True)
-class ClassModels:
-    """Both models. The arrays have a row for the ordinary class and one for the toxic.
+def _shared_bigrams(
+    counts: DataFrame, words: DataFrame, class_log_odds: float, leeway: float
+) -> DataFrame:
+    """Each bigram with the count that is ``kept`` after discounting and its toxic ``share``."""
+    bigrams = derive(
+        counts, first=f"entry DIV {1 << WORD_BITS}", second=f"entry % {1 << WORD_BITS}"
+    )
+    for place in ("first", "second"):
+        odds = words.selectExpr(f"word AS {place}", f"ln(share / (1 - share)) AS {place}_odds")
+        bigrams = bigrams.join(odds, place)
+    expected = f"first_odds + second_odds - {literal(class_log_odds)}"
+    return _with_share(bigrams, "bit_count(contexts)", expected, leeway).selectExpr(
+        "first", "second", "seen", "share", f"seen - {literal(DISCOUNT)} AS kept"
+    )
 
-    Their last column stands for every word or bigram that is not listed.
-    """
 
-    words: pd.Index
-    bigrams: pd.Index
-    continuation: np.ndarray
-    backoff_weight: np.ndarray
-    discounted: np.ndarray
+def _word_probabilities(
+    words: DataFrame, bigrams: DataFrame, masses: Mapping[str, float]
+) -> DataFrame:
+    kept = summarize(bigrams, ["first AS word"], **_by_class(_steady_sum("kept * {share}")))
+    steps = {
+        "reserve": "seen - ordinary - toxic",
+        **_by_class("reserve * {share} + {name}", "_total"),
+        **_by_class("reserve * {share} / {name}_total", "_backoff"),
+    }
+    for name, share in _SHARES.items():
+        steps[f"{name}_continuation"] = f"pooled * {share} / {literal(masses[name])}"
+    joined = words.join(kept, "word", "left").fillna(0.0, CLASSES)
+    return joined.selectExpr("word", "seen", *named(steps)).drop("reserve")
 
-    @classmethod
-    def from_counts(cls, words: pd.DataFrame, bigrams: pd.DataFrame) -> "ClassModels":
-        """Estimate the models from counts indexed by word and by bigram.
-
-        Both tables say how often each was ``seen``, and how many of its ``sightings`` as evidence
-        were ``toxic``. A word has its number of ``continuations``, the different words before it,
-        and a bigram the bitmap of its ``contexts``.
-        """
-        first = words.index.get_indexer(bigrams.index.to_numpy() >> WORD_BITS)
-        second = words.index.get_indexer(bigrams.index.to_numpy() % (1 << WORD_BITS))
-        known = (first >= 0) & (second >= 0)
-        bigrams, first, second = bigrams[known], first[known], second[known]
-
-        class_share = _overall_share(words)
-        # A frequent word is sighted once per text, so its share follows the classes' numbers of
-        # texts and not their numbers of words. Anything between the two is unremarkable.
-        leeway = logit(_overall_share(words[words.index == _BOUNDARY])) - logit(class_share)
-        word_share = _toxic_share(words, words["sightings"], logit(class_share), leeway)
-        word_share = np.append(word_share, class_share)
-        expected = logit(word_share[first]) + logit(word_share[second]) - logit(class_share)
-        contexts = np.bitwise_count(bigrams["contexts"])
-        bigram_share = _toxic_share(bigrams, contexts, expected, leeway)
-
-        spread = (DISCOUNT * len(words) + 1) / (len(words) + 1)
-        pooled = np.append(words["continuations"] - DISCOUNT, 0) + spread
-        continuation = _by_class(pooled, word_share)
-        continuation /= continuation.sum(axis=1, keepdims=True)
-
-        def per_first_word(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(first, amounts, len(word_share))
-
-        kept = bigrams["seen"].to_numpy() - DISCOUNT
-        reserve = _by_class(np.append(words["seen"], 1) - per_first_word(kept), word_share)
-        discounted = _by_class(kept, bigram_share)
-        total = reserve + [per_first_word(amounts) for amounts in discounted]
-        discounted = np.pad(discounted / total[:, first], ((0, 0), (0, 1)))
-        tables = (table.astype(np.float32) for table in (continuation, reserve / total, discounted))
-        return cls(words.index, bigrams.index, *tables)
-
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The chance of each word after the previous one, as an ordinary and a toxic row."""
-        first, second = self.words.get_indexer(previous), self.words.get_indexer(words)
-        bigram = self.bigrams.get_indexer(previous << WORD_BITS | words)
-        backed_off = self.backoff_weight.take(first, 1) * self.continuation.take(second, 1)
-        return self.discounted.take(bigram, 1) + backed_off
-
-    def margins(self, texts: pa.Array) -> pa.Array:
-        """Each text's toxic less its ordinary log-likelihood per word; null if it has no words."""
-        previous, words, bounds = _word_sequence(texts)
-        ordinary, toxic = np.log(self.probabilities(previous, words), dtype=np.float64)
-        lengths = np.diff(bounds)
-        return pa.array(np.add.reduceat(toxic - ordinary, bounds[:-1]) / lengths, mask=lengths == 1)
-
-
-def _word_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word before each word, the words with a boundary after each text, and their bounds."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    split = Words.of(plain, ALPHANUMERIC_WORD)
-    codes = np.maximum(split.hashes() >> (64 - WORD_BITS), _BOUNDARY + 1).astype(np.int64)
-    words = np.insert(codes, split.bounds[1:], _BOUNDARY)
-    return np.roll(words, 1), words, bounds_of(split.counts + 1)
+
+def _bigram_probabilities(bigrams: DataFrame, words: DataFrame) -> DataFrame:
+    def of_word(place: str, *figures: str) -> DataFrame:
+        columns = (f"{name}_{figure}" for name in CLASSES for figure in figures)
+        return words.selectExpr(f"word AS {place}", *columns)
+
+    parts = {
+        **_by_class("kept * {share} / {name}_total", "_discounted"),
+        **_by_class("{name}_backoff * {name}_continuation", "_backed_off"),
+    }
+    return (
+        bigrams.join(of_word("second", "continuation"), "second")
+        .join(of_word("first", "total", "backoff"), "first")
+        .selectExpr("first", "second", "seen", *named(parts))
+    )
 
 
-def _by_class(amounts: np.ndarray, toxic_share: np.ndarray) -> np.ndarray:
-    return np.array([amounts * (1 - toxic_share), amounts * toxic_share])
+def _by_class(template: str, suffix: str = "") -> dict[str, str]:
+    """A column per class, from SQL that mentions the class's ``{name}`` or ``{share}``."""
+    return {name + suffix: template.format(name=name, share=_SHARES[name]) for name in CLASSES}
 
 
-def _overall_share(counts: pd.DataFrame) -> float:
-    return (counts["toxic"].sum() + 0.5) / (counts["sightings"].sum() + 1)
+def _steady_sum(amount: str) -> str:
+    """A sum in fixed point, which the order of adding cannot change."""
+    return f"CAST({total(f'CAST({amount} AS DECIMAL(28, 12))')} AS DOUBLE)"
 
 
-def _toxic_share(
-    counts: pd.DataFrame, contexts: pd.Series, log_odds: np.ndarray | float, leeway: float
-) -> np.ndarray:
-    """The expected share, or the observed one where so many contexts make it much likelier."""
-    contexts, log_odds = np.asarray(contexts, float), np.clip(log_odds, -12, 12)
-    expected, also_usual = sigmoid(log_odds), sigmoid(log_odds + leeway)
-    observed = (counts["toxic"] / counts["sightings"].clip(lower=1)).to_numpy()
-    usual = np.clip(observed, np.minimum(expected, also_usual), np.maximum(expected, also_usual))
-    own = np.clip((observed * contexts + expected / 2) / (contexts + 0.5), 1e-3, 1 - 1e-3)
-    gain = observed * np.log(own / usual) + (1 - observed) * np.log((1 - own) / (1 - usual))
-    belief = sigmoid(gain * contexts / (1 + contexts / _MOST_SIGHTINGS) - _EVIDENCE_NEEDED)
-    return belief * own + (1 - belief) * expected
+def _overall_log_odds(condition: str) -> str:
+    toxic, sightings = (_steady_sum(f"if({condition}, {n}, 0)") for n in ("toxic", "sightings"))
+    return f"ln(({toxic} + 0.5) / ({sightings} - {toxic} + 0.5))"
+
+
+def _with_share(counts: DataFrame, contexts: str, log_odds: str, leeway: float) -> DataFrame:
+    """Add the expected ``share``, or the observed one where so many contexts make it likelier."""
+
+    def sigmoid(value: str) -> str:
+        return f"1 / (1 + exp(-({value})))"
+
+    def clip(value: str, low: str, high: str) -> str:
+        return f"least(greatest({value}, {low}), {high})"
+
+    levelled = f"evidence / (1 + evidence / {_MOST_SIGHTINGS})"
+    steps = {
+        "evidence": f"CAST({contexts} AS DOUBLE)",
+        "log_odds": clip(log_odds, "-12", "12"),
+        "expected": sigmoid("log_odds"),
+        "also_usual": sigmoid(f"log_odds + {literal(leeway)}"),
+        "observed": "toxic / greatest(sightings, 1)",
+        "usual": clip("observed", "least(expected, also_usual)", "greatest(expected, also_usual)"),
+        "own": clip("(observed * evidence + expected / 2) / (evidence + 0.5)", "0.001", "0.999"),
+        "gain": "observed * ln(own / usual) + (1 - observed) * ln((1 - own) / (1 - usual))",
+        "belief": sigmoid(f"gain * {levelled} - {_EVIDENCE_NEEDED}"),
+        "share": "belief * own + (1 - belief) * expected",
+    }
+    return counts.selectExpr("*", *named(steps)).select(*counts.columns, "share")

@@ -124,10 +124,12 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has not seen the labels of a held-out third."""
     docs, labels = (corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where(~_is_held_out()))
-    scores = docs.select(
-        "doc_id", _is_held_out().alias("held_out"), model.score(F.col("text")).alias("score")
+    return model.with_scores(docs).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
-    return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def _is_held_out() -> Column:

@@ -2,63 +2,61 @@
 
 Spark counts the bigrams of every labelled document. A text's margin is its toxic less its ordinary
 log-likelihood per word, and a logistic curve fitted to the margins of all labelled documents turns
-that into a score from 0 to 1. Only the text is an input of the score, and scoring shuffles nothing.
+that into a score from 0 to 1. Only the text is an input of the score.
 
 Odd input: a text without words scores 0. Labels that are null, or whose document is missing, teach
 nothing; a document with several labels is toxic if any says so, and repeated documents each count.
 Without examples of both classes every text scores 0. Texts are read whole however long. Other
-columns are not read and pass through.
+columns are not read and pass through, but for the one that is to hold the score.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.llm.fitting import sigmoid
-from bordereau.llm.kneser_ney import OCCURRENCES, WORD_BITS, ClassModels, occurrences
-from bordereau.llm.texts import map_texts
+from bordereau.llm.frames import spare_name
+from bordereau.llm.kneser_ney import ClassModels, count_ngrams
+from bordereau.llm.log_ratios import TASK_ENTRIES, LogRatios
 from bordereau.operators.joins import broadcast_if_small
 from bordereau.operators.rows import summarize
 from bordereau.sources.workspace import materialize, temporary_table
 
 THRESHOLD = 0.7
-MAX_ENTRIES = 500_000
 
-# A bigram seen less often is left to the backoff counts.
-_LEAST_BIGRAM_COUNT = 3
 _CALIBRATION_STEPS = 100
 _MARGIN_UNIT = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models and the logistic curve over their margin."""
+    """The ratio of the two language models and the logistic curve over their margin."""
 
-    models: ClassModels
+    ratios: LogRatios
     slope: float
     intercept: float
 
-    def score(self, text: Column) -> Column:
-        """The chance that each text is toxic."""
-        log_odds = _margin(self.models, text) * self.slope + self.intercept
-        return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+    def with_scores(self, docs: DataFrame, into: str = "score") -> DataFrame:
+        """``docs`` with the chance that each text is toxic."""
+        log_odds = _compressed(into) * self.slope + self.intercept
+        score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+        return self.ratios.with_margin(docs, into).withColumn(into, score)
 
     def remove_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs`` that score below the threshold."""
-        return docs.where(self.score(F.col("text")) < threshold)
+        score = spare_name(docs, "score")
+        return self.with_scores(docs, score).where(F.col(score) < threshold).drop(score)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_entries: int = MAX_ENTRIES
+    docs: DataFrame, labels: DataFrame, task_entries: int = TASK_ENTRIES
 ) -> ToxicityModel:
     """Learn from every document whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    All of them are counted. The model then lists the ``max_entries`` most frequent words and as
-    many bigrams, and gives the counts of rarer ones to the backoff. That bounds what is sent to
-    the tasks at 40 bytes times ``max_entries``.
+    ``task_entries`` bounds the words and bigrams that are sent to the tasks. Those beyond it are
+    scored by a join, so it has no effect on any score.
     """
     verdicts = summarize(
         labels.selectExpr("doc_id", "CAST(toxic AS INT)").where("toxic IN (0, 1)"),
@@ -67,54 +65,20 @@ def fit_toxicity(
     )
     verdicts = broadcast_if_small(materialize(verdicts, "labels"))
     examples = docs.select("doc_id", "text").join(verdicts, "doc_id")
-    with temporary_table(_count(examples), "ngram-counts") as counts:
-        words = _most_frequent(counts.where("NOT is_bigram"), max_entries)
-        bigrams = _most_frequent(counts.where("is_bigram"), max_entries)
-    models = ClassModels.from_counts(words, bigrams)
-    return ToxicityModel(models, *_calibrate(models, examples))
-
-
-def _count(examples: DataFrame) -> DataFrame:
-    """The counts of both orders. Each distinct bigram adds one continuation to its second word."""
-    found = map_texts(F.col("text"), occurrences, OCCURRENCES)
-    bigrams = summarize(
-        examples.select("toxic", F.inline_outer(found)),
-        ["bigram"],
-        seen="count(*)",
-        sightings="count_if(context > 0)",
-        toxic="count_if(context > 0 AND toxic = 1)",
-        contexts="bit_or(context)",
-    )
-    orders = f"explode(if(seen < {_LEAST_BIGRAM_COUNT}, array(false), array(false, true)))"
-    # Shares are added as whole millionths, so that the order of adding cannot change the model.
-    return summarize(
-        bigrams.selectExpr("*", f"{orders} AS is_bigram"),
-        ["is_bigram", f"if(is_bigram, bigram, bigram % {1 << WORD_BITS}) AS entry"],
-        seen="sum(seen)",
-        continuations="count(*)",
-        sightings="sum(if(is_bigram, sightings, least(sightings, 1)))",
-        toxic="sum(1000000 * toxic DIV if(is_bigram, 1, greatest(sightings, 1))) / 1e6",
-        contexts="bit_or(if(is_bigram, contexts, 0))",
-    )
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
-    """The entries above the lowest frequency that leaves no more than ``limit`` of them."""
-    frequencies = counts.groupBy("seen").count().toArrow().to_pandas()
-    frequencies = frequencies.sort_values("seen", ascending=False)
-    too_many = frequencies["seen"][frequencies["count"].cumsum() > limit]
-    frequent = counts.where(F.col("seen") > int(max(too_many, default=0))).drop("is_bigram")
-    return frequent.toArrow().sort_by("entry").to_pandas().set_index("entry")
+    with temporary_table(count_ngrams(examples), "ngram-counts") as counts:
+        ratios = LogRatios.of(ClassModels.from_counts(counts), task_entries)
+    return ToxicityModel(ratios, *_calibrate(ratios, examples))
 
 
-def _margin(models: ClassModels, text: Column) -> Column:
+def _compressed(margin: str) -> Column:
     """The margin on a compressed scale, so that very short texts do not dominate the curve."""
-    return F.asinh(map_texts(text, models.margins, "double") / _MARGIN_UNIT)
+    return F.asinh(F.col(margin) / _MARGIN_UNIT)
 
 
-def _calibrate(models: ClassModels, examples: DataFrame) -> tuple[float, float]:
+def _calibrate(ratios: LogRatios, examples: DataFrame) -> tuple[float, float]:
     """Platt scaling on a histogram of the margins: the slope and intercept of the log-odds."""
-    margins = examples.select("toxic", F.round(_margin(models, F.col("text")), 2).alias("margin"))
+    rounded = F.round(_compressed("margin"), 2).alias("margin")
+    margins = ratios.with_margin(examples, "margin").select("toxic", rounded)
     bins = margins.groupBy("margin", "toxic").count().toArrow().drop_null()
     bins = bins.sort_by([("margin", "ascending"), ("toxic", "ascending")])
     margin, toxic, count = (column.to_numpy() for column in bins.columns)

@@ -1,14 +1,18 @@
 """The language models are proper distributions and separate documents they have not seen."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from bordereau.llm import queries
+from bordereau.llm.kneser_ney import CLASSES, ClassModels, count_ngrams, word_sequence
+from bordereau.llm.log_ratios import LogRatios
 from bordereau.llm.toxicity import fit_toxicity
+from bordereau.sources.workspace import materialize
 from tests.books import to_frame
 from tests.llm.corpora import LABELS, documents, prose, with_clashing_columns
 
@@ -23,7 +27,7 @@ def with_phrase(seed, phrase):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     phrases = [INSULT, RUDE_PHRASE, POLITE_PHRASE, POLITE_PHRASE, "", ""]
     texts = [with_phrase(seed, phrases[seed % 6]) for seed in range(900)]
     labels = [(seed, int(seed % 6 < 2)) for seed in range(900)]
@@ -31,20 +35,59 @@ def model(spark):
     texts += [f"{INSULT} lovely weather today"] * 100
     labels += [(at, 1) for at in range(900, 1000)] + [(0, 0), (5, None), (None, 1), (9999, 1)]
     docs = with_clashing_columns(documents(spark, texts), "toxic", "bigram")
-    return fit_toxicity(docs, to_frame(spark, labels, LABELS))
+    return docs, to_frame(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return fit_toxicity(*labelled)
+
+
+@pytest.fixture(scope="module")
+def language_models(labelled):
+    docs, labels = labelled
+    examples = docs.select("doc_id", "text").join(labels.dropna(), "doc_id")
+    return ClassModels.from_counts(materialize(count_ngrams(examples), "counts"))
+
+
+@pytest.fixture(scope="module")
+def chance(language_models):
+    """The probability of a word after another in one class, by the textbook formula."""
+    words = {row.word: row for row in language_models.words.collect()}
+    bigrams = {(row.first, row.second): row for row in language_models.bigrams.collect()}
+
+    def of(name, previous, word):
+        def figure(table, key, column, otherwise):
+            return table[key][f"{name}_{column}"] if key in table else otherwise
+
+        lower_order = figure(words, word, "continuation", language_models.unknown[name])
+        backed_off = figure(words, previous, "backoff", 1) * lower_order
+        return figure(bigrams, (previous, word), "discounted", 0) + backed_off
+
+    return of
 
 
 def scores(spark, model, texts):
-    scored = documents(spark, texts).select(model.score(F.col("text")))
-    return [score for (score,) in scored.collect()]
+    return [row.score for row in sorted(model.with_scores(documents(spark, texts)).collect())]
 
 
-def test_both_models_sum_to_one_after_any_word(model):
+def test_both_models_sum_to_one_after_any_word(language_models, chance):
     unknown = 1
-    words = np.append(model.models.words.to_numpy(), unknown)
-    for previous in words[::20].tolist() + [unknown]:
-        chances = model.models.probabilities(np.full(len(words), previous), words)
-        assert chances.sum(axis=1) == pytest.approx([1, 1], rel=1e-4)
+    words = [unknown, *(row.word for row in language_models.words.collect())]
+    for name in CLASSES:
+        for previous in words:
+            assert sum(chance(name, previous, word) for word in words) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("task_entries", [0, 10_000])
+def test_margins_are_the_likelihood_ratio_word_by_word(spark, language_models, chance, task_entries):
+    texts = [with_phrase(7000, phrase) for phrase in (INSULT, RUDE_PHRASE, "unseen unseen w1 w1")]
+    ratios = LogRatios.of(language_models, task_entries)
+    for row in ratios.with_margin(documents(spark, texts), "margin").collect():
+        previous, words, _ = word_sequence(pa.array([row.text]))
+        pairs = zip(previous, words, strict=True)
+        odds = [chance("toxic", *pair) / chance("ordinary", *pair) for pair in pairs]
+        assert row.margin == pytest.approx(np.log(odds).mean(), abs=1e-6)
 
 
 def test_words_and_their_order_count_but_copies_teach_nothing(spark, model):
@@ -67,11 +110,15 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     assert scores(spark, model, [INSULT]) == [0]
 
 
-def test_a_model_lists_no_more_entries_than_allowed(spark):
-    docs = documents(spark, [prose(seed, 500, vocabulary=10 + seed) for seed in range(20)])
-    labels = to_frame(spark, [(seed, seed % 2) for seed in range(20)], LABELS)
-    models = fit_toxicity(docs, labels, max_entries=15).models
-    assert 0 < len(models.words) <= 15 and 0 < len(models.bigrams) <= 15
+def test_a_model_too_large_for_the_tasks_gives_the_same_scores(spark, labelled, model):
+    split = fit_toxicity(*labelled, task_entries=150)
+    assert 0 < len(split.ratios.frequent.entries) <= 150 < len(model.ratios.frequent.entries)
+    rows = [(seed % 7, with_phrase(seed, RUDE_PHRASE * (seed % 2))) for seed in range(5000, 5020)]
+    rows += [rows[0], rows[0], (None, None), (None, INSULT), (1, "")]
+    docs = with_clashing_columns(documents(spark, rows), "digest", "total", "entry", "_score_rest")
+    whole, joined = (Counter(each.with_scores(docs).collect()) for each in (model, split))
+    assert joined == whole
+    assert split.remove_toxic(documents(spark, [])).collect() == []
 
 
 def test_held_out_documents_are_told_apart(spark, large_book):
