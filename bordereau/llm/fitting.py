@@ -12,11 +12,6 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def logit(probability: np.ndarray) -> np.ndarray:
-    """The log-odds of a probability strictly between 0 and 1."""
-    return np.log(probability) - np.log1p(-probability)
-
-
 def descend(gradients: Callable[..., Weights], start: Weights, steps: int, rate: float) -> Weights:
     """Minimize a loss with Adam, at a rate that falls to zero over the steps.
 

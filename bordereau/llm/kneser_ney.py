@@ -55,7 +55,9 @@ _MOST_SIGHTINGS = 30
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 _OCCURRENCES = "array<struct<bigram: bigint, context: int>>"
-_SHARES = {"ordinary": "(1 - share)", "toxic": "share"}
+_KEPT = f"(seen - {literal(DISCOUNT)})"
+# Each class's part of an amount, given the toxic share.
+_PARTS = {"ordinary": "(1D - {})", "toxic": "{}"}
 
 
 def word_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,16 +74,16 @@ def count_ngrams(examples: DataFrame) -> DataFrame:
 
     An ``entry`` is a word unless it ``is_bigram``. It was ``seen`` so often, and so many of its
     ``sightings`` as evidence were ``toxic``. A word has its number of ``continuations``, the
-    different words before it, and a bigram the bitmap of its ``contexts``.
+    different words before it, and a bigram roughly its number of ``contexts``.
     """
     found = map_texts(F.col("text"), _occurrences, _OCCURRENCES)
     bigrams = summarize(
         examples.select("toxic", F.inline_outer(found)),
         ["bigram"],
+        contexts="bit_count(bit_or(context))",
         seen="count(*)",
         sightings="count_if(context > 0)",
         toxic="count_if(context > 0 AND toxic = 1)",
-        contexts="bit_or(context)",
     )
     orders = f"explode(if(seen < {_LEAST_BIGRAM_COUNT}, array(false), array(false, true)))"
     # Shares are added as whole millionths, so that the order of adding cannot change the model.
@@ -92,7 +94,7 @@ def count_ngrams(examples: DataFrame) -> DataFrame:
         continuations="count(*)",
         sightings="sum(if(is_bigram, sightings, least(sightings, 1)))",
         toxic="sum(1000000 * toxic DIV if(is_bigram, 1, greatest(sightings, 1))) / 1e6",
-        contexts="bit_or(if(is_bigram, contexts, 0))",
+        contexts="max(if(is_bigram, contexts, 0))",
     )
 
 
@@ -101,9 +103,9 @@ class ClassModels:
     """Both models, as tables whose columns begin with the name of a class.
 
     ``words`` has each ``word`` with its ``_continuation`` probability and the ``_backoff`` weight
-    after it. ``unknown`` is the continuation probability of any other word. ``bigrams`` has the
-    ``_discounted`` and the ``_backed_off`` part of the chance of ``second`` after ``first``; a
-    bigram that is not listed has only the latter.
+    after it. ``unknown`` is the continuation probability of any other word. The chance of a word
+    after another is its continuation times the other's backoff, and times the ``_boost`` if
+    ``bigrams`` lists the two as ``first`` and ``second``.
     """
 
     words: DataFrame
@@ -121,20 +123,24 @@ class ClassModels:
         # texts and not their numbers of words. Anything between the two is unremarkable.
         leeway = text_log_odds - log_odds
         spread = (DISCOUNT * size + 1) / (size + 1)
-        words = _with_share(words, "sightings", literal(log_odds), leeway).selectExpr(
-            "word", "seen", "share", f"continuations + {literal(spread - DISCOUNT)} AS pooled"
-        )
-        words = materialize(words, "word-shares")
+        words = _with_share(words, "sightings", literal(log_odds), leeway)
+        words = materialize(words.select("word", "seen", "continuations", "share"), "word-shares")
 
         class_share = 1 / (1 + math.exp(-log_odds))
         unknown = {"ordinary": spread * (1 - class_share), "toxic": spread * class_share}
-        listed = words.selectExpr(*named(_by_class(_steady_sum("pooled * {share}")))).first()
-        masses = {name: listed[name] + unknown[name] for name in CLASSES}
-
-        bigrams = _shared_bigrams(counts.where("is_bigram"), words, log_odds, leeway)
-        words = materialize(_word_probabilities(words, bigrams, masses), "word-probabilities")
+        pooled = _by_class(f"(continuations + {literal(spread - DISCOUNT)}) * {{share}}")
+        listed = words.selectExpr(*map(_steady_sum, pooled.values())).first()
+        masses = {name: mass + unknown[name] for name, mass in zip(CLASSES, listed, strict=True)}
+        continuation = {
+            f"{name}_continuation": f"CAST({pooled[name]} / {literal(masses[name])} AS FLOAT)"
+            for name in CLASSES
+        }
+        words = derive(words, **continuation)
+
+        bigrams = _bigrams(counts.where("is_bigram"), words, log_odds, leeway)
+        bigrams = materialize(bigrams, "bigram-boosts")
         unknown = {name: unknown[name] / masses[name] for name in CLASSES}
-        return cls(words, _bigram_probabilities(bigrams, words), unknown)
+        return cls(_with_backoff(words, bigrams), bigrams, unknown)
 
 
 def _occurrences(texts: pa.Array) -> pa.Array:
@@ -154,56 +160,42 @@ def _occurrences(texts: pa.Array) -> pa.Array:
     )
 
 
-def _shared_bigrams(
-    counts: DataFrame, words: DataFrame, class_log_odds: float, leeway: float
-) -> DataFrame:
-    """Each bigram with the count that is ``kept`` after discounting and its toxic ``share``."""
-    bigrams = derive(
-        counts, first=f"entry DIV {1 << WORD_BITS}", second=f"entry % {1 << WORD_BITS}"
+def _bigrams(counts: DataFrame, words: DataFrame, log_odds: float, leeway: float) -> DataFrame:
+    """Each bigram's toxic ``share`` and boosts, with its first word's share and ``reserve``."""
+    first, second = f"entry DIV {1 << WORD_BITS}", f"entry % {1 << WORD_BITS}"
+    bigrams = derive(counts, first=first, second=second)
+    words = words.where(f"seen >= {_LEAST_BIGRAM_COUNT}")
+    kept = summarize(bigrams, ["first AS word"], kept=f"sum({_KEPT})")
+    firsts = words.join(kept, "word").selectExpr(
+        "word AS first", "share AS first_share", "seen - kept AS reserve"
     )
-    for place in ("first", "second"):
-        odds = words.selectExpr(f"word AS {place}", f"ln(share / (1 - share)) AS {place}_odds")
-        bigrams = bigrams.join(odds, place)
-    expected = f"first_odds + second_odds - {literal(class_log_odds)}"
-    return _with_share(bigrams, "bit_count(contexts)", expected, leeway).selectExpr(
-        "first", "second", "seen", "share", f"seen - {literal(DISCOUNT)} AS kept"
+    seconds = words.selectExpr(
+        "word AS second", "share AS second_share", *(f"{name}_continuation" for name in CLASSES)
     )
+    joined = bigrams.join(materialize(firsts, "reserves"), "first").join(seconds, "second")
+    both = " + ".join(f"ln({share} / (1D - {share}))" for share in ("first_share", "second_share"))
+    shared = _with_share(joined, "contexts", f"{both} - {literal(log_odds)}", leeway)
+    boost = f"CAST(1 + {_KEPT} * {{share}} / ({{reserve}} * {{name}}_continuation) AS FLOAT)"
+    boosts = named(_by_class(boost, "_boost"))
+    return shared.selectExpr("first", "second", "seen", "share", "first_share", "reserve", *boosts)
 
 
-def _word_probabilities(
-    words: DataFrame, bigrams: DataFrame, masses: Mapping[str, float]
-) -> DataFrame:
-    kept = summarize(bigrams, ["first AS word"], **_by_class(_steady_sum("kept * {share}")))
-    steps = {
-        "reserve": "seen - ordinary - toxic",
-        **_by_class("reserve * {share} + {name}", "_total"),
-        **_by_class("reserve * {share} / {name}_total", "_backoff"),
-    }
-    for name, share in _SHARES.items():
-        steps[f"{name}_continuation"] = f"pooled * {share} / {literal(masses[name])}"
-    joined = words.join(kept, "word", "left").fillna(0.0, CLASSES)
-    return joined.selectExpr("word", "seen", *named(steps)).drop("reserve")
-
-
-def _bigram_probabilities(bigrams: DataFrame, words: DataFrame) -> DataFrame:
-    def of_word(place: str, *figures: str) -> DataFrame:
-        columns = (f"{name}_{figure}" for name in CLASSES for figure in figures)
-        return words.selectExpr(f"word AS {place}", *columns)
-
-    parts = {
-        **_by_class("kept * {share} / {name}_total", "_discounted"),
-        **_by_class("{name}_backoff * {name}_continuation", "_backed_off"),
-    }
-    return (
-        bigrams.join(of_word("second", "continuation"), "second")
-        .join(of_word("first", "total", "backoff"), "first")
-        .selectExpr("first", "second", "seen", *named(parts))
-    )
+def _with_backoff(words: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Add the part of the chances after each word that its listed bigrams leave over."""
+    backoff = f"{{reserve}} / ({{reserve}} + {_steady_sum(_KEPT + ' * {share}')})"
+    backoffs = _by_class(f"CAST({backoff} AS FLOAT)", "_backoff")
+    listed = summarize(bigrams, ["first AS word", "first_share", "reserve"], **backoffs)
+    return words.join(listed.select("word", *backoffs), "word", "left").fillna(1, list(backoffs))
 
 
 def _by_class(template: str, suffix: str = "") -> dict[str, str]:
-    """A column per class, from SQL that mentions the class's ``{name}`` or ``{share}``."""
-    return {name + suffix: template.format(name=name, share=_SHARES[name]) for name in CLASSES}
+    """A column per class, from SQL that mentions its ``{name}``, ``{share}`` or ``{reserve}``."""
+    return {
+        name + suffix: template.format(
+            name=name, share=part.format("share"), reserve=f"reserve * {part.format('first_share')}"
+        )
+        for name, part in _PARTS.items()
+    }
 
 
 def _steady_sum(amount: str) -> str:
@@ -236,6 +228,6 @@ def _with_share(counts: DataFrame, contexts: str, log_odds: str, leeway: float)
         "own": clip("(observed * evidence + expected / 2) / (evidence + 0.5)", "0.001", "0.999"),
         "gain": "observed * ln(own / usual) + (1 - observed) * ln((1 - own) / (1 - usual))",
         "belief": sigmoid(f"gain * {levelled} - {_EVIDENCE_NEEDED}"),
-        "share": "belief * own + (1 - belief) * expected",
+        "share": "CAST(belief * own + (1 - belief) * expected AS FLOAT)",
     }
     return counts.selectExpr("*", *named(steps)).select(*counts.columns, "share")

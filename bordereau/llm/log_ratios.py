@@ -110,8 +110,7 @@ def _weights(models: ClassModels, per_word: float) -> DataFrame:
     bigrams = models.bigrams.selectExpr(
         f"shiftleft(first, {WORD_BITS}) + second AS entry",
         "seen",
-        """log1p(toxic_discounted / toxic_backed_off)
-            - log1p(ordinary_discounted / ordinary_backed_off) AS weight""",
+        "ln(toxic_boost / ordinary_boost) AS weight",
     )
     return words.union(bigrams).withColumn("weight", F.rint(F.col("weight") * _UNITS).cast("int"))
 

@@ -52,7 +52,7 @@ def language_models(labelled):
 
 @pytest.fixture(scope="module")
 def chance(language_models):
-    """The probability of a word after another in one class, by the textbook formula."""
+    """The probability of a word after another in one class, looked up in the tables."""
     words = {row.word: row for row in language_models.words.collect()}
     bigrams = {(row.first, row.second): row for row in language_models.bigrams.collect()}
 
@@ -62,7 +62,7 @@ def chance(language_models):
 
         lower_order = figure(words, word, "continuation", language_models.unknown[name])
         backed_off = figure(words, previous, "backoff", 1) * lower_order
-        return figure(bigrams, (previous, word), "discounted", 0) + backed_off
+        return figure(bigrams, (previous, word), "boost", 1) * backed_off
 
     return of
 
@@ -80,7 +80,7 @@ def test_both_models_sum_to_one_after_any_word(language_models, chance):
 
 
 @pytest.mark.parametrize("task_entries", [0, 10_000])
-def test_margins_are_the_likelihood_ratio_word_by_word(spark, language_models, chance, task_entries):
+def test_margins_are_the_mean_log_likelihood_ratio(spark, language_models, chance, task_entries):
     texts = [with_phrase(7000, phrase) for phrase in (INSULT, RUDE_PHRASE, "unseen unseen w1 w1")]
     ratios = LogRatios.of(language_models, task_entries)
     for row in ratios.with_margin(documents(spark, texts), "margin").collect():
