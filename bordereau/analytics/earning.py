@@ -18,8 +18,8 @@ from bordereau.plans.vocabulary import SUBLINES
 def monthly_earnings(fact: DataFrame, years: range) -> DataFrame:
     """Each subline's written and earned premium and unearned reserve at every month end."""
     sublines = constant_frame(fact.sparkSession, {"sub": "string"}, [(sub,) for sub in SUBLINES])
-    entries = union_all([_earning_entries(fact, ["sub"], years, months=1), sublines])
-    return _accumulate(entries, ["sub"], 12 * len(years)).selectExpr(
+    entries = summarize(_visits(fact, years, months=1), ["sub", "period"], **_earnings())
+    return _accumulate(union_all([entries, sublines]), ["sub"], 12 * len(years)).selectExpr(
         "sub",
         f"last_day({month_start('period', years.start)}) AS month_end",
         "written AS written_in_month",
@@ -32,14 +32,15 @@ def monthly_earnings(fact: DataFrame, years: range) -> DataFrame:
 def calendar_year_results(fact: DataFrame, by: Sequence[str], years: range) -> DataFrame:
     """Each group's premium earned in a calendar year, against the losses that happened in it."""
     in_years = f"{IS_CLAIM} AND acc_year >= {years.start} AND acc_year < {years.stop}"
-    losses = summarize(
-        fact,
-        [*by, f"if({in_years}, acc_year - {years.start} + 1, 0) AS period"],
-        claim_rows="count(*)",
-        incurred="sum(tl_inc_indem)",
-        incurred_alae="sum(i_alae)",
+    accident_period = f"if({in_years}, acc_year - {years.start} + 1, 0)"
+    entries = summarize(
+        _visits(fact, years, months=12, once_more=True),
+        [*by, f"coalesce(period, {accident_period}) AS period"],
+        **_earnings(),
+        claim_rows="count_if(period IS NULL)",
+        incurred="sum(if(period IS NULL, tl_inc_indem, 0))",
+        incurred_alae="sum(if(period IS NULL, i_alae, 0))",
     )
-    entries = union_all([_earning_entries(fact, by, years, months=12), losses])
     return _accumulate(entries, by, len(years)).selectExpr(
         *by,
         f"{years.start} + period - 1 AS calendar_year",
@@ -51,11 +52,11 @@ def calendar_year_results(fact: DataFrame, by: Sequence[str], years: range) -> D
     )
 
 
-def _earning_entries(fact: DataFrame, by: Sequence[str], years: range, months: int) -> DataFrame:
-    """Per group and period: the premium written, that which finished earning, and the rest's share.
+def _visits(fact: DataFrame, years: range, months: int, once_more: bool = False) -> DataFrame:
+    """Each row in every ``period`` of its own term, with the days ``elapsed`` at the period's end.
 
-    Periods last ``months`` months and count from 1; period 0 is all time before them. A row is
-    visited only in the periods of its own term, and its share is rounded as the fact rounds it.
+    Periods last ``months`` months and count from 1; period 0 is all time before them. With
+    ``once_more`` every row also comes without a period, for amounts that do not follow the term.
     """
     ends = [date(years.start - 1, 12, 31)] + [
         date(year, month, calendar.monthrange(year, month)[1])
@@ -75,19 +76,26 @@ def _earning_entries(fact: DataFrame, by: Sequence[str], years: range, months: i
     )
     final = len(ends) - 1
     visited = f"if(is_valued AND first <= {final}, sequence(first, least(last, {final})), NULL)"
-    visits = derive(
+    if once_more:
+        visited = f"concat(coalesce({visited}, array()), array(CAST(NULL AS INT)))"
+    return derive(
         derive(spans, period=f"explode({visited})"),
-        elapsed=f"datediff({array_of(ends)}[period], policy_eff_date)",
+        elapsed=f"datediff(get({array_of(ends)}, period), policy_eff_date)",
     )
+
+
+def _earnings() -> dict[str, str]:
+    """Totals over visits: the premium written, that which finished earning, and the rest's share.
+
+    A share is rounded as the fact rounds it.
+    """
     units, thousandths = prorate("wprem", "elapsed", "term")
-    return summarize(
-        visits,
-        [*by, "period"],
-        written="sum(if(period = first, wprem, 0))",
-        finished="sum(if(period = last, wprem, 0))",
-        units=f"sum(if(period < last, {units}, 0))",
-        thousandths=f"sum(if(period < last, {thousandths}, 0))",
-    )
+    return {
+        "written": "sum(if(period = first, wprem, 0))",
+        "finished": "sum(if(period = last, wprem, 0))",
+        "units": f"sum(if(period < last, {units}, 0))",
+        "thousandths": f"sum(if(period < last, {thousandths}, 0))",
+    }
 
 
 def _accumulate(entries: DataFrame, by: Sequence[str], periods: int) -> DataFrame:

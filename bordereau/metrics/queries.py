@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bordereau.book import Book
 from bordereau.metrics import breakdowns, series
 from bordereau.metrics.request import Between, MetricRequest, OneOf
+from bordereau.operators.rows import computed_once
 from bordereau.plans.calendar import Calendar, reporting_years
 from bordereau.plans.vocabulary import CLAIM_STATUSES
 
@@ -35,7 +36,8 @@ def metrics_subline_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """All metrics of recent occurrence policies in three states, by state, class and size."""
-    return RECENT_OCCURRENCE_BUSINESS.answer(Book(spark, folder).fact())
+    fact = computed_once(Book(spark, folder).fact(), "policy_eff_date")
+    return RECENT_OCCURRENCE_BUSINESS.answer(fact)
 
 
 def metrics_by_policy(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,15 @@ def filter_derived(frame: DataFrame, condition: str) -> DataFrame:
     return derive(frame, _kept=f"explode(if({condition}, array(true), NULL))").drop("_kept")
 
 
+def computed_once(frame: DataFrame, column: str) -> DataFrame:
+    """The same rows, with later filters on ``column`` using its value and not its definition.
+
+    Unlike :func:`filter_derived` this needs no say in the filters, and those on other columns are
+    still pushed down.
+    """
+    return frame.withColumn(column, F.explode(F.array(column)))
+
+
 def explode_matches(frame: DataFrame, conditions: Mapping[str, str], into: str) -> DataFrame:
     """One row per row and true condition, with the condition's name in the column ``into``."""
     if any(not name or ";" in name for name in conditions):

@@ -69,6 +69,16 @@ def test_reports_on_all_layers_scan_the_feed_twice(spark, awkward_book, name):
     assert len(re.findall(r"ReadSchema: .*wrt_prem", plan)) == 2
 
 
+def test_earned_premium_and_losses_by_year_share_one_scan(spark, sample_book):
+    plan = explain(LAZY_QUERIES["accident_year_results"](spark, sample_book))
+    assert plan.count("ReadSchema") == 1
+
+
+def test_a_request_filtered_by_date_parses_each_policy_date_once(spark, sample_book):
+    plan = explain(LAZY_QUERIES["metrics_filtered"](spark, sample_book))
+    assert plan.count("RLIKE") == 2 * len(POLICY_DATE_FORMS)
+
+
 def test_a_narrow_question_reads_only_the_raw_columns_behind_it(spark, sample_book):
     plan = explain(Book(spark, sample_book).fact().groupBy("sub").sum("wprem"))
     assert "ReadSchema: struct<asl:decimal(38,1),wrt_prem:decimal(38,0)>" in plan
