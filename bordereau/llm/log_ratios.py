@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,23 +35,31 @@ _USES = "array<struct<entry: bigint, uses: bigint>>"
 
 @dataclass(frozen=True)
 class TaskWeights:
-    """The entries that tasks hold. The last of the ``weights`` is 0 and stands for all others."""
+    """The entries that tasks hold: an index of them, and their weights with a 0 for all others."""
 
-    entries: pd.Index
-    weights: np.ndarray
+    table: Broadcast
+
+    @classmethod
+    def of(cls, weights: DataFrame) -> "TaskWeights":
+        """Broadcast a bounded table of ``entry`` and ``weight``."""
+        rows = weights.toArrow()
+        table = pd.Index(rows["entry"].to_numpy()), np.pad(rows["weight"], (0, 1))
+        return cls(weights.sparkSession.sparkContext.broadcast(table))
 
     def totals(self, texts: pa.Array) -> pa.Array:
         """Per text, the ``total`` of these weights and its ``length``: its words and a boundary."""
         entries, bounds = _entries(texts)
-        weights = self.weights[self.entries.get_indexer(entries)]
-        fields = {"total": sums(weights, bounds), "length": np.diff(bounds) // 2}
+        index, weights = self.table.value
+        found = weights[index.get_indexer(entries)]
+        fields = {"total": sums(found, bounds), "length": np.diff(bounds) // 2}
         return pa.record_batch(fields).to_struct_array()
 
     def others(self, texts: pa.Array) -> pa.Array:
         """Per text, each ``entry`` that is not held here and its number of ``uses``."""
         entries, bounds = _entries(texts)
         found = pd.DataFrame({"text": owners(np.diff(bounds)), "entry": entries})
-        missing = found[self.entries.get_indexer(entries) < 0]
+        index, _ = self.table.value
+        missing = found[index.get_indexer(entries) < 0]
         uses = missing.groupby(["text", "entry"]).size().reset_index(name="uses")
         return pa.ListArray.from_arrays(
             np.searchsorted(uses["text"], np.arange(len(texts) + 1)).astype(np.int32),
@@ -72,8 +81,7 @@ class LogRatios:
         per_word = math.log(models.unknown["toxic"] / models.unknown["ordinary"])
         table = materialize(_weights(models, per_word), "log-ratios")
         cut = _highest_rare_frequency(table, task_entries)
-        held = table.where(F.col("seen") > cut).drop("seen").toArrow()
-        frequent = TaskWeights(pd.Index(held["entry"].to_numpy()), np.pad(held["weight"], (0, 1)))
+        frequent = TaskWeights.of(table.where(F.col("seen") > cut).drop("seen"))
         return cls(per_word, frequent, table.where(F.col("seen") <= cut) if cut else None)
 
     def with_margin(self, docs: DataFrame, into: str) -> DataFrame:

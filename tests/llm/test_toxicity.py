@@ -112,7 +112,8 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 
 def test_a_model_too_large_for_the_tasks_gives_the_same_scores(spark, labelled, model):
     split = fit_toxicity(*labelled, task_entries=150)
-    assert 0 < len(split.ratios.frequent.entries) <= 150 < len(model.ratios.frequent.entries)
+    some, every = (each.ratios.frequent.table.value[0] for each in (split, model))
+    assert 0 < len(some) <= 150 < len(every)
     rows = [(seed % 7, with_phrase(seed, RUDE_PHRASE * (seed % 2))) for seed in range(5000, 5020)]
     rows += [rows[0], rows[0], (None, None), (None, INSULT), (1, "")]
     docs = with_clashing_columns(documents(spark, rows), "digest", "total", "entry", "_score_rest")
