@@ -9,6 +9,7 @@ from bordereau.cli import building, reporting, stored_reports, streams
 from bordereau.cli.options import UsageError, require_separate_outputs
 from bordereau.quality.settings import SettingsError
 from bordereau.session import get_session
+from bordereau.sources.workspace import working_tables
 
 COMMANDS = (*building.COMMANDS, *reporting.COMMANDS, *stored_reports.COMMANDS, *streams.COMMANDS)
 
@@ -24,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     try:
         require_separate_outputs(args)
-        failed = args.run(get_session(), args)
+        with working_tables():
+            failed = args.run(get_session(), args)
     except _WRONG_USAGE as error:
         parser.error(str(error).splitlines()[0])
     return 1 if failed else 0

@@ -1,13 +1,14 @@
 """Working storage that every executor can reach and that outlives any one of them.
 
-It lies under ``spark.checkpoint.dir``. Results are read from it lazily, so only temporary tables
-are removed: give that folder an expiry rule.
+It lies under ``spark.checkpoint.dir``. Results are read from it lazily, so a table is removed only
+where a block marks the end of its use. Give that folder an expiry rule for the rest.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from bordereau.sources.files import remove_tree
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
@@ -24,7 +27,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute the frame once into the shared folder and read it from there, without lineage."""
-    return _store(frame, scratch_path(frame.sparkSession, purpose))
+    return _store(frame, _table_path(frame.sparkSession, purpose))
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove what it materialized on the way."""
+    path = _table_path(spark, purpose)
+    with working_tables():
+        return _store(compute(), path)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove the tables that this thread materializes within the block, however the block ends.
+
+    Frames that read them cannot be used afterwards. Of nested blocks, the innermost owns a table.
+    """
+    with ExitStack() as removals:
+        removals.callback(_REMOVALS.reset, _REMOVALS.set(removals))
+        yield
 
 
 @contextmanager
@@ -50,6 +73,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
+def _table_path(spark: SparkSession, purpose: str) -> str:
+    path = scratch_path(spark, purpose)
+    if removals := _REMOVALS.get():
+        removals.callback(remove_tree, spark, path)
+    return path
+
+
 def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

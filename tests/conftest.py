@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from bordereau.sources import workspace
 from tests.books import write_awkward_book, write_book
 
 
@@ -25,6 +26,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def stored_tables(tmp_path_factory, monkeypatch):
+    """Gives the test a shared folder of its own, and lists the purposes of the tables in it."""
+    shared = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(workspace, "_shared_folder", lambda spark: str(shared))
+    return lambda: sorted(table.name.rpartition("-")[0] for table in shared.glob("bordereau/*"))
+
+
 @pytest.fixture(scope="session")
 def sample_book():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

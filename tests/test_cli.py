@@ -134,6 +134,13 @@ def test_a_history_is_restated_with_a_named_lookup_set(run, stored, tmp_path):
     assert_same_rows(stored("history", "sub"), [("A",)])
 
 
+def test_a_command_leaves_no_working_table(run, stored, stored_tables, tmp_path):
+    (tmp_path / "asl_to_subline.csv").write_text("asl_normalized,subline\n171,A\n")
+    assert run(f"build {FEED} --lookups @ --target @/fact") == 0
+    assert stored("fact", "sub") == [("A",), ("A",)]
+    assert stored_tables() == []
+
+
 def test_faulty_lookups_fail_their_load(run, tmp_path):
     (tmp_path / "codes.csv").write_text("map_name,raw_code,mapped_code\nm,1,a\nm,1,b\n")
     (tmp_path / "bands.csv").write_text("set_name,applies_to,band,band_min,band_max\n")
