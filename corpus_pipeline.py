@@ -8,6 +8,7 @@ Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER TARGET`` to write a fo
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from bordereau.llm.queries import SHARDS, SOURCE_WEIGHTS, corpus_table
 from bordereau.llm.sharding import assign_shards, stored_size, write_shards
 from bordereau.llm.toxicity import fit_toxicity
 from bordereau.session import get_session
-from bordereau.sources.workspace import materialize
+from bordereau.sources.workspace import materialize_result, working_tables
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +61,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's ``documents`` after all stages, each read back from the shared folder."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """The folder's ``documents`` after all stages, each read back from the shared folder.
+
+    Once a stage is stored, its working tables and the result of the stage before it are removed,
+    so the shared folder holds the results of two stages at most.
+    """
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return corpus_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return materialize_result(
+        spark, lambda: stage(spark, _after(earlier, spark, sf_dir), sf_dir), name
+    )
 
 
 def main() -> None:
@@ -71,7 +84,8 @@ def main() -> None:
     parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("target", help="folder that gets one subfolder per shard")
     options = parser.parse_args()
-    write_shards(run(get_session(), options.corpus), options.target)
+    with working_tables():
+        write_shards(run(get_session(), options.corpus), options.target)
 
 
 if __name__ == "__main__":

@@ -16,7 +16,9 @@ def write_corpus(folder, documents=(), labels=(), benchmark=()):
     return str(folder)
 
 
-def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monkeypatch):
+def test_each_stage_takes_effect_and_clean_documents_stay(
+    spark, tmp_path, monkeypatch, stored_tables
+):
     def text(seed, middle=""):
         start, end = (prose(each, 20, vocabulary=200) for each in (seed, seed + 5000))
         return f"{start} {middle} {end}"
@@ -35,6 +37,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monke
 
     result = corpus_pipeline.run(spark, folder)
     rows = result.collect()
+    assert stored_tables() == ["sharding"]
     assert result.columns == [*SCHEMA, "shard", "slot"]
     copies = Counter(row.doc_id for row in rows if row.source == "small")
     assert copies == dict.fromkeys(range(152), 3)
