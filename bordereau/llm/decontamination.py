@@ -10,14 +10,14 @@ counts if it is ``window`` words long or is the whole of a shorter item.
 
 Odd input: null and empty texts have no words, so such documents are clean and such items match
 nothing. A text longer than a shard is a shard of its own. Items that share an id count as one, and
-a null id reads as ''. Rows of the corpus that share an id are reported as one, but are removed or
-kept each by its own text. An empty benchmark leaves every document clean.
+a null id reads as ''. Each row of the corpus is reported, and removed or kept, by its own text,
+even if its id is null or repeated. An empty benchmark leaves every document clean.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bordereau.llm.ragged import bounds_of, portions, run_bounds
 from bordereau.llm.suffix_array import STOP, Matches, SuffixArray
-from bordereau.llm.texts import ALPHANUMERIC_WORD, Words, map_texts
+from bordereau.llm.texts import ALPHANUMERIC_WORD, Words, map_texts, text_digest
 from bordereau.operators.rows import summarize, union_all
 from bordereau.sources.workspace import materialize
 
@@ -47,23 +47,17 @@ _LONGEST = "item_id string, item_word bigint, length bigint, doc_id bigint, doc_
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """One row per document with what it quotes from the benchmark.
+    """For each row of ``docs``, its ``doc_id`` and what it quotes from the benchmark.
 
     ``n_words`` counts its words, ``hit_words`` lists the places from 0 of those inside a match,
     ``longest_match`` is in words, and ``item_ids`` are the quoted items, sorted as strings.
     """
-    per_block = [
-        docs.select("doc_id", _findings(block).alias("found")).select("doc_id", "found.*")
+    per_block = (
+        docs.select("doc_id", text_digest().alias("digest"), F.inline(F.array(_findings(block))))
         for block in _blocks(benchmark, window, block_bytes)
-    ]
-    return summarize(
-        union_all(per_block),
-        ["doc_id"],
-        n_words="max(n_words)",
-        longest_match="max(longest_match)",
-        hit_words="sort_array(array_distinct(flatten(collect_set(hit_words))))",
-        item_ids="sort_array(array_distinct(flatten(collect_set(item_ids))))",
     )
+    found = reduce(_with_more_findings, per_block).drop("digest")
+    return found.withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
 
 
 def remove_contaminated(
@@ -151,6 +145,19 @@ def _findings(block: _TestBlock) -> Column:
     return map_texts(F.col("text"), partial(_examine_shard, block), _FINDINGS, SHARD_BYTES)
 
 
+def _with_more_findings(found: DataFrame, more: DataFrame) -> DataFrame:
+    """Add the findings of another block, of which only one row per quoting text is stored."""
+    quoting = more.where("longest_match > 0").selectExpr(
+        "digest", "struct(longest_match, hit_words, item_ids) AS more"
+    )
+    merged = {"longest_match": F.greatest("longest_match", "more.longest_match")} | {
+        name: F.sort_array(F.coalesce(F.array_union(name, f"more.{name}"), name))
+        for name in ("hit_words", "item_ids")
+    }
+    joined = found.join(materialize(quoting.distinct(), "quoting-texts"), "digest", "left")
+    return joined.withColumns(merged).select(*found.columns)
+
+
 def _examine_shard(block: _TestBlock, texts: pa.Array) -> pa.Array:
     shard, index, matches = block.search(texts)
 

@@ -13,14 +13,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.functions.sql import literal
 from bordereau.llm.frames import spare_name
 from bordereau.llm.kneser_ney import WORD_BITS, ClassModels, word_sequence
 from bordereau.llm.ragged import owners, sums
-from bordereau.llm.texts import map_texts
+from bordereau.llm.texts import map_texts, text_digest
 from bordereau.operators.joins import broadcast_if_small
 from bordereau.operators.rows import summarize
 from bordereau.sources.workspace import materialize
@@ -90,7 +90,7 @@ class LogRatios:
         total, rest = held["total"], spare_name(docs, f"{into}_rest")
         if self.rare is not None:
             totals = broadcast_if_small(self._rare_totals(docs).select(F.struct("*").alias(rest)))
-            docs = docs.join(totals, _digest() == F.col(rest)["digest"], "left")
+            docs = docs.join(totals, text_digest() == F.col(rest)["digest"], "left")
             total += F.coalesce(F.col(rest)["total"], F.lit(0))
         margin = F.when(held["length"] > 1, total / _UNITS / held["length"] + self.per_word)
         return docs.withColumn(into, margin).drop(rest)
@@ -98,7 +98,7 @@ class LogRatios:
     def _rare_totals(self, docs: DataFrame) -> DataFrame:
         """The ``total`` weight of the rare entries in each distinct text that has any."""
         others = map_texts(F.col("text"), self.frequent.others, _USES)
-        asked = docs.select(_digest().alias("digest"), F.inline_outer(others))
+        asked = docs.select(text_digest().alias("digest"), F.inline_outer(others))
         found = asked.join(self.rare.drop("seen"), "entry").distinct()
         return materialize(summarize(found, ["digest"], total="sum(uses * weight)"), "rare-totals")
 
@@ -137,7 +137,3 @@ def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Two entries for each word, its own and that of the bigram it ends, and the texts' bounds."""
     previous, words, bounds = word_sequence(texts)
     return np.column_stack([~words, previous << WORD_BITS | words]).ravel(), 2 * bounds
-
-
-def _digest() -> Column:
-    return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))

@@ -36,6 +36,11 @@ def map_texts(
     return over_slices(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def text_digest() -> Column:
+    """128 bits that stand for ``text`` in a join. Null has the digest of an empty text."""
+    return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     for portion in portions(pc.binary_length(texts).to_numpy(), slice_bytes):
         yield texts[portion]

@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tests.plans import explain
 
 SYMBOLS = st.lists(st.sampled_from([0, 1, 1, 1, 2, 2, 3]), max_size=40).map(lambda run: [*run, 0])
 
@@ -88,6 +89,24 @@ def test_quoting_documents_go_and_all_others_stay_as_they_are(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), clean)
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 4])
+def test_rows_that_share_an_id_or_have_none_are_each_reported(spark, block_bytes):
+    rows = [(1, "a b x c d"), (1, "a b x c d"), (1, "clean"), (None, "x c d"), (None, None)]
+    docs = with_clashing_columns(documents(spark, rows), "digest", "more")
+    benchmark = to_frame(spark, [(9, "a b"), (10, "c d")], BENCHMARK)
+    found = find_contamination(docs, benchmark, block_bytes=block_bytes)
+    shown = "doc_id", "n_words", "CAST(hit_words AS STRING)", "array_join(item_ids, ',')"
+    expected = [(1, 5, "[0, 1, 3, 4]", "10,9")] * 2
+    expected += [(1, 1, "[]", ""), (None, 3, "[1, 2]", "10"), (None, 0, "[]", "")]
+    assert_same_rows(found.selectExpr(*shown).collect(), expected)
+
+
+def test_one_block_is_searched_once_and_without_a_shuffle(spark):
+    docs, benchmark = documents(spark, ["a b"]), to_frame(spark, [(1, "a b")], BENCHMARK)
+    plan = explain(find_contamination(docs, benchmark), "simple")
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["a b"]), to_frame(spark, [(1, "a b")], BENCHMARK)
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 1
