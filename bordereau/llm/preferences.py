@@ -6,9 +6,10 @@ prompt. What follows on either side is its completion, with the spans of charact
 what the assistant says and its end marker. The spans come from the turns' lengths, so a marker
 inside a text cannot move them.
 
-Finding where a pair parts takes only aggregates. A record holds a bounded range of turn numbers,
-and a conversation that goes beyond it continues in further ``piece`` rows, so a task gathers
-only the rows of one such range.
+The turns are shuffled once, into records, where the two sides are compared. A record holds a
+bounded range of turn numbers, and a conversation that goes beyond it continues in further ``piece``
+rows, so a task gathers only the rows of one such range. Where such a long pair parts is found
+beforehand, by aggregates over digests of its turns.
 
 Odd input: a null text is empty, a null role is ``unknown``, and a null turn number comes before all
 others. Null is a conversation id like any other. Repeated rows count once, and different rows with
@@ -82,28 +83,27 @@ def format_preferences(
     ``_mask`` of spans for each, and ``usable``: whether both sides have a turn to train on.
     """
     turns = union_all([_turns(chosen, "chosen"), _turns(rejected, "rejected")])
-    partings = materialize(_partings(turns, template), "partings")
-    entries = "sort_array(collect_set(struct(turn, role, text, side)))"
     piece = f"greatest(turn, 0) DIV {piece_turns:d} AS piece"
-    pieces = summarize(turns, ["conv_id", piece], entries=entries)
-    joined = pieces.join(broadcast_if_small(partings), F.expr("conv_id <=> pair_id"))
+    in_order = "sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE side = '{}'))"
+    pieces = summarize(turns, ["conv_id", piece], **{side: in_order.format(side) for side in SIDES})
+    outlines = materialize(_outlines(_of_long_pairs(turns, piece_turns), template), "outlines")
+    joined = pieces.join(broadcast_if_small(outlines), F.expr("conv_id <=> pair_id"), "left")
+    outlined = joined.withColumn("outline", F.coalesce("outline", _own_outline(template)))
+    parting = F.col("outline.parting")
 
     def part(side: str, shared: bool) -> Column:
-        def belongs(entry: Column) -> Column:
-            is_shared = F.coalesce(entry["turn"] < F.col("parting"), F.lit(True))
-            return (entry["side"] == side) & (is_shared == shared)
-
-        return F.filter("entries", belongs)
+        return F.filter(side, lambda at: F.coalesce(at["turn"] < parting, F.lit(True)) == shared)
 
     prompt = part("chosen", shared=True)
-    return joined.select(
+    chosen_trains, rejected_trains = (F.col(f"outline.last_{side}") >= parting for side in SIDES)
+    return outlined.select(
         "conv_id",
         "piece",
         F.size(prompt).alias("n_prompt_turns"),
         template.render(prompt).alias("prompt"),
         *(template.render(part(side, shared=False)).alias(side) for side in SIDES),
         *(template.loss_spans(part(side, shared=False)).alias(f"{side}_mask") for side in SIDES),
-        "usable",
+        F.coalesce(chosen_trains & rejected_trains, F.lit(False)).alias("usable"),
     )
 
 
@@ -117,8 +117,29 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _partings(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per pair, the first turn number at which the sides differ, null if there is none."""
+def _own_outline(template: ChatTemplate) -> Column:
+    """A record's turn numbers of first difference and of each side's last trained turn, or null."""
+
+    def difference(one: Column, other: Column) -> Column:
+        return F.when(~one.eqNullSafe(other), F.least(one["turn"], other["turn"]))
+
+    def last_trained(side: str) -> Column:
+        trained = F.filter(side, lambda turn: turn["role"] == template.trained_role)
+        return F.array_max(trained["turn"]).alias(f"last_{side}")
+
+    parting = F.array_min(F.zip_with(*SIDES, difference)).alias("parting")
+    return F.struct(parting, *map(last_trained, SIDES))
+
+
+def _of_long_pairs(turns: DataFrame, piece_turns: int) -> DataFrame:
+    """All turns of the pairs that go on beyond their first record."""
+    late = turns.where(F.col("turn") >= piece_turns).selectExpr("conv_id AS pair_id")
+    pairs = materialize(late.distinct(), "long-pairs")
+    return turns.join(broadcast_if_small(pairs), F.expr("conv_id <=> pair_id"), "semi")
+
+
+def _outlines(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each pair's ``outline`` as :func:`_own_outline` gives it, without gathering its turns."""
     contents = summarize(
         turns.withColumn("trained", F.col("role") == template.trained_role),
         ["conv_id", "turn", "trained", "role", "unhex(md5(text)) AS content"],
@@ -130,5 +151,4 @@ def _partings(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         parting="min(turn) FILTER (WHERE chosen != rejected)",
         **{f"last_{side}": f"max(turn) FILTER (WHERE trained AND {side})" for side in SIDES},
     )
-    usable = "coalesce(last_chosen >= parting AND last_rejected >= parting, false) AS usable"
-    return pairs.selectExpr("pair_id", "parting", usable)
+    return pairs.selectExpr("pair_id", "struct(parting, last_chosen, last_rejected) AS outline")

@@ -1,5 +1,9 @@
 """Preference records, worked out by hand. All chat turns are made up."""
 
+import random
+
+import pytest
+
 from bordereau.llm.preferences import ChatTemplate, format_preferences
 from tests.books import to_frame
 from tests.llm.corpora import with_clashing_columns
@@ -60,6 +64,35 @@ def test_a_long_conversation_continues_in_further_pieces(spark):
     assert trained(pieces[1], "rejected") == ["no<|im_end|>"]
 
 
+def brute_force(chosen, rejected):
+    parting = min((turn for turn, _, _ in chosen ^ rejected), default=float("inf"))
+    prompt = [row for row in sorted(chosen) if row[0] < parting]
+    rests = [[row for row in sorted(rows) if row[0] >= parting] for rows in (chosen, rejected)]
+    texts = ["".join(f"[{role}:{text}] " for _, role, text in rows) for rows in (prompt, *rests)]
+    return texts, all(any(role == "a" for _, role, _ in rows) for rows in rests)
+
+
+@pytest.mark.parametrize("piece_turns", [1024, 3])
+def test_records_equal_brute_force_however_pairs_are_cut_into_pieces(spark, piece_turns):
+    dice = random.Random(0)
+
+    def some_turns(count):
+        return {(dice.randrange(-1, 6), dice.choice("ua"), dice.choice("xy")) for _ in range(count)}
+
+    commons = [some_turns(1 + at % 7) for at in range(200)]
+    pairs = [[common | some_turns(dice.randrange(3)) for _ in range(2)] for common in commons]
+    sides = (
+        to_frame(spark, [(at, *row) for at, rows in enumerate(side) for row in rows], TURNS)
+        for side in zip(*pairs, strict=True)
+    )
+    found = format_preferences(*sides, SHORT, piece_turns).orderBy("piece").collect()
+    for at, pair in enumerate(pairs):
+        own, (texts, usable) = [row for row in found if row.conv_id == at], brute_force(*pair)
+        names = "prompt", "chosen", "rejected"
+        assert ["".join(row[name] for row in own) for name in names] == texts
+        assert {row.usable for row in own} == {usable}
+
+
 def test_no_turns_give_no_records(spark):
     nothing = to_frame(spark, [], TURNS)
     assert format_preferences(nothing, nothing).collect() == []
