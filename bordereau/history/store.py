@@ -23,7 +23,8 @@ from bordereau.sources.fact_table import read_fact, replace_submissions, require
 from bordereau.sources.schemas import DELIVERIES, HISTORY
 from bordereau.sources.tables import conform, read_stored
 
-RECORDS_PER_FILE = 2_000_000
+# A task holds about this many records at most, at nearly 2 KB each, to deduplicate and sort them.
+RECORDS_PER_FILE = 250_000
 # A record that was sent more often than this is reduced to one copy before the shuffle.
 HEAVY_RETRIES = 100_000
 
@@ -156,12 +157,13 @@ def entry_frame(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
     return constant_frame(spark, _ENTRY, entries)
 
 
-def staged_records(
-    rows: DataFrame, entries: Sequence[Entry], keep: Sequence[str] = ()
-) -> DataFrame:
+def staged_records(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     """The stamped general-liability rows of the entries' deliveries, retries included."""
-    registered = registered_rows(_rows_of(rows, entries), entry_frame(rows.sparkSession, entries))
-    return standardize_gl(registered, keep=[*RECORD, *STAMP_COLUMNS, *keep])
+    return _staged(_rows_of(rows, entries), entry_frame(rows.sparkSession, entries))
+
+
+def _staged(rows: DataFrame, deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return standardize_gl(registered_rows(rows, deliveries), keep=[*RECORD, *STAMP_COLUMNS, *keep])
 
 
 def _rows_of(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
@@ -175,6 +177,28 @@ def _facts(rows: DataFrame, due: Sequence[Entry], census: Census, lookups: Looku
     if census.heavy_records:
         is_heavy = one_of("record_id", census.heavy_records)
         rows = rows.where(f"NOT {is_heavy}").union(rows.where(is_heavy).distinct())
-    file_no = f"pmod(xxhash64(record_id), n_records DIV {RECORDS_PER_FILE} + 1) AS file_no"
-    records = staged_records(rows, due, [file_no]).repartition("delivery_id", "file_no").distinct()
-    return fact_from_gl(records, lookups, keep=RECORD)
+    spark = rows.sparkSession
+    tasks_of = _writing_tasks(due, spark.sparkContext.defaultParallelism)
+    deliveries = constant_frame(
+        spark,
+        {**_ENTRY, "first_task": "int", "n_files": "int"},
+        [(*entry, tasks.start, len(tasks)) for entry, tasks in tasks_of.items()],
+    )
+    task = "CAST(first_task + pmod(xxhash64(record_id), n_files) AS INT) AS task"
+    staged = _staged(_rows_of(rows, due), deliveries, [task])
+    # Tasks are addressed by number, since a hash would send several full files to the same one.
+    n_tasks = max((tasks.stop for tasks in tasks_of.values()), default=1)
+    return fact_from_gl(staged.repartitionById(n_tasks, "task").distinct(), lookups, keep=RECORD)
+
+
+def _writing_tasks(due: Sequence[Entry], n_cores: int) -> dict[Entry, range]:
+    """A large delivery gets a task for each file; small ones share, while all cores have work."""
+    share = min(RECORDS_PER_FILE, sum(entry.n_records for entry in due) // n_cores)
+    tasks_of, tasks, room = {}, range(0), 0
+    for entry in sorted(due, key=lambda each: each.n_records, reverse=True):
+        if entry.n_records >= room:
+            n_files = entry.n_records // RECORDS_PER_FILE + 1
+            tasks, room = range(tasks.stop, tasks.stop + n_files), share
+        tasks_of[entry] = tasks
+        room -= entry.n_records
+    return tasks_of

@@ -1,9 +1,11 @@
 """The stored history does not depend on how or how often deliveries are applied."""
 
+from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from bordereau.history import store
@@ -50,6 +52,14 @@ def data_files(folder):
     return set(folder.glob("history/carrier_code=*/*/*.parquet"))
 
 
+def records_by_task(folder):
+    """Spark names a file ``part-<task>-...``."""
+    counts = Counter()
+    for file in data_files(folder):
+        counts[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return counts
+
+
 def test_a_redelivery_replaces_its_submission_and_touches_no_other(apply, tmp_path):
     apply(3)
     untouched = data_files(tmp_path)
@@ -116,6 +126,17 @@ def test_files_follow_the_records_and_not_the_tasks(spark, apply, tmp_path, monk
     assert 3 <= len(data_files(tmp_path)) <= 4
 
 
+def test_a_large_delivery_that_passes_the_gate_is_spread_over_enough_tasks(
+    spark, apply, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "RECORDS_PER_FILE", 100)
+    sound = [policy(record_id=at, delivery_id=1) for at in range(600)]
+    faulty = policy(record_id=600, delivery_id=2, eff_dt="soon")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert apply(1, 2, rows=[*sound, faulty, *sound[:50]], gated=True) == list(range(600))
+    assert max(records_by_task(tmp_path).values()) <= 120
+
+
 @pytest.fixture
 def stopping(monkeypatch):
     """Makes the runs in a block stop having stored only the rows that meet a condition."""
