@@ -137,6 +137,24 @@ def test_a_large_delivery_that_passes_the_gate_is_spread_over_enough_tasks(
     assert max(records_by_task(tmp_path).values()) <= 120
 
 
+def test_a_history_of_many_submissions_gives_no_task_more_than_a_file_of_records(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "RECORDS_PER_FILE", 100)
+    sizes = [2, 90, 0, 250, 60, 90, 2, 60, 90, 100, 2]
+    register = [(key, f"C{key}", YEAR_END, datetime(2025, 1, 5)) for key in range(len(sizes))]
+    records = [(1000 * key + at, key) for key, size in enumerate(sizes) for at in range(size)]
+    rows = [policy(record_id=record_id, delivery_id=key) for record_id, key in records]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        history = store.apply_deliveries(
+            to_frame(spark, rows + rows[::7], DELIVERY_ROWS),
+            to_frame(spark, register, DELIVERIES),
+            f"{tmp_path}/history",
+        )
+    assert_same_rows(history.select("record_id", "delivery_id").collect(), records)
+    assert max(records_by_task(tmp_path).values()) <= 120
+
+
 @pytest.fixture
 def stopping(monkeypatch):
     """Makes the runs in a block stop having stored only the rows that meet a condition."""
