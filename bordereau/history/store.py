@@ -14,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from bordereau.functions.sql import one_of
 from bordereau.history.deliveries import RECORD, SUBMISSION, gate, registered_rows
 from bordereau.operators.rows import constant_frame, derive, summarize
-from bordereau.operators.windows import top_per_group
+from bordereau.operators.windows import over, top_per_group
 from bordereau.plans.fact import fact_from_gl
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import standardize_gl
 from bordereau.plans.submission import STAMP_COLUMNS, SUBMISSION_ID
-from bordereau.sources.fact_table import read_fact, replace_submissions, require_fact_table
-from bordereau.sources.schemas import DELIVERIES, HISTORY
+from bordereau.sources.fact_table import (
+    STORED_ORDER,
+    read_fact,
+    replace_submissions,
+    require_fact_table,
+)
+from bordereau.sources.schemas import DELIVERIES, FACT, HISTORY
 from bordereau.sources.tables import conform, read_stored
 
-# A task holds about this many records at most, at nearly 2 KB each, to deduplicate and sort them.
+# A task sorts about this many records at most, retries included, at about 1 KB each.
 RECORDS_PER_FILE = 250_000
 # A record that was sent more often than this is reduced to one copy before the shuffle.
 HEAVY_RETRIES = 100_000
@@ -56,14 +61,22 @@ class Census:
     def __init__(self, rows: DataFrame, entries: Sequence[Entry]):
         copies = summarize(_rows_of(rows, entries), RECORD, n="count(*)")
         heavy = f"collect_list(if(n > {HEAVY_RETRIES}, record_id, NULL))"
-        counts = summarize(copies, ["delivery_id"], n_records="count(*)", heavy=heavy).collect()
+        n_rows = f"sum(if(n > {HEAVY_RETRIES}, 1, n))"
+        counts = summarize(
+            copies, ["delivery_id"], n_records="count(*)", n_rows=n_rows, heavy=heavy
+        ).collect()
         self.heavy_records = [record_id for row in counts for record_id in row.heavy]
         self._n_records = {row.delivery_id: row.n_records for row in counts}
+        self._n_rows = {row.delivery_id: row.n_rows for row in counts}
 
     def counted(self, entry: Entry) -> Entry:
         """The entry as it would be after storing all that has arrived."""
         return entry._replace(n_records=self._n_records.get(entry.delivery_id, 0), done=True)
 
+    def n_rows(self, entry: Entry) -> int:
+        """The rows of the entry's delivery with their retries; a heavy record counts once."""
+        return self._n_rows.get(entry.delivery_id, 0)
+
 
 class History:
     """A history folder, with the ledger's latest ``entries`` by submission."""
@@ -178,7 +191,7 @@ def _facts(rows: DataFrame, due: Sequence[Entry], census: Census, lookups: Looku
         is_heavy = one_of("record_id", census.heavy_records)
         rows = rows.where(f"NOT {is_heavy}").union(rows.where(is_heavy).distinct())
     spark = rows.sparkSession
-    tasks_of = _writing_tasks(due, spark.sparkContext.defaultParallelism)
+    tasks_of = _writing_tasks(due, census, spark.sparkContext.defaultParallelism)
     deliveries = constant_frame(
         spark,
         {**_ENTRY, "first_task": "int", "n_files": "int"},
@@ -188,17 +201,31 @@ def _facts(rows: DataFrame, due: Sequence[Entry], census: Census, lookups: Looku
     staged = _staged(_rows_of(rows, due), deliveries, [task])
     # Tasks are addressed by number, since a hash would send several full files to the same one.
     n_tasks = max((tasks.stop for tasks in tasks_of.values()), default=1)
-    return fact_from_gl(staged.repartitionById(n_tasks, "task").distinct(), lookups, keep=RECORD)
+    return _facts_of_first_copies(staged.repartitionById(n_tasks, "task"), lookups)
+
+
+def _facts_of_first_copies(staged: DataFrame, lookups: Lookups) -> DataFrame:
+    """The facts of the distinct staged rows, without the two hash tables that ``distinct`` fills.
+
+    The window's keys begin with the stored order and include the task, so it shares the writer's
+    sort and needs no shuffle. Rows that a lookup makes of one copy share its number and all stay.
+    """
+    copies = derive(staged, copy_no="monotonically_increasing_id()")
+    facts = fact_from_gl(copies, lookups, keep=[key for key in copies.columns if key not in FACT])
+    among_copies = over(list(dict.fromkeys([*STORED_ORDER, *staged.columns])))
+    marked = derive(facts, is_first=f"copy_no = min(copy_no) {among_copies}")
+    return marked.where("is_first").selectExpr(*HISTORY)
 
 
-def _writing_tasks(due: Sequence[Entry], n_cores: int) -> dict[Entry, range]:
+def _writing_tasks(due: Sequence[Entry], census: Census, n_cores: int) -> dict[Entry, range]:
     """A large delivery gets a task for each file; small ones share, while all cores have work."""
-    share = min(RECORDS_PER_FILE, sum(entry.n_records for entry in due) // n_cores)
+    share = min(RECORDS_PER_FILE, sum(map(census.n_rows, due)) // n_cores)
     tasks_of, tasks, room = {}, range(0), 0
-    for entry in sorted(due, key=lambda each: each.n_records, reverse=True):
-        if entry.n_records >= room:
-            n_files = entry.n_records // RECORDS_PER_FILE + 1
+    for entry in sorted(due, key=census.n_rows, reverse=True):
+        n_rows = census.n_rows(entry)
+        if n_rows >= room:
+            n_files = n_rows // RECORDS_PER_FILE + 1
             tasks, room = range(tasks.stop, tasks.stop + n_files), share
         tasks_of[entry] = tasks
-        room -= entry.n_records
+        room -= n_rows
     return tasks_of

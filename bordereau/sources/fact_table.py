@@ -22,6 +22,7 @@ from bordereau.sources.tables import (
 )
 
 SUBMISSION_KEY = ("carrier_code", "submission_id")
+STORED_ORDER = (*SUBMISSION_KEY, "year")
 
 
 def read_fact(spark: SparkSession, path: str, schema: Schema = FACT) -> DataFrame:
@@ -74,7 +75,7 @@ def _file_by_submission(
 
 
 def _in_stored_order(fact: DataFrame) -> DataFrame:
-    return fact.sortWithinPartitions(*SUBMISSION_KEY, "year")
+    return fact.sortWithinPartitions(*STORED_ORDER)
 
 
 def _empty_submission(spark: SparkSession, path: str, schema: Schema, submission: Row) -> None:

@@ -1,5 +1,6 @@
 """The stored history does not depend on how or how often deliveries are applied."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
@@ -13,10 +14,11 @@ from bordereau.history.development import ultimates
 from bordereau.history.parity import compare_facts
 from bordereau.history.restatement import restate
 from bordereau.plans.lookups import STANDARD_LOOKUPS
+from bordereau.sources import fact_table
 from bordereau.sources.schemas import DELIVERIES, DELIVERY_ROWS, FACT
 from tests.books import policy, to_frame
 from tests.comparing import assert_same_rows
-from tests.plans import settings
+from tests.plans import explain, settings
 
 YEAR_END = date(2024, 12, 31)
 REGISTER = {
@@ -155,6 +157,39 @@ def test_a_history_of_many_submissions_gives_no_task_more_than_a_file_of_records
     assert max(records_by_task(tmp_path).values()) <= 120
 
 
+def test_a_writing_task_holds_its_records_in_one_sort_and_nowhere_else(apply, monkeypatch):
+    plans, replace_partitions = [], fact_table.replace_partitions
+
+    def explain_and_replace(frame, *arguments):
+        plans.append(explain(frame))
+        replace_partitions(frame, *arguments)
+
+    monkeypatch.setattr(fact_table, "replace_partitions", explain_and_replace)
+    assert apply(2, 3) == [20, 21, 30]
+    (plan,) = plans
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort|\w+Aggregate)\b", plan, re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+
+
+def test_retries_count_towards_the_rows_that_a_task_sorts(apply, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "RECORDS_PER_FILE", 400)
+    rows = [policy(record_id=at, delivery_id=1) for at in range(300)]
+    assert apply(1, rows=rows * 4) == list(range(300))
+    assert 4 * max(records_by_task(tmp_path).values()) <= 400
+
+
+def test_only_retries_are_removed_and_not_the_rows_that_a_lookup_repeats(apply):
+    coverage = replace(STANDARD_LOOKUPS.coverage, contents=[("171", "CM"), *[("181", "CM")] * 2])
+    rows = [
+        policy(record_id=10, delivery_id=1, eff_dt=None),
+        policy(record_id=11, delivery_id=1, asl="18.1"),
+        policy(record_id=12, delivery_id=1, acc_dt="2024-03-01"),
+        policy(record_id=12, delivery_id=1, acc_dt="2024-03-02"),
+    ]
+    lookups = replace(STANDARD_LOOKUPS, coverage=coverage)
+    assert apply(1, rows=rows * 3, lookups=lookups) == [10, 11, 11, 12, 12]
+
+
 @pytest.fixture
 def stopping(monkeypatch):
     """Makes the runs in a block stop having stored only the rows that meet a condition."""
