@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.sql import literal, named, total
 from bordereau.llm.ragged import bounds_of, owners
 from bordereau.llm.texts import ALPHANUMERIC_WORD, Words, map_texts
-from bordereau.operators.rows import derive, summarize
+from bordereau.operators.rows import derive, summarize, union_all
 from bordereau.sources.workspace import materialize
 
 DISCOUNT = 0.75
@@ -50,12 +50,16 @@ _EVIDENCE_NEEDED = 7.0
 # Topics and languages differ a little between any two sets of texts. Letting the evidence level off
 # at this many sightings keeps such differences out of the shares of frequent words.
 _MOST_SIGHTINGS = 30
+# A word is common if it is more than one in this many of all words written. Texts of any size
+# therefore have fewer common words than this.
+_COMMON_WORDS = 250_000
 
 # Punctuation and spaces beyond ASCII: the Latin-1, general and CJK blocks.
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 _OCCURRENCES = "array<struct<bigram: bigint, context: int>>"
 _KEPT = f"(seen - {literal(DISCOUNT)})"
+_CONTINUATIONS = [f"{name}_continuation" for name in CLASSES]
 # Each class's part of an amount, given the toxic share.
 _PARTS = {"ordinary": "(1D - {})", "toxic": "{}"}
 
@@ -77,24 +81,37 @@ def count_ngrams(examples: DataFrame) -> DataFrame:
     different words before it, and a bigram roughly its number of ``contexts``.
     """
     found = map_texts(F.col("text"), _occurrences, _OCCURRENCES)
-    bigrams = summarize(
+    # Each use goes into one count only. Most bigrams occur once in a task, so their other counts
+    # are zeros, which take little room in the shuffle.
+    uses = summarize(
         examples.select("toxic", F.inline_outer(found)),
         ["bigram"],
         contexts="bit_count(bit_or(context))",
-        seen="count(*)",
-        sightings="count_if(context > 0)",
+        repeats="count_if(context = 0)",
+        ordinary="count_if(context > 0 AND NOT toxic <=> 1)",
         toxic="count_if(context > 0 AND toxic = 1)",
     )
-    orders = f"explode(if(seen < {_LEAST_BIGRAM_COUNT}, array(false), array(false, true)))"
+    bigrams = derive(uses, sightings="ordinary + toxic", seen="ordinary + toxic + repeats")
+    # A word is a negative entry here, so that both orders need only one key.
+    word = f"~(bigram % {1 << WORD_BITS})"
+    entries = f"explode(if(seen < {_LEAST_BIGRAM_COUNT}, array({word}), array({word}, bigram)))"
     # Shares are added as whole millionths, so that the order of adding cannot change the model.
-    return summarize(
-        bigrams.selectExpr("*", f"{orders} AS is_bigram"),
-        ["is_bigram", f"if(is_bigram, bigram, bigram % {1 << WORD_BITS}) AS entry"],
+    counts = summarize(
+        derive(bigrams, entry=entries),
+        ["entry"],
+        words_before="sum(if(entry < 0, 1, contexts))",
         seen="sum(seen)",
-        continuations="count(*)",
-        sightings="sum(if(is_bigram, sightings, least(sightings, 1)))",
-        toxic="sum(1000000 * toxic DIV if(is_bigram, 1, greatest(sightings, 1))) / 1e6",
-        contexts="max(if(is_bigram, contexts, 0))",
+        sightings="sum(if(entry < 0, least(sightings, 1), sightings))",
+        toxic="sum(1000000 * toxic DIV if(entry < 0, greatest(sightings, 1), 1)) / 1e6",
+    )
+    return counts.selectExpr(
+        "entry >= 0 AS is_bigram",
+        "if(entry < 0, ~entry, entry) AS entry",
+        "seen",
+        "if(entry < 0, words_before, 1) AS continuations",
+        "sightings",
+        "toxic",
+        "CAST(if(entry < 0, 0, words_before) AS INT) AS contexts",
     )
 
 
@@ -116,8 +133,11 @@ class ClassModels:
     def from_counts(cls, counts: DataFrame) -> "ClassModels":
         """Estimate the models from a stored result of :func:`count_ngrams`."""
         words = counts.where("NOT is_bigram").withColumnRenamed("entry", "word")
-        size, log_odds, text_log_odds = words.selectExpr(
-            "count(*)", _overall_log_odds("true"), _overall_log_odds(f"word = {_BOUNDARY}")
+        size, written, log_odds, text_log_odds = words.selectExpr(
+            "count(*)",
+            total("seen"),
+            _overall_log_odds("true"),
+            _overall_log_odds(f"word = {_BOUNDARY}"),
         ).first()
         # A frequent word is sighted once per text, so its share follows the classes' numbers of
         # texts and not their numbers of words. Anything between the two is unremarkable.
@@ -137,7 +157,7 @@ class ClassModels:
         }
         words = derive(words, **continuation)
 
-        bigrams = _bigrams(counts.where("is_bigram"), words, log_odds, leeway)
+        bigrams = _bigrams(counts.where("is_bigram"), words, written, log_odds, leeway)
         bigrams = materialize(bigrams, "bigram-boosts")
         unknown = {name: unknown[name] / masses[name] for name in CLASSES}
         return cls(_with_backoff(words, bigrams), bigrams, unknown)
@@ -160,19 +180,22 @@ def _occurrences(texts: pa.Array) -> pa.Array:
     )
 
 
-def _bigrams(counts: DataFrame, words: DataFrame, log_odds: float, leeway: float) -> DataFrame:
+def _bigrams(
+    counts: DataFrame, words: DataFrame, written: int, log_odds: float, leeway: float
+) -> DataFrame:
     """Each bigram's toxic ``share`` and boosts, with its first word's share and ``reserve``."""
     first, second = f"entry DIV {1 << WORD_BITS}", f"entry % {1 << WORD_BITS}"
     bigrams = derive(counts, first=first, second=second)
     words = words.where(f"seen >= {_LEAST_BIGRAM_COUNT}")
     kept = summarize(bigrams, ["first AS word"], kept=f"sum({_KEPT})")
-    firsts = words.join(kept, "word").selectExpr(
-        "word AS first", "share AS first_share", "seen - kept AS reserve"
-    )
-    seconds = words.selectExpr(
-        "word AS second", "share AS second_share", *(f"{name}_continuation" for name in CLASSES)
+    words = words.join(kept, "word", "left").selectExpr(
+        "word",
+        "share",
+        "seen - kept AS reserve",
+        *_CONTINUATIONS,
+        f"seen > {written // _COMMON_WORDS} AS is_common",
     )
-    joined = bigrams.join(materialize(firsts, "reserves"), "first").join(seconds, "second")
+    joined = _with_both_words(bigrams, materialize(words, "reserves"))
     both = " + ".join(f"ln({share} / (1D - {share}))" for share in ("first_share", "second_share"))
     shared = _with_share(joined, "contexts", f"{both} - {literal(log_odds)}", leeway)
     boost = f"CAST(1 + {_KEPT} * {{share}} / ({{reserve}} * {{name}}_continuation) AS FLOAT)"
@@ -180,12 +203,37 @@ def _bigrams(counts: DataFrame, words: DataFrame, log_odds: float, leeway: float
     return shared.selectExpr("first", "second", "seen", "share", "first_share", "reserve", *boosts)
 
 
+def _with_both_words(bigrams: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the figures of each bigram's two words.
+
+    Most bigrams pair two common words and get those by broadcast. Only the others are shuffled.
+    """
+
+    def as_first(some: DataFrame) -> DataFrame:
+        starting = some.where("reserve IS NOT NULL")
+        return starting.selectExpr("word AS first", "share AS first_share", "reserve")
+
+    def as_second(some: DataFrame) -> DataFrame:
+        return some.selectExpr("word AS second", "share AS second_share", *_CONTINUATIONS)
+
+    common = F.broadcast(words.where("is_common"))
+    tried = bigrams.join(as_first(common), "first", "left")
+    tried = tried.join(as_second(common), "second", "left")
+    has_both = F.expr("first_share IS NOT NULL AND second_share IS NOT NULL")
+    others = tried.where(~has_both).select(bigrams.columns)
+    others = others.join(as_first(words), "first").join(as_second(words), "second")
+    return union_all([tried.where(has_both), others])
+
+
 def _with_backoff(words: DataFrame, bigrams: DataFrame) -> DataFrame:
     """Add the part of the chances after each word that its listed bigrams leave over."""
-    backoff = f"{{reserve}} / ({{reserve}} + {_steady_sum(_KEPT + ' * {share}')})"
+    backoff = f"max({{reserve}}) / (max({{reserve}}) + {_steady_sum(_KEPT + ' * {share}')})"
     backoffs = _by_class(f"CAST({backoff} AS FLOAT)", "_backoff")
-    listed = summarize(bigrams, ["first AS word", "first_share", "reserve"], **backoffs)
-    return words.join(listed.select("word", *backoffs), "word", "left").fillna(1, list(backoffs))
+    listed = summarize(bigrams, ["first AS word"], **backoffs)
+    # Most words are too rare to start a listed bigram and need not go through the join.
+    too_rare = F.col("seen") < _LEAST_BIGRAM_COUNT
+    joined = words.where(~too_rare).join(listed, "word", "left")
+    return union_all([joined, words.where(too_rare)]).fillna(1, list(backoffs))
 
 
 def _by_class(template: str, suffix: str = "") -> dict[str, str]:

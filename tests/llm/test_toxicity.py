@@ -8,13 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bordereau.llm import queries
+from bordereau.llm import kneser_ney, queries
 from bordereau.llm.kneser_ney import CLASSES, ClassModels, count_ngrams, word_sequence
 from bordereau.llm.log_ratios import LogRatios
 from bordereau.llm.toxicity import fit_toxicity
 from bordereau.sources.workspace import materialize
 from tests.books import to_frame
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import LABELS, documents, prose, with_clashing_columns
+from tests.plans import explain, settings
 
 # Made-up insults: a word, and a phrase whose words are harmless in the other order.
 INSULT, RUDE_PHRASE, POLITE_PHRASE = "grumblewort", "soggy biscuit", "biscuit soggy"
@@ -44,10 +46,15 @@ def model(labelled):
 
 
 @pytest.fixture(scope="module")
-def language_models(labelled):
+def counts(labelled):
     docs, labels = labelled
     examples = docs.select("doc_id", "text").join(labels.dropna(), "doc_id")
-    return ClassModels.from_counts(materialize(count_ngrams(examples), "counts"))
+    return materialize(count_ngrams(examples), "counts")
+
+
+@pytest.fixture(scope="module")
+def language_models(counts):
+    return ClassModels.from_counts(counts)
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +78,46 @@ def scores(spark, model, texts):
     return [row.score for row in sorted(model.with_scores(documents(spark, texts)).collect())]
 
 
+def test_copies_and_texts_without_words_or_labels_are_all_counted(spark):
+    rows = [("a b a b", 1), ("a b a b", 1), ("b a b", 0), ("b", None), (None, 0), ("", 1)]
+    found = count_ngrams(to_frame(spark, rows, {"text": "string", "toxic": "int"}))
+    a, b, end = word_sequence(pa.array(["a b"]))[1].tolist()
+    expected = [
+        (False, a, 5, 2, 2, 1.0, 0),
+        (False, b, 7, 2, 2, 1.0, 0),
+        (False, end, 6, 2, 2, 1.0, 0),
+        (True, a << kneser_ney.WORD_BITS | b, 5, 1, 2, 2.0, 1),
+        (True, b << kneser_ney.WORD_BITS | a, 3, 1, 1, 0.0, 1),
+        (True, b << kneser_ney.WORD_BITS | end, 4, 1, 4, 2.0, 2),
+    ]
+    assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("limit", [1, 300])
+def test_only_common_words_are_broadcast(spark, counts, language_models, monkeypatch, limit):
+    stored = {}
+
+    def store(frame, purpose):
+        stored[purpose] = frame
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(kneser_ney, "materialize", store)
+    monkeypatch.setattr(kneser_ney, "_COMMON_WORDS", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        models = ClassModels.from_counts(counts)
+        plan = explain(stored["bigram-boosts"], "simple")
+    assert "BroadcastHashJoin" in plan and plan.count("SortMergeJoin") == 2
+    assert stored["reserves"].where("is_common").count() < limit
+    assert Counter(models.bigrams.collect()) == Counter(language_models.bigrams.collect())
+    assert Counter(models.words.collect()) == Counter(language_models.words.collect())
+
+
+def test_backoff_weights_are_added_up_and_joined_with_one_shuffle_a_side(spark, language_models):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explain(language_models.words.select("*"), "simple")
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_both_models_sum_to_one_after_any_word(language_models, chance):
     unknown = 1
     words = [unknown, *(row.word for row in language_models.words.collect())]
