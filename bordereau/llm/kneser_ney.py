@@ -123,6 +123,10 @@ class ClassModels:
     after it. ``unknown`` is the continuation probability of any other word. The chance of a word
     after another is its continuation times the other's backoff, and times the ``_boost`` if
     ``bigrams`` lists the two as ``first`` and ``second``.
+
+    A bigram's ``worth`` is the number of uses that are settled by knowing it: its own, or if more,
+    its part of those that all bigrams of its first word together show to be unlisted. A word has
+    the ``least_worth`` of the bigrams that it starts, null if there are none.
     """
 
     words: DataFrame
@@ -187,11 +191,12 @@ def _bigrams(
     first, second = f"entry DIV {1 << WORD_BITS}", f"entry % {1 << WORD_BITS}"
     bigrams = derive(counts, first=first, second=second)
     words = words.where(f"seen >= {_LEAST_BIGRAM_COUNT}")
-    kept = summarize(bigrams, ["first AS word"], kept=f"sum({_KEPT})")
+    kept = summarize(bigrams, ["first AS word"], kept=f"sum({_KEPT})", listed="count(*)")
     words = words.join(kept, "word", "left").selectExpr(
         "word",
         "share",
         "seen - kept AS reserve",
+        "listed",
         *_CONTINUATIONS,
         f"seen > {written // _COMMON_WORDS} AS is_common",
     )
@@ -200,7 +205,10 @@ def _bigrams(
     shared = _with_share(joined, "contexts", f"{both} - {literal(log_odds)}", leeway)
     boost = f"CAST(1 + {_KEPT} * {{share}} / ({{reserve}} * {{name}}_continuation) AS FLOAT)"
     boosts = named(_by_class(boost, "_boost"))
-    return shared.selectExpr("first", "second", "seen", "share", "first_share", "reserve", *boosts)
+    worth = "greatest(seen, floor(reserve / listed)) AS worth"
+    return shared.selectExpr(
+        "first", "second", "seen", worth, "share", "first_share", "reserve", *boosts
+    )
 
 
 def _with_both_words(bigrams: DataFrame, words: DataFrame) -> DataFrame:
@@ -211,7 +219,7 @@ def _with_both_words(bigrams: DataFrame, words: DataFrame) -> DataFrame:
 
     def as_first(some: DataFrame) -> DataFrame:
         starting = some.where("reserve IS NOT NULL")
-        return starting.selectExpr("word AS first", "share AS first_share", "reserve")
+        return starting.selectExpr("word AS first", "share AS first_share", "reserve", "listed")
 
     def as_second(some: DataFrame) -> DataFrame:
         return some.selectExpr("word AS second", "share AS second_share", *_CONTINUATIONS)
@@ -229,7 +237,7 @@ def _with_backoff(words: DataFrame, bigrams: DataFrame) -> DataFrame:
     """Add the part of the chances after each word that its listed bigrams leave over."""
     backoff = f"max({{reserve}}) / (max({{reserve}}) + {_steady_sum(_KEPT + ' * {share}')})"
     backoffs = _by_class(f"CAST({backoff} AS FLOAT)", "_backoff")
-    listed = summarize(bigrams, ["first AS word"], **backoffs)
+    listed = summarize(bigrams, ["first AS word"], **backoffs, least_worth="min(worth)")
     # Most words are too rare to start a listed bigram and need not go through the join.
     too_rare = F.col("seen") < _LEAST_BIGRAM_COUNT
     joined = words.where(~too_rare).join(listed, "word", "left")

@@ -1,9 +1,12 @@
 """Comparing texts' likelihoods under two backoff language models of any size.
 
 The logarithm of the ratio is a plain sum: a constant per word, a weight for each known word, and a
-correction for each listed bigram. The most frequent of these entries travel to the tasks, where
-they cover most of any text without a shuffle. The others stay in a table that the texts' remaining
-words and bigrams are joined to. Weights are whole millionths, so both ways give the same sum.
+correction for each listed bigram. The entries of most worth travel to the tasks, where they cover
+most of any text without a shuffle. The others stay in a table that the texts' remaining words and
+bigrams are joined to. Weights are whole millionths, so both ways give the same sum.
+
+Many bigrams of a text are listed nowhere. A task that holds all the listed bigrams after a word can
+tell so, and does not send those to the join.
 """
 
 import math
@@ -25,7 +28,7 @@ from bordereau.operators.joins import broadcast_if_small
 from bordereau.operators.rows import summarize
 from bordereau.sources.workspace import materialize
 
-# An entry takes 12 bytes, so a task is sent at most 48 MB.
+# An entry takes 13 bytes, so a task is sent at most 52 MB.
 TASK_ENTRIES = 4_000_000
 
 _UNITS = 1_000_000
@@ -35,31 +38,37 @@ _USES = "array<struct<entry: bigint, uses: bigint>>"
 
 @dataclass(frozen=True)
 class TaskWeights:
-    """The entries that tasks hold: an index of them, and their weights with a 0 for all others."""
+    """The entries that tasks hold: an index, their weights and which of them start a rare bigram.
+
+    The last weight, a 0, and the last flag stand for all other entries.
+    """
 
     table: Broadcast
 
     @classmethod
-    def of(cls, weights: DataFrame) -> "TaskWeights":
-        """Broadcast a bounded table of ``entry`` and ``weight``."""
+    def of(cls, weights: DataFrame, any_rare_bigram: bool) -> "TaskWeights":
+        """Broadcast a bounded table of ``entry``, ``weight`` and ``starts_rare``."""
         rows = weights.toArrow()
-        table = pd.Index(rows["entry"].to_numpy()), np.pad(rows["weight"], (0, 1))
+        starts_rare = np.append(rows["starts_rare"], any_rare_bigram)
+        table = pd.Index(rows["entry"].to_numpy()), np.pad(rows["weight"], (0, 1)), starts_rare
         return cls(weights.sparkSession.sparkContext.broadcast(table))
 
     def totals(self, texts: pa.Array) -> pa.Array:
         """Per text, the ``total`` of these weights and its ``length``: its words and a boundary."""
         entries, bounds = _entries(texts)
-        index, weights = self.table.value
+        index, weights, _ = self.table.value
         found = weights[index.get_indexer(entries)]
         fields = {"total": sums(found, bounds), "length": np.diff(bounds) // 2}
         return pa.record_batch(fields).to_struct_array()
 
     def others(self, texts: pa.Array) -> pa.Array:
-        """Per text, each ``entry`` that is not held here and its number of ``uses``."""
+        """Per text, each ``entry`` that may be among the rare ones and its number of ``uses``."""
         entries, bounds = _entries(texts)
         found = pd.DataFrame({"text": owners(np.diff(bounds)), "entry": entries})
-        index, _ = self.table.value
-        missing = found[index.get_indexer(entries) < 0]
+        index, _, starts_rare = self.table.value
+        word_at, bigram_at = index.get_indexer(entries).reshape(-1, 2).T
+        unsettled = (bigram_at < 0) & starts_rare[np.roll(word_at, 1)]
+        missing = found[np.column_stack([word_at < 0, unsettled]).ravel()]
         uses = missing.groupby(["text", "entry"]).size().reset_index(name="uses")
         return pa.ListArray.from_arrays(
             np.searchsorted(uses["text"], np.arange(len(texts) + 1)).astype(np.int32),
@@ -81,56 +90,64 @@ class LogRatios:
         per_word = math.log(models.unknown["toxic"] / models.unknown["ordinary"])
         table = materialize(_weights(models, per_word), "log-ratios")
         cut = _highest_rare_frequency(table, task_entries)
-        frequent = TaskWeights.of(table.where(F.col("seen") > cut).drop("seen"))
-        return cls(per_word, frequent, table.where(F.col("seen") <= cut) if cut else None)
+        starts_rare = f"coalesce(least_worth <= {cut}, false) AS starts_rare"
+        held = table.where(F.col("worth") > cut).selectExpr("entry", "weight", starts_rare)
+        rare = table.where(F.col("worth") <= cut).select("entry", "weight") if cut else None
+        any_rare_bigram = rare is not None and not rare.where("entry >= 0").isEmpty()
+        return cls(per_word, TaskWeights.of(held, any_rare_bigram), rare)
 
     def with_margin(self, docs: DataFrame, into: str) -> DataFrame:
         """Add each text's toxic less its ordinary log-likelihood per word; null without words."""
         held = map_texts(F.col("text"), self.frequent.totals, _TOTALS)
-        total, rest = held["total"], spare_name(docs, f"{into}_rest")
+        total = held["total"]
+        own, key, rest = (spare_name(docs, f"{into}_{part}") for part in ("held", "key", "rest"))
         if self.rare is not None:
             totals = broadcast_if_small(self._rare_totals(docs).select(F.struct("*").alias(rest)))
-            docs = docs.join(totals, text_digest() == F.col(rest)["digest"], "left")
-            total += F.coalesce(F.col(rest)["total"], F.lit(0))
+            # Texts are read before the join, so they are shuffled only if the caller keeps them.
+            docs = docs.withColumns({own: held, key: text_digest()})
+            docs, held = docs.join(totals, F.col(key) == F.col(rest)["digest"], "left"), F.col(own)
+            total = held["total"] + F.coalesce(F.col(rest)["total"], F.lit(0))
         margin = F.when(held["length"] > 1, total / _UNITS / held["length"] + self.per_word)
-        return docs.withColumn(into, margin).drop(rest)
+        return docs.withColumn(into, margin).drop(own, key, rest)
 
     def _rare_totals(self, docs: DataFrame) -> DataFrame:
         """The ``total`` weight of the rare entries in each distinct text that has any."""
         others = map_texts(F.col("text"), self.frequent.others, _USES)
         asked = docs.select(text_digest().alias("digest"), F.inline_outer(others))
-        found = asked.join(self.rare.drop("seen"), "entry").distinct()
+        found = asked.join(self.rare, "entry").distinct()
         return materialize(summarize(found, ["digest"], total="sum(uses * weight)"), "rare-totals")
 
 
 def _weights(models: ClassModels, per_word: float) -> DataFrame:
-    """Each ``entry`` with how often it was ``seen`` and its ``weight``. Words are negative entries.
+    """Each ``entry`` with its ``worth``, ``least_worth`` and ``weight``. Words are negative.
 
     Every word of a text, and its boundary, is predicted once and is a history once, so a word's
     weight covers both its continuation probability and the backoff after it.
     """
     words = models.words.selectExpr(
         "~word AS entry",
-        "seen",
+        "seen AS worth",
+        "least_worth",
         f"""ln(toxic_continuation / ordinary_continuation) + ln(toxic_backoff / ordinary_backoff)
             - {literal(per_word)} AS weight""",
     )
     bigrams = models.bigrams.selectExpr(
         f"shiftleft(first, {WORD_BITS}) + second AS entry",
-        "seen",
+        "worth",
+        "NULL AS least_worth",
         "ln(toxic_boost / ordinary_boost) AS weight",
     )
     return words.union(bigrams).withColumn("weight", F.rint(F.col("weight") * _UNITS).cast("int"))
 
 
 def _highest_rare_frequency(table: DataFrame, limit: int) -> int:
-    """The lowest frequency that no more than ``limit`` entries exceed; 0 if all of them fit.
+    """The lowest worth that no more than ``limit`` entries exceed; 0 if all of them fit.
 
-    Texts of ``n`` words have at most ``2 * sqrt(n)`` different frequencies.
+    Texts of ``n`` words give at most ``3 * sqrt(n)`` different worths.
     """
-    frequencies = table.groupBy("seen").count().toArrow().sort_by([("seen", "descending")])
-    seen, count = (column.to_numpy() for column in frequencies.columns)
-    return int(seen[np.cumsum(count) > limit].max(initial=0))
+    frequencies = table.groupBy("worth").count().toArrow().sort_by([("worth", "descending")])
+    worth, count = (column.to_numpy() for column in frequencies.columns)
+    return int(worth[np.cumsum(count) > limit].max(initial=0))
 
 
 def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """The language models are proper distributions and separate documents they have not seen."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from bordereau.llm import kneser_ney, queries
 from bordereau.llm.kneser_ney import CLASSES, ClassModels, count_ngrams, word_sequence
 from bordereau.llm.log_ratios import LogRatios
 from bordereau.llm.toxicity import fit_toxicity
+from bordereau.operators import joins
 from bordereau.sources.workspace import materialize
 from tests.books import to_frame
 from tests.comparing import assert_same_rows
@@ -169,6 +171,31 @@ def test_a_model_too_large_for_the_tasks_gives_the_same_scores(spark, labelled,
     assert split.remove_toxic(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("held_share", [0.3, 0.9])
+def test_bigrams_known_to_be_unlisted_are_not_joined(labelled, language_models, held_share):
+    texts = pa.array([row.text for row in labelled[0].collect()] + ["", "unseen w1 unseen"])
+    every = LogRatios.of(language_models).frequent.table.value[0]
+    ratios = LogRatios.of(language_models, int(held_share * len(every)))
+    previous, words, _ = word_sequence(texts)
+    missing = {*~words, *(previous << kneser_ney.WORD_BITS | words)}
+    missing -= set(ratios.frequent.table.value[0])
+    asked = set(ratios.frequent.others(texts).flatten().field("entry").to_pylist())
+    assert {row.entry for row in ratios.rare.collect()} <= asked < missing
+
+
+def test_texts_are_not_shuffled_to_meet_their_rare_totals(spark, language_models, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    rows = [(1, with_phrase(1, INSULT))] * 2 + [(None, None), (None, RUDE_PHRASE), (2, "")]
+    docs = with_clashing_columns(documents(spark, rows), "_margin_held", "_margin_key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = LogRatios.of(language_models, 150).with_margin(docs, "margin")
+        plan = explain(joined.select("doc_id", "margin"))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    whole = LogRatios.of(language_models).with_margin(docs, "margin")
+    assert Counter(joined.collect()) == Counter(whole.collect())
+
+
 def test_held_out_documents_are_told_apart(spark, large_book):
     labels = pq.read_table(f"{large_book}/labels.parquet").to_pandas()
     scored = queries.toxicity_scores(spark, large_book).toPandas()
