Sort each row once, not once per date, in backfill_submissions

Symptom: The writing tasks of backfill_submissions hold about fifty times their input, so larger splits spill.
Evidence: Every row was copied for each evaluation date before the writer's sort. A task took 302 MB for a 6 MB file of 150,000 rows.
Fix: Rows are enriched and sorted by year once, then copied and valued per date on their way into files that are open side by side. A task writes six dates at most, and their files share the memory of one row group. Rows, folders and order are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 962 s, shuffle 0.00 -> 0.00 GB, spill 2.99 -> 0.00 GB, read 1.59 -> 1.56 GB, longest task 52 -> 49 s, peak JVM execution memory of a task 906 -> 369 MB; at 6 GB of input CPU 4664 -> 4516 s, shuffle 0.00 -> 0.00 GB, spill 22.38 -> 0.00 GB, read 9.91 -> 9.72 GB, longest task 107 -> 85 s, peak JVM execution memory of a task 2651 -> 705 MB; with hot keys, at 1 GB of input CPU 940 -> 1011 s, shuffle 0.00 -> 0.00 GB, spill 2.98 -> 0.00 GB, read 1.56 -> 1.53 GB, longest task 50 -> 54 s, peak JVM execution memory of a task 906 -> 369 MB.

@@ -2,18 +2,27 @@
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bordereau.operators.rows import constant_frame
+from bordereau.operators.rows import constant_frame, union_all
 from bordereau.plans.calendar import Calendar
-from bordereau.plans.fact import Layers, fact_from_gl
+from bordereau.plans.fact import FLAG_DATES, Layers, fact_from_gl, revalue
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import Feed, standardize_gl
 from bordereau.plans.submission import Submission, stamp_each
-from bordereau.sources.fact_table import read_fact, replace_fact, replace_submissions
+from bordereau.sources.fact_table import (
+    in_stored_order,
+    read_fact,
+    replace_fact,
+    replace_submissions,
+)
 from bordereau.sources.tables import replace_table
 
+# A task keeps a file open for each of its dates, and every open file has buffers of its own.
+DATES_PER_TASK = 6
+
 
 def publish_fact(layers: Layers, target: str) -> DataFrame:
     """Expose the layers as views and replace the fact table, unchecked; return the stored rows."""
@@ -26,13 +35,18 @@ def publish_valuations(
 ) -> DataFrame:
     """Value the feed at each date and store those submissions beside any others in the table.
 
-    The feed is read and cleaned once for all dates. Returns the whole stored table.
+    The feed is read, enriched and sorted once for up to ``DATES_PER_TASK`` dates. A row is copied
+    for each date only on its way to the files, so a task holds it once. Returns the whole stored
+    table.
     """
     spark, carrier = feed.rows.sparkSession, feed.submission.carrier_code
-    submissions = [Submission(carrier, eval_date) for eval_date in eval_dates]
-    gl = stamp_each(standardize_gl(feed.rows, feed.layout), submissions)
-    fact = fact_from_gl(gl, lookups, Layers([feed]).ulae_carriers)
-    replace_submissions(fact, path, stamp_each(spark.range(1), submissions))
+    submissions = [Submission(carrier, eval_date) for eval_date in dict.fromkeys(eval_dates)]
+    listed = stamp_each(spark.range(1), submissions)
+    gl = feed.submission.stamp(standardize_gl(feed.rows, feed.layout))
+    once = in_stored_order(fact_from_gl(gl, lookups, Layers([feed]).ulae_carriers, FLAG_DATES))
+    groups = list(batched(submissions, DATES_PER_TASK))
+    fact = union_all([revalue(once, group) for group in groups])
+    replace_submissions(fact, path, listed, open_files=len(groups[0]))
     return read_fact(spark, path)
 
 

@@ -7,12 +7,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.functions.sql import named
-from bordereau.operators.rows import union_all
-from bordereau.plans.enrichment import with_claim_columns, with_loss_size, with_policy_columns
+from bordereau.operators.rows import derive, union_all
+from bordereau.plans.enrichment import (
+    EARNED_PREMIUM,
+    with_claim_columns,
+    with_loss_size,
+    with_policy_columns,
+)
 from bordereau.plans.flags import with_flags
 from bordereau.plans.layouts import ULAE_COLUMNS
 from bordereau.plans.lookups import STANDARD_LOOKUPS, Lookups
 from bordereau.plans.staging import Feed
+from bordereau.plans.submission import STAMP_COLUMNS, Submission, stamp_each
 from bordereau.plans.vocabulary import GL_LINES
 from bordereau.sources.schemas import FACT
 
@@ -25,6 +31,9 @@ VIEW_NAMES = {
     "flags": "gl_flagged",
 }
 
+# The flags read these staged columns, which the fact does not publish.
+FLAG_DATES = ("acc_date", "rpt_date")
+
 _STAGED_NAMES = {"st": "state", "class": "class_cd"}
 
 
@@ -44,6 +53,15 @@ def fact_from_gl(
     return select_fact(with_flags(with_loss_size(claims, lookups)), keep)
 
 
+def revalue(fact: DataFrame, submissions: Sequence[Submission]) -> DataFrame:
+    """A fact that has kept its ``FLAG_DATES``, with each row once for every submission.
+
+    Only the stamp, the earned premium and the flags depend on the evaluation date.
+    """
+    undated = fact.drop(*STAMP_COLUMNS, "prem", "qc_flag").withColumnsRenamed(_STAGED_NAMES)
+    return select_fact(with_flags(derive(stamp_each(undated, submissions), prem=EARNED_PREMIUM)))
+
+
 @dataclass(frozen=True)
 class Layers:
     """Every layer of a build from one or more carriers' feeds, each a lazy DataFrame."""

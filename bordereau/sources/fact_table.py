@@ -19,6 +19,7 @@ from bordereau.sources.tables import (
     replace_partitions,
     replace_table,
     require_replaceable,
+    writing_side_by_side,
 )
 
 SUBMISSION_KEY = ("carrier_code", "submission_id")
@@ -38,24 +39,38 @@ def replace_fact(fact: DataFrame, target: str) -> DataFrame:
     if is_path(target) and exists(fact.sparkSession, target):
         replace_submissions(fact, target)
         return read_fact(fact.sparkSession, target)
-    return replace_table(_in_stored_order(fact), target, SUBMISSION_KEY)
+    return replace_table(in_stored_order(fact), target, SUBMISSION_KEY)
 
 
-def replace_submissions(fact: DataFrame, path: str, submissions: DataFrame | None = None) -> None:
+def replace_submissions(
+    fact: DataFrame, path: str, submissions: DataFrame | None = None, open_files: int | None = None
+) -> None:
     """Make ``fact`` the only rows of the listed submissions, or of all, and touch no others.
 
     Such a submission without rows in ``fact`` ends up empty. Repeating the call, whether or not
     it ran to its end, gives the same table.
+
+    If each task's rows are in order of year already, ``open_files`` may give the number of
+    submissions that a task has at most. The rows are then written without another sort.
     """
     spark, schema = fact.sparkSession, dict(fact.dtypes)
     require_fact_table(spark, path)
     earlier = _file_by_submission(spark, path, schema, submissions)
-    replace_partitions(_in_stored_order(fact), path, SUBMISSION_KEY)
+    if open_files:
+        with writing_side_by_side(spark, open_files):
+            replace_partitions(fact, path, SUBMISSION_KEY)
+    else:
+        replace_partitions(in_stored_order(fact), path, SUBMISSION_KEY)
     # A submission that still has its earlier files got no rows. Asking the fact would rebuild it.
     for submission in earlier and earlier & _file_by_submission(spark, path, schema, submissions):
         _empty_submission(spark, path, schema, submission)
 
 
+def in_stored_order(fact: DataFrame) -> DataFrame:
+    """Each task's rows sorted by submission and year."""
+    return fact.sortWithinPartitions(*STORED_ORDER)
+
+
 def require_fact_table(spark: SparkSession, path: str) -> None:
     """Refuse a folder that holds anything but a fact table or history."""
     require_replaceable(spark, path, SUBMISSION_KEY)
@@ -74,10 +89,6 @@ def _file_by_submission(
     return set(stored.collect())
 
 
-def _in_stored_order(fact: DataFrame) -> DataFrame:
-    return fact.sortWithinPartitions(*STORED_ORDER)
-
-
 def _empty_submission(spark: SparkSession, path: str, schema: Schema, submission: Row) -> None:
     """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
     view = f"fact_{uuid.uuid4().hex}"

@@ -4,7 +4,8 @@ A location is the path of a Parquet file or folder, ``csv:<path>`` or a path end
 for CSV with a header, or ``table:<name>`` for a table in Spark's catalog.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ _CSV = "csv:"
 
 _STREAM_LOG = "_spark_metadata"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_ROW_GROUP = "parquet.block.size"
+_DEFAULT_ROW_GROUP = 128 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The declared columns of a table, with their declared types.
@@ -102,6 +107,30 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
     writer.save(path, partitionOverwriteMode="dynamic")
 
 
+@contextmanager
+def writing_side_by_side(spark: SparkSession, open_files: int) -> Iterator[None]:
+    """Within the block, a task keeps a file open per partition and does not sort its rows.
+
+    A task should have rows of ``open_files`` partitions at most. They share the memory of one
+    Parquet row group.
+    """
+    usual = spark._jsc.hadoopConfiguration().get(_ROW_GROUP, str(_DEFAULT_ROW_GROUP))
+    row_group = int(spark.conf.get(_ROW_GROUP, usual)) // open_files
+    # At its own limit of files Spark would sort the remaining rows, and lose their order.
+    settings = {_OPEN_FILES: 2**31 - 1, _ROW_GROUP: row_group}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Guard against a mistyped target, where Spark would overwrite whatever it finds."""
     if not is_path(path):

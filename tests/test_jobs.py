@@ -9,11 +9,13 @@ from pyspark.errors import ArithmeticException
 
 from bordereau.book import Book
 from bordereau.history.store import apply_deliveries
+from bordereau.jobs import build
 from bordereau.jobs.audit import store_violations
 from bordereau.jobs.build import publish_calendar, publish_fact, publish_valuations
 from bordereau.jobs.gated import build_with_gates, has_error
 from bordereau.jobs.loading import load_csv_feed, load_user_lookups
 from bordereau.jobs.quarantine import build_with_quarantine
+from bordereau.operators import joins
 from bordereau.plans.calendar import Calendar
 from bordereau.plans.fact import Layers
 from bordereau.plans.layouts import STANDARD_LAYOUT
@@ -22,9 +24,12 @@ from bordereau.plans.staging import Feed
 from bordereau.plans.submission import Submission
 from bordereau.quality.checks import run_checks
 from bordereau.quality.suite import FACT_CHECKS, Suite
+from bordereau.sources import fact_table
 from bordereau.sources.fact_table import read_fact
+from bordereau.sources.tables import replace_partitions
 from tests.books import claim, policy, to_frame, write_rows
 from tests.comparing import assert_same_rows
+from tests.plans import explain, settings
 
 MARCH, JUNE = date(2024, 3, 31), date(2024, 6, 30)
 
@@ -82,6 +87,38 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
     assert_same_rows(stored(spark, tmp_path, "eval_date", "policy_id"), [(JUNE, "new")])
 
 
+def test_a_backfill_sorts_rows_before_it_copies_them(spark, awkward_book, tmp_path, monkeypatch):
+    plans, before = [], spark.conf.getAll
+
+    def write(frame, *arguments):
+        plans.append(explain(frame, "simple"))
+        assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
+        replace_partitions(frame, *arguments)
+
+    monkeypatch.setattr(fact_table, "replace_partitions", write)
+    publish_valuations(Book(spark, awkward_book).carrier_b(), [MARCH, JUNE], str(tmp_path))
+    after_sort, before_sort = plans[0].split(" Sort ")
+    assert "eval_date" in after_sort and "eval_date" not in before_sort
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("carrier", [Book.carrier_b, Book.carrier_a])
+def test_each_backfilled_date_equals_its_build(spark, awkward_book, tmp_path, monkeypatch, carrier):
+    monkeypatch.setattr(build, "DATES_PER_TASK", 2)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    twice = replace(STANDARD_LOOKUPS.coverage, contents=[("171", "OCC"), ("171", "CM")])
+    lookups = replace(STANDARD_LOOKUPS, coverage=twice)
+    feeds = {day: carrier(Book(spark, awkward_book, day)) for day in (JUNE, date.max, MARCH)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = publish_valuations(feeds[JUNE], [*feeds, JUNE], str(tmp_path), lookups)
+    built = [row for feed in feeds.values() for row in Layers([feed], lookups).fact.collect()]
+    assert built
+    assert_same_rows(found.collect(), built)
+    for file in tmp_path.glob("*/*/*.parquet"):
+        years = pq.ParquetFile(file).read(["year"])["year"].fill_null(0).to_pylist()
+        assert years == sorted(years)
+
+
 def test_a_backfill_killed_while_committing_is_completed_by_a_rerun(spark, tmp_path):
     feed = feed_of(spark, policy())
     publish_valuations(feed, [MARCH, JUNE], str(tmp_path))
