@@ -1,15 +1,17 @@
 """Builds with checks: one that stops at the first error, and one that reports on everything."""
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from bordereau.jobs.audit import store_violations
 from bordereau.plans.fact import VIEW_NAMES, Layers
-from bordereau.quality.checks import ERROR, PASS, WARN, Batch, Check, run_checks
+from bordereau.plans.stacked import BUILD_NO, StackedLayers
+from bordereau.quality.checks import ERROR, PASS, WARN, Batch, Check, failures_by, run_checks
 from bordereau.quality.portfolio import FACT_SUMS, PORTFOLIO, SOURCE_SUMS
 from bordereau.quality.settings import STANDARD_SETTINGS, Settings
 from bordereau.quality.suite import Suite
@@ -25,6 +27,8 @@ SUMMARY = {
     "status": "string",
 }
 
+_BEFORE_LOOKUPS = ("staged", "gl")
+
 
 class CheckOutcome(NamedTuple):
     """A row of a check report. A check that was skipped has no count of failures."""
@@ -39,12 +43,16 @@ class CheckOutcome(NamedTuple):
 
 @dataclass(frozen=True)
 class LayerOutcome:
-    """The outcome of each check at one gate, and the number of rows that it stored, if any."""
+    """The outcome of each check at one gate, and the number of rows that it stored, if any.
+
+    ``sums`` are the layer's totals that a later gate compares with.
+    """
 
     layer: str
     report: Sequence[CheckOutcome]
     skipped: bool = False
     stored_rows: int | None = None
+    sums: Mapping[str, int | None] = field(default_factory=dict)
 
     @property
     def failed(self) -> list[CheckOutcome]:
@@ -71,7 +79,11 @@ def has_error(outcomes: Sequence[LayerOutcome]) -> bool:
 
 
 def build_with_gates(
-    layers: Layers, target: str, settings: Settings = STANDARD_SETTINGS, audit: str | None = None
+    layers: Layers,
+    target: str,
+    settings: Settings = STANDARD_SETTINGS,
+    audit: str | None = None,
+    checked: Sequence[LayerOutcome] = (),
 ) -> list[LayerOutcome]:
     """Build and check the layers in order, and return the outcome of each.
 
@@ -80,8 +92,9 @@ def build_with_gates(
     cached: each gate reads only the feed's columns behind its own checks.
 
     The violations in the layers that were checked replace the table ``audit``, if one is given.
+    Gates that :func:`check_together` has ``checked`` for this build are not run again.
     """
-    build, outcomes = _GatedBuild(Suite(layers, settings), target), []
+    build, outcomes = _GatedBuild(Suite(layers, settings), target, checked), []
     for gate in GATES:
         outcomes.append(build.skip(gate) if has_error(outcomes) else build.check(gate))
     if audit:
@@ -90,6 +103,27 @@ def build_with_gates(
     return outcomes
 
 
+def check_together(
+    builds: Mapping[str, Layers], settings: Settings = STANDARD_SETTINGS
+) -> dict[str, list[LayerOutcome]]:
+    """Run the gates before the fact for named builds that differ only in their lookups.
+
+    A gate reads the feeds once for all builds that reach it. Each build stops at its own first
+    error. To complete one, give its outcomes and the same settings to :func:`build_with_gates`.
+    """
+    sources = [(list(layers.feeds), list(layers.lines)) for layers in builds.values()]
+    if any(source != sources[0] for source in sources):
+        raise ValueError("builds that are checked together need the same feeds and lines")
+    group = _BuildGroup({name: Suite(layers, settings) for name, layers in builds.items()})
+    outcomes = {name: [] for name in builds}
+    for gate in GATES[:-1]:
+        for name, outcome in group.check(gate).items():
+            outcomes[name].append(outcome)
+            if outcome.status == ERROR:
+                group = group.without(name)
+    return outcomes
+
+
 def build_and_check(
     layers: Layers, target: str, settings: Settings = STANDARD_SETTINGS, audit: str | None = None
 ) -> DataFrame:
@@ -107,10 +141,10 @@ def build_and_check(
 class _GatedBuild:
     """The steps of one gated build, with what each leaves for the later ones."""
 
-    def __init__(self, suite: Suite, target: str):
+    def __init__(self, suite: Suite, target: str, checked: Sequence[LayerOutcome]):
         self.suite, self._target = suite, target
         self.fact: DataFrame | None = None
-        self._source_sums: dict[str, int | None] = {}
+        self._checked = {outcome.layer: outcome for outcome in checked}
 
     def skip(self, gate: str) -> LayerOutcome:
         """The outcome of a gate that is not reached."""
@@ -119,23 +153,21 @@ class _GatedBuild:
         return LayerOutcome(gate, report, skipped=True)
 
     def check(self, gate: str) -> LayerOutcome:
-        """Make the gate's layer and run its checks."""
-        if gate == "lookups":
-            return LayerOutcome(gate, _outcomes(run_checks(*self.suite.lookup_batches()).collect()))
+        """Make the gate's layer and run its checks, unless they have been run."""
         if gate == "fact":
             return self._publish_and_check()
-        view, checks = self.suite.layers.expose(gate), self._checks(gate)
-        sums = SOURCE_SUMS if gate == "gl" else {}
-        rows = run_checks(Batch(view, checks, sums)).collect() if checks else []
-        self._source_sums |= {name: rows[0][name] for name in sums}
-        return LayerOutcome(gate, _outcomes(rows))
+        if gate in VIEW_NAMES:
+            self.suite.layers.expose(gate)
+        if gate not in self._checked:
+            self._checked[gate] = _check_layer(self.suite, gate)
+        return self._checked[gate]
 
     def _publish_and_check(self) -> LayerOutcome:
         self.fact = replace_fact(self.suite.layers.fact, self._target)
         rows = run_checks(
             Batch(self.fact, self.suite.checks_of("fact"), FACT_SUMS | {"fact_rows": "1"}),
             on_sums=self.suite.checks_of(PORTFOLIO),
-            known_sums=self._source_sums,
+            known_sums=self._checked["gl"].sums,
         ).collect()
         return LayerOutcome("fact", _outcomes(rows), stored_rows=rows[0].fact_rows or 0)
 
@@ -145,5 +177,60 @@ class _GatedBuild:
         return self.suite.checks_of(*([gate, PORTFOLIO] if gate == "fact" else [gate]))
 
 
+@dataclass(frozen=True)
+class _BuildGroup:
+    """Named builds of the same feeds that go through a gate together."""
+
+    suites: Mapping[str, Suite]
+
+    def without(self, stopped: str) -> "_BuildGroup":
+        """The builds that go on after one has stopped."""
+        return _BuildGroup({name: suite for name, suite in self.suites.items() if name != stopped})
+
+    def check(self, gate: str) -> dict[str, LayerOutcome]:
+        """Each build's outcome at a gate before the fact."""
+        suites = list(self.suites.values())
+        if len(suites) < 2 or gate == "lookups" or not suites[0].checks_of(gate):
+            return {name: _check_layer(suite, gate) for name, suite in self.suites.items()}
+        if gate in _BEFORE_LOOKUPS:
+            return dict.fromkeys(self.suites, _check_layer(suites[0], gate))
+        versions = zip(*(suite.checks_of(gate) for suite in suites), strict=True)
+        checks = [_per_build(each) for each in versions]
+        counted = failures_by(getattr(self._layers, gate), checks, [BUILD_NO]).collect()
+        failures = Counter({(build_no, check_no): n for build_no, check_no, n in counted})
+        reports = {
+            name: [_judged(check, failures[build_no, no]) for no, check in enumerate(checks)]
+            for build_no, name in enumerate(self.suites)
+        }
+        return {name: LayerOutcome(gate, report) for name, report in reports.items()}
+
+    @cached_property
+    def _layers(self) -> Layers:
+        return StackedLayers.of([suite.layers for suite in self.suites.values()])
+
+
+def _check_layer(suite: Suite, gate: str) -> LayerOutcome:
+    """The outcome of one build at a gate before the fact."""
+    if gate == "lookups":
+        return LayerOutcome(gate, _outcomes(run_checks(*suite.lookup_batches()).collect()))
+    layer, checks = getattr(suite.layers, gate), suite.checks_of(gate)
+    sums = SOURCE_SUMS if gate == "gl" else {}
+    rows = run_checks(Batch(layer, checks, sums)).collect() if checks else []
+    return LayerOutcome(gate, _outcomes(rows), sums={name: rows[0][name] for name in sums})
+
+
+def _per_build(versions: Sequence[Check]) -> Check:
+    """One check that holds each build's rows to its own version, such as its accepted values."""
+    if len(set(versions)) == 1:
+        return versions[0]
+    cases = " ".join(f"WHEN {no} THEN {check.selects}" for no, check in enumerate(versions))
+    return replace(versions[0], selects=f"CASE {BUILD_NO} {cases} END")
+
+
+def _judged(check: Check, failures: int) -> CheckOutcome:
+    status = check.severity if failures else PASS
+    return CheckOutcome(check.layer, check.column, check.kind, check.severity, failures, status)
+
+
 def _outcomes(report: Sequence[Row]) -> list[CheckOutcome]:
     return [CheckOutcome(*(row[name] for name in CheckOutcome._fields)) for row in report]

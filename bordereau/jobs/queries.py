@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bordereau.book import Book
 from bordereau.jobs.audit import store_violations
 from bordereau.jobs.build import publish_calendar, publish_fact, publish_valuations
-from bordereau.jobs.gated import SUMMARY, LayerOutcome, build_and_check, build_with_gates
+from bordereau.jobs.gated import (
+    SUMMARY,
+    LayerOutcome,
+    build_and_check,
+    build_with_gates,
+    check_together,
+)
 from bordereau.jobs.loading import build_from_csv, load_csv_feed, load_user_lookups
 from bordereau.jobs.quarantine import build_with_quarantine
 from bordereau.operators.rows import constant_frame
@@ -64,9 +70,11 @@ def build_with_own_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Every check's outcome in a gated build of the sound rows with each own set of lookups."""
     book = Book(spark, folder)
     feeds, builds = [ScreenedFeed.of(book.carrier_b())], {}
+    layers = {}
     for (name,) in book.table("own_lookups").select("set_name").distinct().collect():
-        layers = Layers(feeds, book.lookups(name))
-        builds[name] = build_with_gates(layers, scratch_path(spark, "fact"))
+        layers[name] = Layers(feeds, book.lookups(name))
+    for name, checked in check_together(layers).items():
+        builds[name] = build_with_gates(layers[name], scratch_path(spark, "fact"), checked=checked)
     return _check_outcomes(spark, "set_name", builds)
 
 

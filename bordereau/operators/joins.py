@@ -23,13 +23,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if small else frame
 
 
-def code_join(frame: DataFrame, code: str, table: DataFrame, into: str) -> DataFrame:
+def code_join(
+    frame: DataFrame, code: str, table: DataFrame, into: str, on: Sequence[str] = ()
+) -> DataFrame:
     """Append as ``into`` the value that a two-column table of codes and values gives ``code``.
 
     Unmatched rows stay, with null. A code listed several times yields a row for each listing.
+    The table may go on with the columns ``on``, which must then be equal as well.
     """
-    entries = broadcast_if_small(table.toDF("_code", into))
-    return frame.join(entries, F.expr(f"{code} = _code"), "left").drop("_code")
+    keys = {code: "_code"} | {key: f"_code_{key}" for key in on}
+    entries = broadcast_if_small(table.toDF("_code", into, *map(keys.get, on)))
+    match = " AND ".join(f"{key} = {listed}" for key, listed in keys.items())
+    return frame.join(entries, F.expr(match), "left").drop(*keys.values())
 
 
 def band_join(frame: DataFrame, amount: str, bands: DataFrame, on: Sequence[str] = ()) -> DataFrame:

@@ -136,7 +136,6 @@ def run_checks(
     batches = [Batch(*batch) for batch in batches]
     checks = [*on_sums, *(check for batch in batches for check in batch.checks)]
     description, every_row = _description(checks), len(checks)
-    kind = description["kind"]
 
     findings, first = [], len(on_sums)
     for frame, batch, amounts in batches:
@@ -145,12 +144,7 @@ def run_checks(
         first += len(batch)
     sums = {name: f"sum({name})" for batch in batches for name in batch.sums}
 
-    value = f"if({one_of(kind, (UNIQUE, ACCEPTED_VALUES))}, value, NULL) AS value"
-    failed = derive(
-        summarize(union_all(findings), ["check_no", value], n="count(*)", **sums),
-        failures=f"""CASE {kind} WHEN {literal(UNIQUE)} THEN if(n > 1, 1, 0)
-                                 WHEN {literal(ACCEPTED_VALUES)} THEN 1 ELSE n END""",
-    )
+    failed = _failures(union_all(findings), checks, [], sums)
     declared = constant_frame(
         failed.sparkSession,
         {"check_no": "int", "failures": "bigint"},
@@ -171,6 +165,25 @@ def run_checks(
     return counted.selectExpr(*description, "failures", f"{STATUS} AS status", *sums)
 
 
+def failures_by(frame: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
+    """The ``failures`` of each group and ``check_no``. A check without any may have no row."""
+    failed = _failures(_findings(frame, dict(enumerate(checks)), by), checks, by, _NO_SUMS)
+    return summarize(failed, [*by, "check_no"], failures="sum(failures)")
+
+
+def _failures(
+    findings: DataFrame, checks: Sequence[Check], by: Sequence[str], sums: Mapping[str, str]
+) -> DataFrame:
+    """The ``failures`` and sums per group and check, and per value if the check counts values."""
+    kind = _description(checks)["kind"]
+    value = f"if({one_of(kind, (UNIQUE, ACCEPTED_VALUES))}, value, NULL) AS value"
+    return derive(
+        summarize(findings, [*by, "check_no", value], n="count(*)", **sums),
+        failures=f"""CASE {kind} WHEN {literal(UNIQUE)} THEN if(n > 1, 1, 0)
+                                 WHEN {literal(ACCEPTED_VALUES)} THEN 1 ELSE n END""",
+    )
+
+
 def _findings(frame: DataFrame, checks: Mapping[int, Check], keep: Sequence[str] = ()) -> DataFrame:
     """``check_no`` and the checked ``value`` as text, for each row that a check selects."""
     selects = {str(number): check.selects for number, check in checks.items()}

@@ -1,11 +1,13 @@
 """Builds with a user's own lookups, accepted values and settings."""
 
+import re
 from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
-from bordereau.jobs.gated import build_and_check, build_with_gates, has_error
+from bordereau.jobs.gated import build_and_check, build_with_gates, check_together, has_error
+from bordereau.jobs.queries import build_with_own_lookups
 from bordereau.plans.fact import Layers
 from bordereau.plans.lookups import STANDARD_LOOKUPS, lookups_of_set, read_lookups
 from bordereau.plans.staging import Feed
@@ -56,6 +58,58 @@ def test_overlapping_bands_are_caught_by_the_stored_premium(spark, tmp_path):
     assert_same_rows(stored.collect(), [("*", "reconcile_premium", 1.0)])
 
 
+def test_all_sets_of_a_book_share_one_scan_per_gate(spark, sample_book, monkeypatch):
+    frame_type, scans = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def counting_scans(frame):
+        scans.extend(re.findall("ReadSchema: .*wrt_prem", explain(frame)))
+        return collect(frame)
+
+    monkeypatch.setattr(frame_type, "collect", counting_scans)
+    report = build_with_own_lookups(spark, sample_book)
+    assert report.where("layer = 'sol' AND status != 'skipped'").count() > 1
+    assert len(scans) == 5
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_builds_checked_together_end_as_they_do_alone(spark, tmp_path, copies):
+    rows = [claim(pd_indem=500), policy(wrt_prem=-5), policy(pol_nbr=None), policy(asl="18.1")]
+    feeds, standard = [Feed(to_frame(spark, rows * copies))], STANDARD_LOOKUPS
+    overlapping = [("MICRO", -9, 1000), ("SMALL", -5, None)]
+    own = {
+        "draft": {"coverage": replace(standard.coverage, contents=[(None, "OCC")])},
+        "renamed": {"subline": replace(standard.subline, contents=[("171", "A"), ("181", "B")])},
+        "doubling": {
+            "policy_bands": replace(standard.policy_bands, contents=overlapping),
+            "subline": replace(standard.subline, contents=[("171", "A")], accepted=["A"]),
+        },
+        "strict": {"loss_bands": replace(standard.loss_bands, accepted=["0"])},
+    }
+    builds = {name: Layers(feeds, replace(standard, **lookups)) for name, lookups in own.items()}
+    lenient = ["asl_to_subline.subline.accepted_values"]
+    lenient += [f"{layer}.policy_id.not_null" for layer in ("staged", "gl", "policies")]
+    settings = Settings(severities=dict.fromkeys(lenient, "warn"))
+
+    def build(name, folder, checked=()):
+        target = f"{tmp_path}/{folder}/{name}"
+        outcomes = build_with_gates(builds[name], target, settings, checked=checked)
+        return [(set(each.report), each.status, each.stored_rows, each.sums) for each in outcomes]
+
+    together = check_together(builds, settings)
+    last_gates = "lookups policies flags sol" if copies else "lookups flags flags flags"
+    assert [checked[-1].layer for checked in together.values()] == last_gates.split()
+    for name, checked in together.items():
+        assert build(name, "together", checked) == build(name, "alone")
+
+
+def test_only_builds_of_the_same_feeds_are_checked_together(spark):
+    builds = {name: Layers([Feed(to_frame(spark, [policy(pol_nbr=name)]))]) for name in "AB"}
+    with pytest.raises(ValueError, match="same feeds"):
+        check_together(builds)
+    assert check_together({}) == {}
+
+
 def test_control_totals_show_the_layer_that_multiplies_rows(spark):
     twice = replace(STANDARD_LOOKUPS.claim_status, contents=[("OPEN", "O")] * 2)
     lookups = replace(STANDARD_LOOKUPS, claim_status=twice)
