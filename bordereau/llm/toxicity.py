@@ -22,7 +22,7 @@ from bordereau.llm.kneser_ney import ClassModels, count_ngrams
 from bordereau.llm.log_ratios import TASK_ENTRIES, LogRatios
 from bordereau.operators.joins import broadcast_if_small
 from bordereau.operators.rows import summarize
-from bordereau.sources.workspace import materialize, temporary_table
+from bordereau.sources.workspace import checkpoint, materialize, temporary_table
 
 THRESHOLD = 0.7
 
@@ -63,13 +63,24 @@ def fit_toxicity(
         ["doc_id"],
         toxic="max(toxic)",
     )
-    verdicts = broadcast_if_small(materialize(verdicts, "labels"))
-    examples = docs.select("doc_id", "text").join(verdicts, "doc_id")
+    examples = _labelled_texts(docs, materialize(verdicts, "labels"))
     with temporary_table(count_ngrams(examples), "ngram-counts") as counts:
         ratios = LogRatios.of(ClassModels.from_counts(counts), task_entries)
     return ToxicityModel(ratios, *_calibrate(ratios, examples))
 
 
+def _labelled_texts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The texts with their verdicts, to be read several times.
+
+    With too many verdicts for a broadcast the join shuffles every text, so its result is kept.
+    A checkpoint keeps the join's partitions too, where a table would give a task more to count.
+    """
+    measured = broadcast_if_small(verdicts)
+    examples = docs.select("doc_id", "text").join(measured, "doc_id")
+    is_broadcast = measured is not verdicts
+    return examples if is_broadcast else checkpoint(examples)
+
+
 def _compressed(margin: str) -> Column:
     """The margin on a compressed scale, so that very short texts do not dominate the curve."""
     return F.asinh(F.col(margin) / _MARGIN_UNIT)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bordereau.llm import kneser_ney, queries
+from bordereau.llm import kneser_ney, queries, toxicity
 from bordereau.llm.kneser_ney import CLASSES, ClassModels, count_ngrams, word_sequence
 from bordereau.llm.log_ratios import LogRatios
 from bordereau.llm.toxicity import fit_toxicity
@@ -196,6 +196,24 @@ def test_texts_are_not_shuffled_to_meet_their_rare_totals(spark, language_models
     assert Counter(joined.collect()) == Counter(whole.collect())
 
 
+def test_texts_are_shuffled_once_to_meet_many_labels(spark, labelled, monkeypatch):
+    odd = [(None, INSULT), (1, None), (2, ""), (3, "w1 w2"), (3, "w1 w2")]
+    docs, labels = labelled
+    docs = docs.unionByName(documents(spark, odd), allowMissingColumns=True)
+    by_broadcast = Counter(fit_toxicity(docs, labels).with_scores(docs).collect())
+    plans = []
+
+    def count(examples):
+        plans.append(explain(examples, "simple"))
+        return count_ngrams(examples)
+
+    monkeypatch.setattr(toxicity, "count_ngrams", count)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    assert Counter(fit_toxicity(docs, labels).with_scores(docs).collect()) == by_broadcast
+    assert "Join" not in plans[0] and "Exchange" not in plans[0]
+    assert scores(spark, fit_toxicity(documents(spark, []), labels), [INSULT]) == [0]
+
+
 def test_held_out_documents_are_told_apart(spark, large_book):
     labels = pq.read_table(f"{large_book}/labels.parquet").to_pandas()
     scored = queries.toxicity_scores(spark, large_book).toPandas()
