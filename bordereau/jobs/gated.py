Count staged and line failures in one scan in build_with_own_lookups

Symptom: build_with_own_lookups scans and screens the feed five times before it stores a fact.
Evidence: The general-liability gate only filters the rows that the staged gate has just read, yet it scanned the whole feed again.
Fix: The scan of the staged rows also counts the failures and premium within the build's lines. Gates are still judged in order, and an error in the staged rows still skips the rest.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1387 -> 847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.69 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5917 -> 3345 s, shuffle 0.00 -> 0.00 GB, spill 9.74 -> 10.62 GB, read 22.01 -> 10.60 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1598 -> 901 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.66 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
+from bordereau.functions.sql import one_of
 from bordereau.jobs.audit import store_violations
 from bordereau.plans.fact import VIEW_NAMES, Layers
 from bordereau.plans.stacked import BUILD_NO, StackedLayers
@@ -193,7 +194,7 @@ class _BuildGroup:
         if len(suites) < 2 or gate == "lookups" or not suites[0].checks_of(gate):
             return {name: _check_layer(suite, gate) for name, suite in self.suites.items()}
         if gate in _BEFORE_LOOKUPS:
-            return dict.fromkeys(self.suites, _check_layer(suites[0], gate))
+            return dict.fromkeys(self.suites, self._before_lookups[gate])
         versions = zip(*(suite.checks_of(gate) for suite in suites), strict=True)
         checks = [_per_build(each) for each in versions]
         counted = failures_by(getattr(self._layers, gate), checks, [BUILD_NO]).collect()
@@ -204,6 +205,10 @@ class _BuildGroup:
         }
         return {name: LayerOutcome(gate, report) for name, report in reports.items()}
 
+    @cached_property
+    def _before_lookups(self) -> dict[str, LayerOutcome]:
+        return _check_staged_rows(next(iter(self.suites.values())))
+
     @cached_property
     def _layers(self) -> Layers:
         return StackedLayers.of([suite.layers for suite in self.suites.values()])
@@ -219,6 +224,20 @@ def _check_layer(suite: Suite, gate: str) -> LayerOutcome:
     return LayerOutcome(gate, _outcomes(rows), sums={name: rows[0][name] for name in sums})
 
 
+def _check_staged_rows(suite: Suite) -> dict[str, LayerOutcome]:
+    """The outcomes for all staged rows and for those of the build's lines, from one scan."""
+    in_lines = one_of("asl_normalized", suite.layers.lines)
+    checks = suite.checks_of("staged") + [
+        replace(check, selects=f"{in_lines} AND ({check.selects})")
+        for check in suite.checks_of("gl")
+    ]
+    amounts = {name: f"if({in_lines}, {amount}, NULL)" for name, amount in SOURCE_SUMS.items()}
+    rows = run_checks(Batch(suite.layers.staged, checks, amounts)).collect()
+    staged, gl = (_outcomes([row for row in rows if row.layer == gate]) for gate in _BEFORE_LOOKUPS)
+    sums = {name: rows[0][name] for name in amounts}
+    return {"staged": LayerOutcome("staged", staged), "gl": LayerOutcome("gl", gl, sums=sums)}
+
+
 def _per_build(versions: Sequence[Check]) -> Check:
     """One check that holds each build's rows to its own version, such as its accepted values."""
     if len(set(versions)) == 1:

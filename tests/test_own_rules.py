@@ -58,7 +58,7 @@ def test_overlapping_bands_are_caught_by_the_stored_premium(spark, tmp_path):
     assert_same_rows(stored.collect(), [("*", "reconcile_premium", 1.0)])
 
 
-def test_all_sets_of_a_book_share_one_scan_per_gate(spark, sample_book, monkeypatch):
+def test_all_sets_of_a_book_share_their_scans_of_the_feed(spark, sample_book, monkeypatch):
     frame_type, scans = type(spark.range(0)), []
     collect = frame_type.collect
 
@@ -69,7 +69,7 @@ def test_all_sets_of_a_book_share_one_scan_per_gate(spark, sample_book, monkeypa
     monkeypatch.setattr(frame_type, "collect", counting_scans)
     report = build_with_own_lookups(spark, sample_book)
     assert report.where("layer = 'sol' AND status != 'skipped'").count() > 1
-    assert len(scans) == 5
+    assert len(scans) == 4
 
 
 @pytest.mark.parametrize("copies", [0, 2])
@@ -103,6 +103,21 @@ def test_builds_checked_together_end_as_they_do_alone(spark, tmp_path, copies):
         assert build(name, "together", checked) == build(name, "alone")
 
 
+@pytest.mark.parametrize("lines", [None, ["52"], ["999"]])
+def test_one_scan_tells_the_faults_of_other_lines_apart(spark, lines):
+    rows = [policy(pol_nbr=None, asl=line) for line in ("17.1", "5.2", "5.2", None)]
+    rows += [policy(wrt_prem=None), policy(wrt_prem=None), claim()]
+    layers = Layers([Feed(to_frame(spark, rows))])
+    lenient = Settings(lines=lines, default_severity="warn")
+    together = check_together({"A": layers, "B": layers}, lenient)["A"]
+    alone = check_together({"A": layers}, lenient)["A"]
+    assert [(set(each.report), each.sums) for each in together] == [
+        (set(each.report), each.sums) for each in alone
+    ]
+    stopped = check_together({"A": layers, "B": layers}, Settings(lines=lines))["A"]
+    assert [each.layer for each in stopped] == ["lookups", "staged"]
+
+
 def test_only_builds_of_the_same_feeds_are_checked_together(spark):
     builds = {name: Layers([Feed(to_frame(spark, [policy(pol_nbr=name)]))]) for name in "AB"}
     with pytest.raises(ValueError, match="same feeds"):
