Check claims and loss sizes on stored claim rows in build_with_own_lookups

Symptom: The claim and loss-size gates of build_with_own_lookups each scan the whole feed and repeat all policy joins.
Evidence: Each read 1,200,000 rows, though only 323,471 have a claim or a status, and their checks only count distinct values of claim columns.
Fix: Once the policy gate has passed, those rows are stored in a working table that both gates read, without the policy joins. It is removed afterwards. Gates still run in order and the report is unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1387 -> 847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.69 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5917 -> 3345 s, shuffle 0.00 -> 0.00 GB, spill 9.74 -> 10.62 GB, read 22.01 -> 10.60 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1598 -> 901 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.66 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, Row
 from bordereau.functions.sql import one_of
 from bordereau.jobs.audit import store_violations
 from bordereau.plans.fact import VIEW_NAMES, Layers
-from bordereau.plans.stacked import BUILD_NO, StackedLayers
+from bordereau.plans.stacked import BUILD_NO, StackedClaims, StackedLayers
+from bordereau.plans.staging import IS_CLAIM
 from bordereau.quality.checks import ERROR, PASS, WARN, Batch, Check, failures_by, run_checks
 from bordereau.quality.portfolio import FACT_SUMS, PORTFOLIO, SOURCE_SUMS
 from bordereau.quality.settings import STANDARD_SETTINGS, Settings
 from bordereau.quality.suite import Suite
 from bordereau.sources.fact_table import replace_fact
+from bordereau.sources.workspace import materialize, working_tables
 
 SKIPPED = "skipped"
 GATES = ("lookups", *VIEW_NAMES, "fact")
@@ -29,6 +31,8 @@ SUMMARY = {
 }
 
 _BEFORE_LOOKUPS = ("staged", "gl")
+# These gates count distinct unaccepted values, in columns that only a claim or a status fills.
+_ON_CLAIMS = ("claims", "sol")
 
 
 class CheckOutcome(NamedTuple):
@@ -109,7 +113,7 @@ def check_together(
 ) -> dict[str, list[LayerOutcome]]:
     """Run the gates before the fact for named builds that differ only in their lookups.
 
-    A gate reads the feeds once for all builds that reach it. Each build stops at its own first
+    The feeds are read three times, however many builds there are. Each build stops at its own first
     error. To complete one, give its outcomes and the same settings to :func:`build_with_gates`.
     """
     sources = [(list(layers.feeds), list(layers.lines)) for layers in builds.values()]
@@ -117,11 +121,14 @@ def check_together(
         raise ValueError("builds that are checked together need the same feeds and lines")
     group = _BuildGroup({name: Suite(layers, settings) for name, layers in builds.items()})
     outcomes = {name: [] for name in builds}
-    for gate in GATES[:-1]:
-        for name, outcome in group.check(gate).items():
-            outcomes[name].append(outcome)
-            if outcome.status == ERROR:
-                group = group.without(name)
+    with working_tables():
+        for gate in GATES[:-1]:
+            if gate == _ON_CLAIMS[0]:
+                group = group.with_claim_rows()
+            for name, outcome in group.check(gate).items():
+                outcomes[name].append(outcome)
+                if outcome.status == ERROR:
+                    group = group.without(name)
     return outcomes
 
 
@@ -183,10 +190,20 @@ class _BuildGroup:
     """Named builds of the same feeds that go through a gate together."""
 
     suites: Mapping[str, Suite]
+    claim_rows: DataFrame | None = None
 
     def without(self, stopped: str) -> "_BuildGroup":
         """The builds that go on after one has stopped."""
-        return _BuildGroup({name: suite for name, suite in self.suites.items() if name != stopped})
+        others = {name: suite for name, suite in self.suites.items() if name != stopped}
+        return replace(self, suites=others)
+
+    def with_claim_rows(self) -> "_BuildGroup":
+        """The same builds. If they are several, the rows with a claim or a status are stored."""
+        if len(self.suites) < 2:
+            return self
+        gl = next(iter(self.suites.values())).layers.gl
+        rows = gl.where(f"{IS_CLAIM} OR clm_status_raw IS NOT NULL")
+        return replace(self, claim_rows=materialize(rows, "claim-rows"))
 
     def check(self, gate: str) -> dict[str, LayerOutcome]:
         """Each build's outcome at a gate before the fact."""
@@ -197,7 +214,8 @@ class _BuildGroup:
             return dict.fromkeys(self.suites, self._before_lookups[gate])
         versions = zip(*(suite.checks_of(gate) for suite in suites), strict=True)
         checks = [_per_build(each) for each in versions]
-        counted = failures_by(getattr(self._layers, gate), checks, [BUILD_NO]).collect()
+        layers = self._claims if gate in _ON_CLAIMS else self._layers
+        counted = failures_by(getattr(layers, gate), checks, [BUILD_NO]).collect()
         failures = Counter({(build_no, check_no): n for build_no, check_no, n in counted})
         reports = {
             name: [_judged(check, failures[build_no, no]) for no, check in enumerate(checks)]
@@ -210,9 +228,13 @@ class _BuildGroup:
         return _check_staged_rows(next(iter(self.suites.values())))
 
     @cached_property
-    def _layers(self) -> Layers:
+    def _layers(self) -> StackedLayers:
         return StackedLayers.of([suite.layers for suite in self.suites.values()])
 
+    @cached_property
+    def _claims(self) -> StackedClaims:
+        return StackedClaims(self._layers, self.claim_rows)
+
 
 def _check_layer(suite: Suite, gate: str) -> LayerOutcome:
     """The outcome of one build at a gate before the fact."""

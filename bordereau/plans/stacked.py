@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from bordereau.functions.sql import array_of
 from bordereau.operators.joins import band_join, code_join
 from bordereau.operators.rows import derive, union_all
+from bordereau.plans.enrichment import with_claim_columns, with_loss_size
 from bordereau.plans.fact import Layers
 from bordereau.plans.lookups import BandLookup, CodeLookup, Lookups
 
@@ -31,7 +32,33 @@ class StackedLayers(Layers):
     @cached_property
     def gl(self) -> DataFrame:
         """The general-liability rows, once for each build."""
-        return derive(super().gl, **{BUILD_NO: f"explode({array_of(range(self.n_builds))})"})
+        return self.for_each_build(super().gl)
+
+    def for_each_build(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every build, with its ``BUILD_NO``."""
+        return derive(rows, **{BUILD_NO: f"explode({array_of(range(self.n_builds))})"})
+
+
+@dataclass(frozen=True)
+class StackedClaims:
+    """The values that each build's claim columns take on some general-liability ``rows``.
+
+    The policy lookups are not joined: they can repeat a row, but not change these values.
+    """
+
+    builds: StackedLayers
+    rows: DataFrame
+
+    @cached_property
+    def claims(self) -> DataFrame:
+        """Those rows for each build, with claim amounts and status."""
+        rows = self.builds.for_each_build(self.rows)
+        return with_claim_columns(rows, self.builds.lookups, self.builds.ulae_carriers)
+
+    @cached_property
+    def sol(self) -> DataFrame:
+        """Those rows with the size of loss."""
+        return with_loss_size(self.claims, self.builds.lookups)
 
 
 @dataclass(frozen=True)

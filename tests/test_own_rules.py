@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from bordereau.jobs import gated
 from bordereau.jobs.gated import build_and_check, build_with_gates, check_together, has_error
 from bordereau.jobs.queries import build_with_own_lookups
 from bordereau.plans.fact import Layers
@@ -13,8 +14,10 @@ from bordereau.plans.lookups import STANDARD_LOOKUPS, lookups_of_set, read_looku
 from bordereau.plans.staging import Feed
 from bordereau.quality.profiles import control_totals
 from bordereau.quality.settings import Settings, SettingsError
+from bordereau.quality.suite import Suite
 from bordereau.sources.fact_table import read_fact
 from bordereau.sources.schemas import OWN_ACCEPTED, OWN_LOOKUPS
+from bordereau.sources.workspace import materialize
 from tests.books import claim, policy, to_frame
 from tests.comparing import assert_same_rows
 from tests.plans import explain
@@ -60,16 +63,19 @@ def test_overlapping_bands_are_caught_by_the_stored_premium(spark, tmp_path):
 
 def test_all_sets_of_a_book_share_their_scans_of_the_feed(spark, sample_book, monkeypatch):
     frame_type, scans = type(spark.range(0)), []
-    collect = frame_type.collect
 
-    def counting_scans(frame):
-        scans.extend(re.findall("ReadSchema: .*wrt_prem", explain(frame)))
-        return collect(frame)
+    def counting_scans(action):
+        def run(frame, *arguments):
+            scans.extend(re.findall("ReadSchema: .*wrt_prem", explain(frame)))
+            return action(frame, *arguments)
 
-    monkeypatch.setattr(frame_type, "collect", counting_scans)
+        return run
+
+    monkeypatch.setattr(frame_type, "collect", counting_scans(frame_type.collect))
+    monkeypatch.setattr(gated, "materialize", counting_scans(materialize))
     report = build_with_own_lookups(spark, sample_book)
     assert report.where("layer = 'sol' AND status != 'skipped'").count() > 1
-    assert len(scans) == 4
+    assert len(scans) == 3
 
 
 @pytest.mark.parametrize("copies", [0, 2])
@@ -118,6 +124,32 @@ def test_one_scan_tells_the_faults_of_other_lines_apart(spark, lines):
     assert [each.layer for each in stopped] == ["lookups", "staged"]
 
 
+def test_the_claim_gates_see_every_status_and_loss(spark, stored_tables):
+    rows = [policy(), policy(clm_status="REOP"), claim(clm_status=None, pd_indem=7000), claim()]
+    feeds, standard = [Feed(to_frame(spark, rows * 2))], STANDARD_LOOKUPS
+    doubling = replace(standard.policy_bands, contents=[("MICRO", 0, None), ("SMALL", 0, None)])
+    own = {
+        "status": {"claim_status": replace(standard.claim_status, accepted=["C"])},
+        "size": {"loss_bands": replace(standard.loss_bands, accepted=["0", "1"])},
+        "doubling": {"policy_bands": doubling},
+    }
+    builds = {name: Layers(feeds, replace(standard, **lookups)) for name, lookups in own.items()}
+    settings = Settings(severities={"claim_status_codes.status_code.accepted_values": "warn"})
+    failed = {
+        name: [(check.layer, check.failures) for each in outcomes for check in each.failed]
+        for name, outcomes in check_together(builds, settings).items()
+    }
+    assert failed == {
+        "status": [("claim_status_codes", 2), ("claims", 2)],
+        "size": [("sol", 1)],
+        "doubling": [],
+    }
+    assert stored_tables() == []
+    # A check that counts rows would need the whole layer.
+    checks = Suite(builds["size"]).checks_of("claims", "sol")
+    assert {check.kind for check in checks} == {"accepted_values"}
+
+
 def test_only_builds_of_the_same_feeds_are_checked_together(spark):
     builds = {name: Layers([Feed(to_frame(spark, [policy(pol_nbr=name)]))]) for name in "AB"}
     with pytest.raises(ValueError, match="same feeds"):
